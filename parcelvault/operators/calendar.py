@@ -1,0 +1,17 @@
+"""The date dimension."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parcelvault.functions.dates import calendar_columns, day_literal
+from parcelvault.model.star import CALENDAR_END, CALENDAR_START
+
+
+def calendar(
+    spark: SparkSession, first: date = CALENDAR_START, last: date = CALENDAR_END
+) -> DataFrame:
+    """One row of the date dimension for every day from ``first`` to ``last``."""
+    day = F.date_add(day_literal(first), F.col("id").cast("int"))
+    return spark.range((last - first).days + 1).withColumns(calendar_columns(day)).drop("id")

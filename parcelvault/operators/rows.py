@@ -1,0 +1,53 @@
+"""Making and stacking rows, and picking the best of each group."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+def literal_table(
+    spark: SparkSession, rows: Iterable[Sequence[object]], columns: Sequence[str]
+) -> DataFrame:
+    """A few constant rows. Unlike ``createDataFrame``, this starts no Python workers."""
+    values = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(values)).toDF(*columns)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name. A column that a frame lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def top_per(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, position: str
+) -> DataFrame:
+    """The first ``limit`` rows of each key, numbered from 1 in the column ``position``.
+
+    Spark applies the limit in every task before it shuffles, so a hot key costs nothing extra.
+    Leading with the key's hash speeds up the sort: it compares eight bytes first, and tracking
+    numbers or ids tend to agree in theirs.
+    """
+    ranking = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    return rows.withColumn(position, F.row_number().over(ranking)).where(F.col(position) <= limit)
+
+
+def least_per(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Each key's row with the least values in ``by``."""
+    return top_per(rows, keys, by, 1, "_position").drop("_position")
+
+
+def greatest_per(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Each key's row with the greatest values in ``by``; null is less than any value."""
+    return top_per(rows, keys, [F.desc(name) for name in by], 1, "_position").drop("_position")
+
+
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are costly to compute, such that each is computed only once.
+
+    Spark moves a filter below a projection by copying the projected expression into every place
+    that uses it. It cannot do so with the output of a generator.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def uniform_draw(key: Column, salt: int, low: int, high: int) -> Column:
+def uniform_draw(key: Column, salt: int, low: Column | int, high: Column | int) -> Column:
     """A whole number from ``low`` to ``high``, both included, each equally likely."""
     return F.pmod(F.xxhash64(key, F.lit(salt)), F.lit(high - low + 1)) + low
 

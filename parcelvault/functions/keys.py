@@ -13,7 +13,7 @@ _ESCAPE = "\\"
 _NULL_MARK = "\\N"
 
 
-def _escaped(value: Column) -> Column:
+def _escaped(value: Column | str) -> Column:
     for special in (_ESCAPE, _SEPARATOR):
         value = F.replace(value, F.lit(special), F.lit(_ESCAPE + special))
     return value
@@ -24,13 +24,8 @@ def normalised(value: Column | str) -> Column:
     return F.upper(F.trim(value))
 
 
-def business_key(*parts: Column | str) -> Column:
-    """The cleaned business key, or null if any part is null or blank.
-
-    Several parts are escaped and joined, so that no text can move from one part to the next
-    without changing the key.
-    """
-    first, *rest = (F.nullif(normalised(part), F.lit("")) for part in parts)
+def _joined(first: Column | str, *rest: Column | str) -> Column | str:
+    """One text for several, in which nothing can move from one part to the next unnoticed."""
     if not rest:
         return first
     pieces = [_escaped(first)]
@@ -39,17 +34,20 @@ def business_key(*parts: Column | str) -> Column:
     return F.concat(*pieces)
 
 
-def hash_key(key: Column | str) -> Column:
-    """The 16-byte MD5 of a cleaned business key; null stays null."""
-    return F.unhex(F.md5(key))
+def business_key(*parts: Column | str) -> Column:
+    """The normalised parts as one key, or null if any part is null or blank.
+
+    Several parts are joined with ``|``, after a backslash is put before each ``|`` and backslash.
+    """
+    return _joined(*(F.nullif(normalised(part), F.lit("")) for part in parts))
 
 
-def link_hash_key(*member_hashes: Column | str) -> Column:
-    """The hash of a link row, from its members' hashes in role order.
+def hash_key(*business_keys: Column | str) -> Column:
+    """The 16-byte MD5 of a hub's business key, or of a link's keys in role order.
 
-    Hashes have a fixed width, so they need neither separators nor escaping.
+    It is null if any of the keys is.
     """
-    return hash_key(F.concat(*member_hashes))
+    return F.unhex(F.md5(_joined(*business_keys)))
 
 
 def hash_diff(payload: Iterable[Field]) -> Column:

@@ -7,6 +7,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from parcelvault.functions.lookups import mapped
+
 # Status keys that carry rules.
 DELIVERED, DELIVERY_FAILED, RETURNED, LOST, DAMAGED = 6, 7, 8, 9, 10
 
@@ -37,8 +39,8 @@ class Tariff:
 
     def term(self, service: Column, read: Callable[[ServiceTerms], object]) -> Column:
         """One of the terms of each row's service."""
-        known = (F.when(service == key, read(terms)) for key, terms in self.services.items())
-        return F.coalesce(*known, F.lit(read(self.other_services)))
+        known = {key: read(terms) for key, terms in self.services.items()}
+        return mapped(service, known, read(self.other_services))
 
 
 # The network's price list, with the terms of each service by its service_type_key.

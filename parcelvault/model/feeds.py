@@ -60,6 +60,8 @@ SHIPMENT_UPDATES = keyed_table("shipment_updates", *_CHANGE_HEADER, *FACT_SHIPME
 
 CHANGE_FEEDS = (CUSTOMER_UPDATES, ADDRESS_UPDATES, SHIPMENT_UPDATES)
 
+TABLES = (SHIPMENT_BOOKINGS, MANIFEST_LINES, *CHANGE_FEEDS)
+
 
 def image_fields(feed: TableSpec) -> tuple[Field, ...]:
     """The columns of a change feed that hold the changed record, without the header."""

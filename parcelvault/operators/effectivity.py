@@ -7,9 +7,9 @@ which decides once whether each is late. The satellite is a function of that log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelvault.functions.keys import hash_diff
+from parcelvault.functions.keys import hash_diff, hash_key
 from parcelvault.model.vault_types import Effectivity
-from parcelvault.operators.hubs_links import link_key
+from parcelvault.operators.hot_keys import HotKeys
 from parcelvault.operators.joins import lookup
 from parcelvault.operators.rows import union_all
 from parcelvault.operators.satellites import ADDED, CLOSED
@@ -23,7 +23,10 @@ def events_of_subjects(log: DataFrame, events: DataFrame, effectivity: Effectivi
 
 
 def unlogged_events(
-    events: DataFrame, effectivity: Effectivity, log: DataFrame | None
+    events: DataFrame,
+    effectivity: Effectivity,
+    log: DataFrame | None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """The rows to add to the event log: each subject's latest event of each load not yet logged.
 
@@ -33,15 +36,13 @@ def unlogged_events(
     subject = effectivity.subject
     columns = [name for name in effectivity.event_log.columns if name != "is_late"]
     rows = events.select(*columns, F.lit(False).alias("is_logged"))
-    keys = events.select(subject)
     if log is not None:
         known = events_of_subjects(log, events, effectivity)
         rows = union_all([rows, known.select(*columns, F.lit(True).alias("is_logged"))])
-        keys = keys.union(log.select(subject))
 
     is_logged, load_dts, event_time = F.col("is_logged"), F.col("load_dts"), F.col("event_time")
     timeline = Timeline.of(
-        rows, [subject], ["load_dts"], ["is_logged", "event_time", "update_id"], sample_from=keys
+        rows, [subject], ["load_dts"], ["is_logged", "event_time", "update_id"], hot_keys
     ).look(
         newest_event=greatest_before(event_time),
         last_logged_dts=overall(F.max, F.when(is_logged, load_dts)),
@@ -51,20 +52,23 @@ def unlogged_events(
     return unlogged.select(*columns, is_late.eqNullSafe(True).alias("is_late"))
 
 
-def effectivity_rows(log: DataFrame, effectivity: Effectivity) -> DataFrame:
+def effectivity_rows(
+    log: DataFrame, effectivity: Effectivity, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """The satellite rows of the subjects in ``log``, which must hold all their events.
 
     A first or changed state adds an opening row. The next change adds a closing row, which
     repeats it with ``effective_to`` set. So the states X, Y, X give five rows.
     """
-    load_dts = F.col("load_dts")
+    timely = log.where(~F.col("is_late"))
     openings = (
-        Timeline.of(log.where(~F.col("is_late")), [effectivity.subject], ["load_dts"])
+        Timeline.of(timely, [effectivity.subject], ["load_dts"], hot_keys=hot_keys)
         .changes([effectivity.state])
         .look(successor=following(F.struct("load_dts", "record_source", "event_time")))
         .within(effectivity.state)
-        .look(reopened_dts=following(load_dts))
+        .look(reopened_dts=following(F.col("load_dts")))
         .rows()
+        .withColumn(effectivity.link.table.key, hash_key(*effectivity.link.sources))
     )
     is_closed = F.col("successor").isNotNull()
     kinds = F.when(is_closed, F.lit([False, True])).otherwise(F.lit([False]))
@@ -76,7 +80,6 @@ def effectivity_rows(log: DataFrame, effectivity: Effectivity) -> DataFrame:
         openings.withColumn("is_closing", F.explode(kinds))
         .withColumns(
             {
-                effectivity.link.table.key: link_key(effectivity.link.sources),
                 "load_dts": by_kind("load_dts", "successor.load_dts"),
                 "load_end_dts": by_kind("successor.load_dts", "reopened_dts"),
                 "record_source": by_kind("record_source", "successor.record_source"),
@@ -90,10 +93,9 @@ def effectivity_rows(log: DataFrame, effectivity: Effectivity) -> DataFrame:
 
 
 def effectivity_changes(
-    log: DataFrame, effectivity: Effectivity, stored: DataFrame | None
+    rows: DataFrame, effectivity: Effectivity, stored: DataFrame | None
 ) -> DataFrame:
-    """The satellite rows that are ``ADDED`` or ``CLOSED`` to bring it up to date with ``log``."""
-    rows = effectivity_rows(log, effectivity)
+    """Those ``effectivity_rows`` that are ``ADDED`` to the stored satellite or ``CLOSED`` in it."""
     if stored is None:
         return rows.withColumn("outcome", F.lit(ADDED))
     key = list(effectivity.table.primary_key)

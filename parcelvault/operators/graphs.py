@@ -101,18 +101,21 @@ def page_rank(
         totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
         share = (F.col("weight") / F.col("total") * damping).alias("share")
         links = scratch.pin(lookup(edges, totals, "source").select("source", "target", share)).rows
-        nothing_received = scratch.pin(nodes.select("node", F.lit(0.0).alias("received")))
-        node_count = max(nothing_received.count, 1)
+        node_count = max(nodes.count(), 1)
 
-        # A score is what the node received along edges plus an equal part of everything else,
+        # A score is what the node received along edges plus an even part of everything else,
         # which follows from the scores summing to 1 and is measured while they are written.
-        received, even_part = nothing_received.rows, 1 / node_count
+        received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
+        even_part = 1 / node_count
         for _ in range(iterations):
-            scores = received.select("node", F.col("received") + even_part).toDF("source", "score")
-            passed = lookup(links, scores, "source", "inner").select(
-                F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("received")
-            )
-            sums = union_all([passed, nothing_received.rows]).groupBy("node")
-            step = scratch.pin(sums.agg(F.sum("received").alias("received")), sum=F.sum("received"))
+            senders = lookup(links, received.toDF("source", "received"), "source")
+            passed = F.sum(_score(even_part) * F.col("share"))
+            sums = senders.groupBy("target").agg(passed).toDF("node", "received")
+            step = scratch.pin(sums, sum=F.sum("received"))
             received, even_part = step.rows, (1 - (step.totals["sum"] or 0)) / node_count
-        return pin(received.select("node", (F.col("received") + even_part).alias("score")))
+        scored = nodes.join(received, "node", "left")
+        return pin(scored.select("node", _score(even_part).alias("score")))
+
+
+def _score(even_part: float) -> Column:
+    return F.coalesce("received", F.lit(0.0)) + even_part

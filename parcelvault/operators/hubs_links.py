@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelvault.functions.keys import hash_key, link_hash_key
+from parcelvault.functions.keys import hash_key
 from parcelvault.model.tables import names
 from parcelvault.model.vault_types import BUSINESS_KEY, Hub, Link, Reference
 from parcelvault.operators.rows import least_per, top_per
@@ -36,11 +36,6 @@ def hub_rows(staged: DataFrame, hub: Hub) -> DataFrame:
     )
 
 
-def link_key(business_keys: Sequence[str]) -> Column:
-    """The hash of a link row, from the columns that hold its members' business keys."""
-    return link_hash_key(*map(hash_key, business_keys))
-
-
 def link_rows(staged: DataFrame, link: Link) -> DataFrame:
     """One row per combination whose members all have a business key.
 
@@ -59,5 +54,5 @@ def link_rows(staged: DataFrame, link: Link) -> DataFrame:
         for member in link.members
     ]
     return first_sightings(offered, columns).select(
-        link_key(columns).alias(link.table.key), *stored_as, *LOAD_STAMP
+        hash_key(*columns).alias(link.table.key), *stored_as, *LOAD_STAMP
     )

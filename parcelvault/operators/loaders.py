@@ -21,9 +21,11 @@ from parcelvault.model.vault_types import (
 )
 from parcelvault.operators.effectivity import (
     effectivity_changes,
+    effectivity_rows,
     events_of_subjects,
     unlogged_events,
 )
+from parcelvault.operators.hot_keys import HotKeys
 from parcelvault.operators.hubs_links import hub_rows, link_rows, reference_rows
 from parcelvault.operators.joins import lookup
 from parcelvault.operators.satellites import (
@@ -39,14 +41,19 @@ from parcelvault.sources.warehouse import IS_DELETED, Table, Warehouse
 
 @dataclass(frozen=True)
 class Loaded:
-    """How many rows a load added, and the ``update_id`` of those it skipped as late, if any."""
+    """How many rows a load added, and the ``update_id`` of any that a satellite found too late."""
 
     added: int
     late_updates: DataFrame | None = None
 
 
-def load(vault: Warehouse, target: VaultTable, staged: DataFrame) -> Loaded:
-    """Bring one table of the vault up to date with the staged rows."""
+def load(
+    vault: Warehouse, target: VaultTable, staged: DataFrame, hot_keys: HotKeys | None = None
+) -> Loaded:
+    """Bring one table of the vault up to date with the staged rows.
+
+    Satellites that are loaded from the same rows can share one sample of ``hot_keys``.
+    """
     table = vault.table(target.table)
     match target:
         case Reference():
@@ -56,9 +63,10 @@ def load(vault: Warehouse, target: VaultTable, staged: DataFrame) -> Loaded:
         case Link():
             return Loaded(table.insert_new(link_rows(staged, target)).count)
         case Satellite():
-            return _apply(table, satellite_changes(staged, target, table.read_if_exists()))
+            stored = table.read_if_exists()
+            return _apply(table, satellite_changes(staged, target, stored, hot_keys))
         case Effectivity():
-            return _load_effectivity(vault, target, staged)
+            return _load_effectivity(vault, target, staged, hot_keys)
     raise TypeError(f"Not a vault table: {target!r}")
 
 
@@ -76,14 +84,17 @@ def _apply(table: Table, changes: DataFrame) -> Loaded:
     return Loaded(counts["added"], late_updates)
 
 
-def _load_effectivity(vault: Warehouse, effectivity: Effectivity, events: DataFrame) -> Loaded:
+def _load_effectivity(
+    vault: Warehouse, effectivity: Effectivity, events: DataFrame, hot_keys: HotKeys | None
+) -> Loaded:
     log, table = vault.table(effectivity.event_log), vault.table(effectivity.table)
     earlier = log.read_if_exists()
-    history = log.append(unlogged_events(events, effectivity, earlier)).rows
+    history = log.append(unlogged_events(events, effectivity, earlier, hot_keys)).rows
     if earlier is not None:
         history = events_of_subjects(log.read(), events, effectivity)
-    loaded = _apply(table, effectivity_changes(history, effectivity, table.read_if_exists()))
-    return Loaded(loaded.added, history.where("is_late").select("update_id"))
+    # Over the years a subject can gather many events without being hot in any one batch.
+    rows = effectivity_rows(history, effectivity, HotKeys.of(log.read(), [effectivity.subject]))
+    return _apply(table, effectivity_changes(rows, effectivity, table.read_if_exists()))
 
 
 def backfill_corrections(
@@ -97,7 +108,8 @@ def backfill_corrections(
     """
     key = satellite.hub.table.key
     touched = late.select(BUSINESS_KEY).distinct()
-    repaired = versions(lookup(staged, touched, BUSINESS_KEY, "semi"), satellite)
+    hot_keys = HotKeys.of(staged, [BUSINESS_KEY])
+    repaired = versions(lookup(staged, touched, BUSINESS_KEY, "semi"), satellite, hot_keys)
     before = lookup(stored, touched.withColumn(key, hash_key(BUSINESS_KEY)), key, "inner")
     changes = corrections(before, repaired, [key, BUSINESS_KEY])
     return changes.withColumn(IS_DELETED, F.col("action") == "delete")

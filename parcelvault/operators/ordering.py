@@ -5,21 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelvault.operators.hot_keys import EVERY_KEY, HotKeys
 from parcelvault.operators.rows import union_all
 from parcelvault.operators.timeline import Timeline, last_known, overall, sum_before
 
 
 def number_rows(rows: DataFrame, by: str, number: str) -> DataFrame:
     """Number the rows from 1, without gaps, in the order of the unique column ``by``."""
-    counted = Timeline.sliced(rows, keys=(), order=[by]).look(**{number: sum_before(F.lit(1))})
-    return counted.rows().withColumn(number, F.col(number) + 1)
+    timeline = Timeline.of(rows, keys=(), order=[by], hot_keys=EVERY_KEY)
+    counted = timeline.look(**{number: sum_before(F.lit(1))}).rows()
+    return counted.withColumn(number, F.col(number) + 1)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, median: str) -> DataFrame:
     """Each key's median of the non-null values; for an even count, the mean of the middle two."""
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
     count, below, total = F.col("count"), F.col("below"), F.col("total")
-    ranked = Timeline.sliced(counts, keys, [value]).look(
+    ranked = Timeline.of(counts, keys, [value], hot_keys=HotKeys.of(rows, keys)).look(
         below=sum_before(count), total=overall(F.sum, count)
     )
     # A value is in the middle if neither the rows below it nor those above it are a majority.

@@ -14,6 +14,7 @@ from parcelvault.functions.keys import hash_diff, hash_key
 from parcelvault.model.tables import names
 from parcelvault.model.vault_types import BUSINESS_KEY, Satellite
 from parcelvault.operators.constraints import any_fault, null_faults
+from parcelvault.operators.hot_keys import HotKeys
 from parcelvault.operators.joins import lookup
 from parcelvault.operators.rows import union_all
 from parcelvault.operators.timeline import Timeline, following, last_known, overall, previous
@@ -30,23 +31,33 @@ def complete_rows(staged: DataFrame, satellite: Satellite) -> DataFrame:
     return staged.where(F.col(BUSINESS_KEY).isNotNull() & ~incomplete)
 
 
-def version_timeline(staged: DataFrame, satellite: Satellite) -> Timeline:
+def version_timeline(
+    staged: DataFrame, satellite: Satellite, hot_keys: HotKeys | None = None
+) -> Timeline:
     """The rows that start a version, lined up by business key. All staged rows need a key."""
     payload = names(satellite.payload)
     rows = staged.select(*_STAGED_HEADER, *payload)
-    return Timeline.of(rows, [BUSINESS_KEY], ["load_dts"], prefer=["update_id"]).changes(payload)
+    return Timeline.of(rows, [BUSINESS_KEY], ["load_dts"], ["update_id"], hot_keys).changes(payload)
 
 
-def versions(staged: DataFrame, satellite: Satellite) -> DataFrame:
+def versions(staged: DataFrame, satellite: Satellite, hot_keys: HotKeys | None = None) -> DataFrame:
     """The whole satellite that the rows give, each version with its business key and update."""
-    ended = version_timeline(staged, satellite).look(load_end_dts=following(F.col("load_dts")))
-    return ended.rows().withColumns(
+    timeline = version_timeline(staged, satellite, hot_keys)
+    return _with_hashes(timeline.look(load_end_dts=following(F.col("load_dts"))).rows(), satellite)
+
+
+def _with_hashes(rows: DataFrame, satellite: Satellite) -> DataFrame:
+    """Hashes come last, as most rows of a feed start no version and so need none."""
+    return rows.withColumns(
         {satellite.hub.table.key: hash_key(BUSINESS_KEY), "hash_diff": hash_diff(satellite.payload)}
     )
 
 
 def satellite_changes(
-    staged: DataFrame, satellite: Satellite, stored: DataFrame | None
+    staged: DataFrame,
+    satellite: Satellite,
+    stored: DataFrame | None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """What a batch does to a stored satellite, as versions with an ``outcome``.
 
@@ -55,19 +66,22 @@ def satellite_changes(
     version in force at its time it is a replay and is left out; otherwise it is ``TOO_LATE``.
     """
     if stored is None:
-        return versions(staged, satellite).withColumn("outcome", F.lit(ADDED))
+        return versions(staged, satellite, hot_keys).withColumn("outcome", F.lit(ADDED))
 
-    key, payload = satellite.hub.table.key, names(satellite.payload)
-    batch = staged.select(hash_key(BUSINESS_KEY).alias(key), *_STAGED_HEADER, *payload)
-    known = _overlapping(stored, batch, key).select(key, "load_dts", "record_source", *payload)
+    payload = names(satellite.payload)
+    batch = staged.select(*_STAGED_HEADER, *payload, F.lit(False).alias("is_stored"))
+    stored = stored.select(satellite.table.columns)
+    known = _overlapping(stored, staged, satellite.hub.table.key).select(
+        BUSINESS_KEY, "load_dts", "record_source", *payload, F.lit(True).alias("is_stored")
+    )
     is_stored, load_dts, image = F.col("is_stored"), F.col("load_dts"), F.struct(*payload)
 
     compared = Timeline.of(
-        union_all(rows.withColumn("is_stored", F.lit(rows is known)) for rows in (batch, known)),
-        keys=[key],
+        union_all([batch, known]),
+        keys=[BUSINESS_KEY],
         order=["load_dts", "is_stored"],
         prefer=["update_id"],
-        sample_from=batch.select(key).union(stored.select(key)),
+        hot_keys=hot_keys or HotKeys.of(staged, [BUSINESS_KEY]),
     ).look(
         before=previous(image),
         after=following(F.struct(load_dts, image.alias("image"))),
@@ -88,17 +102,15 @@ def satellite_changes(
         .when(~is_stored, ADDED)
         .when((load_dts == F.col("last_stored_dts")) & F.col("load_end_dts").isNotNull(), CLOSED)
     )
-    return (
-        ended.rows()
-        .withColumns({"outcome": outcome, "hash_diff": hash_diff(satellite.payload)})
-        .where(F.col("outcome").isNotNull())
-        .select(*satellite.table.columns, BUSINESS_KEY, "update_id", "outcome")
-    )
+    changes = ended.rows().withColumn("outcome", outcome).dropna(subset="outcome")
+    columns = [*satellite.table.columns, BUSINESS_KEY, "update_id", "outcome"]
+    return _with_hashes(changes, satellite).select(columns)
 
 
 def _overlapping(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored versions that last into a key's part of the batch; mostly just the open one."""
-    starts = batch.groupBy(key).agg(F.min("load_dts").alias("batch_start"))
+    starts = batch.groupBy(BUSINESS_KEY).agg(F.min("load_dts").alias("batch_start"))
+    starts = starts.withColumn(key, hash_key(BUSINESS_KEY))
     end = F.col("load_end_dts")
     return lookup(stored, starts, key, "inner").where(end.isNull() | (end > F.col("batch_start")))
 

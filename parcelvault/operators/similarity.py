@@ -2,26 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelvault.functions.keys import hash_key
 from parcelvault.operators.joins import lookup
 from parcelvault.operators.rows import union_all
+from parcelvault.session import shuffle_partitions
 from parcelvault.sources.scratch import pin
 
 # Up to this many texts, comparing a block's texts directly is cheaper than indexing them.
 _SMALL_BLOCK = 16
 
 
-def _with_one_deletion(text: Column) -> Column:
-    """An array of the text itself and every way to delete one code point from it."""
-    return F.array_distinct(
-        F.transform(
-            F.sequence(F.lit(1), F.length(text) + 1),
-            lambda position: F.overlay(text, F.lit(""), position, 1),
-        )
-    )
+def _with_deletions(texts: DataFrame, deletions: int) -> DataFrame:
+    """One row per ``form`` that is left of a text when at most so many code points are deleted.
+
+    Deletions go from right to left, and of equal neighbours only the right one is deleted, so
+    each form comes up once. Position 0 stands for deleting no more.
+    """
+    form, position = F.col("form"), F.col("position")
+    is_done = position == 0
+    differs_from_next = F.substring(form, position, 1) != F.substring(form, position + 1, 1)
+    further_left = F.sequence(F.lit(0), F.greatest(position - 1, F.lit(0)))
+    shortened = F.when(is_done, form).otherwise(F.overlay(form, F.lit(""), position, 1))
+
+    forms = texts.withColumns({"form": F.col("text"), "position": F.length("text") + 1})
+    for _ in range(deletions):
+        forms = forms.withColumn("position", F.explode(further_left))
+        forms = forms.where(is_done | differs_from_next).withColumn("form", shortened)
+    return forms
 
 
 def near_pairs(texts: DataFrame, block: Sequence[str], text: str, max_edits: int) -> DataFrame:
@@ -35,17 +44,17 @@ def near_pairs(texts: DataFrame, block: Sequence[str], text: str, max_edits: int
     """
     distinct = texts.select(F.struct(*block).alias("block"), F.col(text).alias("text")).distinct()
     sizes = distinct.groupBy("block").count().where(F.col("count") > 1)
-    text_id = hash_key(F.to_json(F.struct("block", "text")))
-    with_company = pin(lookup(distinct, sizes, "block", "inner").withColumn("id", text_id))
+    accompanied = lookup(distinct, sizes, "block", "inner")
+    with_company = pin(accompanied.withColumn("id", F.monotonically_increasing_id()))
 
     is_small = F.col("count") <= _SMALL_BLOCK
-    shortened = with_company.where(~is_small).withColumn("form", F.col("text"))
-    for _ in range(max_edits):
-        shortened = shortened.withColumn("form", F.explode(_with_one_deletion(F.col("form"))))
+    partitions = shuffle_partitions(texts.sparkSession)
+    crowded = with_company.where(~is_small).repartition(partitions, "id")
     index = (
-        union_all([with_company.where(is_small), shortened])
+        union_all([with_company.where(is_small), _with_deletions(crowded, max_edits)])
         .select(F.xxhash64("block", "form").alias("signature"), "id")
-        .distinct()
+        # Spark's size estimate ignores the many forms per text and could lead it to broadcast.
+        .hint("merge")
     )
 
     candidates = (
@@ -55,12 +64,13 @@ def near_pairs(texts: DataFrame, block: Sequence[str], text: str, max_edits: int
         .select("id_a", "id_b")
         .distinct()
     )
-    first = with_company.select(F.col("id").alias("id_a"), "block", F.col("text").alias("first"))
-    second = with_company.select(F.col("id").alias("id_b"), F.col("text").alias("second"))
-    pairs = lookup(lookup(candidates, first, "id_a", "inner"), second, "id_b", "inner")
-    return pairs.select(
+    sides = with_company.select("id", "block", "text")
+    pairs = lookup(candidates, sides.toDF("id_a", "block", "first"), "id_a", "inner")
+    pairs = lookup(pairs, sides.toDF("id_b", "other_block", "second"), "id_b", "inner")
+    measured = pairs.where(F.col("block") == F.col("other_block")).select(
         "block.*",
         F.least("first", "second").alias("text_a"),
         F.greatest("first", "second").alias("text_b"),
         F.levenshtein("first", "second", max_edits).alias("edits"),
-    ).where(F.col("edits") > 0)
+    )
+    return measured.where(F.col("edits") > 0)

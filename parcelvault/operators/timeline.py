@@ -19,17 +19,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from parcelvault.operators.hot_keys import HotKeys
 from parcelvault.operators.rows import greatest_per, union_all
+from parcelvault.session import shuffle_partitions
 
-# The session setting for the number of rows from which a key counts as hot.
-HOT_KEY_ROWS_SETTING = "spark.parcelvault.hotKeyRows"
-
-_DEFAULT_HOT_KEY_ROWS = 100_000
-_SAMPLED_ROWS_PER_HOT_KEY = 100
-_MAX_LISTED_HOT_KEYS = 1000
-_SLICES_PER_PARTITION = 4
-
-_KEY_HASH, _SLICE, _IS_HEAD = "_key_hash", "_slice", "_is_head"
+_KEY_HASH, _SLICE, _IS_HEAD, _VENUE = "_key_hash", "_slice", "_is_head", "_venue"
 
 Aggregate = Callable[[Column], Column]
 
@@ -116,30 +110,20 @@ class Timeline:
         keys: Sequence[str],
         order: Sequence[str],
         prefer: Sequence[str] = (),
-        sample_from: DataFrame | None = None,
+        hot_keys: HotKeys | None = None,
     ) -> Timeline:
-        """Line the rows up. This runs one small job, to sample the keys.
+        """Line the rows up. Unless ``hot_keys`` is given, this samples them to find out.
 
         Of rows that tie in ``order``, the one with the greatest ``prefer`` stays; without
-        ``prefer`` they must be copies. Where ``rows`` is costly to compute, ``sample_from`` may
-        give cheaper rows in which every key is at least as frequent.
+        ``prefer`` they must be copies.
         """
-        hot_hashes = _hot_key_hashes(rows if sample_from is None else sample_from, keys)
-        if len(hot_hashes) > _MAX_LISTED_HOT_KEYS:
-            return cls.sliced(rows, keys, order, prefer)
-        hot = None
-        if hot_hashes:
-            is_hot = F.xxhash64(*keys).isin(hot_hashes)
-            hot = _cut_into_slices(rows.where(is_hot), keys, order, prefer)
-            rows = rows.where(~is_hot)
-        return cls(tuple(keys), tuple(order), _settle_ties(rows, keys, order, prefer), hot)
-
-    @classmethod
-    def sliced(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], prefer: Sequence[str] = ()
-    ) -> Timeline:
-        """Like ``of``, but treat every key as hot: for a few large groups, or no keys at all."""
-        return cls(tuple(keys), tuple(order), None, _cut_into_slices(rows, keys, order, prefer))
+        ordinary, hot = (hot_keys or HotKeys.of(rows, keys)).split(rows, keys)
+        return cls(
+            tuple(keys),
+            tuple(order),
+            None if ordinary is None else _settle_ties(ordinary, keys, order, prefer),
+            None if hot is None else _cut_into_slices(hot, keys, order, prefer),
+        )
 
     def look(self, **looks: Look) -> Timeline:
         """Add one column per look."""
@@ -187,11 +171,12 @@ class Timeline:
             columns[others[name]] = look.summary(look.value).over(_whole(in_slice))
         summarised = self.hot.withColumns(columns)
 
-        # The first row of each slice takes the slice's summary to a meeting of its key's first
-        # rows. All other rows stay with their slice, and what they compute here is not used.
+        # The first row of each slice takes the slice's summary to where its key's first rows meet.
+        # All other rows stay with their slice, and what they compute meanwhile is not used.
         is_head = F.col(_IS_HEAD)
-        meeting = Window.partitionBy(F.when(~is_head, F.col(_SLICE)), *self.keys).orderBy(_SLICE)
-        informed = summarised.withColumns(
+        venue = F.when(is_head, F.hash(F.lit(0), *self.keys)).otherwise(F.col(_SLICE))
+        meeting = Window.partitionBy(_VENUE, _IS_HEAD, *self.keys).orderBy(_SLICE)
+        informed = _send_to(summarised.withColumn(_VENUE, venue), _VENUE).withColumns(
             {
                 others[name]: look.over(F.when(is_head, F.col(others[name])), meeting)
                 for name, look in looks.items()
@@ -201,17 +186,8 @@ class Timeline:
             name: look.merge(F.col(name), F.first(others[name]).over(_whole(in_slice)))
             for name, look in looks.items()
         }
-        return informed.withColumns(merged).drop(_IS_HEAD, *others.values())
-
-
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that seem hot; one more than can be listed if there are too many."""
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    sampled_rows = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
-    sample = rows.select(*keys).sample(sampled_rows / hot_rows, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).count()
-    hot = counts.where(F.col("count") >= sampled_rows).orderBy(F.desc("count"))
-    return [row[_KEY_HASH] for row in hot.take(_MAX_LISTED_HOT_KEYS + 1)]
+        back_home = _send_to(informed, _SLICE)
+        return back_home.withColumns(merged).drop(_IS_HEAD, _VENUE, *others.values())
 
 
 def _settle_ties(
@@ -234,6 +210,10 @@ def _cut_into_slices(
     """One row per key and position, numbered by slice. Ties go first, as no cut can part them."""
     position = [*keys, *order]
     single = greatest_per(rows, position, prefer) if prefer else rows.distinct()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = single.repartitionByRange(partitions * _SLICES_PER_PARTITION, *position)
-    return in_order.withColumn(_SLICE, F.spark_partition_id())
+    in_order = single.repartitionByRange(shuffle_partitions(rows.sparkSession), *position)
+    return _send_to(in_order.withColumn(_SLICE, F.spark_partition_id()), _SLICE)
+
+
+def _send_to(rows: DataFrame, partition: str) -> DataFrame:
+    """Shuffle by partition number. Hashing would put some slices together and leave tasks idle."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), partition)

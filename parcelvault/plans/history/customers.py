@@ -19,6 +19,7 @@ from parcelvault.model.vault import (
 )
 from parcelvault.model.vault_types import BUSINESS_KEY, Satellite
 from parcelvault.operators.history import current_rows, merged_history, point_in_time
+from parcelvault.operators.hot_keys import HotKeys
 from parcelvault.operators.hubs_links import hub_rows
 from parcelvault.operators.ordering import as_of_join
 from parcelvault.operators.rows import least_per
@@ -57,17 +58,22 @@ DIM_CUSTOMER_HISTORY = TableSpec(
 )
 
 
-def _versions(updates: DataFrame, satellite: Satellite) -> DataFrame:
-    history = versions(complete_rows(updates, satellite), satellite)
-    return history.withColumnRenamed(BUSINESS_KEY, "customer_id")
+def _histories(updates: DataFrame, hot_keys: HotKeys) -> dict[Satellite, DataFrame]:
+    """The versions of both satellites, by ``customer_id``."""
+    histories = {}
+    for satellite in CUSTOMER_SATELLITES:
+        rows = versions(complete_rows(updates, satellite), satellite, hot_keys)
+        histories[satellite] = rows.withColumnRenamed(BUSINESS_KEY, "customer_id")
+    return histories
 
 
 def customer_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each customer with the open version of both satellites, and since when they hold."""
     updates = stage_feed(Inputs(spark, data_dir), CUSTOMER)
     customers = hub_rows(updates, HUB_CUSTOMER).select("customer_id")
+    histories = _histories(updates, HotKeys.of(updates, [BUSINESS_KEY]))
     for name, satellite in _SATELLITES.items():
-        current = current_rows(_versions(updates, satellite)).select(
+        current = current_rows(histories[satellite]).select(
             "customer_id", *names(satellite.payload), F.col("load_dts").alias(f"{name}_since")
         )
         customers = customers.join(current, "customer_id", "left")
@@ -82,8 +88,9 @@ def customer_point_in_time(
 ) -> DataFrame:
     """Store which version of each customer satellite was in force at each snapshot."""
     updates = stage_feed(Inputs(spark, data_dir), CUSTOMER)
-    histories = {f"{name}_load_dts": _versions(updates, sat) for name, sat in _SATELLITES.items()}
-    rows = point_in_time(hub_rows(updates, HUB_CUSTOMER), histories, "customer_id", snapshots)
+    histories = _histories(updates, HotKeys.of(updates, [BUSINESS_KEY]))
+    by_column = {f"{name}_load_dts": histories[sat] for name, sat in _SATELLITES.items()}
+    rows = point_in_time(hub_rows(updates, HUB_CUSTOMER), by_column, "customer_id", snapshots)
     return Warehouse(spark, target).table(PIT_CUSTOMER).replace(rows).rows
 
 
@@ -92,9 +99,8 @@ def dim_customer_history(
 ) -> DataFrame:
     """Store a customer dimension with validity ranges, merged from both satellites."""
     updates = stage_feed(Inputs(spark, data_dir), CUSTOMER)
-    histories = {satellite: _versions(updates, satellite) for satellite in CUSTOMER_SATELLITES}
-    ids = updates.select(F.col(BUSINESS_KEY).alias("customer_id"))
-    rows = merged_history(histories, "customer_id", sample_from=ids)
+    hot_keys = HotKeys.of(updates, [BUSINESS_KEY])
+    rows = merged_history(_histories(updates, hot_keys), "customer_id", hot_keys)
     return Warehouse(spark, target).table(DIM_CUSTOMER_HISTORY).replace(rows).rows
 
 

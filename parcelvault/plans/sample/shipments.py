@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from parcelvault.functions.dates import date_key, day_literal
 from parcelvault.functions.draws import category_of, hash_bucket, uniform_draw
 from parcelvault.functions.keys import format_id
+from parcelvault.functions.lookups import mapped
 from parcelvault.functions.tariff import STANDARD_TARIFF, Tariff, has_arrived, quote, status_flags
 from parcelvault.model.feeds import SHIPMENT_BOOKINGS
 from parcelvault.model.star import (
@@ -59,13 +60,11 @@ def shipment_base(keys: DataFrame, sizes: SampleSizes) -> DataFrame:
 def delivery_outcome(shipments: DataFrame) -> DataFrame:
     """Add both date keys, the status flags, and drawn transit days for those that arrived."""
     key, service, status = map(F.col, ("shipment_key", "service_type_key", "status_key"))
-    days = F.coalesce(
-        *(
-            F.when(service == service_key, uniform_draw(key, 43, *span))
-            for service_key, span in TRANSIT_DAYS.items()
-        ),
-        uniform_draw(key, 43, *OTHER_TRANSIT_DAYS),
+    fewest, most = (
+        mapped(service, {known: span[end] for known, span in TRANSIT_DAYS.items()}, otherwise)
+        for end, otherwise in enumerate(OTHER_TRANSIT_DAYS)
     )
+    days = uniform_draw(key, 43, fewest, most)
     return shipments.withColumn(
         "transit_days_actual", F.when(has_arrived(status), days.cast("int"))
     ).withColumns(

@@ -100,7 +100,7 @@ def fingerprint(columns: Sequence[str]) -> str:
 
 def link_hash(*keys: str) -> str:
     """The hash of a link row."""
-    return f"md5({' || '.join(f'unhex(md5({key}))' for key in keys)})"
+    return "md5(" + " || '|' || ".join(map(_escaped, keys)) + ")"
 
 
 def day_of(key: str) -> str:

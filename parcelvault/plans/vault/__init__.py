@@ -11,6 +11,7 @@ from parcelvault.plans.vault.hubs_links import (
     ref_date_load,
 )
 from parcelvault.plans.vault.incremental import vault_feed_load, vault_recovery_drill
+from parcelvault.plans.vault.integrity import vault_constraint_audit
 from parcelvault.plans.vault.marts import vault_star_reconciliation, vault_to_star
 from parcelvault.plans.vault.migration import star_to_vault, vault_schema_create
 from parcelvault.plans.vault.satellites import (
@@ -36,6 +37,7 @@ JOBS = (
     star_to_vault,
     vault_feed_load,
     vault_recovery_drill,
+    vault_constraint_audit,
     vault_to_star,
     vault_star_reconciliation,
     address_hash_keys,

@@ -21,6 +21,8 @@ from parcelvault.plans.staging import (
     STAR_LOAD_DTS,
     STAR_SOURCE,
     link_sightings,
+    resolve_business_keys,
+    roles_of,
     stage_feed,
     stage_star,
 )
@@ -74,6 +76,8 @@ class Batch:
     def rows_for(self, target: VaultTable, vault: Warehouse) -> DataFrame:
         """The staged rows in the form that the target's loader takes."""
         match target:
+            case Link() if self.is_snapshot and BUSINESS_KEY in target.sources:
+                return resolve_business_keys(self.rows, self.inputs, roles_of(target))
             case Link():
                 return link_sightings(self.rows, self.inputs, target)
             case Effectivity():

@@ -291,6 +291,19 @@ STAR_TO_VAULT = stacked(
     for name, rows in _MIGRATED_ROWS.items()
 )
 
+# A star that keeps its own constraints can break only these two of the vault's.
+VAULT_CONSTRAINT_AUDIT = f"""
+SELECT 'sat_shipment_delivery' AS table_name, 'ship_date' AS column_name,
+    'not_null' AS "constraint", count(*) AS violations
+FROM (
+    SELECT ship_date FROM {keyed_shipments(DISTINCT_FACT)} WHERE bk IS NOT NULL
+    QUALIFY shipment_key = max(shipment_key) OVER (PARTITION BY bk)
+) WHERE ship_date IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'hub_address', 'address_bk', 'length', count(*)
+FROM {STAR_KEYS["hub_address"]} WHERE len(bk) > 270 HAVING count(*) > 0
+"""
+
 VAULT_TO_STAR = f"""
 WITH fact AS {resolved(DISTINCT_FACT)},
 payloads AS (

@@ -2,12 +2,20 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelvault.model.vault import TABLES
 from parcelvault.model.vault_types import VaultTable
-from parcelvault.operators.audits import integrity_report
-from parcelvault.plans.vault.migration import VAULT_SPECS
+from parcelvault.operators.audits import (
+    foreign_key_counts,
+    integrity_report,
+    null_counts,
+    overlong_counts,
+)
+from parcelvault.operators.rows import union_all
+from parcelvault.plans.vault.migration import VAULT_SPECS, migrate_star
+from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.warehouse import Warehouse
 
 
@@ -18,3 +26,31 @@ def vault_integrity(vault: Warehouse, tables: Iterable[VaultTable] = TABLES) ->
     """
     stored = vault.read_all(VAULT_SPECS)
     return integrity_report({table.table: stored[table.table] for table in tables}, stored)
+
+
+def constraint_violations(vault: Warehouse) -> DataFrame:
+    """The ``violations`` of every ``foreign_key``, ``not_null`` and ``length`` constraint."""
+    stored = vault.read_all(VAULT_SPECS)
+    counts = {
+        "foreign_key": foreign_key_counts(stored, stored),
+        "not_null": null_counts(stored).withColumnRenamed("null_count", "violations"),
+        "length": overlong_counts(stored).withColumnRenamed("too_long", "violations"),
+    }
+    return union_all(
+        rows.select("table_name", "column_name", F.lit(kind).alias("constraint"), "violations")
+        for kind, rows in counts.items()
+    )
+
+
+def vault_constraint_audit(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """List the declared constraints that a stored vault breaks, and in how many rows.
+
+    Loads keep overlong values and impossible ship dates rather than lose them; this is where they
+    show. If the target holds no vault yet, the star is migrated into it first.
+    """
+    vault = Warehouse(spark, target)
+    if not any(vault.table(spec).exists() for spec in VAULT_SPECS):
+        migrate_star(Inputs(spark, data_dir), vault)
+    return constraint_violations(vault).where(F.col("violations") > 0)

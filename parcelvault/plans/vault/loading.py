@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelvault.model.vault import ENTITIES, TABLES
-from parcelvault.model.vault_types import VaultTable
+from parcelvault.model.vault_types import BUSINESS_KEY, Effectivity, Satellite, VaultTable
+from parcelvault.operators.hot_keys import HotKeys
 from parcelvault.operators.loaders import Loaded, load
 from parcelvault.operators.rows import literal_table
 from parcelvault.plans.staging import with_hex_hashes
@@ -51,9 +52,11 @@ def _load_batch(vault: Warehouse, batch: Batch, tables: Collection[VaultTable])
     targets = [target for target in batch.entity.targets if target in tables]
     if not targets:
         return {}
+    has_history = any(isinstance(target, Satellite | Effectivity) for target in targets)
+    hot_keys = HotKeys.of(batch.rows, [BUSINESS_KEY]) if has_history else None
 
     def load_table(target: VaultTable) -> Loaded:
-        return load(vault, target, batch.rows_for(target, vault))
+        return load(vault, target, batch.rows_for(target, vault), hot_keys)
 
     keep_faults = partial(keep_faulty_rows, vault, batch, targets)
     loads = (partial(load_table, target) for target in targets)

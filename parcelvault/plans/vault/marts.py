@@ -17,7 +17,6 @@ from parcelvault.model.vault import (
 )
 from parcelvault.model.vault_types import BUSINESS_KEY
 from parcelvault.operators.history import BUSINESS_TIME, current_rows
-from parcelvault.operators.hubs_links import link_key
 from parcelvault.operators.joins import flag_found, lookup
 from parcelvault.plans.staging import resolve_business_keys, stage
 from parcelvault.plans.vault.migration import migrate_star
@@ -91,7 +90,7 @@ def unrecoverable_shipments(inputs: Inputs, vault: Warehouse) -> DataFrame:
         "tracking_number",
         F.struct(*_PAYLOAD).alias("in_star"),
         hash_key(BUSINESS_KEY).alias(_SHIPMENT_HASH),
-        *(link_key(link.sources).alias(link.table.key) for link in links),
+        *(hash_key(*link.sources).alias(link.table.key) for link in links),
     )
     for link in links:
         stored_keys = vault.table(link.table).read().select(link.table.key)

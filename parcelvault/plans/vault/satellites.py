@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelvault.functions.keys import hash_key
 from parcelvault.model import vault as model
 from parcelvault.model.vault_types import BUSINESS_KEY
-from parcelvault.operators.hubs_links import link_key
 from parcelvault.operators.joins import lookup
 from parcelvault.operators.rows import union_all
 from parcelvault.operators.satellites import ADDED, complete_rows, satellite_changes, versions
@@ -72,16 +72,24 @@ def status_effectivity(vault: Warehouse) -> DataFrame:
     effectivity = model.SAT_SHIPMENT_STATUS_EFF
     key, *others = effectivity.table.columns
     members = vault.table(effectivity.event_log).read().select(effectivity.link.sources).distinct()
-    members = members.withColumn(key, link_key(effectivity.link.sources))
+    members = members.withColumn(key, hash_key(*effectivity.link.sources))
     return lookup(vault.table(effectivity.table).read(), members, key).select(
         key, F.col(BUSINESS_KEY).alias("tracking_number"), "status_code", *others
     )
 
 
+def late_status_updates(vault: Warehouse) -> DataFrame:
+    """The updates that the status satellite skipped because it already knew of a later event."""
+    return vault.table(model.SAT_SHIPMENT_STATUS_EFF.event_log).read().where("is_late")
+
+
 def sat_shipment_status_eff_load(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Load the status intervals: each new status opens one and closes the shipment's last."""
+    """Load the status intervals: each new status opens one and closes the shipment's last.
+
+    Faulty rows go to the feed's rejects, and skipped ones are found by ``late_status_updates``.
+    """
     vault = Warehouse(spark, target)
     batch = Batch.of_feed(Inputs(spark, data_dir), model.SHIPMENT)
     load_batches(vault, [batch], [model.SAT_SHIPMENT_STATUS_EFF])

@@ -9,7 +9,7 @@ from parcelvault.model.tables import TableSpec
 from parcelvault.operators.calendar import calendar
 from parcelvault.sources import files
 from parcelvault.sources.schema import require_schema
-from parcelvault.sources.warehouse import Warehouse
+from parcelvault.sources.warehouse import Table, Warehouse
 
 
 class Inputs:
@@ -22,16 +22,19 @@ class Inputs:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def has(self, spec: TableSpec) -> bool:
+        """Whether the table can be read."""
+        return spec == DIM_DATE or self._is_delivered(spec) or self._stored(spec).exists()
+
     def read(self, spec: TableSpec) -> DataFrame:
-        """Every row as delivered, copies included. The calendar is computed rather than read."""
+        """Every row as delivered, copies included. A calendar that is not there is computed."""
+        if self._is_delivered(spec):
+            return self.spark.read.schema(spec.ddl).parquet(self._path(spec))
+        if self._stored(spec).exists():
+            return self._stored(spec).read()
         if spec == DIM_DATE:
             return calendar(self.spark)
-        if files.exists(self.spark, self._path(spec)):
-            return self.spark.read.schema(spec.ddl).parquet(self._path(spec))
-        stored = Warehouse(self.spark, self.folder).table(spec).read_if_exists()
-        if stored is None:
-            raise FileNotFoundError(f"No table {spec.name} in {self.folder}")
-        return stored
+        raise FileNotFoundError(f"No table {spec.name} in {self.folder}")
 
     def read_all(self, specs: Iterable[TableSpec]) -> dict[TableSpec, DataFrame]:
         """The rows of several tables, in the form that the audits take."""
@@ -56,9 +59,15 @@ class Inputs:
 
     def require_declared_schema(self, spec: TableSpec) -> None:
         """Raise if the delivered files have other columns or types than ``spec`` declares."""
-        delivered = files.exists(self.spark, self._path(spec))
-        reader = self.spark.read.option("mergeSchema", True)
-        require_schema(reader.parquet(self._path(spec)) if delivered else self.read(spec), spec)
+        if self._is_delivered(spec):
+            reader = self.spark.read.option("mergeSchema", True)
+            require_schema(reader.parquet(self._path(spec)), spec)
+
+    def _is_delivered(self, spec: TableSpec) -> bool:
+        return files.exists(self.spark, self._path(spec))
+
+    def _stored(self, spec: TableSpec) -> Table:
+        return Warehouse(self.spark, self.folder).table(spec)
 
     def _path(self, spec: TableSpec) -> str:
         return f"{self.folder}/{spec.name}.parquet"

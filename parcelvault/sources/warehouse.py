@@ -25,6 +25,7 @@ from parcelvault.session import concurrently
 from parcelvault.sources import files
 from parcelvault.sources.schema import conform
 from parcelvault.sources.scratch import Scratch, Written, shared_folder, write_parquet
+from parcelvault.sources.sizes import source_bytes
 
 DECLARATION_FILE = "_table.json"
 
@@ -33,6 +34,7 @@ IS_DELETED = "is_deleted"
 
 _REPLACE, _APPEND, _MERGE = "replace", "append", "merge"
 
+LARGE_TABLE_BYTES = 256 * 2**20
 _MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -82,18 +84,21 @@ class Table:
 
     @contextmanager
     def counterparts(self, batch: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Yield the batch, computed once, and the stored rows with the same primary keys.
+        """Yield the batch, and stored rows among which are all that have one of its keys.
 
-        If the batch is counted small, its keys are broadcast, so that a large table is only
-        scanned and not shuffled.
+        For a large table, the batch is computed first. If it is counted small, its keys are
+        broadcast to pick out those rows, so that the table is only scanned and not shuffled.
         """
-        key = list(self.spec.primary_key)
+        stored, key = self.read(), list(self.spec.primary_key)
+        if source_bytes(stored) < LARGE_TABLE_BYTES:
+            yield batch, stored
+            return
         with Scratch(self.spark) as scratch:
             pinned = scratch.pin(batch)
             keys = pinned.rows.select(key)
             if pinned.count <= _MAX_BROADCAST_KEYS:
                 keys = F.broadcast(keys)
-            yield pinned.rows, self.read().join(keys, key, "semi")
+            yield pinned.rows, stored.join(keys, key, "semi")
 
     def create(self) -> Written:
         """Start the table afresh, without rows."""

@@ -9,7 +9,7 @@ from parcelvault.model.tables import TableSpec
 from parcelvault.sources.warehouse import Warehouse
 
 # A table that has gathered more writes than this is compacted before the next batch.
-_MAX_FRAGMENTS = 32
+MAX_FRAGMENTS = 32
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ def run_stream(
         labelled = Warehouse(warehouse.spark, warehouse.folder, label=f"{name}.{batch_id}")
         for spec in tables:
             table = warehouse.table(spec)
-            if table.fragments() > _MAX_FRAGMENTS and not labelled.table(spec).has_label():
+            if table.fragments() > MAX_FRAGMENTS and not labelled.table(spec).has_label():
                 table.compact()
         store(labelled, batch)
 

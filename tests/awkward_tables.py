@@ -10,12 +10,7 @@ from datetime import date, datetime
 from parcelvault.model import feeds, star
 from parcelvault.model.tables import TableSpec
 
-INPUT_TABLES = (
-    *star.DELIVERED_TABLES,
-    feeds.SHIPMENT_BOOKINGS,
-    feeds.MANIFEST_LINES,
-    *feeds.CHANGE_FEEDS,
-)
+INPUT_TABLES = (*star.DELIVERED_TABLES, *feeds.TABLES)
 
 # Among them are both ends of the year, mid-year to the microsecond, and hours that daylight
 # saving skips or repeats in the tests' session time zone.
@@ -122,6 +117,18 @@ def _row(spec: TableSpec, number: int, rng: random.Random) -> dict:
     return row
 
 
+def _at_and_over_each_limit(spec: TableSpec, rows: list[dict]) -> list[dict]:
+    """Rows whose only peculiarity is one text of the greatest length allowed, or one more."""
+    complete = next(row for row in rows if None not in row.values())
+    texts = [
+        {field.name: "📦" * (field.max_length + excess)}
+        for field in spec.fields
+        for excess in (0, 1)
+        if field.max_length
+    ]
+    return [complete | text | {spec.key: n} for n, text in enumerate(texts, start=len(rows) + 1)]
+
+
 def awkward_rows(spec: TableSpec, seed: int = 0) -> list[dict]:
     """The rows of one input table, in no order and with copies where the table may have them."""
     rng = random.Random(f"{spec.name}{seed}")
@@ -133,6 +140,8 @@ def awkward_rows(spec: TableSpec, seed: int = 0) -> list[dict]:
             resent = rng.choice(rows)
             row |= {field.name: resent[field.name] for field in feeds.image_fields(spec)}
         rows.append(row)
+    if spec in feeds.TABLES:
+        rows += _at_and_over_each_limit(spec, rows)
     if spec not in star.CODE_DIMENSIONS:
         rows += rng.choices(rows, k=count // 8) + [rows[0]] * (count // 4)
     rng.shuffle(rows)

@@ -1,12 +1,14 @@
 """The Spark session and the sets of input tables that all tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
-from parcelvault.operators.timeline import HOT_KEY_ROWS_SETTING
+from parcelvault.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from parcelvault.session import build_session
+from parcelvault.sources import files
 from tests.awkward_tables import INPUT_TABLES, awkward_rows
 from tests.support import deliver
 
@@ -52,6 +54,12 @@ def empty(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["awkward", "delivered", "empty"])
+def any_tables(request) -> str:
+    """Each of the three folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the end of the test."""
@@ -71,6 +79,28 @@ def configure(spark):
 
 
 @pytest.fixture
-def hot_keys(configure):
-    """Treat keys with a few dozen rows as hot."""
-    configure({HOT_KEY_ROWS_SETTING: 30})
+def hot_keys(configure) -> int:
+    """Treat keys as hot from a few dozen rows on, and give that number."""
+    rows = 30
+    configure({HOT_KEY_ROWS_SETTING: rows})
+    return rows
+
+
+@pytest.fixture
+def stopping_at(monkeypatch):
+    """A context in which a job must fail, because writes to the named tables never finish."""
+
+    @contextmanager
+    def context(*table_names: str):
+        finish = files.write_text
+
+        def finish_unless_named(spark, path: str, content: str) -> None:
+            if any(f"/{name}/" in path for name in table_names):
+                raise OSError("stopped by the test")
+            finish(spark, path, content)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(files, "write_text", finish_unless_named)
+            yield
+
+    return context

@@ -1,41 +1,32 @@
-"""Table-level audits: row counts and the constraints that Parquet does not enforce.
+"""Audits of whole tables: row counts, required columns and lengths.
 
 Each takes a mapping from a table's declaration to its rows.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelvault.model.tables import ForeignKey, TableSpec
+from parcelvault.model.tables import TableSpec
 from parcelvault.operators.constraints import any_fault, length_faults, null_faults
-from parcelvault.operators.joins import flag_found
-from parcelvault.operators.rows import literal_table, union_all
+from parcelvault.operators.rows import literal_table, record, union_all
 
 Tables = Mapping[TableSpec, DataFrame]
 
-_WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
-
 
 class AuditFailed(RuntimeError):
     """A job checked what it had stored and found it wrong."""
 
 
-def _table_name(spec: TableSpec) -> Column:
+def table_name(spec: TableSpec) -> Column:
     return F.lit(spec.name).alias("table_name")
 
 
-def _record(**values: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in values.items()))
-
-
 def row_counts(tables: Tables) -> DataFrame:
     """``table_name`` and ``row_count`` of each table, empty ones included."""
     ones = union_all(
-        rows.select(_table_name(spec), F.lit(1).alias("n")) for spec, rows in tables.items()
+        rows.select(table_name(spec), F.lit(1).alias("n")) for spec, rows in tables.items()
     )
     zeros = literal_table(ones.sparkSession, [(spec.name, 0) for spec in tables], ones.columns)
     return ones.union(zeros).groupBy("table_name").agg(F.sum("n").alias("row_count"))
@@ -46,7 +37,7 @@ def null_counts(tables: Tables) -> DataFrame:
     reports = []
     for spec, rows in tables.items():
         findings = [
-            _record(column_name=F.lit(name), row_count=F.count("*"), null_count=F.count_if(fault))
+            record(column_name=F.lit(name), row_count=F.count("*"), null_count=F.count_if(fault))
             for name, fault in null_faults(spec.fields).items()
         ]
         reports.append(_row_per_finding(spec, rows, findings))
@@ -58,7 +49,7 @@ def overlong_counts(tables: Tables) -> DataFrame:
     reports = []
     for spec, rows in tables.items():
         findings = [
-            _record(
+            record(
                 column_name=F.lit(name),
                 max_length=F.lit(spec.field(name).max_length),
                 longest=F.max(F.length(name)),
@@ -72,151 +63,25 @@ def overlong_counts(tables: Tables) -> DataFrame:
 
 def _row_per_finding(spec: TableSpec, rows: DataFrame, findings: Sequence[Column]) -> DataFrame:
     totals = rows.agg(F.array(*findings).alias("findings"))
-    return totals.select(_table_name(spec), F.inline("findings"))
-
-
-def broken_primary_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The key values that repeat or contain a null, each with its ``row_count``."""
-    counts = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
-    return counts.where((F.col("row_count") > 1) | any_fault(F.isnull(name) for name in key))
+    return totals.select(table_name(spec), F.inline("findings"))
 
 
-def foreign_key_counts(children: Tables, parents: Tables) -> DataFrame:
-    """One row per foreign key: its ``table_name``, ``column_name`` and ``parent_table``.
+def column_violations(tables: Tables) -> DataFrame:
+    """The ``violations`` of each ``not_null`` or ``length`` constraint that has any.
 
-    ``null_rows`` and ``checked_rows`` count the rows without and with a value, ``violations``
-    those whose value its parent lacks, and ``missing_keys`` the distinct such values.
-
-    Each child is scanned once and reduced to a count per distinct key before it meets the
-    parents. So wide rows are never shuffled, a hot key shrinks to one row, and repeated parent
-    keys multiply nothing.
+    Only faulty rows pass the scan, and one shuffle counts those of all tables.
     """
-    by_type = defaultdict(lambda: defaultdict(list))
-    for spec in children:
-        for key in spec.foreign_keys:
-            declared = spec.field(key.column).type
-            by_type["bigint" if declared in _WHOLE_NUMBERS else declared][spec].append(key)
-    return union_all(
-        _count_keys_of_type(keys, key_type, children, parents) for key_type, keys in by_type.items()
-    )
-
-
-def _count_keys_of_type(
-    foreign_keys: Mapping[TableSpec, Sequence[ForeignKey]],
-    key_type: str,
-    children: Tables,
-    parents: Tables,
-) -> DataFrame:
-    numbered = list(enumerate((spec, key) for spec, keys in foreign_keys.items() for key in keys))
-    targets = sorted({(key.parent, key.parent_column) for _, (_, key) in numbered})
-
-    def values_of(child: TableSpec) -> DataFrame:
-        values = [
-            _record(
-                constraint=F.lit(number),
-                target=F.lit(targets.index((key.parent, key.parent_column))),
-                value=F.col(key.column).cast(key_type),
-            )
-            for number, (spec, key) in numbered
-            if spec == child
-        ]
-        return children[child].select(F.inline(F.array(*values)))
-
-    parent_rows = {spec.name: rows for spec, rows in parents.items()}
-    known = union_all(
-        parent_rows[name].select(
-            F.lit(target).alias("target"), F.col(column).cast(key_type).alias("value")
-        )
-        for target, (name, column) in enumerate(targets)
-    )
-    used = union_all(map(values_of, foreign_keys)).groupBy("constraint", "target", "value").count()
-    found = known.distinct().withColumn("found", F.lit(True))
-    checked = used.join(found, ["target", "value"], "left")
-
-    has_value = F.col("value").isNotNull()
-    is_missing = has_value & F.col("found").isNull()
-    totals = checked.groupBy("constraint").agg(
-        F.sum(F.when(~has_value, F.col("count"))).alias("null_rows"),
-        F.sum(F.when(has_value, F.col("count"))).alias("checked_rows"),
-        F.sum(F.when(is_missing, F.col("count"))).alias("violations"),
-        F.count_if(is_missing).alias("missing_keys"),
-    )
-    declared = literal_table(
-        totals.sparkSession,
-        [(number, spec.name, key.column, key.parent) for number, (spec, key) in numbered],
-        ["constraint", "table_name", "column_name", "parent_table"],
-    )
-    return declared.join(totals, "constraint", "left").drop("constraint").fillna(0)
-
-
-def require_valid_keys(tables: Tables) -> None:
-    """Raise ``AuditFailed`` if a primary or foreign key is broken anywhere among the tables."""
-    broken_references = foreign_key_counts(tables, tables).where(F.col("violations") > 0)
-    keys = union_all(
-        rows.select(_table_name(spec), _key_bytes(spec).alias("key"))
-        for spec, rows in tables.items()
-    )
-    broken_keys = broken_primary_keys(keys, ["table_name", "key"]).select("table_name").distinct()
-    findings = broken_references.select(F.concat_ws(".", "table_name", "column_name")).union(
-        broken_keys.select(F.concat(F.lit("primary key of "), "table_name"))
+    findings = []
+    for spec, rows in tables.items():
+        kinds = {"not_null": null_faults(spec.fields), "length": length_faults(spec.fields)}
+        faults = {(name, kind): test for kind in kinds for name, test in kinds[kind].items()}
+        labels = F.array(*(F.when(test, F.lit(list(label))) for label, test in faults.items()))
+        faulty = rows.where(any_fault(faults.values()))
+        findings.append(faulty.select(table_name(spec), F.explode(labels).alias("label")))
+    column_name, constraint = F.col("label")[0], F.col("label")[1]
+    return (
+        union_all(findings)
+        .dropna()
+        .groupBy("table_name", column_name.alias("column_name"), constraint.alias("constraint"))
+        .agg(F.count("*").alias("violations"))
     )
-    if broken := sorted(finding for (finding,) in findings.collect()):
-        raise AuditFailed(f"Broken keys: {', '.join(broken)}")
-
-
-def _key_bytes(spec: TableSpec) -> Column:
-    """A primary key in a type that all tables share, so that one shuffle checks them all."""
-    parts = [
-        F.col(field.name).cast("binary" if field.type == "binary" else "string").cast("binary")
-        for field in spec.pick(*spec.primary_key)
-    ]
-    return F.when(~any_fault(map(F.isnull, spec.primary_key)), F.array(*parts))
-
-
-def orphan_counts(fact: TableSpec, tables: Tables) -> DataFrame:
-    """For each required reference of a fact, the ``orphans``: rows that point to no parent row.
-
-    Unlike a foreign key check, this counts a null as an orphan and skips optional references.
-    """
-    required = tuple(key for key in fact.foreign_keys if not fact.field(key.column).nullable)
-    counts = foreign_key_counts({replace(fact, foreign_keys=required): tables[fact]}, tables)
-    orphans = F.col("null_rows") + F.col("violations")
-    return counts.select("column_name", "parent_table", orphans.alias("orphans"))
-
-
-def orphan_flag(key: ForeignKey) -> str:
-    """The name of the column that ``flag_orphans`` adds for a foreign key."""
-    return f"{key.column}_is_orphan"
-
-
-def flag_orphans(rows: DataFrame, keys: Sequence[ForeignKey], parents: Tables) -> DataFrame:
-    """Add one flag per foreign key: whether the row's value is null or absent from its parent."""
-    parent_rows = {spec.name: table for spec, table in parents.items()}
-    for key in keys:
-        known = parent_rows[key.parent].select(key.parent_column).distinct()
-        rows = flag_found(rows, key.column, known, orphan_flag(key))
-    return rows.withColumns({orphan_flag(key): ~F.col(orphan_flag(key)) for key in keys})
-
-
-def integrity_report(children: Tables, parents: Tables) -> DataFrame:
-    """``row_count``, ``orphan_rows`` and ``repeated_keys`` of each child table.
-
-    A row is one orphan however many of its references fail.
-    """
-    reports = []
-    for spec, rows in children.items():
-        is_orphan = any_fault(F.col(orphan_flag(key)) for key in spec.foreign_keys)
-        per_key = (
-            flag_orphans(rows, spec.foreign_keys, parents)
-            .groupBy(*spec.primary_key)
-            .agg(F.count("*").alias("rows"), F.count_if(is_orphan).alias("orphans"))
-        )
-        reports.append(
-            per_key.select(
-                _table_name(spec),
-                F.sum("rows").alias("row_count"),
-                F.sum("orphans").alias("orphan_rows"),
-                F.count_if(F.col("rows") > 1).alias("repeated_keys"),
-            )
-        )
-    return union_all(reports).fillna(0)

@@ -14,4 +14,6 @@ def calendar(
 ) -> DataFrame:
     """One row of the date dimension for every day from ``first`` to ``last``."""
     day = F.date_add(day_literal(first), F.col("id").cast("int"))
-    return spark.range((last - first).days + 1).withColumns(calendar_columns(day)).drop("id")
+    # Even a hundred centuries are few enough days for one task.
+    offsets = spark.range((last - first).days + 1, numPartitions=1)
+    return offsets.withColumns(calendar_columns(day)).drop("id")

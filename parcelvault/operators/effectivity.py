@@ -10,36 +10,25 @@ from pyspark.sql import functions as F
 from parcelvault.functions.keys import hash_diff, hash_key
 from parcelvault.model.vault_types import Effectivity
 from parcelvault.operators.hot_keys import HotKeys
-from parcelvault.operators.joins import lookup
 from parcelvault.operators.rows import union_all
 from parcelvault.operators.satellites import ADDED, CLOSED
 from parcelvault.operators.timeline import Timeline, following, greatest_before, overall
 
 
-def events_of_subjects(log: DataFrame, events: DataFrame, effectivity: Effectivity) -> DataFrame:
-    """The logged events of the subjects that occur in ``events``."""
-    subjects = events.select(effectivity.subject).distinct()
-    return lookup(log, subjects, effectivity.subject, "semi")
-
-
 def unlogged_events(
-    events: DataFrame,
-    effectivity: Effectivity,
-    log: DataFrame | None,
-    hot_keys: HotKeys | None = None,
+    events: DataFrame, effectivity: Effectivity, logged: DataFrame, hot_keys: HotKeys | None = None
 ) -> DataFrame:
     """The rows to add to the event log: each subject's latest event of each load not yet logged.
 
-    ``is_late`` marks an event that an earlier load has outdated, or whose load turns up only
-    after a later one was logged.
+    ``logged`` is what the log already holds about these subjects. ``is_late`` marks an event that
+    an earlier load has outdated, or whose load turns up only after a later one was logged.
     """
     subject = effectivity.subject
     columns = [name for name in effectivity.event_log.columns if name != "is_late"]
-    rows = events.select(*columns, F.lit(False).alias("is_logged"))
-    if log is not None:
-        known = events_of_subjects(log, events, effectivity)
-        rows = union_all([rows, known.select(*columns, F.lit(True).alias("is_logged"))])
-
+    rows = union_all(
+        part.select(*columns, F.lit(flag).alias("is_logged"))
+        for part, flag in [(events, False), (logged, True)]
+    )
     is_logged, load_dts, event_time = F.col("is_logged"), F.col("load_dts"), F.col("event_time")
     timeline = Timeline.of(
         rows, [subject], ["load_dts"], ["is_logged", "event_time", "update_id"], hot_keys
@@ -52,9 +41,7 @@ def unlogged_events(
     return unlogged.select(*columns, is_late.eqNullSafe(True).alias("is_late"))
 
 
-def effectivity_rows(
-    log: DataFrame, effectivity: Effectivity, hot_keys: HotKeys | None = None
-) -> DataFrame:
+def effectivity_rows(log: DataFrame, effectivity: Effectivity) -> DataFrame:
     """The satellite rows of the subjects in ``log``, which must hold all their events.
 
     A first or changed state adds an opening row. The next change adds a closing row, which
@@ -62,7 +49,7 @@ def effectivity_rows(
     """
     timely = log.where(~F.col("is_late"))
     openings = (
-        Timeline.of(timely, [effectivity.subject], ["load_dts"], hot_keys=hot_keys)
+        Timeline.of(timely, [effectivity.subject], ["load_dts"])
         .changes([effectivity.state])
         .look(successor=following(F.struct("load_dts", "record_source", "event_time")))
         .within(effectivity.state)
@@ -92,12 +79,8 @@ def effectivity_rows(
     )
 
 
-def effectivity_changes(
-    rows: DataFrame, effectivity: Effectivity, stored: DataFrame | None
-) -> DataFrame:
+def effectivity_changes(rows: DataFrame, effectivity: Effectivity, stored: DataFrame) -> DataFrame:
     """Those ``effectivity_rows`` that are ``ADDED`` to the stored satellite or ``CLOSED`` in it."""
-    if stored is None:
-        return rows.withColumn("outcome", F.lit(ADDED))
     key = list(effectivity.table.primary_key)
     known = stored.select(*key, F.col("load_end_dts").isNull().alias("was_open"))
     outcome = F.when(F.col("was_open").isNull(), ADDED).when(

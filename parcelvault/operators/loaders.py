@@ -4,6 +4,8 @@ Every load compares with what is stored and writes only the difference. Running
 or after a stop, is therefore safe, and the tables of a vault can be loaded in any order.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -19,12 +21,7 @@ from parcelvault.model.vault_types import (
     Satellite,
     VaultTable,
 )
-from parcelvault.operators.effectivity import (
-    effectivity_changes,
-    effectivity_rows,
-    events_of_subjects,
-    unlogged_events,
-)
+from parcelvault.operators.effectivity import effectivity_changes, effectivity_rows, unlogged_events
 from parcelvault.operators.hot_keys import HotKeys
 from parcelvault.operators.hubs_links import hub_rows, link_rows, reference_rows
 from parcelvault.operators.joins import lookup
@@ -63,14 +60,42 @@ def load(
         case Link():
             return Loaded(table.insert_new(link_rows(staged, target)).count)
         case Satellite():
-            stored = table.read_if_exists()
-            return _apply(table, satellite_changes(staged, target, stored, hot_keys))
+            return _load_satellite(table, target, staged, hot_keys)
         case Effectivity():
             return _load_effectivity(vault, target, staged, hot_keys)
     raise TypeError(f"Not a vault table: {target!r}")
 
 
+def _load_satellite(
+    table: Table, satellite: Satellite, staged: DataFrame, hot_keys: HotKeys | None
+) -> Loaded:
+    if not table.exists():
+        return Loaded(table.append(versions(staged, satellite, hot_keys)).count)
+    with table.counterparts(_keys_of(staged, satellite), [satellite.hub.table.key]) as (_, stored):
+        return _apply(table, satellite_changes(staged, satellite, stored, hot_keys))
+
+
+def _load_effectivity(
+    vault: Warehouse, effectivity: Effectivity, events: DataFrame, hot_keys: HotKeys | None
+) -> Loaded:
+    log, table = vault.table(effectivity.event_log), vault.table(effectivity.table)
+    subject = effectivity.subject
+    with log.counterparts(events.select(subject).distinct(), [subject]) as (subjects, nearby):
+        earlier = lookup(nearby, subjects, subject, "semi")
+        logged = log.append(unlogged_events(events, effectivity, earlier, hot_keys)).rows
+        rows = effectivity_rows(earlier.unionByName(logged), effectivity)
+        with table.counterparts(rows) as (rows, stored):
+            return _apply(table, effectivity_changes(rows, effectivity, stored))
+
+
+def _keys_of(staged: DataFrame, satellite: Satellite) -> DataFrame:
+    """The distinct business keys of the rows, each with its hash."""
+    keys = staged.select(BUSINESS_KEY).distinct()
+    return keys.withColumn(satellite.hub.table.key, hash_key(BUSINESS_KEY))
+
+
 def _apply(table: Table, changes: DataFrame) -> Loaded:
+    """Merge the changes. Late rows are rare, so they are fetched only if some were counted."""
     is_late = F.col("outcome") == TOO_LATE
     outcomes = Observation()
     counted = changes.observe(
@@ -80,46 +105,34 @@ def _apply(table: Table, changes: DataFrame) -> Loaded:
     )
     table.merge(counted.where(~is_late))
     counts = outcomes.get
-    late_updates = changes.where(is_late).select("update_id") if counts["late"] else None
+    late_updates = pin(changes.where(is_late).select("update_id")) if counts["late"] else None
     return Loaded(counts["added"], late_updates)
 
 
-def _load_effectivity(
-    vault: Warehouse, effectivity: Effectivity, events: DataFrame, hot_keys: HotKeys | None
-) -> Loaded:
-    log, table = vault.table(effectivity.event_log), vault.table(effectivity.table)
-    earlier = log.read_if_exists()
-    history = log.append(unlogged_events(events, effectivity, earlier, hot_keys)).rows
-    if earlier is not None:
-        history = events_of_subjects(log.read(), events, effectivity)
-    # Over the years a subject can gather many events without being hot in any one batch.
-    rows = effectivity_rows(history, effectivity, HotKeys.of(log.read(), [effectivity.subject]))
-    return _apply(table, effectivity_changes(rows, effectivity, table.read_if_exists()))
-
-
+@contextmanager
 def backfill_corrections(
-    stored: DataFrame, satellite: Satellite, staged: DataFrame, late: DataFrame
-) -> DataFrame:
-    """The corrections that put ``late`` rows in their true place in a stored satellite.
+    table: Table, satellite: Satellite, received: DataFrame, late: DataFrame
+) -> Iterator[DataFrame]:
+    """Yield the corrections that put ``late`` rows in their true place, ready for ``table.merge``.
 
     A late row can split a version, move its start, or make a later resend a change, so the stored
-    versions are not enough to go by. ``staged`` must hold every row received, late ones included.
-    Only the keys of ``late`` are recomputed. The result can be given to ``Table.merge``.
+    versions are not enough to go by. ``received`` must hold every row of the late rows' keys, the
+    late ones included. Only those keys are recomputed.
     """
     key = satellite.hub.table.key
-    touched = late.select(BUSINESS_KEY).distinct()
-    hot_keys = HotKeys.of(staged, [BUSINESS_KEY])
-    repaired = versions(lookup(staged, touched, BUSINESS_KEY, "semi"), satellite, hot_keys)
-    before = lookup(stored, touched.withColumn(key, hash_key(BUSINESS_KEY)), key, "inner")
-    changes = corrections(before, repaired, [key, BUSINESS_KEY])
-    return changes.withColumn(IS_DELETED, F.col("action") == "delete")
+    hot_keys = HotKeys.of(received, [BUSINESS_KEY])
+    with table.counterparts(_keys_of(late, satellite), [key]) as (touched, stored):
+        repaired = versions(lookup(received, touched, BUSINESS_KEY, "semi"), satellite, hot_keys)
+        changes = corrections(lookup(stored, touched, key, "inner"), repaired, [key, BUSINESS_KEY])
+        yield changes.withColumn(IS_DELETED, F.col("action") == "delete")
 
 
 def backfill_satellite(
-    vault: Warehouse, satellite: Satellite, staged: DataFrame, late: DataFrame
+    vault: Warehouse, satellite: Satellite, received: DataFrame, late: DataFrame
 ) -> DataFrame:
     """Repair a stored satellite with ``backfill_corrections``, and return them."""
     table = vault.table(satellite.table)
-    changes = pin(backfill_corrections(table.read(), satellite, staged, late))
-    table.merge(changes)
-    return changes
+    with backfill_corrections(table, satellite, received, late) as changes:
+        kept = pin(changes)
+    table.merge(kept)
+    return kept

@@ -7,6 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def record(**fields: Column) -> Column:
+    """A struct with the given names and values."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence[object]], columns: Sequence[str]
 ) -> DataFrame:
@@ -49,5 +54,4 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark moves a filter below a projection by copying the projected expression into every place
     that uses it. It cannot do so with the output of a generator.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.select("*", F.inline(F.array(record(**columns))))

@@ -54,10 +54,7 @@ def _with_hashes(rows: DataFrame, satellite: Satellite) -> DataFrame:
 
 
 def satellite_changes(
-    staged: DataFrame,
-    satellite: Satellite,
-    stored: DataFrame | None,
-    hot_keys: HotKeys | None = None,
+    staged: DataFrame, satellite: Satellite, stored: DataFrame, hot_keys: HotKeys | None = None
 ) -> DataFrame:
     """What a batch does to a stored satellite, as versions with an ``outcome``.
 
@@ -65,9 +62,6 @@ def satellite_changes(
     row that is no newer than its key's last stored version is never added. If it agrees with the
     version in force at its time it is a replay and is left out; otherwise it is ``TOO_LATE``.
     """
-    if stored is None:
-        return versions(staged, satellite, hot_keys).withColumn("outcome", F.lit(ADDED))
-
     payload = names(satellite.payload)
     batch = staged.select(*_STAGED_HEADER, *payload, F.lit(False).alias("is_stored"))
     stored = stored.select(satellite.table.columns)

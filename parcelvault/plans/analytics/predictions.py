@@ -52,7 +52,7 @@ def _feature_columns(cells: DataFrame) -> dict[str, Column]:
     levels = top_per(common, ["category"], [F.desc("rows"), "level"], _MAX_LEVELS, "position")
 
     features = {"remoteness": F.col("remoteness")}
-    for category, position, level in sorted(levels.select("category", "position", "level").collect()):
+    for category, level, _, position in sorted(levels.collect()):
         indicator = F.col(category).eqNullSafe(level).cast("double")
         features[f"{category}_{position}"] = indicator
         if category == "service_type_key":

@@ -9,14 +9,8 @@ from parcelvault.model import star
 from parcelvault.model.feeds import CHANGE_FEEDS, SHIPMENT_BOOKINGS, SHIPMENT_UPDATES, image_fields
 from parcelvault.model.star import FACT_SHIPMENTS
 from parcelvault.model.tables import TableSpec
-from parcelvault.operators.audits import (
-    broken_primary_keys,
-    foreign_key_counts,
-    null_counts,
-    orphan_counts,
-    overlong_counts,
-    row_counts,
-)
+from parcelvault.operators.audits import null_counts, overlong_counts, row_counts
+from parcelvault.operators.key_audits import broken_primary_keys, foreign_key_counts, orphan_counts
 from parcelvault.operators.rows import union_all
 from parcelvault.sources.inputs import Inputs
 

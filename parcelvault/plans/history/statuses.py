@@ -16,7 +16,7 @@ from parcelvault.model.feeds import SHIPMENT_UPDATES
 from parcelvault.model.star import DIM_STATUS
 from parcelvault.operators.joins import lookup
 from parcelvault.operators.ordering import exact_median
-from parcelvault.operators.rows import greatest_per
+from parcelvault.operators.rows import greatest_per, record
 from parcelvault.operators.timeline import Timeline, following, sum_before
 from parcelvault.plans.staging import EVENT_ORDER, status_events
 from parcelvault.sources.inputs import Inputs
@@ -103,7 +103,7 @@ def daily_status_backlog(
     """
     inputs = Inputs(spark, data_dir)
     steps = (
-        F.struct(_first_midnight_from(F.col(bound)).alias("day"), F.lit(change).alias("change"))
+        record(day=_first_midnight_from(F.col(bound)), change=F.lit(change))
         for bound, change in {"effective_from": 1, "effective_to": -1}.items()
     )
     changes = (

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from parcelvault.model import star
 from parcelvault.model.star import DIM_ADDRESS, DIM_CUSTOMER, DIM_DATE, FACT_SHIPMENTS
-from parcelvault.operators.audits import orphan_counts, row_counts
+from parcelvault.operators.audits import row_counts
 from parcelvault.operators.calendar import calendar
+from parcelvault.operators.key_audits import orphan_counts
 from parcelvault.plans.sample.dimensions import address_dimension, customer_dimension
 from parcelvault.plans.sample.seeds import code_dimension
 from parcelvault.plans.sample.shipments import shipment_fact
@@ -26,7 +27,7 @@ def build_sample_star(warehouse: Warehouse, sizes: SampleSizes) -> DataFrame:
         FACT_SHIPMENTS: shipment_fact(numbered(spark, FACT_SHIPMENTS, sizes.shipments), sizes),
         DIM_ADDRESS: address_dimension(numbered(spark, DIM_ADDRESS, sizes.addresses)),
         DIM_CUSTOMER: customer_dimension(numbered(spark, DIM_CUSTOMER, sizes.customers)),
-        DIM_DATE: calendar(spark).coalesce(1),
+        DIM_DATE: calendar(spark),
         **{spec: code_dimension(spark, spec) for spec in star.CODE_DIMENSIONS},
     }
     warehouse.replace_all(contents)

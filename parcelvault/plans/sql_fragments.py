@@ -58,15 +58,18 @@ PARTIES = (
     "origin_address_bk, dest_address_bk"
 )
 
-SHIPPING_COST = """round(
-    3.50 + 1.20 * weight_kg::DECIMAL(24, 8) + 0.005 * distance_km::DECIMAL(24, 8)
-    + if(service_type_key BETWEEN 1 AND 10, [0, 8, 15, 25, 0, 5, 50, 12, 0, 3][service_type_key], 0),
-    2)::DOUBLE"""
-
-INSURANCE_COST = """
-    if(service_type_key IN (3, 4, 6), round(0.02 * declared_value_usd::DECIMAL(24, 8), 2), 0)::DOUBLE
+_SURCHARGE = """
+    if(service_type_key BETWEEN 1 AND 10, [0, 8, 15, 25, 0, 5, 50, 12, 0, 3][service_type_key], 0)
 """
 
+SHIPPING_COST = f"""round(
+    3.50 + 1.20 * weight_kg::DECIMAL(24, 8) + 0.005 * distance_km::DECIMAL(24, 8) + {_SURCHARGE}, 2
+)::DOUBLE"""
+
+INSURANCE_COST = """if(
+    service_type_key IN (3, 4, 6), round(0.02 * declared_value_usd::DECIMAL(24, 8), 2), 0
+)::DOUBLE"""
+
 PLANNED_DAYS = """
     if(service_type_key BETWEEN 1 AND 10, [5, 2, 1, 0, 5, 2, 7, 14, 3, 3][service_type_key], 3)
 """

@@ -24,6 +24,7 @@ from parcelvault.model.vault import (
 from parcelvault.model.vault_types import BUSINESS_KEY, Link
 from parcelvault.operators.hubs_links import first_sightings
 from parcelvault.operators.joins import lookup
+from parcelvault.operators.rows import record
 from parcelvault.sources.inputs import Inputs
 
 # The star has no load stamps. Unless told otherwise, it counts as loaded when the feeds begin.
@@ -107,7 +108,7 @@ def link_sightings(shipments: DataFrame, inputs: Inputs, link: Link) -> DataFram
 def customer_address_ties(shipments: DataFrame, *columns: str) -> DataFrame:
     """Each sender with its origin and each receiver with its destination, as ``TIE_ROLES``."""
     ties = (
-        F.struct(F.col(who.surrogate).alias("customer"), F.col(where.surrogate).alias("address"))
+        record(customer=F.col(who.surrogate), address=F.col(where.surrogate))
         for who, where in [(SENDER, ORIGIN), (RECEIVER, DESTINATION)]
     )
     return shipments.select(F.inline(F.array(*ties)), *columns)

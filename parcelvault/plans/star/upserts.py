@@ -68,7 +68,8 @@ def merge_customers(dimension: DataFrame, updates: DataFrame) -> DataFrame:
     the greatest key, in the order of their ids.
     """
     attributes = F.struct(*names(CUSTOMER_ATTRIBUTES))
-    latest = greatest_per(updates.withColumn("event_time", event_time()), [BUSINESS_KEY], EVENT_ORDER)
+    timed = updates.withColumn("event_time", event_time())
+    latest = greatest_per(timed, [BUSINESS_KEY], EVENT_ORDER)
     changes = latest.select(BUSINESS_KEY, attributes.alias("changed"))
     stored = stage(dimension, CUSTOMER)
 

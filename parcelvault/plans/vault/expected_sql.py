@@ -186,7 +186,8 @@ SELECT {link_hash("bk", "status_code")} AS lnk_shipment_status_hk, bk AS trackin
     status_code, load_dts,
     lead(load_dts) OVER (PARTITION BY bk, status_code ORDER BY load_dts) AS load_end_dts,
     record_source,
-    {fingerprint(["status_category", "is_terminal", "effective_from", "effective_to"])} AS hash_diff,
+    {fingerprint(["status_category", "is_terminal", "effective_from", "effective_to"])}
+        AS hash_diff,
     status_category, is_terminal, effective_from, effective_to
 FROM (SELECT *, NULL::TIMESTAMP AS effective_to FROM opening UNION ALL SELECT * FROM closing)
 """

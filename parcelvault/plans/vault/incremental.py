@@ -13,7 +13,7 @@ from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.warehouse import Warehouse
 
 # A stop that leaves the vault inconsistent: a link and a satellite are ahead of their hubs.
-_WRITTEN_BEFORE_THE_STOP = (model.HUB_ADDRESS, model.LNK_SHIPMENT_STATUS, model.SAT_CUSTOMER_DETAILS)
+_BEFORE_THE_STOP = (model.HUB_ADDRESS, model.LNK_SHIPMENT_STATUS, model.SAT_CUSTOMER_DETAILS)
 
 
 def load_feeds(
@@ -54,7 +54,7 @@ def vault_recovery_drill(
     """
     inputs, vault = Inputs(spark, data_dir), Warehouse(spark)
     first = load_feeds(inputs, vault, end=cut)
-    stopped = load_feeds(inputs, vault, start=cut, tables=_WRITTEN_BEFORE_THE_STOP)
+    stopped = load_feeds(inputs, vault, start=cut, tables=_BEFORE_THE_STOP)
     restarted = load_feeds(inputs, vault, start=cut)
     replayed = load_feeds(inputs, vault, start=cut)
     second = {name: stopped.get(name, 0) + added for name, added in restarted.items()}

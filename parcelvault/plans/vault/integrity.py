@@ -7,13 +7,8 @@ from pyspark.sql import functions as F
 
 from parcelvault.model.vault import TABLES
 from parcelvault.model.vault_types import VaultTable
-from parcelvault.operators.audits import (
-    foreign_key_counts,
-    integrity_report,
-    null_counts,
-    overlong_counts,
-)
-from parcelvault.operators.rows import union_all
+from parcelvault.operators.audits import column_violations
+from parcelvault.operators.key_audits import foreign_key_counts, integrity_report
 from parcelvault.plans.vault.migration import VAULT_SPECS, migrate_star
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.warehouse import Warehouse
@@ -29,17 +24,11 @@ def vault_integrity(vault: Warehouse, tables: Iterable[VaultTable] = TABLES) ->
 
 
 def constraint_violations(vault: Warehouse) -> DataFrame:
-    """The ``violations`` of every ``foreign_key``, ``not_null`` and ``length`` constraint."""
+    """Each broken ``foreign_key``, ``not_null`` or ``length`` constraint and its violations."""
     stored = vault.read_all(VAULT_SPECS)
-    counts = {
-        "foreign_key": foreign_key_counts(stored, stored),
-        "not_null": null_counts(stored).withColumnRenamed("null_count", "violations"),
-        "length": overlong_counts(stored).withColumnRenamed("too_long", "violations"),
-    }
-    return union_all(
-        rows.select("table_name", "column_name", F.lit(kind).alias("constraint"), "violations")
-        for kind, rows in counts.items()
-    )
+    of_columns = column_violations(stored)
+    of_keys = foreign_key_counts(stored, stored).withColumn("constraint", F.lit("foreign_key"))
+    return of_columns.union(of_keys.where(F.col("violations") > 0).select(of_columns.columns))
 
 
 def vault_constraint_audit(
@@ -53,4 +42,4 @@ def vault_constraint_audit(
     vault = Warehouse(spark, target)
     if not any(vault.table(spec).exists() for spec in VAULT_SPECS):
         migrate_star(Inputs(spark, data_dir), vault)
-    return constraint_violations(vault).where(F.col("violations") > 0)
+    return constraint_violations(vault)

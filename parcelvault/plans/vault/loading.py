@@ -1,5 +1,6 @@
 """Loading batches into any set of vault tables."""
 
+from collections import ChainMap
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
@@ -27,7 +28,7 @@ def load_batches(
     up, so no table waits for another and all are loaded side by side.
     """
     loads = (partial(_load_batch, vault, batch, tables) for batch in batches)
-    return {name: rows for added in concurrently(vault.spark, loads) for name, rows in added.items()}
+    return dict(ChainMap(*concurrently(vault.spark, loads)))
 
 
 def load_from_feed(

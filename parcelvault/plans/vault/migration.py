@@ -10,7 +10,8 @@ from parcelvault.model import star
 from parcelvault.model.tables import TableSpec
 from parcelvault.model.vault import ENTITIES, SAT_SHIPMENT_STATUS_EFF, TABLES
 from parcelvault.model.vault_types import VaultTable
-from parcelvault.operators.audits import require_valid_keys, row_counts
+from parcelvault.operators.audits import row_counts
+from parcelvault.operators.key_audits import require_valid_keys
 from parcelvault.operators.rows import literal_table
 from parcelvault.plans.staging import STAR_LOAD_DTS, STAR_SOURCE
 from parcelvault.plans.vault.batches import Batch

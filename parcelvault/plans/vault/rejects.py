@@ -11,7 +11,7 @@ from parcelvault.model.vault import ROLES, Role
 from parcelvault.model.vault_types import BUSINESS_KEY, Effectivity, Link, Satellite, VaultTable
 from parcelvault.operators.constraints import fault_reason, null_faults
 from parcelvault.operators.joins import flag_found, lookup
-from parcelvault.operators.rows import union_all
+from parcelvault.operators.rows import record, union_all
 from parcelvault.plans.staging import business_keys
 from parcelvault.plans.vault.batches import Batch
 from parcelvault.sources.scratch import Scratch
@@ -29,7 +29,7 @@ def keep_faulty_rows(vault: Warehouse, batch: Batch, targets: Sequence[VaultTabl
     needed = {source for target in targets for source in _key_sources(target)}
     roles = [role for role in ROLES if role.name in needed]
     findings = [
-        F.struct(F.lit(target.name).alias("table_name"), _reason(batch, target).alias("reject_reason"))
+        record(table_name=F.lit(target.name), reject_reason=_reason(batch, target))
         for target in targets
     ]
     with Scratch(vault.spark) as scratch:
@@ -43,18 +43,14 @@ def keep_faulty_rows(vault: Warehouse, batch: Batch, targets: Sequence[VaultTabl
 
 def keep_late_rows(vault: Warehouse, batch: Batch, late_updates: Mapping[str, DataFrame]) -> None:
     """Store the rows that came too late. ``late_updates`` lists their ids by table name."""
-    late = union_all(ids.withColumn("table_name", F.lit(name)) for name, ids in late_updates.items())
-    per_update = late.groupBy("update_id").agg(F.collect_set("table_name").alias("table_names"))
-    with Scratch(vault.spark) as scratch:
-        pinned = scratch.pin(per_update)
-        if not pinned.count:
-            return
-        rejects = lookup(batch.rows, pinned.rows, "update_id", "inner").select(
-            *batch.source.columns,
-            F.explode("table_names").alias("table_name"),
-            F.lit("late").alias("reject_reason"),
-        )
-        vault.table(vault_rejects(batch.source)).insert_new(rejects.distinct())
+    late = union_all(ids.withColumn("table", F.lit(name)) for name, ids in late_updates.items())
+    per_update = late.groupBy("update_id").agg(F.collect_set("table").alias("tables"))
+    rejects = lookup(batch.rows, per_update, "update_id", "inner").select(
+        *batch.source.columns,
+        F.explode("tables").alias("table_name"),
+        F.lit("late").alias("reject_reason"),
+    )
+    vault.table(vault_rejects(batch.source)).insert_new(rejects.distinct())
 
 
 def _key_sources(target: VaultTable) -> list[str]:

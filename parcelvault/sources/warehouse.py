@@ -9,7 +9,7 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -35,7 +35,8 @@ IS_DELETED = "is_deleted"
 _REPLACE, _APPEND, _MERGE = "replace", "append", "merge"
 
 LARGE_TABLE_BYTES = 256 * 2**20
-_MAX_BROADCAST_KEYS = 1_000_000
+# Keys are broadcast as 8-byte hashes, whatever their own size.
+MAX_BROADCAST_KEYS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -73,32 +74,34 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the result. Empty if never written."""
-        live = self._live_writes()
-        base = list(takewhile(lambda write: write.mode != _MERGE, live))
-        rows = self._scan(self.spec, base)
-        return self._overlay(rows, live[len(base) :]) if len(live) > len(base) else rows
+        return self._read(lambda rows: rows)
 
     def read_if_exists(self) -> DataFrame | None:
         """The table, or ``None`` before its first write, so that a first load can skip joins."""
         return self.read() if self.exists() else None
 
     @contextmanager
-    def counterparts(self, batch: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Yield the batch, and stored rows among which are all that have one of its keys.
-
-        For a large table, the batch is computed first. If it is counted small, its keys are
-        broadcast to pick out those rows, so that the table is only scanned and not shuffled.
+    def counterparts(
+        self, batch: DataFrame, on: Sequence[str] | None = None
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Yield the batch, and stored rows among which are all that match it in ``on``.
+
+        ``on`` is the primary key unless other columns are given, which a merge must never change.
+        This spares a large table the shuffle when it meets a small batch: the batch is computed
+        and counted first, and the hashes of its keys are broadcast to sift the table's files.
         """
-        stored, key = self.read(), list(self.spec.primary_key)
+        stored, on = self.read(), on or self.spec.primary_key
         if source_bytes(stored) < LARGE_TABLE_BYTES:
             yield batch, stored
             return
         with Scratch(self.spark) as scratch:
             pinned = scratch.pin(batch)
-            keys = pinned.rows.select(key)
-            if pinned.count <= _MAX_BROADCAST_KEYS:
-                keys = F.broadcast(keys)
-            yield pinned.rows, stored.join(keys, key, "semi")
+            if pinned.count <= MAX_BROADCAST_KEYS:
+                keys = conform(pinned.rows, TableSpec(self.spec.name, self.spec.pick(*on)))
+                wanted = F.broadcast(keys.select(F.xxhash64(*on).alias("_wanted")))
+                is_wanted = F.xxhash64(*on) == F.col("_wanted")
+                stored = self._read(lambda rows: rows.join(wanted, is_wanted, "semi"))
+            yield pinned.rows, stored
 
     def create(self) -> Written:
         """Start the table afresh, without rows."""
@@ -114,8 +117,6 @@ class Table:
 
     def insert_new(self, rows: DataFrame) -> Written:
         """Add the rows whose primary key is not stored yet. Their keys must all differ."""
-        if not self.exists():
-            return self.append(rows)
         with self.counterparts(rows) as (rows, stored):
             return self.append(rows.join(stored, list(self.spec.primary_key), "anti"))
 
@@ -158,13 +159,20 @@ class Table:
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         return self.spark.read.schema(spec.ddl).parquet(*(write.folder for write in writes))
 
-    def _overlay(self, base: DataFrame, writes: list[_Write]) -> DataFrame:
+    def _read(self, sift: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        live = self._live_writes()
+        plain = list(takewhile(lambda write: write.mode != _MERGE, live))
+        base, later = sift(self._scan(self.spec, plain)), live[len(plain) :]
+        if not later:
+            return base
+
         key = list(self.spec.primary_key)
-        changes = union_all(
+        numbered = (
             self._scan(self._change_spec, [write]).withColumn("_write", F.lit(write.number))
-            for write in writes
+            for write in later
         )
-        newest = greatest_per(changes, key, ["_write"]) if len(writes) > 1 else changes
+        changes = sift(union_all(numbered))
+        newest = greatest_per(changes, key, ["_write"]) if len(later) > 1 else changes
         changed = newest.where(~F.col(IS_DELETED).eqNullSafe(True))
         untouched = base.join(changes, key, "anti")
         return union_all(rows.select(self.spec.columns) for rows in (untouched, changed))
@@ -174,7 +182,7 @@ class Table:
         name = "-".join(filter(None, [f"{number:08d}", mode, uuid4().hex[:8], self._label]))
         written = write_parquet(rows, f"{self.folder}/{name}")
         # A write that changed nothing is left unmarked, so that reruns do not slow readers down.
-        if written.count or mode == _REPLACE:
+        if written.count or mode == _REPLACE or number == 1:
             declaration = json.dumps(asdict(self.spec), indent=2)
             files.write_text(self.spark, f"{self.folder}/{name}/{DECLARATION_FILE}", declaration)
         return written

@@ -13,8 +13,8 @@ from parcelvault.model.star import (
     FACT_SHIPMENTS,
 )
 from parcelvault.model.tables import Field, TableSpec, keyed_table
-from parcelvault.operators.audits import flag_orphans, orphan_flag
 from parcelvault.operators.constraints import any_fault
+from parcelvault.operators.key_audits import flag_orphans, orphan_flag
 from parcelvault.operators.upserts import merge_distinct_totals, merge_latest, merge_totals
 from parcelvault.plans.staging import status_events
 from parcelvault.sources.inputs import Inputs

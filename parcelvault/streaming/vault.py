@@ -105,8 +105,12 @@ def _historise(vault: Warehouse, accepted: DataFrame) -> None:
     received = vault.table(RECEIVED_CUSTOMER_BUSINESS)
     if not received.has_label():
         received.append(accepted)
-    table = vault.table(SAT_CUSTOMER_BUSINESS.table)
-    table.merge(backfill_corrections(table.read(), SAT_CUSTOMER_BUSINESS, received.read(), accepted))
+    table, keys = vault.table(SAT_CUSTOMER_BUSINESS.table), accepted.select(BUSINESS_KEY).distinct()
+    with (
+        received.counterparts(keys, [BUSINESS_KEY]) as (keys, history),
+        backfill_corrections(table, SAT_CUSTOMER_BUSINESS, history, keys) as changes,
+    ):
+        table.merge(changes)
 
 
 def stream_customer_satellite(

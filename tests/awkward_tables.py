@@ -78,7 +78,7 @@ _VALUES_BY_TYPE = {
 _GOOD_LINE = ["T1", "2026-02-28", "hot", "C1", "aa", "BB", "1.5", "20", "007"]
 _FIELD_VARIANTS = [
     ["", " t2 ", "📦" * 30, "x" * 31, "tracking_number", " tracking_number ", "Tracking_Number"],
-    ["", "2026-02-29", "2026-2-28", "28.02.2026", "2026-02-28\n", "2026-02-28 00:00", " 2024-02-29"],
+    ["", "2026-02-29", "2026-2-28", "28.02.2026", "2026-02-28\n", "2026-02-28T00", " 2024-02-29"],
     ["", " c2 ", "nobody", "x" * 21],
     [" ", "é", "x" * 20],
     ["", "D|", "x" * 11, "none"],

@@ -8,7 +8,7 @@ import pytest
 
 from parcelvault.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from parcelvault.session import build_session
-from parcelvault.sources import files
+from parcelvault.sources import files, warehouse
 from tests.awkward_tables import INPUT_TABLES, awkward_rows
 from tests.support import deliver
 
@@ -86,6 +86,15 @@ def hot_keys(configure) -> int:
     return rows
 
 
+@pytest.fixture(params=["small table", "large table", "large table and batch"])
+def any_size(request, monkeypatch):
+    """Each of the ways in which a batch is matched with a stored table."""
+    if request.param != "small table":
+        monkeypatch.setattr(warehouse, "LARGE_TABLE_BYTES", 0)
+    if request.param == "large table and batch":
+        monkeypatch.setattr(warehouse, "MAX_BROADCAST_KEYS", 0)
+
+
 @pytest.fixture
 def stopping_at(monkeypatch):
     """A context in which a job must fail, because writes to the named tables never finish."""

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from parcelvault.functions.draws import hash_bucket, weighted_category
 from parcelvault.model import star
 from parcelvault.model.feeds import SHIPMENT_BOOKINGS
-from parcelvault.operators.audits import foreign_key_counts, null_counts, overlong_counts
+from parcelvault.operators.audits import null_counts, overlong_counts
+from parcelvault.operators.key_audits import foreign_key_counts
 from parcelvault.plans import audit, sample
 from parcelvault.plans.sample import words
 from parcelvault.plans.sample.build import build_sample_star

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from parcelvault.model import star
 from parcelvault.model import vault as model
 from parcelvault.model.feeds import CHANGE_FEEDS, CUSTOMER_UPDATES, SHIPMENT_UPDATES
-from parcelvault.operators.audits import AuditFailed, require_valid_keys, row_counts
+from parcelvault.operators.audits import AuditFailed, row_counts
 from parcelvault.operators.effectivity import effective_intervals
-from parcelvault.operators.history import BUSINESS_TIME, as_of
+from parcelvault.operators.history import BUSINESS_TIME, as_of, end_date
+from parcelvault.operators.key_audits import require_valid_keys
 from parcelvault.operators.loaders import backfill_satellite, load
 from parcelvault.operators.satellites import complete_rows, versions
 from parcelvault.plans import vault as jobs
@@ -127,14 +128,26 @@ def test_stopped_and_restarted_batches_end_as_one_load(spark, awkward, vault, st
         assert tuples(vault.table(spec).read()) == tuples(at_once.table(spec).read()), spec.name
 
 
-@pytest.mark.usefixtures("hot_keys")
-def test_batches_of_hot_keys_end_as_one_load(spark, awkward, vault):
-    inputs, at_once, tables = Inputs(spark, awkward), Warehouse(spark), [BUSINESS, EFFECTIVITY]
+def assert_batches_end_as_one_load(inputs, vault):
+    at_once, tables = Warehouse(inputs.spark), [BUSINESS, EFFECTIVITY]
     load_feeds(inputs, at_once, tables=tables)
     for start, end in pairwise([None, datetime(2026, 3, 1), datetime(2026, 8, 1), None]):
         load_feeds(inputs, vault, start, end, tables)
     for spec in (table.table for table in tables):
-        assert tuples(vault.table(spec).read()) == tuples(at_once.table(spec).read())
+        stored = vault.table(spec).read()
+        assert tuples(stored) == tuples(at_once.table(spec).read())
+        assert tuples(stored) == tuples(end_date(stored, spec.primary_key[0]))
+
+
+@pytest.mark.usefixtures("hot_keys")
+def test_batches_of_hot_keys_end_as_one_load(spark, awkward, vault):
+    assert_batches_end_as_one_load(Inputs(spark, awkward), vault)
+
+
+@pytest.mark.parametrize("any_size", ["large table"], indirect=True)
+@pytest.mark.usefixtures("any_size")
+def test_batches_into_large_tables_end_as_one_load(spark, awkward, vault):
+    assert_batches_end_as_one_load(Inputs(spark, awkward), vault)
 
 
 def test_exactly_the_rows_that_a_link_leaves_out_are_reported(spark, awkward, vault):
@@ -154,6 +167,7 @@ def test_a_rerun_returns_no_rows_to_add(spark, awkward, vault, job):
     assert job(spark, awkward, vault.folder).isEmpty()
 
 
+@pytest.mark.usefixtures("any_size")
 def test_a_backfill_gives_the_satellite_of_all_rows(spark, awkward, vault):
     rows = complete_rows(stage_feed(Inputs(spark, awkward), model.CUSTOMER), BUSINESS)
     is_late = (F.col("record_source") == "web") & (F.col("business_key") < "C5")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from parcelvault.model.star import DIM_STATUS
 from parcelvault.model.tables import Field, keyed_table, text
 from parcelvault.operators.upserts import merge_distinct_totals, merge_latest
-from parcelvault.sources import warehouse as warehouse_module
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.schema import SchemaMismatch
 from parcelvault.sources.scratch import Scratch, shared_folder
@@ -28,12 +27,6 @@ def table(spark, tmp_path):
     return Warehouse(spark, str(tmp_path)).table(PARCELS)
 
 
-@pytest.fixture(params=["small", "large"])
-def any_size(request, monkeypatch):
-    if request.param == "large":
-        monkeypatch.setattr(warehouse_module, "LARGE_TABLE_BYTES", 0)
-
-
 def test_columns_match_by_name_and_defaults_fill_only_absent_ones(spark, table):
     table.replace(frame(spark, "extra int, label string, id int", [(0, "a", 1)]))
     table.append(frame(spark, DDL, [(2, "b", None)]))

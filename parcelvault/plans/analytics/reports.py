@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelvault.functions.dates import date_from_key, date_key, every_day
+from parcelvault.functions.dates import date_from_key, date_key, day_literal, every_day
 from parcelvault.functions.keys import normalised
 from parcelvault.functions.tariff import money
 from parcelvault.model.star import (
@@ -11,7 +11,6 @@ from parcelvault.model.star import (
     CALENDAR_START,
     DIM_ADDRESS,
     DIM_CARRIER,
-    DIM_DATE,
     DIM_SERVICE_TYPE,
     FACT_SHIPMENTS,
 )
@@ -145,9 +144,8 @@ def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum what each customer sent, received and spent, over all accounts that share its id."""
     inputs = Inputs(spark, data_dir)
     parties = [SENDER.surrogate, RECEIVER.surrogate]
-    days = inputs.read(DIM_DATE).select(F.col("date_key").alias("ship_date_key"), "full_date")
     shipments = inputs.distinct(FACT_SHIPMENTS, *parties, "ship_date_key", *_COSTS)
-    shipments = lookup(shipments, days, "ship_date_key")
+    shipments = shipments.withColumn("ship_date", date_from_key(F.col("ship_date_key")))
     shipments = resolve_business_keys(shipments, inputs, [SENDER, RECEIVER])
 
     # Each shipment is counted once from either end; each customer is listed once more, from none.
@@ -155,6 +153,9 @@ def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = shipments.withColumn("is_sender", F.explode(F.lit([True, False]))).withColumn(
         "customer_id", F.when(is_sender, F.col("sender_id")).otherwise(F.col("receiver_id"))
     )
+    ship_date = F.col("ship_date")
+    is_in_calendar = ship_date.between(day_literal(CALENDAR_START), day_literal(CALENDAR_END))
+    sent_on = F.when(is_sender & is_in_calendar, ship_date)
     everyone = business_keys(inputs, CUSTOMER).select(F.col(BUSINESS_KEY).alias("customer_id"))
     return (
         union_all([ends.dropna(subset="customer_id"), everyone])
@@ -164,8 +165,8 @@ def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(~is_sender).alias("received"),
             F.count_distinct(F.when(is_sender, F.col("receiver_id"))).alias("receivers"),
             F.sum(F.when(is_sender, _revenue()).otherwise(0.0)).alias("spend_usd"),
-            F.min(F.when(is_sender, F.col("full_date"))).alias("first_ship_date"),
-            F.max(F.when(is_sender, F.col("full_date"))).alias("last_ship_date"),
+            F.min(sent_on).alias("first_ship_date"),
+            F.max(sent_on).alias("last_ship_date"),
         )
     )
 

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
 from datetime import date, datetime
@@ -17,8 +18,8 @@ from parcelvault.plans import analytics, audit, history, sample, star, vault
 from parcelvault.plans.sample.build import build_sample_star
 from parcelvault.plans.sample.sizes import SampleSizes
 from parcelvault.plans.vault.integrity import vault_integrity
-from parcelvault.plans.vault.migration import VAULT_SPECS
-from parcelvault.session import build_session
+from parcelvault.plans.vault.migration import BOOKKEEPING_SPECS, VAULT_SPECS
+from parcelvault.session import build_session, concurrently
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.warehouse import Warehouse
 
@@ -39,6 +40,14 @@ def check_vault(spark: SparkSession, target: str) -> DataFrame:
     return vault_integrity(Warehouse(spark, target))
 
 
+def compact_vault(spark: SparkSession, target: str) -> DataFrame:
+    """Rewrite each vault table as one Parquet folder, and list the folders that may then go."""
+    tables = [Warehouse(spark, target).table(spec) for spec in (*VAULT_SPECS, *BOOKKEEPING_SPECS)]
+    concurrently(spark, (table.compact for table in tables))
+    obsolete = [(folder,) for table in tables for folder in table.obsolete_folders()]
+    return spark.createDataFrame(obsolete, "obsolete_folder string")
+
+
 def sql(spark: SparkSession, statement: str, folders: Sequence[str]) -> DataFrame:
     """Run Spark SQL over the star, feed and vault tables that the folders hold."""
     for folder in folders:
@@ -79,7 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A command for every job, with its help and its arguments taken from the function."""
     parser = argparse.ArgumentParser(prog="parcelvault", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job in (new_sample_star, check_vault, sql, *JOBS):
+    for job in (new_sample_star, check_vault, compact_vault, sql, *JOBS):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__, help=description.splitlines()[0], description=description
@@ -94,6 +103,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The master and other settings come from ``spark-submit``."""
     given = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("parcelvault").setLevel(logging.INFO)
     result = given.job(build_session(), **_arguments_for(given.job, given))
     if given.output:
         result.write.parquet(given.output)

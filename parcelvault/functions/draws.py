@@ -6,7 +6,6 @@ different salts are independent.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,13 +22,15 @@ def hash_bucket(key: Column, salt: int, buckets: int, first: int = 0) -> Column:
 
 
 def category_of(draw: Column, weights: Mapping[object, int]) -> Column:
-    """The category that owns a draw from 0 up to the total weight. Shares lie in listed order."""
-    bounds = accumulate(weights.values())
-    return F.coalesce(*(F.when(draw < bound, category) for category, bound in zip(weights, bounds)))
+    """The category that owns a draw from 0 up to the total weight. Shares lie in listed order.
+
+    Weights are small whole numbers, such as percentages.
+    """
+    return dealt(draw, [category for category, weight in weights.items() for _ in range(weight)])
 
 
 def weighted_category(key: Column, salt: int, weights: Mapping[object, int]) -> Column:
-    """A category for the key, each as likely as its share of the whole-number weights."""
+    """A category for the key, each as likely as its share of the weights."""
     return category_of(hash_bucket(key, salt, sum(weights.values())), weights)
 
 

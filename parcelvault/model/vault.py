@@ -206,6 +206,10 @@ class Role:
     surrogate: str
     entity: Entity
 
+    @property
+    def dimension(self) -> TableSpec:
+        return self.entity.star_table
+
 
 SENDER = Role("sender_id", "sender_customer_key", CUSTOMER)
 RECEIVER = Role("receiver_id", "receiver_customer_key", CUSTOMER)

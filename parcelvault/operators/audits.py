@@ -8,9 +8,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelvault.functions.frames import literal_table, record, union_all
 from parcelvault.model.tables import TableSpec
 from parcelvault.operators.constraints import any_fault, length_faults, null_faults
-from parcelvault.operators.rows import literal_table, record, union_all
 
 Tables = Mapping[TableSpec, DataFrame]
 

@@ -7,10 +7,10 @@ which decides once whether each is late. The satellite is a function of that log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelvault.functions.frames import union_all
 from parcelvault.functions.keys import hash_diff, hash_key
 from parcelvault.model.vault_types import Effectivity
 from parcelvault.operators.hot_keys import HotKeys
-from parcelvault.operators.rows import union_all
 from parcelvault.operators.satellites import ADDED, CLOSED
 from parcelvault.operators.timeline import Timeline, following, greatest_before, overall
 

@@ -10,8 +10,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelvault.functions.frames import union_all
 from parcelvault.operators.joins import lookup
-from parcelvault.operators.rows import union_all
 from parcelvault.sources.scratch import Scratch, pin
 
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelvault.functions.frames import least_per, top_per
 from parcelvault.functions.keys import hash_key
 from parcelvault.model.tables import names
 from parcelvault.model.vault_types import BUSINESS_KEY, Hub, Link, Reference
-from parcelvault.operators.rows import least_per, top_per
 
 LOAD_STAMP = ("load_dts", "record_source")
 

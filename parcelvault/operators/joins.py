@@ -10,12 +10,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> Dat
     """Join rows to a ``table`` that has at most one row per value of ``on``.
 
     Spark broadcasts the table if it measures small. Otherwise it shuffles both sides and splits
-    the partitions of hot keys, which it can do only if both come straight out of a shuffle. A
-    table that was just grouped by its key would not be shuffled again, so the key is restated
-    as an expression whose partitioning Spark does not know.
+    the partitions of hot keys. It will not split a join that shares its partitioning with a
+    grouping before or after it, so the key is restated in a form that nothing else matches.
     """
-    table = table.withColumn(_LOOKUP_KEY, F.greatest(on, on)).drop(on)
-    return rows.join(table, F.col(on) == F.col(_LOOKUP_KEY), how).drop(_LOOKUP_KEY)
+    key = F.greatest(on, on)
+    table = table.withColumn(_LOOKUP_KEY, key).drop(on)
+    return rows.join(table, key == F.col(_LOOKUP_KEY), how).drop(_LOOKUP_KEY)
 
 
 def flag_found(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelvault.functions.frames import union_all
 from parcelvault.operators.hot_keys import EVERY_KEY, HotKeys
-from parcelvault.operators.rows import union_all
 from parcelvault.operators.timeline import Timeline, last_known, overall, sum_before
 
 

@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelvault.functions.frames import union_all
 from parcelvault.functions.keys import hash_diff, hash_key
 from parcelvault.model.tables import names
 from parcelvault.model.vault_types import BUSINESS_KEY, Satellite
 from parcelvault.operators.constraints import any_fault, null_faults
 from parcelvault.operators.hot_keys import HotKeys
 from parcelvault.operators.joins import lookup
-from parcelvault.operators.rows import union_all
 from parcelvault.operators.timeline import Timeline, following, last_known, overall, previous
 
 # What a batch does to a satellite, in the column ``outcome``.

@@ -19,8 +19,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from parcelvault.functions.frames import greatest_per, union_all
 from parcelvault.operators.hot_keys import HotKeys
-from parcelvault.operators.rows import greatest_per, union_all
 from parcelvault.session import shuffle_partitions
 
 _KEY_HASH, _SLICE, _IS_HEAD, _VENUE = "_key_hash", "_slice", "_is_head", "_venue"

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelvault.operators.rows import greatest_per, union_all
+from parcelvault.functions.frames import greatest_per, union_all
 from parcelvault.sources.warehouse import Table
 
 Totals = Mapping[str, Callable[[str], Column]]

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelvault.functions.dates import date_from_key, day_literal
+from parcelvault.functions.frames import top_per
 from parcelvault.model.star import FACT_SHIPMENTS
-from parcelvault.operators.rows import top_per
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.scratch import Scratch
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelvault.functions.dates import date_from_key, date_key, day_literal, every_day
+from parcelvault.functions.frames import top_per, union_all
 from parcelvault.functions.keys import normalised
 from parcelvault.functions.tariff import money
 from parcelvault.model.star import (
@@ -17,7 +18,6 @@ from parcelvault.model.star import (
 from parcelvault.model.vault import CUSTOMER, RECEIVER, SENDER
 from parcelvault.model.vault_types import BUSINESS_KEY
 from parcelvault.operators.joins import lookup
-from parcelvault.operators.rows import top_per, union_all
 from parcelvault.plans.staging import business_keys, resolve_business_keys
 from parcelvault.sources.inputs import Inputs
 

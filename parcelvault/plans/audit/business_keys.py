@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelvault.functions.frames import union_all
 from parcelvault.functions.keys import business_key
 from parcelvault.model.star import DIM_ADDRESS
 from parcelvault.model.vault import ADDRESS, CUSTOMER, SHIPMENT, Entity
 from parcelvault.model.vault_types import BUSINESS_KEY
-from parcelvault.operators.rows import union_all
 from parcelvault.operators.similarity import near_pairs
 from parcelvault.sources.inputs import Inputs
 

@@ -5,13 +5,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelvault.functions.frames import union_all
 from parcelvault.model import star
 from parcelvault.model.feeds import CHANGE_FEEDS, SHIPMENT_BOOKINGS, SHIPMENT_UPDATES, image_fields
 from parcelvault.model.star import FACT_SHIPMENTS
 from parcelvault.model.tables import TableSpec
 from parcelvault.operators.audits import null_counts, overlong_counts, row_counts
 from parcelvault.operators.key_audits import broken_primary_keys, foreign_key_counts, orphan_counts
-from parcelvault.operators.rows import union_all
 from parcelvault.sources.inputs import Inputs
 
 # The heading under which the orphans of each required reference are reported.

@@ -9,14 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelvault.functions.dates import month_of
+from parcelvault.functions.frames import literal_table, union_all
 from parcelvault.model.feeds import SHIPMENT_UPDATES
 from parcelvault.model.star import FACT_SHIPMENTS
 from parcelvault.model.vault import SHIPMENT
 from parcelvault.model.vault_types import BUSINESS_KEY
-from parcelvault.operators.rows import literal_table, union_all
 from parcelvault.plans.staging import stage_feed
 from parcelvault.sources.inputs import Inputs
 
+_MERGE_GROUPS = 64
+
 # 2^14 registers give a standard error under 1%.
 _HLL_REGISTER_BITS = 14
 
@@ -27,7 +29,6 @@ _MEASURES = ("shipping_cost_usd", "weight_kg", "transit_days_actual")
 
 # With this many counters, a frequency is off by less than 0.05% of all rows.
 _FREQUENCY_COUNTERS = 6000
-_MERGE_GROUPS = 64
 _ROLE_COLUMNS = {
     "sender": "sender_customer_key",
     "receiver": "receiver_customer_key",
@@ -36,6 +37,11 @@ _ROLE_COLUMNS = {
 }
 
 
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    """Sketches are first merged by this group, so no task takes one from every input split."""
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+
+
 def _pooled_sketch(*values: Column | str) -> Column:
     return reduce(F.hll_union, (F.hll_sketch_agg(value, _HLL_REGISTER_BITS) for value in values))
 
@@ -55,7 +61,8 @@ def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     months = (
         stage_feed(Inputs(spark, data_dir), SHIPMENT)
-        .groupBy(month_of(F.col("load_dts")).alias("month"))
+        .transform(_with_merge_group)
+        .groupBy(month_of(F.col("load_dts")).alias("month"), "merge_group")
         .agg(F.count("*").alias("rows"), *(sketch.alias(name) for name, sketch in sketches.items()))
     )
     periods = F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))
@@ -95,12 +102,9 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.0045)
         .select([F.col(column).alias(role) for role, column in _ROLE_COLUMNS.items()])
         .unpivot([], list(_ROLE_COLUMNS), "role", "key_value")
         .dropna()
+        .transform(_with_merge_group)
     )
-    # Sketches are merged in two steps, so that no task has to take one from every input split.
-    partial = keys.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy(
-        "role", "merge_group"
-    )
-    sketches = partial.agg(
+    sketches = keys.groupBy("role", "merge_group").agg(
         F.count("*").alias("rows"),
         F.expr(f"approx_top_k_accumulate(key_value, {_FREQUENCY_COUNTERS})").alias("sketch"),
     )

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelvault.functions.frames import with_computed
 from parcelvault.functions.tariff import has_arrived, quote, status_flags
 from parcelvault.model.star import DIM_PACKAGE_TYPE, DIM_SERVICE_TYPE, FACT_SHIPMENTS
 from parcelvault.operators.constraints import any_fault
 from parcelvault.operators.joins import lookup
-from parcelvault.operators.rows import with_computed
 from parcelvault.sources.inputs import Inputs
 
 # The rules that fix a figure, and the column that each fixes.

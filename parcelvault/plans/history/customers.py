@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelvault.functions.frames import least_per
 from parcelvault.model.feeds import SHIPMENT_UPDATES
 from parcelvault.model.tables import Field, TableSpec, names
 from parcelvault.model.vault import (
@@ -22,7 +23,6 @@ from parcelvault.operators.history import current_rows, merged_history, point_in
 from parcelvault.operators.hot_keys import HotKeys
 from parcelvault.operators.hubs_links import hub_rows
 from parcelvault.operators.ordering import as_of_join
-from parcelvault.operators.rows import least_per
 from parcelvault.operators.satellites import complete_rows, versions
 from parcelvault.plans.staging import resolve_business_keys, stage_feed
 from parcelvault.sources.inputs import Inputs

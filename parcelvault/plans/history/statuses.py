@@ -12,11 +12,11 @@ from parcelvault.functions.dates import (
     instant,
     seconds_between,
 )
+from parcelvault.functions.frames import greatest_per, record
 from parcelvault.model.feeds import SHIPMENT_UPDATES
 from parcelvault.model.star import DIM_STATUS
 from parcelvault.operators.joins import lookup
 from parcelvault.operators.ordering import exact_median
-from parcelvault.operators.rows import greatest_per, record
 from parcelvault.operators.timeline import Timeline, following, sum_before
 from parcelvault.plans.staging import EVENT_ORDER, status_events
 from parcelvault.sources.inputs import Inputs

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelvault.functions.draws import category_of, hash_bucket
 from parcelvault.model.star import FACT_SHIPMENTS
-from parcelvault.plans.sample.shipments import STATUS_SHARES, status_draw
+from parcelvault.plans.sample.shipments import STATUS_SALT, STATUS_SHARES
 from parcelvault.sources.inputs import Inputs
 
 
@@ -26,5 +26,6 @@ def shipment_buckets(spark: SparkSession, data_dir: str, buckets: int = 10) -> D
 
 def shipment_status_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a status for every shipment in the sample's shares, whatever its stored one is."""
-    drawn = _shipment_keys(spark, data_dir).withColumn("draw", status_draw(F.col("shipment_key")))
+    draw = hash_bucket(F.col("shipment_key"), STATUS_SALT, sum(STATUS_SHARES.values()))
+    drawn = _shipment_keys(spark, data_dir).withColumn("draw", draw)
     return drawn.withColumn("category", category_of(F.col("draw"), STATUS_SHARES))

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from parcelvault.model import star
 from parcelvault.model.star import DIM_ADDRESS, DIM_CUSTOMER, DIM_DATE, FACT_SHIPMENTS
 from parcelvault.operators.audits import row_counts
-from parcelvault.operators.calendar import calendar
 from parcelvault.operators.key_audits import orphan_counts
 from parcelvault.plans.sample.dimensions import address_dimension, customer_dimension
 from parcelvault.plans.sample.seeds import code_dimension
 from parcelvault.plans.sample.shipments import shipment_fact
 from parcelvault.plans.sample.sizes import SampleSizes, numbered
+from parcelvault.sources.calendar import calendar
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.warehouse import Warehouse
 

@@ -6,9 +6,9 @@ those that the tariff uses.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelvault.functions.frames import literal_table
 from parcelvault.model.star import DIM_CARRIER, DIM_PACKAGE_TYPE, DIM_SERVICE_TYPE, DIM_STATUS
 from parcelvault.model.tables import TableSpec
-from parcelvault.operators.rows import literal_table
 from parcelvault.sources.schema import conform
 
 SEEDS = {

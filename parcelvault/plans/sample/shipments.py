@@ -1,10 +1,10 @@
 """Sample shipments. Each row is a function of its key and the sizes, so there is no shuffle."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelvault.functions.dates import date_key, day_literal
-from parcelvault.functions.draws import category_of, hash_bucket, uniform_draw
+from parcelvault.functions.draws import uniform_draw, weighted_category
 from parcelvault.functions.keys import format_id
 from parcelvault.functions.lookups import mapped
 from parcelvault.functions.tariff import STANDARD_TARIFF, Tariff, has_arrived, quote, status_flags
@@ -23,17 +23,13 @@ from parcelvault.sources.schema import conform
 
 # The percentage of shipments in each status, by status_key, from the most common down.
 STATUS_SHARES = {6: 65, 4: 5, 5: 5, 3: 5, 2: 5, 7: 3, 8: 3, 1: 2, 9: 2, 10: 2, 11: 2, 12: 1}
+STATUS_SALT = 23
 
 # The fewest and the most days in transit, by service_type_key, and for all other services.
 TRANSIT_DAYS = {1: (2, 8), 2: (1, 3), 3: (1, 1), 4: (0, 0), 5: (2, 8), 6: (1, 3), 8: (5, 18)}
 OTHER_TRANSIT_DAYS = (1, 5)
 
 
-def status_draw(key: Column) -> Column:
-    """The draw from 0 to 99 that decides a sample shipment's status."""
-    return hash_bucket(key, 23, sum(STATUS_SHARES.values()))
-
-
 def shipment_base(keys: DataFrame, sizes: SampleSizes) -> DataFrame:
     """For each ``shipment_key``: tracking number, ship date, references and raw measures."""
     key = F.col("shipment_key")
@@ -48,13 +44,13 @@ def shipment_base(keys: DataFrame, sizes: SampleSizes) -> DataFrame:
         "carrier_key": uniform_draw(key, 13, 1, len(SEEDS[DIM_CARRIER])),
         "service_type_key": uniform_draw(key, 17, 1, len(SEEDS[DIM_SERVICE_TYPE])),
         "package_type_key": uniform_draw(key, 19, 1, len(SEEDS[DIM_PACKAGE_TYPE])),
-        "status_key": category_of(F.col("draw"), STATUS_SHARES).cast("bigint"),
+        "status_key": weighted_category(key, STATUS_SALT, STATUS_SHARES).cast("bigint"),
         "weight_kg": uniform_draw(key, 29, 10, 2009) / 100,
         "declared_value_usd": uniform_draw(key, 31, 500, 50499) / 100,
         "distance_km": uniform_draw(key, 37, 50, 3049).cast("double"),
         "delivery_attempts": uniform_draw(key, 41, 1, 3).cast("int"),
     }
-    return keys.withColumn("draw", status_draw(key)).withColumns(columns).drop("draw")
+    return keys.withColumns(columns)
 
 
 def delivery_outcome(shipments: DataFrame) -> DataFrame:

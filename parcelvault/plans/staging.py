@@ -1,12 +1,14 @@
 """Staging: giving source rows their business keys and load stamps."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelvault.functions.dates import date_from_key, event_time, instant
+from parcelvault.functions.frames import record
 from parcelvault.functions.keys import as_hex, business_key
 from parcelvault.model.star import CODE_DIMENSIONS, DIM_STATUS
 from parcelvault.model.vault import (
@@ -24,8 +26,9 @@ from parcelvault.model.vault import (
 from parcelvault.model.vault_types import BUSINESS_KEY, Link
 from parcelvault.operators.hubs_links import first_sightings
 from parcelvault.operators.joins import lookup
-from parcelvault.operators.rows import record
 from parcelvault.sources.inputs import Inputs
+from parcelvault.sources.scratch import Scratch
+from parcelvault.sources.sizes import can_broadcast, is_large
 
 # The star has no load stamps. Unless told otherwise, it counts as loaded when the feeds begin.
 STAR_LOAD_DTS = datetime(2026, 1, 1)
@@ -70,6 +73,28 @@ def stage_star(
     return stage(stamp_load(rows, load_dts, record_source), entity)
 
 
+@contextmanager
+def dimensions_for(
+    shipments: DataFrame, inputs: Inputs, roles: Sequence[Role] = ROLES
+) -> Iterator[Inputs]:
+    """Yield the inputs, with each large dimension cut down to the rows that the shipments use.
+
+    That is done if those are counted few enough to broadcast their keys. A small batch then costs
+    one scan of the dimension instead of a shuffle of it for every lookup.
+    """
+    with Scratch(inputs.spark) as scratch:
+        for dimension in {role.dimension for role in roles}.difference(CODE_DIMENSIONS):
+            rows = inputs.read(dimension)
+            if not is_large(rows):
+                continue
+            keys = F.array([role.surrogate for role in roles if role.dimension is dimension])
+            used = scratch.pin(shipments.select(F.explode(keys).alias(dimension.key)).distinct())
+            if can_broadcast(used.count):
+                rows = rows.join(F.broadcast(used.rows), dimension.key, "semi")
+                inputs = inputs.substituting(dimension, scratch.pin(rows).rows)
+        yield inputs
+
+
 def business_keys(inputs: Inputs, entity: Entity) -> DataFrame:
     """Two columns: each surrogate key of a dimension once, and its business key, if it has one."""
     dimension = entity.star_table

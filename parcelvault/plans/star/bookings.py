@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelvault.functions.dates import date_key
+from parcelvault.functions.frames import with_computed
 from parcelvault.functions.tariff import STANDARD_TARIFF, Tariff, has_arrived, quote, status_flags
 from parcelvault.model.feeds import SHIPMENT_BOOKINGS
 from parcelvault.model.star import CALENDAR_END, CALENDAR_START, FACT_SHIPMENTS
 from parcelvault.model.tables import TableSpec, rejects_table
 from parcelvault.operators.audits import AuditFailed
-from parcelvault.operators.calendar import calendar
 from parcelvault.operators.constraints import constraint_violation
-from parcelvault.operators.rows import with_computed
 from parcelvault.session import concurrently
+from parcelvault.sources.calendar import calendar
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.warehouse import Warehouse
 

@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelvault.functions.frames import union_all
 from parcelvault.model.feeds import CHANGE_FEEDS, image_fields
 from parcelvault.model.tables import Field, TableSpec
 from parcelvault.operators.constraints import any_fault, faulty_columns, length_faults, null_faults
-from parcelvault.operators.rows import union_all
 from parcelvault.session import concurrently
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.warehouse import Warehouse

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelvault.functions.dates import date_key
+from parcelvault.functions.frames import union_all, with_computed
 from parcelvault.functions.keys import normalised
 from parcelvault.model.feeds import MANIFEST_FIELDS, MANIFEST_LINES
 from parcelvault.model.tables import Field, TableSpec, keyed_table, names, rejects_table
@@ -11,7 +12,6 @@ from parcelvault.model.vault import CARRIER_ROLE, RECEIVER, SENDER, SERVICE_ROLE
 from parcelvault.model.vault_types import BUSINESS_KEY
 from parcelvault.operators.constraints import any_fault, length_faults, null_faults
 from parcelvault.operators.joins import lookup
-from parcelvault.operators.rows import union_all, with_computed
 from parcelvault.plans.staging import stage
 from parcelvault.session import concurrently
 from parcelvault.sources.inputs import Inputs
@@ -121,7 +121,7 @@ def manifest_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         {name: normalised(name) for name in key_columns}
     )
     for role in _MANIFEST_ROLES:
-        dimension = role.entity.star_table
+        dimension = role.dimension
         newest = stage(inputs.read(dimension), role.entity).groupBy(BUSINESS_KEY).max(dimension.key)
         lines = lookup(lines, newest.toDF(role.name, role.surrogate), role.name)
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelvault.functions.dates import event_time
+from parcelvault.functions.frames import greatest_per, union_all
 from parcelvault.model.feeds import CUSTOMER_UPDATES, SHIPMENT_UPDATES
 from parcelvault.model.star import CUSTOMER_ATTRIBUTES, DIM_CUSTOMER, FACT_SHIPMENTS
 from parcelvault.model.tables import Field, names, rejects_table
@@ -12,7 +13,6 @@ from parcelvault.model.vault_types import BUSINESS_KEY
 from parcelvault.operators.constraints import constraint_violation, fault_reason, null_faults
 from parcelvault.operators.joins import lookup
 from parcelvault.operators.ordering import number_rows
-from parcelvault.operators.rows import greatest_per, union_all
 from parcelvault.operators.upserts import merge_latest
 from parcelvault.plans.staging import EVENT_ORDER, stage, stage_feed
 from parcelvault.session import concurrently

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelvault.functions.dates import event_time, instant
+from parcelvault.functions.frames import greatest_per
 from parcelvault.functions.keys import business_key
 from parcelvault.model.star import DIM_STATUS
 from parcelvault.model.tables import TableSpec
 from parcelvault.model.vault import Entity
 from parcelvault.model.vault_types import BUSINESS_KEY, Effectivity, Link, Satellite, VaultTable
 from parcelvault.operators.joins import flag_found, lookup
-from parcelvault.operators.rows import greatest_per
 from parcelvault.operators.satellites import complete_rows
 from parcelvault.plans.staging import (
     STAR_LOAD_DTS,

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelvault.functions.dates import calendar_columns, date_from_key
+from parcelvault.functions.frames import union_all
 from parcelvault.model import vault as model
 from parcelvault.model.vault import Entity
 from parcelvault.model.vault_types import Hub
 from parcelvault.operators.hubs_links import LOAD_STAMP, first_sightings, hub_rows
 from parcelvault.operators.loaders import load
-from parcelvault.operators.rows import union_all
 from parcelvault.plans.staging import stage_feed, stage_star, with_hex_hashes
 from parcelvault.plans.vault.loading import load_from_feed
 from parcelvault.sources.inputs import Inputs

@@ -2,16 +2,17 @@
 
 from collections import ChainMap
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelvault.functions.frames import literal_table
 from parcelvault.model.vault import ENTITIES, TABLES
-from parcelvault.model.vault_types import BUSINESS_KEY, Effectivity, Satellite, VaultTable
+from parcelvault.model.vault_types import BUSINESS_KEY, Effectivity, Link, Satellite, VaultTable
 from parcelvault.operators.hot_keys import HotKeys
 from parcelvault.operators.loaders import Loaded, load
-from parcelvault.operators.rows import literal_table
-from parcelvault.plans.staging import with_hex_hashes
+from parcelvault.plans.staging import dimensions_for, roles_of, with_hex_hashes
 from parcelvault.plans.vault.batches import Batch
 from parcelvault.plans.vault.rejects import keep_faulty_rows, keep_late_rows
 from parcelvault.session import concurrently
@@ -53,6 +54,12 @@ def _load_batch(vault: Warehouse, batch: Batch, tables: Collection[VaultTable])
     targets = [target for target in batch.entity.targets if target in tables]
     if not targets:
         return {}
+    roles = [role for target in targets if isinstance(target, Link) for role in roles_of(target)]
+    with dimensions_for(batch.rows, batch.inputs, roles) as inputs:
+        return _load_tables(vault, replace(batch, inputs=inputs), targets)
+
+
+def _load_tables(vault: Warehouse, batch: Batch, targets: Sequence[VaultTable]) -> dict[str, int]:
     has_history = any(isinstance(target, Satellite | Effectivity) for target in targets)
     hot_keys = HotKeys.of(batch.rows, [BUSINESS_KEY]) if has_history else None
 

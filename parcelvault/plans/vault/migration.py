@@ -6,13 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelvault.functions.frames import literal_table
 from parcelvault.model import star
+from parcelvault.model.feeds import CHANGE_FEEDS
 from parcelvault.model.tables import TableSpec
 from parcelvault.model.vault import ENTITIES, SAT_SHIPMENT_STATUS_EFF, TABLES
 from parcelvault.model.vault_types import VaultTable
 from parcelvault.operators.audits import row_counts
 from parcelvault.operators.key_audits import require_valid_keys
-from parcelvault.operators.rows import literal_table
 from parcelvault.plans.staging import STAR_LOAD_DTS, STAR_SOURCE
 from parcelvault.plans.vault.batches import Batch
 from parcelvault.plans.vault.loading import load_batches, load_report
@@ -23,12 +24,16 @@ from parcelvault.sources.warehouse import Warehouse
 
 VAULT_SPECS = tuple(table.table for table in TABLES)
 
+# What loads keep beside the vault's own tables.
+BOOKKEEPING_SPECS = (
+    SAT_SHIPMENT_STATUS_EFF.event_log,
+    *(vault_rejects(source) for source in (*star.TABLES, *CHANGE_FEEDS)),
+)
+
 
 def create_vault(vault: Warehouse) -> None:
     """Create the 24 tables without rows, and empty what earlier loads have kept beside them."""
-    sources = filter(None, (spec for e in ENTITIES for spec in (e.star_table, e.feed)))
-    bookkeeping = [SAT_SHIPMENT_STATUS_EFF.event_log, *map(vault_rejects, sources)]
-    used = [spec for spec in bookkeeping if vault.table(spec).exists()]
+    used = [spec for spec in BOOKKEEPING_SPECS if vault.table(spec).exists()]
     concurrently(vault.spark, (vault.table(spec).create for spec in [*VAULT_SPECS, *used]))
 
 

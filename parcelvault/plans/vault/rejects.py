@@ -5,13 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelvault.functions.frames import record, union_all
 from parcelvault.model.star import CODE_DIMENSIONS
 from parcelvault.model.tables import REJECT_REASON, Field, TableSpec
 from parcelvault.model.vault import ROLES, Role
 from parcelvault.model.vault_types import BUSINESS_KEY, Effectivity, Link, Satellite, VaultTable
 from parcelvault.operators.constraints import fault_reason, null_faults
 from parcelvault.operators.joins import flag_found, lookup
-from parcelvault.operators.rows import record, union_all
 from parcelvault.plans.staging import business_keys
 from parcelvault.plans.vault.batches import Batch
 from parcelvault.sources.scratch import Scratch
@@ -82,7 +82,7 @@ def _flag_unresolved(batch: Batch, roles: Sequence[Role], scratch: Scratch) -> D
     """
     rows, dead_ends = batch.rows, {}
     for role in roles:
-        flag, dimension = f"no_{role.name}", role.entity.star_table
+        flag, dimension = f"no_{role.name}", role.dimension
         usable = business_keys(batch.inputs, role.entity).select(dimension.key)
         if dimension in CODE_DIMENSIONS:
             rows = flag_found(rows, role.surrogate, usable, flag).withColumn(flag, ~F.col(flag))

@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelvault.functions.frames import union_all
 from parcelvault.functions.keys import hash_key
 from parcelvault.model import vault as model
 from parcelvault.model.vault_types import BUSINESS_KEY
 from parcelvault.operators.joins import lookup
-from parcelvault.operators.rows import union_all
 from parcelvault.operators.satellites import ADDED, complete_rows, satellite_changes, versions
 from parcelvault.plans.staging import stage_feed, stage_star, with_hex_hashes
 from parcelvault.plans.vault.batches import Batch

@@ -1,13 +1,15 @@
 """The tables that jobs start from, always read with their declared schemas."""
 
+from __future__ import annotations
+
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelvault.model.star import CODE_DIMENSIONS, DIM_DATE
 from parcelvault.model.tables import TableSpec
-from parcelvault.operators.calendar import calendar
 from parcelvault.sources import files
+from parcelvault.sources.calendar import calendar
 from parcelvault.sources.schema import require_schema
 from parcelvault.sources.warehouse import Table, Warehouse
 
@@ -21,6 +23,13 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._substitutes: dict[TableSpec, DataFrame] = {}
+
+    def substituting(self, spec: TableSpec, rows: DataFrame) -> Inputs:
+        """The same inputs, but with these rows in place of one table."""
+        other = Inputs(self.spark, self.folder)
+        other._substitutes = self._substitutes | {spec: rows}
+        return other
 
     def has(self, spec: TableSpec) -> bool:
         """Whether the table can be read."""
@@ -28,6 +37,8 @@ class Inputs:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """Every row as delivered, copies included. A calendar that is not there is computed."""
+        if spec in self._substitutes:
+            return self._substitutes[spec]
         if self._is_delivered(spec):
             return self.spark.read.schema(spec.ddl).parquet(self._path(spec))
         if self._stored(spec).exists():
@@ -51,7 +62,9 @@ class Inputs:
         return rows if spec in CODE_DIMENSIONS else rows.distinct()
 
     def stream(self, spec: TableSpec, max_files_per_batch: int) -> DataFrame:
-        """The table's files, present and future, as a stream."""
+        """The files of a delivered table, present and future, as a stream."""
+        if not self._is_delivered(spec):
+            raise FileNotFoundError(f"Nothing to stream from at {self._path(spec)}")
         reader = self.spark.readStream.schema(spec.ddl)
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # A plain path would have to be a folder. A pattern may match a single file too.

@@ -1,9 +1,24 @@
-"""How much data lies behind a DataFrame, found without running a job."""
+"""The size checks behind the choice of a join."""
 
 from pyspark.sql import DataFrame
 
+# A table under this size is cheaper to join whole than to sift first.
+LARGE_TABLE_BYTES = 256 * 2**20
+
+MAX_BROADCAST_KEYS = 4_000_000
+
 
 def source_bytes(rows: DataFrame) -> int:
-    """The total size of the files and other sources that the rows are computed from."""
+    """The total size of the sources that the rows are computed from, without running a job."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
+
+
+def is_large(table: DataFrame) -> bool:
+    """Whether it is worth extra jobs to avoid shuffling the table."""
+    return source_bytes(table) >= LARGE_TABLE_BYTES
+
+
+def can_broadcast(key_count: int) -> bool:
+    """Whether so many 8-byte keys can safely be sent to every executor."""
+    return key_count <= MAX_BROADCAST_KEYS

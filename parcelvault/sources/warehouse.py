@@ -9,6 +9,7 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -19,13 +20,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelvault.functions.frames import greatest_per, union_all
 from parcelvault.model.tables import Field, TableSpec
-from parcelvault.operators.rows import greatest_per, union_all
 from parcelvault.session import concurrently
 from parcelvault.sources import files
 from parcelvault.sources.schema import conform
 from parcelvault.sources.scratch import Scratch, Written, shared_folder, write_parquet
-from parcelvault.sources.sizes import source_bytes
+from parcelvault.sources.sizes import can_broadcast, is_large
+
+_log = logging.getLogger(__name__)
 
 DECLARATION_FILE = "_table.json"
 
@@ -34,10 +37,6 @@ IS_DELETED = "is_deleted"
 
 _REPLACE, _APPEND, _MERGE = "replace", "append", "merge"
 
-LARGE_TABLE_BYTES = 256 * 2**20
-# Keys are broadcast as 8-byte hashes, whatever their own size.
-MAX_BROADCAST_KEYS = 4_000_000
-
 
 @dataclass(frozen=True)
 class _Write:
@@ -91,12 +90,12 @@ class Table:
         and counted first, and the hashes of its keys are broadcast to sift the table's files.
         """
         stored, on = self.read(), on or self.spec.primary_key
-        if source_bytes(stored) < LARGE_TABLE_BYTES:
+        if not is_large(stored):
             yield batch, stored
             return
         with Scratch(self.spark) as scratch:
             pinned = scratch.pin(batch)
-            if pinned.count <= MAX_BROADCAST_KEYS:
+            if can_broadcast(pinned.count):
                 keys = conform(pinned.rows, TableSpec(self.spec.name, self.spec.pick(*on)))
                 wanted = F.broadcast(keys.select(F.xxhash64(*on).alias("_wanted")))
                 is_wanted = F.xxhash64(*on) == F.col("_wanted")
@@ -185,6 +184,7 @@ class Table:
         if written.count or mode == _REPLACE or number == 1:
             declaration = json.dumps(asdict(self.spec), indent=2)
             files.write_text(self.spark, f"{self.folder}/{name}/{DECLARATION_FILE}", declaration)
+        _log.info("%s: %s of %d rows", self.spec.name, mode, written.count)
         return written
 
 

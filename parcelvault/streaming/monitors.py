@@ -16,7 +16,7 @@ from parcelvault.model.tables import Field, TableSpec, keyed_table
 from parcelvault.operators.constraints import any_fault
 from parcelvault.operators.key_audits import flag_orphans, orphan_flag
 from parcelvault.operators.upserts import merge_distinct_totals, merge_latest, merge_totals
-from parcelvault.plans.staging import status_events
+from parcelvault.plans.staging import dimensions_for, status_events
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.warehouse import Warehouse
 from parcelvault.streaming.runner import CATCH_UP, Pace, run_stream
@@ -122,7 +122,8 @@ def stream_orphan_monitor(
 
     def store(labelled: Warehouse, batch: DataFrame) -> None:
         totals = dict.fromkeys(_ORPHAN_TOTALS, F.sum)
-        merge_totals(labelled.table(ORPHAN_COUNTS), _orphan_tallies(batch, inputs), totals)
+        with dimensions_for(batch, inputs) as dimensions:
+            merge_totals(labelled.table(ORPHAN_COUNTS), _orphan_tallies(batch, dimensions), totals)
 
     updates = inputs.stream(SHIPMENT_UPDATES, pace.max_files_per_batch).select(
         F.col("load_dts").cast("date").alias("load_date"),

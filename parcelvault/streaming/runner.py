@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 from parcelvault.model.tables import TableSpec
 from parcelvault.sources.warehouse import Warehouse
 
-# A table that has gathered more writes than this is compacted before the next batch.
-MAX_FRAGMENTS = 32
-
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs. Without an ``interval``, such as ``"15 minutes"``, it stops once it has
-    caught up; with one, it runs until it is stopped."""
+    """How a stream runs.
+
+    Without an ``interval``, such as ``"15 minutes"``, it stops once it has caught up. A table is
+    compacted before the next batch once it has more than ``max_fragments`` writes.
+    """
 
     max_files_per_batch: int = 1000
     interval: str | None = None
+    max_fragments: int = 96
 
 
 CATCH_UP = Pace()
@@ -43,7 +44,7 @@ def run_stream(
         labelled = Warehouse(warehouse.spark, warehouse.folder, label=f"{name}.{batch_id}")
         for spec in tables:
             table = warehouse.table(spec)
-            if table.fragments() > MAX_FRAGMENTS and not labelled.table(spec).has_label():
+            if table.fragments() > pace.max_fragments and not labelled.table(spec).has_label():
                 table.compact()
         store(labelled, batch)
 

@@ -22,6 +22,7 @@ from parcelvault.operators.upserts import merge_totals
 from parcelvault.plans.staging import (
     TIE_ROLES,
     customer_address_ties,
+    dimensions_for,
     resolve_business_keys,
     stage,
     stage_star,
@@ -88,11 +89,12 @@ def stream_customer_address_link(
         sightings = batch.groupBy([role.surrogate for role in TIE_ROLES]).agg(
             F.min("load_dts").alias("first_seen"), F.max("load_dts").alias("last_seen")
         )
-        merge_totals(
-            warehouse.table(CUSTOMER_ADDRESSES),
-            resolve_business_keys(sightings, inputs, TIE_ROLES, "inner"),
-            {"first_seen": F.min, "last_seen": F.max},
-        )
+        with dimensions_for(batch, inputs, TIE_ROLES) as dimensions:
+            merge_totals(
+                warehouse.table(CUSTOMER_ADDRESSES),
+                resolve_business_keys(sightings, dimensions, TIE_ROLES, "inner"),
+                {"first_seen": F.min, "last_seen": F.max},
+            )
 
     updates = inputs.stream(SHIPMENT_UPDATES, pace.max_files_per_batch)
     ties = customer_address_ties(updates, "load_dts")

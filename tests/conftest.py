@@ -8,7 +8,7 @@ import pytest
 
 from parcelvault.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from parcelvault.session import build_session
-from parcelvault.sources import files, warehouse
+from parcelvault.sources import files, sizes
 from tests.awkward_tables import INPUT_TABLES, awkward_rows
 from tests.support import deliver
 
@@ -21,6 +21,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
+            # Stages this short end before the optimising compiler pays for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # A zone with daylight saving, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -90,9 +93,9 @@ def hot_keys(configure) -> int:
 def any_size(request, monkeypatch):
     """Each of the ways in which a batch is matched with a stored table."""
     if request.param != "small table":
-        monkeypatch.setattr(warehouse, "LARGE_TABLE_BYTES", 0)
+        monkeypatch.setattr(sizes, "LARGE_TABLE_BYTES", 0)
     if request.param == "large table and batch":
-        monkeypatch.setattr(warehouse, "MAX_BROADCAST_KEYS", 0)
+        monkeypatch.setattr(sizes, "MAX_BROADCAST_KEYS", 0)
 
 
 @pytest.fixture

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from parcelvault.cli import JOBS, build_parser, main
+from parcelvault.model.vault import HUB_CUSTOMER
+from parcelvault.sources.warehouse import Warehouse
 from tests.support import tuples
 
 
@@ -26,6 +28,17 @@ def test_options_reach_the_job(awkward, capsys):
     assert "2026-05-05" in printed and "2026-05-06" not in printed
 
 
+def test_a_vault_can_be_compacted_and_checked(spark, awkward, tmp_path):
+    vault, obsolete, report = (str(tmp_path / name) for name in ("vault", "obsolete", "report"))
+    main(["hub_customer_load", awkward, "--target", vault])
+    hub = Warehouse(spark, vault).table(HUB_CUSTOMER.table)
+    rows = hub.read().count()
+    main(["compact_vault", vault, "--output", obsolete])
+    main(["check_vault", vault, "--output", report])
+    assert (hub.fragments(), spark.read.parquet(obsolete).count()) == (1, 2)
+    assert ("hub_customer", rows, 0, 0) in tuples(spark.read.parquet(report))
+
+
 def test_lists_and_optional_values_are_parsed():
     parse = build_parser().parse_args
     given = parse(["customer_point_in_time", "in", "--snapshots", "2026-01-01", "2026-02-01T12:00"])

@@ -12,7 +12,7 @@ from parcelvault.functions import tariff
 from parcelvault.functions.dates import date_from_key, date_key
 from parcelvault.functions.keys import as_hex, business_key, format_id, hash_diff, hash_key
 from parcelvault.model.tables import Field
-from parcelvault.operators.calendar import calendar
+from parcelvault.sources.calendar import calendar
 from tests.support import frame, tuples
 
 TRICKY_TEXTS = [None, "", " ", "a", "A", "a|", "|a", "a\\", "\\|", "\\N", "|", "\\"]

@@ -55,7 +55,7 @@ def test_the_latest_row_is_picked_before_the_shuffle(spark, awkward, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-def test_a_hot_key_is_split_in_a_join_with_a_table_grouped_by_that_key(spark, configure, plan_of):
+def test_a_hot_key_is_split_in_a_join_between_groupings_by_that_key(spark, configure, plan_of):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -67,7 +67,7 @@ def test_a_hot_key_is_split_in_a_join_with_a_table_grouped_by_that_key(spark, co
     key = F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id"))
     rows = spark.range(100_000, numPartitions=8).withColumn("key", key)
     known = spark.range(1000).select(F.col("id") % 500).distinct()
-    joined = flag_found(rows, "key", known, "found").agg(F.sum("id"), F.count_if("found"))
+    joined = flag_found(rows, "key", known, "found").groupBy("key", "found").sum("id")
     joined.collect()
     assert "skew=true" in plan_of(joined)
 

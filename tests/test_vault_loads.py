@@ -21,6 +21,7 @@ from parcelvault.plans.sample.sizes import SampleSizes
 from parcelvault.plans.sql_fragments import PARTIES, all_set, resolved
 from parcelvault.plans.staging import resolve_business_keys, stage_feed, with_decoded_dates
 from parcelvault.plans.vault.batches import Batch
+from parcelvault.plans.vault.expected_sql import LNK_SHIPMENT_LOAD
 from parcelvault.plans.vault.incremental import load_feeds
 from parcelvault.plans.vault.integrity import vault_integrity
 from parcelvault.plans.vault.loading import load_batches
@@ -31,7 +32,7 @@ from parcelvault.plans.vault.satellites import late_status_updates, status_effec
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_rows
-from tests.support import deliver, run_sql, tuples
+from tests.support import assert_same_rows, deliver, run_sql, tuples
 
 BUSINESS, DETAILS = model.SAT_CUSTOMER_BUSINESS, model.SAT_CUSTOMER_DETAILS
 EFFECTIVITY = model.SAT_SHIPMENT_STATUS_EFF
@@ -150,8 +151,10 @@ def test_batches_into_large_tables_end_as_one_load(spark, awkward, vault):
     assert_batches_end_as_one_load(Inputs(spark, awkward), vault)
 
 
+@pytest.mark.usefixtures("any_size")
 def test_exactly_the_rows_that_a_link_leaves_out_are_reported(spark, awkward, vault):
-    load_feeds(Inputs(spark, awkward), vault, tables=[model.LNK_SHIPMENT])
+    link = jobs.lnk_shipment_load(spark, awkward, vault.folder)
+    assert_same_rows(link, run_sql(awkward, LNK_SHIPMENT_LOAD))
     rejects = vault.table(vault_rejects(SHIPMENT_UPDATES)).read()
     left_out = f"""
         SELECT DISTINCT update_id FROM {resolved("shipment_updates")}

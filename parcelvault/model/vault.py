@@ -1,5 +1,6 @@
 """The Data Vault of the delivery network, and where in the star each of its keys is found."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from parcelvault.model.feeds import ADDRESS_UPDATES, CUSTOMER_UPDATES, SHIPMENT_UPDATES
@@ -198,6 +199,11 @@ TABLES = tuple(target for entity in ENTITIES for target in entity.targets)
 FED_TABLES = tuple(target for entity in ENTITIES if entity.feed for target in entity.targets)
 
 
+def entities_filling(tables: Collection[VaultTable]) -> list[Entity]:
+    """The entities that are needed to load the tables."""
+    return [entity for entity in ENTITIES if not set(entity.targets).isdisjoint(tables)]
+
+
 @dataclass(frozen=True)
 class Role:
     """A surrogate key of a shipment, and the name under which its business key is staged."""

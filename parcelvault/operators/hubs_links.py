@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelvault.functions.frames import least_per, top_per
+from parcelvault.functions.frames import least_per
 from parcelvault.functions.keys import hash_key
 from parcelvault.model.tables import names
 from parcelvault.model.vault_types import BUSINESS_KEY, Hub, Link, Reference
@@ -18,24 +18,26 @@ def first_sightings(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
     return least_per(staged.select(*keys, *LOAD_STAMP), keys, LOAD_STAMP)
 
 
-def reference_rows(staged: DataFrame, reference: Reference) -> DataFrame:
-    """One row per natural key, with the attributes of its last update in its first load."""
+def as_reference_rows(records: DataFrame, reference: Reference) -> DataFrame:
+    """Staged rows, one per business key, as rows of a reference table."""
     key, *attributes = names(reference.fields)
-    keyed = staged.where(F.col(BUSINESS_KEY).isNotNull())
-    first = top_per(keyed, [BUSINESS_KEY], [*LOAD_STAMP, F.desc("update_id")], 1, "_position")
-    return first.select(F.col(BUSINESS_KEY).alias(key), *attributes, *LOAD_STAMP)
+    return records.select(F.col(BUSINESS_KEY).alias(key), *attributes, *LOAD_STAMP)
 
 
-def hub_rows(staged: DataFrame, hub: Hub) -> DataFrame:
-    """One row per business key. Stack the staged rows of several sources to load from all."""
-    keyed = staged.where(F.col(BUSINESS_KEY).isNotNull())
-    return first_sightings(keyed, [BUSINESS_KEY]).select(
+def as_hub_rows(records: DataFrame, hub: Hub) -> DataFrame:
+    """Staged rows, one per business key, as rows of a hub."""
+    return records.select(
         hash_key(BUSINESS_KEY).alias(hub.table.key),
         F.col(BUSINESS_KEY).alias(hub.business_key.name),
         *LOAD_STAMP,
     )
 
 
+def hub_rows(staged: DataFrame, hub: Hub) -> DataFrame:
+    """One row per business key. Stack the staged rows of several sources to load from all."""
+    return as_hub_rows(first_sightings(staged.dropna(subset=BUSINESS_KEY), [BUSINESS_KEY]), hub)
+
+
 def link_rows(staged: DataFrame, link: Link) -> DataFrame:
     """One row per combination whose members all have a business key.
 

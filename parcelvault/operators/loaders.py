@@ -23,7 +23,7 @@ from parcelvault.model.vault_types import (
 )
 from parcelvault.operators.effectivity import effectivity_changes, effectivity_rows, unlogged_events
 from parcelvault.operators.hot_keys import HotKeys
-from parcelvault.operators.hubs_links import hub_rows, link_rows, reference_rows
+from parcelvault.operators.hubs_links import as_hub_rows, as_reference_rows, hub_rows, link_rows
 from parcelvault.operators.joins import lookup
 from parcelvault.operators.satellites import (
     ADDED,
@@ -32,6 +32,7 @@ from parcelvault.operators.satellites import (
     satellite_changes,
     versions,
 )
+from parcelvault.operators.snapshots import snapshot_changes, snapshot_versions
 from parcelvault.sources.scratch import pin
 from parcelvault.sources.warehouse import IS_DELETED, Table, Warehouse
 
@@ -47,14 +48,12 @@ class Loaded:
 def load(
     vault: Warehouse, target: VaultTable, staged: DataFrame, hot_keys: HotKeys | None = None
 ) -> Loaded:
-    """Bring one table of the vault up to date with the staged rows.
+    """Bring a hub, link or satellite up to date with staged rows from any number of loads.
 
     Satellites that are loaded from the same rows can share one sample of ``hot_keys``.
     """
     table = vault.table(target.table)
     match target:
-        case Reference():
-            return Loaded(table.insert_new(reference_rows(staged, target)).count)
         case Hub():
             return Loaded(table.insert_new(hub_rows(staged, target)).count)
         case Link():
@@ -63,7 +62,24 @@ def load(
             return _load_satellite(table, target, staged, hot_keys)
         case Effectivity():
             return _load_effectivity(vault, target, staged, hot_keys)
-    raise TypeError(f"Not a vault table: {target!r}")
+    raise TypeError(f"{target.name} can only be loaded from a snapshot")
+
+
+def load_snapshot(
+    vault: Warehouse, target: Reference | Hub | Satellite, records: DataFrame
+) -> Loaded:
+    """Bring a table up to date with staged rows of one load, with one row per business key."""
+    table = vault.table(target.table)
+    match target:
+        case Reference():
+            return Loaded(table.insert_new(as_reference_rows(records, target)).count)
+        case Hub():
+            return Loaded(table.insert_new(as_hub_rows(records, target)).count)
+    offered = snapshot_versions(records, target)
+    if not table.exists():
+        return Loaded(table.append(offered).count)
+    with table.counterparts(offered, [target.hub.table.key]) as (offered, stored):
+        return _apply(table, snapshot_changes(offered, target, stored))
 
 
 def _load_satellite(

@@ -43,11 +43,11 @@ def version_timeline(
 def versions(staged: DataFrame, satellite: Satellite, hot_keys: HotKeys | None = None) -> DataFrame:
     """The whole satellite that the rows give, each version with its business key and update."""
     timeline = version_timeline(staged, satellite, hot_keys)
-    return _with_hashes(timeline.look(load_end_dts=following(F.col("load_dts"))).rows(), satellite)
+    return with_hashes(timeline.look(load_end_dts=following(F.col("load_dts"))).rows(), satellite)
 
 
-def _with_hashes(rows: DataFrame, satellite: Satellite) -> DataFrame:
-    """Hashes come last, as most rows of a feed start no version and so need none."""
+def with_hashes(rows: DataFrame, satellite: Satellite) -> DataFrame:
+    """Add the hub's hash key and ``hash_diff``. Do it last, as most rows start no version."""
     return rows.withColumns(
         {satellite.hub.table.key: hash_key(BUSINESS_KEY), "hash_diff": hash_diff(satellite.payload)}
     )
@@ -98,7 +98,7 @@ def satellite_changes(
     )
     changes = ended.rows().withColumn("outcome", outcome).dropna(subset="outcome")
     columns = [*satellite.table.columns, BUSINESS_KEY, "update_id", "outcome"]
-    return _with_hashes(changes, satellite).select(columns)
+    return with_hashes(changes, satellite).select(columns)
 
 
 def _overlapping(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

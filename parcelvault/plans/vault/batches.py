@@ -1,25 +1,28 @@
-"""A batch of staged rows, and what each vault table takes from it."""
+"""The two kinds of batch that fill the vault, and how each kind is loaded into a table."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelvault.functions.dates import event_time, instant
-from parcelvault.functions.frames import greatest_per
 from parcelvault.functions.keys import business_key
-from parcelvault.model.star import DIM_STATUS
+from parcelvault.model.star import CODE_DIMENSIONS, DIM_STATUS
 from parcelvault.model.tables import TableSpec
-from parcelvault.model.vault import Entity
+from parcelvault.model.vault import ROLES, Entity
 from parcelvault.model.vault_types import BUSINESS_KEY, Effectivity, Link, Satellite, VaultTable
+from parcelvault.operators.constraints import null_faults
+from parcelvault.operators.hot_keys import NO_KEY, HotKeys
 from parcelvault.operators.joins import flag_found, lookup
+from parcelvault.operators.loaders import Loaded, load, load_snapshot
 from parcelvault.operators.satellites import complete_rows
+from parcelvault.operators.snapshots import one_row_per_key
 from parcelvault.plans.staging import (
-    STAR_LOAD_DTS,
-    STAR_SOURCE,
     link_sightings,
     resolve_business_keys,
     roles_of,
@@ -27,11 +30,14 @@ from parcelvault.plans.staging import (
     stage_star,
 )
 from parcelvault.sources.inputs import Inputs
-from parcelvault.sources.warehouse import Warehouse
+from parcelvault.sources.scratch import Scratch
+from parcelvault.sources.warehouse import Table, Warehouse
+
+Loader = Callable[[VaultTable], Loaded]
 
 
 @dataclass(frozen=True)
-class Batch:
+class Batch(ABC):
     """Staged rows of one entity from ``source``; ``inputs`` holds the dimensions they refer to."""
 
     inputs: Inputs
@@ -39,14 +45,32 @@ class Batch:
     source: TableSpec
     rows: DataFrame
 
+    @abstractmethod
+    def loader(self, vault: Warehouse, targets: Sequence[VaultTable], scratch: Scratch) -> Loader:
+        """Do the work that the targets share, and return the function that loads one of them."""
+
+    @abstractmethod
+    def payload_faults(self, satellite: Satellite) -> dict[str, Column]:
+        """The missing values for which the satellite turns a row away."""
+
+    def _with_statuses(self) -> DataFrame:
+        statuses = self.inputs.read(DIM_STATUS)
+        statuses = statuses.withColumn("status_code", business_key("status_code"))
+        known = lookup(self.rows, statuses, "status_key", "inner")
+        return known.dropna(subset=[BUSINESS_KEY, "status_code"])
+
+
+class FeedBatch(Batch):
+    """Changes from any number of loads. An incomplete one is rejected; the next replaces it."""
+
     @classmethod
-    def of_feed(
+    def of(
         cls,
         inputs: Inputs,
         entity: Entity,
         start: datetime | None = None,
         end: datetime | None = None,
-    ) -> Batch:
+    ) -> FeedBatch:
         """The entity's changes that were loaded from ``start`` on and before ``end``."""
         rows = stage_feed(inputs, entity)
         if start:
@@ -55,50 +79,68 @@ class Batch:
             rows = rows.where(F.col("load_dts") < instant(end))
         return cls(inputs, entity, entity.feed, rows)
 
-    @classmethod
-    def of_star(
-        cls,
-        inputs: Inputs,
-        entity: Entity,
-        load_dts: datetime = STAR_LOAD_DTS,
-        record_source: str = STAR_SOURCE,
-    ) -> Batch:
-        """A snapshot of the entity's star table."""
-        rows = stage_star(inputs, entity, load_dts, record_source)
-        return cls(inputs, entity, entity.star_table, rows)
+    def loader(self, vault: Warehouse, targets: Sequence[VaultTable], scratch: Scratch) -> Loader:
+        has_history = any(isinstance(target, Satellite | Effectivity) for target in targets)
+        hot_keys = HotKeys.of(self.rows, [BUSINESS_KEY]) if has_history else None
+        return lambda target: load(vault, target, self._rows_for(target), hot_keys)
 
-    @property
-    def is_snapshot(self) -> bool:
-        """A snapshot is the only record of its rows, so an incomplete payload is loaded as it is.
-        A feed's incomplete rows are rejected, since a later change replaces them."""
-        return self.source is self.entity.star_table
+    def payload_faults(self, satellite: Satellite) -> dict[str, Column]:
+        return null_faults(satellite.payload)
 
-    def rows_for(self, target: VaultTable, vault: Warehouse) -> DataFrame:
-        """The staged rows in the form that the target's loader takes."""
+    def _rows_for(self, target: VaultTable) -> DataFrame:
         match target:
-            case Link() if self.is_snapshot and BUSINESS_KEY in target.sources:
-                return resolve_business_keys(self.rows, self.inputs, roles_of(target))
             case Link():
                 return link_sightings(self.rows, self.inputs, target)
             case Effectivity():
-                return self._status_events(vault.table(target.event_log).read_if_exists())
-            case Satellite() if not self.is_snapshot:
+                return self._with_statuses().withColumn("event_time", event_time())
+            case Satellite():
                 return complete_rows(self.rows, target)
-        return self.rows.dropna(subset=BUSINESS_KEY)
+        return self.rows
 
-    def _status_events(self, log: DataFrame | None) -> DataFrame:
-        statuses = self.inputs.read(DIM_STATUS)
-        statuses = statuses.withColumn("status_code", business_key("status_code"))
-        events = lookup(self.rows, statuses, "status_key", "inner")
-        events = events.dropna(subset=[BUSINESS_KEY, "status_code"])
-        if not self.is_snapshot:
-            return events.withColumn("event_time", event_time())
-
-        # The star does not say when a status was reached. A shipment's first is dated by its
-        # delivery or else its dispatch; a later one by the load that shows it.
-        events = greatest_per(events, [BUSINESS_KEY], ["update_id"])
+
+class StarSnapshot(Batch):
+    """A star table as one load. It is the only record of its rows, so incomplete ones are kept."""
+
+    @classmethod
+    def of(
+        cls, inputs: Inputs, entity: Entity, load_dts: datetime, record_source: str
+    ) -> StarSnapshot:
+        """The entity's star table as it is now."""
+        rows = stage_star(inputs, entity, load_dts, record_source)
+        return cls(inputs, entity, entity.star_table, rows)
+
+    def loader(self, vault: Warehouse, targets: Sequence[VaultTable], scratch: Scratch) -> Loader:
+        records = one_row_per_key(self.rows)
+        is_shared = any(isinstance(target, Satellite) for target in targets)
+        if is_shared and self.source not in CODE_DIMENSIONS:
+            records = scratch.pin(records.drop(*(role.surrogate for role in ROLES))).rows
+
+        def load_table(target: VaultTable) -> Loaded:
+            match target:
+                case Link():
+                    return load(vault, target, self._sightings(target))
+                case Effectivity():
+                    return load(vault, target, self._events(vault.table(target.event_log)), NO_KEY)
+            return load_snapshot(vault, target, records)
+
+        return load_table
+
+    def payload_faults(self, satellite: Satellite) -> dict[str, Column]:
+        return {}
+
+    def _sightings(self, link: Link) -> DataFrame:
+        """A snapshot shows each shipment about once, so links of shipments do not shrink."""
+        if BUSINESS_KEY in link.sources:
+            return resolve_business_keys(self.rows, self.inputs, roles_of(link))
+        return link_sightings(self.rows, self.inputs, link)
+
+    def _events(self, log: Table) -> DataFrame:
+        """The star does not say when a status was reached. A shipment's first is dated by its
+        delivery or else its dispatch, and a later one by the load that shows it."""
+        events = one_row_per_key(self._with_statuses())
         dated = F.least(F.coalesce("delivery_date", "ship_date").cast("timestamp_ntz"), "load_dts")
-        if log is not None:
-            events = flag_found(events, BUSINESS_KEY, log.select(BUSINESS_KEY).distinct(), "seen")
-            dated = F.when(F.col("seen"), F.col("load_dts")).otherwise(dated)
+        if log.exists():
+            seen = log.read().select(BUSINESS_KEY).distinct()
+            events = flag_found(events, BUSINESS_KEY, seen, "was_seen")
+            dated = F.when(F.col("was_seen"), F.col("load_dts")).otherwise(dated)
         return events.withColumn("event_time", dated)

@@ -9,7 +9,7 @@ from parcelvault.model import vault as model
 from parcelvault.model.vault import Entity
 from parcelvault.model.vault_types import Hub
 from parcelvault.operators.hubs_links import LOAD_STAMP, first_sightings, hub_rows
-from parcelvault.operators.loaders import load
+from parcelvault.operators.loaders import load, load_snapshot
 from parcelvault.plans.staging import stage_feed, stage_star, with_hex_hashes
 from parcelvault.plans.vault.loading import load_from_feed
 from parcelvault.sources.inputs import Inputs
@@ -30,7 +30,7 @@ def days_used(shipments: DataFrame) -> DataFrame:
 def ref_date_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Extend the stored calendar with the days that the shipment feed uses; return those added."""
     inputs, vault = Inputs(spark, data_dir), Warehouse(spark, target)
-    load(vault, model.REF_DATE, stage_star(inputs, model.DAY))
+    load_snapshot(vault, model.REF_DATE, stage_star(inputs, model.DAY))
     days = days_used(inputs.read(model.SHIPMENT.feed))
     return vault.table(model.REF_DATE.table).insert_new(days).rows
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelvault.model import vault as model
 from parcelvault.model.vault_types import VaultTable
-from parcelvault.plans.vault.batches import Batch
+from parcelvault.plans.vault.batches import FeedBatch
 from parcelvault.plans.vault.loading import load_batches, load_report
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.warehouse import Warehouse
@@ -28,8 +28,9 @@ def load_feeds(
     Batches given in order of time end as one load of everything would. To recover from a stop,
     run the same batch again.
     """
-    entities = (entity for entity in model.ENTITIES if entity.feed)
-    return load_batches(vault, [Batch.of_feed(inputs, e, start, end) for e in entities], tables)
+    entities = model.entities_filling(tables)
+    batches = [FeedBatch.of(inputs, entity, start, end) for entity in entities]
+    return load_batches(vault, batches, tables)
 
 
 def vault_feed_load(

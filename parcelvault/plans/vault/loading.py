@@ -8,22 +8,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelvault.functions.frames import literal_table
-from parcelvault.model.vault import ENTITIES, TABLES
-from parcelvault.model.vault_types import BUSINESS_KEY, Effectivity, Link, Satellite, VaultTable
-from parcelvault.operators.hot_keys import HotKeys
-from parcelvault.operators.loaders import Loaded, load
+from parcelvault.model.vault import TABLES, entities_filling
+from parcelvault.model.vault_types import Link, VaultTable
 from parcelvault.plans.staging import dimensions_for, roles_of, with_hex_hashes
-from parcelvault.plans.vault.batches import Batch
+from parcelvault.plans.vault.batches import Batch, FeedBatch
 from parcelvault.plans.vault.rejects import keep_faulty_rows, keep_late_rows
 from parcelvault.session import concurrently
 from parcelvault.sources.inputs import Inputs
+from parcelvault.sources.scratch import Scratch
 from parcelvault.sources.warehouse import Warehouse
 
 
 def load_batches(
     vault: Warehouse, batches: Sequence[Batch], tables: Collection[VaultTable] = TABLES
 ) -> dict[str, int]:
-    """Load each batch into those of ``tables`` that it fills, and keep what they leave out.
+    """Load each batch into its share of ``tables``, and keep what they leave out.
 
     Returns the number of rows added, by table name. Hash keys are computed rather than looked
     up, so no table waits for another and all are loaded side by side.
@@ -37,8 +36,8 @@ def load_from_feed(
 ) -> DataFrame:
     """Load one table from the whole of its change feed, and return it with readable hashes."""
     vault = Warehouse(spark, target)
-    (entity,) = (entity for entity in ENTITIES if table in entity.targets)
-    _load_batch(vault, Batch.of_feed(Inputs(spark, data_dir), entity), [table])
+    (entity,) = entities_filling([table])
+    _load_batch(vault, FeedBatch.of(Inputs(spark, data_dir), entity), [table])
     return with_hex_hashes(vault.table(table.table).read())
 
 
@@ -52,23 +51,13 @@ def load_report(spark: SparkSession, **loads: Mapping[str, int]) -> DataFrame:
 
 def _load_batch(vault: Warehouse, batch: Batch, tables: Collection[VaultTable]) -> dict[str, int]:
     targets = [target for target in batch.entity.targets if target in tables]
-    if not targets:
-        return {}
     roles = [role for target in targets if isinstance(target, Link) for role in roles_of(target)]
-    with dimensions_for(batch.rows, batch.inputs, roles) as inputs:
-        return _load_tables(vault, replace(batch, inputs=inputs), targets)
-
-
-def _load_tables(vault: Warehouse, batch: Batch, targets: Sequence[VaultTable]) -> dict[str, int]:
-    has_history = any(isinstance(target, Satellite | Effectivity) for target in targets)
-    hot_keys = HotKeys.of(batch.rows, [BUSINESS_KEY]) if has_history else None
-
-    def load_table(target: VaultTable) -> Loaded:
-        return load(vault, target, batch.rows_for(target, vault), hot_keys)
-
-    keep_faults = partial(keep_faulty_rows, vault, batch, targets)
-    loads = (partial(load_table, target) for target in targets)
-    _, *outcomes = concurrently(vault.spark, [keep_faults, *loads])
+    with dimensions_for(batch.rows, batch.inputs, roles) as inputs, Scratch(vault.spark) as scratch:
+        narrowed = replace(batch, inputs=inputs)
+        load_table = narrowed.loader(vault, targets, scratch)
+        keep_faults = partial(keep_faulty_rows, vault, narrowed, targets)
+        loads = (partial(load_table, target) for target in targets)
+        _, *outcomes = concurrently(vault.spark, [keep_faults, *loads])
     loaded = {target.name: outcome for target, outcome in zip(targets, outcomes)}
 
     late = {name: it.late_updates for name, it in loaded.items() if it.late_updates is not None}

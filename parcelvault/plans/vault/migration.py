@@ -10,12 +10,12 @@ from parcelvault.functions.frames import literal_table
 from parcelvault.model import star
 from parcelvault.model.feeds import CHANGE_FEEDS
 from parcelvault.model.tables import TableSpec
-from parcelvault.model.vault import ENTITIES, SAT_SHIPMENT_STATUS_EFF, TABLES
+from parcelvault.model.vault import SAT_SHIPMENT_STATUS_EFF, TABLES, entities_filling
 from parcelvault.model.vault_types import VaultTable
 from parcelvault.operators.audits import row_counts
 from parcelvault.operators.key_audits import require_valid_keys
 from parcelvault.plans.staging import STAR_LOAD_DTS, STAR_SOURCE
-from parcelvault.plans.vault.batches import Batch
+from parcelvault.plans.vault.batches import StarSnapshot
 from parcelvault.plans.vault.loading import load_batches, load_report
 from parcelvault.plans.vault.rejects import vault_rejects
 from parcelvault.session import concurrently
@@ -69,7 +69,8 @@ def migrate_star(
 
     A later snapshot under a later ``load_dts`` adds only what has changed.
     """
-    batches = [Batch.of_star(inputs, entity, load_dts, record_source) for entity in ENTITIES]
+    entities = entities_filling(tables)
+    batches = [StarSnapshot.of(inputs, entity, load_dts, record_source) for entity in entities]
     return load_batches(vault, batches, tables)
 
 

@@ -10,7 +10,7 @@ from parcelvault.model.star import CODE_DIMENSIONS
 from parcelvault.model.tables import REJECT_REASON, Field, TableSpec
 from parcelvault.model.vault import ROLES, Role
 from parcelvault.model.vault_types import BUSINESS_KEY, Effectivity, Link, Satellite, VaultTable
-from parcelvault.operators.constraints import fault_reason, null_faults
+from parcelvault.operators.constraints import fault_reason
 from parcelvault.operators.joins import flag_found, lookup
 from parcelvault.plans.staging import business_keys
 from parcelvault.plans.vault.batches import Batch
@@ -69,8 +69,8 @@ def _reason(batch: Batch, target: VaultTable) -> Column:
             missing[source] = F.isnull(source)
         else:
             unresolved[source] = F.col(f"no_{source}")
-    if isinstance(target, Satellite) and not batch.is_snapshot:
-        missing |= null_faults(target.payload)
+    if isinstance(target, Satellite):
+        missing |= batch.payload_faults(target)
     return fault_reason(missing=missing, unresolved=unresolved)
 
 

@@ -12,7 +12,7 @@ from parcelvault.model.vault_types import BUSINESS_KEY
 from parcelvault.operators.joins import lookup
 from parcelvault.operators.satellites import ADDED, complete_rows, satellite_changes, versions
 from parcelvault.plans.staging import stage_feed, stage_star, with_hex_hashes
-from parcelvault.plans.vault.batches import Batch
+from parcelvault.plans.vault.batches import FeedBatch
 from parcelvault.plans.vault.loading import load_batches, load_from_feed
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.warehouse import Warehouse
@@ -91,7 +91,7 @@ def sat_shipment_status_eff_load(
     Faulty rows go to the feed's rejects, and skipped ones are found by ``late_status_updates``.
     """
     vault = Warehouse(spark, target)
-    batch = Batch.of_feed(Inputs(spark, data_dir), model.SHIPMENT)
+    batch = FeedBatch.of(Inputs(spark, data_dir), model.SHIPMENT)
     load_batches(vault, [batch], [model.SAT_SHIPMENT_STATUS_EFF])
     return with_hex_hashes(status_effectivity(vault))
 

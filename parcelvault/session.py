@@ -20,7 +20,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_CONCURRENT_ACTIONS = 8
+_CONCURRENT_ACTIONS = 6
 
 
 def build_session(

@@ -75,10 +75,6 @@ class Table:
         """The table as it is now; later writes do not change the result. Empty if never written."""
         return self._read(lambda rows: rows)
 
-    def read_if_exists(self) -> DataFrame | None:
-        """The table, or ``None`` before its first write, so that a first load can skip joins."""
-        return self.read() if self.exists() else None
-
     @contextmanager
     def counterparts(
         self, batch: DataFrame, on: Sequence[str] | None = None

@@ -28,7 +28,7 @@ from parcelvault.plans.staging import (
     stage_star,
     with_hex_hashes,
 )
-from parcelvault.plans.vault.batches import Batch
+from parcelvault.plans.vault.batches import FeedBatch
 from parcelvault.plans.vault.rejects import keep_faulty_rows, vault_rejects
 from parcelvault.session import concurrently
 from parcelvault.sources.inputs import Inputs
@@ -123,7 +123,7 @@ def stream_customer_satellite(
     satellite, hub = SAT_CUSTOMER_BUSINESS, HUB_CUSTOMER.table
 
     def store(warehouse: Warehouse, rows: DataFrame) -> None:
-        batch = Batch(inputs, CUSTOMER, CUSTOMER_UPDATES, stage(rows, CUSTOMER))
+        batch = FeedBatch(inputs, CUSTOMER, CUSTOMER_UPDATES, stage(rows, CUSTOMER))
         writes = [
             lambda: _historise(warehouse, complete_rows(batch.rows, satellite)),
             lambda: load(warehouse, HUB_CUSTOMER, batch.rows),

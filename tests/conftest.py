@@ -22,8 +22,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Stages this short end before the optimising compiler pays for itself.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # A zone with daylight saving, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -10,7 +10,7 @@ from parcelvault.model.vault import SAT_SHIPMENT_FINANCIALS, SHIPMENT
 from parcelvault.operators.joins import flag_found
 from parcelvault.operators.satellites import complete_rows, versions
 from parcelvault.plans import analytics, audit, history, sample, star, vault
-from parcelvault.plans.vault.batches import Batch
+from parcelvault.plans.vault.batches import FeedBatch
 from parcelvault.sources.inputs import Inputs
 
 
@@ -38,7 +38,7 @@ def test_the_orphan_check_scans_the_fact_once(spark, awkward, plan_of):
 
 
 def test_a_satellite_takes_one_shuffle_and_reads_only_what_it_needs(spark, awkward, plan_of):
-    batch = Batch.of_feed(Inputs(spark, awkward), SHIPMENT, start=datetime(2026, 7, 1))
+    batch = FeedBatch.of(Inputs(spark, awkward), SHIPMENT, start=datetime(2026, 7, 1))
     satellite = SAT_SHIPMENT_FINANCIALS
     plan = plan_of(versions(complete_rows(batch.rows, satellite), satellite))
     assert (shuffles(plan), plan.count("Sort [")) == (1, 1)

@@ -20,7 +20,7 @@ from parcelvault.plans.sample.build import build_sample_star
 from parcelvault.plans.sample.sizes import SampleSizes
 from parcelvault.plans.sql_fragments import PARTIES, all_set, resolved
 from parcelvault.plans.staging import resolve_business_keys, stage_feed, with_decoded_dates
-from parcelvault.plans.vault.batches import Batch
+from parcelvault.plans.vault.batches import FeedBatch
 from parcelvault.plans.vault.expected_sql import LNK_SHIPMENT_LOAD
 from parcelvault.plans.vault.incremental import load_feeds
 from parcelvault.plans.vault.integrity import vault_integrity
@@ -68,7 +68,7 @@ def offer(spark, vault, tmp_path_factory):
         folder = tmp_path_factory.mktemp("batch")
         deliver(folder, entity.feed, rows)
         deliver(folder, star.DIM_STATUS, awkward_rows(star.DIM_STATUS))
-        return load_batches(vault, [Batch.of_feed(Inputs(spark, str(folder)), entity)], tables)
+        return load_batches(vault, [FeedBatch.of(Inputs(spark, str(folder)), entity)], tables)
 
     return load_rows
 
@@ -201,6 +201,17 @@ def test_a_reset_vault_forgets_its_rows_and_its_events(vault, offer):
     assert offer(model.SHIPMENT, [status(2, 11, 1, 3)], EFFECTIVITY) == {EFFECTIVITY.name: 1}
 
 
+def test_snapshots_add_changes_and_report_those_that_are_not_newer(spark, vault, tmp_path):
+    for number, (loaded, tier) in enumerate([(1, "A"), (2, "A"), (4, "B"), (3, "X"), (5, "A")]):
+        folder = tmp_path / str(number)
+        deliver(folder, star.DIM_CUSTOMER, [customer(0, loaded, tier) | {"customer_key": number}])
+        migrate_star(Inputs(spark, str(folder)), vault, day(loaded), tables=[BUSINESS])
+    expected = [(day(1), day(4), "A"), (day(4), day(5), "B"), (day(5), None, "A")]
+    assert tuples(tiers(vault)) == expected
+    rejects = vault.table(vault_rejects(star.DIM_CUSTOMER)).read()
+    assert tuples(rejects.select("loyalty_tier", "reject_reason")) == [("X", "late")]
+
+
 def test_a_sample_star_comes_back_whole_and_a_later_snapshot_adds_only_changes(spark, vault):
     source = Warehouse(spark)
     build_sample_star(source, SampleSizes(addresses=50, customers=20, shipments=200))

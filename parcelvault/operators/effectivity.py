@@ -15,6 +15,11 @@ from parcelvault.operators.satellites import ADDED, CLOSED
 from parcelvault.operators.timeline import Timeline, following, greatest_before, overall
 
 
+def event_columns(effectivity: Effectivity) -> list[str]:
+    """The columns that an event must have."""
+    return [name for name in effectivity.event_log.columns if name != "is_late"]
+
+
 def unlogged_events(
     events: DataFrame, effectivity: Effectivity, logged: DataFrame, hot_keys: HotKeys | None = None
 ) -> DataFrame:
@@ -24,7 +29,7 @@ def unlogged_events(
     an earlier load has outdated, or whose load turns up only after a later one was logged.
     """
     subject = effectivity.subject
-    columns = [name for name in effectivity.event_log.columns if name != "is_late"]
+    columns = event_columns(effectivity)
     rows = union_all(
         part.select(*columns, F.lit(flag).alias("is_logged"))
         for part, flag in [(events, False), (logged, True)]
@@ -93,3 +98,8 @@ def effectivity_changes(rows: DataFrame, effectivity: Effectivity, stored: DataF
 def effective_intervals(stored: DataFrame) -> DataFrame:
     """One row per interval of a stored satellite: its closing row, or its opening row if open."""
     return stored.where(F.col("effective_to").isNotNull() | F.col("load_end_dts").isNull())
+
+
+def open_intervals(stored: DataFrame) -> DataFrame:
+    """The row of each subject's present state in a stored satellite."""
+    return effective_intervals(stored).where(F.col("effective_to").isNull())

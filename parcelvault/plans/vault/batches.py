@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelvault.functions.dates import event_time, instant
-from parcelvault.functions.keys import business_key
+from parcelvault.functions.keys import business_key, hash_key
 from parcelvault.model.star import CODE_DIMENSIONS, DIM_STATUS
 from parcelvault.model.tables import TableSpec
 from parcelvault.model.vault import ROLES, Entity
 from parcelvault.model.vault_types import BUSINESS_KEY, Effectivity, Link, Satellite, VaultTable
 from parcelvault.operators.constraints import null_faults
+from parcelvault.operators.effectivity import event_columns, open_intervals
 from parcelvault.operators.hot_keys import NO_KEY, HotKeys
 from parcelvault.operators.joins import flag_found, lookup
 from parcelvault.operators.loaders import Loaded, load, load_snapshot
@@ -31,7 +32,7 @@ from parcelvault.plans.staging import (
 )
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.scratch import Scratch
-from parcelvault.sources.warehouse import Table, Warehouse
+from parcelvault.sources.warehouse import Warehouse
 
 Loader = Callable[[VaultTable], Loaded]
 
@@ -120,7 +121,7 @@ class StarSnapshot(Batch):
                 case Link():
                     return load(vault, target, self._sightings(target))
                 case Effectivity():
-                    return load(vault, target, self._events(vault.table(target.event_log)), NO_KEY)
+                    return load(vault, target, self._events(vault, target, scratch), NO_KEY)
             return load_snapshot(vault, target, records)
 
         return load_table
@@ -134,13 +135,21 @@ class StarSnapshot(Batch):
             return resolve_business_keys(self.rows, self.inputs, roles_of(link))
         return link_sightings(self.rows, self.inputs, link)
 
-    def _events(self, log: Table) -> DataFrame:
-        """The star does not say when a status was reached. A shipment's first is dated by its
-        delivery or else its dispatch, and a later one by the load that shows it."""
-        events = one_row_per_key(self._with_statuses())
+    def _events(self, vault: Warehouse, effectivity: Effectivity, scratch: Scratch) -> DataFrame:
+        """One event for each shipment that the vault does not yet show in its present status.
+
+        The star does not say when a status was reached. A shipment's first is dated by its
+        delivery or else its dispatch, and a later one by the load that shows it.
+        """
         dated = F.least(F.coalesce("delivery_date", "ship_date").cast("timestamp_ntz"), "load_dts")
-        if log.exists():
-            seen = log.read().select(BUSINESS_KEY).distinct()
-            events = flag_found(events, BUSINESS_KEY, seen, "was_seen")
-            dated = F.when(F.col("was_seen"), F.col("load_dts")).otherwise(dated)
-        return events.withColumn("event_time", dated)
+        events = one_row_per_key(self._with_statuses()).withColumn("event_time", dated)
+        table, link_key = vault.table(effectivity.table), effectivity.link.table.key
+        if not table.exists():
+            return events
+
+        keyed = events.withColumn(link_key, hash_key(*effectivity.link.sources))
+        news = keyed.join(open_intervals(table.read()), link_key, "anti")
+        seen = vault.table(effectivity.event_log).read().select(BUSINESS_KEY).distinct()
+        redated = F.when(F.col("was_seen"), F.col("load_dts")).otherwise(F.col("event_time"))
+        news = flag_found(news, BUSINESS_KEY, seen, "was_seen").withColumn("event_time", redated)
+        return scratch.pin(news.select(event_columns(effectivity))).rows

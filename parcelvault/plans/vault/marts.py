@@ -16,7 +16,8 @@ from parcelvault.model.vault import (
     SHIPMENT_SATELLITES,
 )
 from parcelvault.model.vault_types import BUSINESS_KEY
-from parcelvault.operators.history import BUSINESS_TIME, current_rows
+from parcelvault.operators.effectivity import open_intervals
+from parcelvault.operators.history import current_rows
 from parcelvault.operators.joins import flag_found, lookup
 from parcelvault.plans.staging import resolve_business_keys, stage
 from parcelvault.plans.vault.migration import migrate_star
@@ -56,9 +57,9 @@ def current_shipments(vault: Warehouse) -> DataFrame:
 
 def current_statuses(vault: Warehouse) -> DataFrame:
     """Each shipment's hash with the code of the one status whose interval is still open."""
-    intervals = current_rows(vault.table(SAT_SHIPMENT_STATUS_EFF.table).read())
+    intervals = open_intervals(vault.table(SAT_SHIPMENT_STATUS_EFF.table).read())
     link = vault.table(LNK_SHIPMENT_STATUS.table).read()
-    valid = link.join(current_rows(intervals, BUSINESS_TIME), LNK_SHIPMENT_STATUS.table.key, "semi")
+    valid = link.join(intervals, LNK_SHIPMENT_STATUS.table.key, "semi")
     return valid.select(_SHIPMENT_HASH, "status_code")
 
 

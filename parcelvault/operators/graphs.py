@@ -10,10 +10,14 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelvault.functions.frames import union_all
+from parcelvault.functions.frames import record, union_all
 from parcelvault.operators.joins import lookup
 from parcelvault.sources.scratch import Scratch, pin
 
+# Under one order, the neighbours of a busy node all agree on a label by the second iteration.
+# A new order now and then keeps an unlucky one from slowing a long chain down.
+_ITERATIONS_PER_ORDER = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for both ends of the undirected ``edges`` (``a``, ``b``).
@@ -22,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     are left out.
 
     Each iteration merges every node into whichever of itself and its neighbours comes first in a
-    fresh pseudo-random order. That shrinks any graph by a steady factor, so even a long chain
+    pseudo-random order. That shrinks any graph by a steady factor, so even a long chain
     needs only a logarithmic number of ever smaller iterations (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020).
     """
@@ -30,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         remaining = scratch.pin(_simplified(edges))
         merges = []
         for iteration in count():
-            merges.append(_merge_targets(remaining.rows, iteration))
+            merges.append(_merge_targets(remaining.rows, iteration // _ITERATIONS_PER_ORDER))
             remaining = scratch.pin(_contracted(remaining.rows, merges[-1]))
             if not remaining.count:
                 break
@@ -46,9 +50,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(ends).distinct()
 
 
-def _merge_targets(edges: DataFrame, iteration: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
     def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(iteration)).alias("rank"), F.col(node).alias("node"))
+        return record(rank=F.xxhash64(node, F.lit(salt)), node=F.col(node))
 
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("offer")

@@ -4,37 +4,20 @@ Every load compares with what is stored and writes only the difference. Running
 or after a stop, is therefore safe, and the tables of a vault can be loaded in any order.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from parcelvault.functions.keys import hash_key
-from parcelvault.model.vault_types import (
-    BUSINESS_KEY,
-    Effectivity,
-    Hub,
-    Link,
-    Reference,
-    Satellite,
-    VaultTable,
-)
+from parcelvault.model.vault_types import Effectivity, Hub, Link, Reference, Satellite, VaultTable
 from parcelvault.operators.effectivity import effectivity_changes, effectivity_rows, unlogged_events
 from parcelvault.operators.hot_keys import HotKeys
 from parcelvault.operators.hubs_links import as_hub_rows, as_reference_rows, hub_rows, link_rows
 from parcelvault.operators.joins import lookup
-from parcelvault.operators.satellites import (
-    ADDED,
-    TOO_LATE,
-    corrections,
-    satellite_changes,
-    versions,
-)
+from parcelvault.operators.satellites import ADDED, TOO_LATE, keys_of, satellite_changes, versions
 from parcelvault.operators.snapshots import snapshot_changes, snapshot_versions
 from parcelvault.sources.scratch import pin
-from parcelvault.sources.warehouse import IS_DELETED, Table, Warehouse
+from parcelvault.sources.warehouse import Table, Warehouse
 
 
 @dataclass(frozen=True)
@@ -87,7 +70,7 @@ def _load_satellite(
 ) -> Loaded:
     if not table.exists():
         return Loaded(table.append(versions(staged, satellite, hot_keys)).count)
-    with table.counterparts(_keys_of(staged, satellite), [satellite.hub.table.key]) as (_, stored):
+    with table.counterparts(keys_of(staged, satellite), [satellite.hub.table.key]) as (_, stored):
         return _apply(table, satellite_changes(staged, satellite, stored, hot_keys))
 
 
@@ -104,12 +87,6 @@ def _load_effectivity(
             return _apply(table, effectivity_changes(rows, effectivity, stored))
 
 
-def _keys_of(staged: DataFrame, satellite: Satellite) -> DataFrame:
-    """The distinct business keys of the rows, each with its hash."""
-    keys = staged.select(BUSINESS_KEY).distinct()
-    return keys.withColumn(satellite.hub.table.key, hash_key(BUSINESS_KEY))
-
-
 def _apply(table: Table, changes: DataFrame) -> Loaded:
     """Merge the changes. Late rows are rare, so they are fetched only if some were counted."""
     is_late = F.col("outcome") == TOO_LATE
@@ -123,32 +100,3 @@ def _apply(table: Table, changes: DataFrame) -> Loaded:
     counts = outcomes.get
     late_updates = pin(changes.where(is_late).select("update_id")) if counts["late"] else None
     return Loaded(counts["added"], late_updates)
-
-
-@contextmanager
-def backfill_corrections(
-    table: Table, satellite: Satellite, received: DataFrame, late: DataFrame
-) -> Iterator[DataFrame]:
-    """Yield the corrections that put ``late`` rows in their true place, ready for ``table.merge``.
-
-    A late row can split a version, move its start, or make a later resend a change, so the stored
-    versions are not enough to go by. ``received`` must hold every row of the late rows' keys, the
-    late ones included. Only those keys are recomputed.
-    """
-    key = satellite.hub.table.key
-    hot_keys = HotKeys.of(received, [BUSINESS_KEY])
-    with table.counterparts(_keys_of(late, satellite), [key]) as (touched, stored):
-        repaired = versions(lookup(received, touched, BUSINESS_KEY, "semi"), satellite, hot_keys)
-        changes = corrections(lookup(stored, touched, key, "inner"), repaired, [key, BUSINESS_KEY])
-        yield changes.withColumn(IS_DELETED, F.col("action") == "delete")
-
-
-def backfill_satellite(
-    vault: Warehouse, satellite: Satellite, received: DataFrame, late: DataFrame
-) -> DataFrame:
-    """Repair a stored satellite with ``backfill_corrections``, and return them."""
-    table = vault.table(satellite.table)
-    with backfill_corrections(table, satellite, received, late) as changes:
-        kept = pin(changes)
-    table.merge(kept)
-    return kept

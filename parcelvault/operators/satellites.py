@@ -5,8 +5,6 @@ version if it is the key's first or its payload differs from the row before, so
 three versions. A version ends where the next one starts.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +51,12 @@ def with_hashes(rows: DataFrame, satellite: Satellite) -> DataFrame:
     )
 
 
+def keys_of(staged: DataFrame, satellite: Satellite) -> DataFrame:
+    """The distinct business keys of the rows, each with its hash."""
+    keys = staged.select(BUSINESS_KEY).distinct()
+    return keys.withColumn(satellite.hub.table.key, hash_key(BUSINESS_KEY))
+
+
 def satellite_changes(
     staged: DataFrame, satellite: Satellite, stored: DataFrame, hot_keys: HotKeys | None = None
 ) -> DataFrame:
@@ -82,6 +86,8 @@ def satellite_changes(
         stored_before=last_known(F.when(is_stored, image)),
         last_stored_dts=overall(F.max, F.when(is_stored, load_dts)),
     )
+    # A batch row is held against the stored version of its own load, which sorts just after it;
+    # failing that, against the stored version before it; and past them all, against its forerunner.
     is_behind = load_dts <= F.col("last_stored_dts")
     image_in_force = (
         F.when(F.col("after.load_dts") == load_dts, F.col("after.image"))
@@ -107,24 +113,3 @@ def _overlapping(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     starts = starts.withColumn(key, hash_key(BUSINESS_KEY))
     end = F.col("load_end_dts")
     return lookup(stored, starts, key, "inner").where(end.isNull() | (end > F.col("batch_start")))
-
-
-def corrections(stored: DataFrame, repaired: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What turns the ``stored`` versions into the ``repaired`` ones.
-
-    Gives the repaired columns, the stored end as ``old_end_dts``, and an ``action``: ``insert``,
-    ``update`` or ``delete``. Versions that agree are left out.
-    """
-    compared = ("hash_diff", "record_source", "load_end_dts")
-    old = stored.select(*keys, "load_dts", F.struct(*compared).alias("old"))
-    action = (
-        F.when(F.col("old").isNull(), "insert")
-        .when(F.col("hash_diff").isNull(), "delete")
-        .when(F.col("old") != F.struct(*compared), "update")
-    )
-    return (
-        repaired.join(old, [*keys, "load_dts"], "full")
-        .withColumns({"action": action, "old_end_dts": F.col("old.load_end_dts")})
-        .where(F.col("action").isNotNull())
-        .drop("old")
-    )

@@ -233,7 +233,7 @@ FEED_VALUES = stacked(
 )
 
 # Distinct manifest lines with their trimmed fields as the list f.
-JUDGED_MANIFEST_LINES = r"""(
+CHECKED_MANIFEST_LINES = r"""(
     SELECT *, CASE
         WHEN coalesce(trim(raw_line, ' '), '') = '' OR f[1] = 'tracking_number' THEN 'skipped'
         WHEN len(f) <> 9 THEN 'field_count'

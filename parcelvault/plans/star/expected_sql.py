@@ -2,11 +2,11 @@
 
 from parcelvault.plans.sql_fragments import (
     CALENDAR_COLUMNS,
+    CHECKED_MANIFEST_LINES,
     CUSTOMER_FEED,
     CUSTOMER_KEYS,
     FEED_VALUES,
     INSURANCE_COST,
-    JUDGED_MANIFEST_LINES,
     OPTIONAL_COLUMNS,
     PLANNED_DAYS,
     SHIPPING_COST,
@@ -65,7 +65,7 @@ SELECT line_id, file_name, good[1] AS tracking_number, good[2]::DATE AS ship_dat
     good[3] AS sender_id, good[4] AS receiver_id, good[5] AS carrier_code, good[6] AS service_code,
     good[7]::DOUBLE AS weight_kg, good[8]::DOUBLE AS declared_value_usd,
     good[9]::DOUBLE AS distance_km, nullif(verdict, 'accepted') AS reject_reason
-FROM (SELECT *, if(verdict = 'accepted', f, NULL) AS good FROM {JUDGED_MANIFEST_LINES})
+FROM (SELECT *, if(verdict = 'accepted', f, NULL) AS good FROM {CHECKED_MANIFEST_LINES})
 WHERE verdict <> 'skipped'
 """
 

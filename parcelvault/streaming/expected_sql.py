@@ -2,8 +2,8 @@
 
 from parcelvault.plans.sql_fragments import (
     BUSINESS,
+    CHECKED_MANIFEST_LINES,
     CUSTOMER_FEED,
-    JUDGED_MANIFEST_LINES,
     LATEST_STATUS_EVENTS,
     SHIPMENT_FEED,
     is_orphan,
@@ -62,5 +62,5 @@ SELECT file_name, count(*) FILTER (verdict = 'accepted') AS accepted,
     count(*) FILTER (verdict NOT IN ('accepted', 'skipped')) AS rejected,
     count(*) FILTER (verdict = 'skipped') AS skipped,
     sum(if(verdict = 'accepted', f[7], '0')::DOUBLE) AS weight_kg, max(load_dts) AS last_load_dts
-FROM {JUDGED_MANIFEST_LINES} GROUP BY file_name
+FROM {CHECKED_MANIFEST_LINES} GROUP BY file_name
 """

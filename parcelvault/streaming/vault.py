@@ -14,9 +14,10 @@ from parcelvault.model.vault import (
     SHIPMENT,
 )
 from parcelvault.model.vault_types import BUSINESS_KEY
+from parcelvault.operators.backfill import backfill_corrections
 from parcelvault.operators.hubs_links import LOAD_STAMP
 from parcelvault.operators.joins import lookup
-from parcelvault.operators.loaders import backfill_corrections, load
+from parcelvault.operators.loaders import load
 from parcelvault.operators.satellites import complete_rows
 from parcelvault.operators.upserts import merge_totals
 from parcelvault.plans.staging import (

@@ -35,7 +35,7 @@ def assert_shares(values, weights):
 
 
 def assert_uniform(values, low, high):
-    """Whole numbers spread evenly from low to high, judged in up to ten ranges."""
+    """Whole numbers spread evenly from low to high, counted in up to ten ranges."""
     values = list(values)
     assert low <= min(values) and max(values) <= high
 

@@ -10,10 +10,11 @@ from parcelvault.model import star
 from parcelvault.model import vault as model
 from parcelvault.model.feeds import CHANGE_FEEDS, CUSTOMER_UPDATES, SHIPMENT_UPDATES
 from parcelvault.operators.audits import AuditFailed, row_counts
+from parcelvault.operators.backfill import backfill_satellite
 from parcelvault.operators.effectivity import effective_intervals
 from parcelvault.operators.history import BUSINESS_TIME, as_of, end_date
 from parcelvault.operators.key_audits import require_valid_keys
-from parcelvault.operators.loaders import backfill_satellite, load
+from parcelvault.operators.loaders import load
 from parcelvault.operators.satellites import complete_rows, versions
 from parcelvault.plans import vault as jobs
 from parcelvault.plans.sample.build import build_sample_star

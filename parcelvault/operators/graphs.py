@@ -74,7 +74,7 @@ def group_by_shared_values(holdings: DataFrame) -> DataFrame:
     value, so a value with n holders gives n edges rather than all their pairs.
     """
     with Scratch(holdings.sparkSession) as scratch:
-        holdings = scratch.pin(holdings.select("member", "value")).rows
+        holdings = scratch.pin(holdings.select("member", "value").distinct()).rows
         held = holdings.dropna(subset="value")
         owners = held.groupBy("value").agg(F.min("member").alias("owner"))
         edges = lookup(held, owners, "value", "inner").select("member", "owner").toDF("a", "b")

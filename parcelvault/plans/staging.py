@@ -122,12 +122,13 @@ def link_sightings(shipments: DataFrame, inputs: Inputs, link: Link) -> DataFram
     """The business keys that staged shipments give a link's members, with load stamps.
 
     A shipment is sent many times with the same parties, so rows are reduced to the first sighting
-    of their surrogate keys before they go through the joins.
+    of their surrogate keys before they are joined with a large dimension.
     """
     roles = roles_of(link)
-    surrogates = {role.name: role.surrogate for role in roles}
-    combinations = first_sightings(shipments, [surrogates.get(name, name) for name in link.sources])
-    return resolve_business_keys(combinations, inputs, roles)
+    if any(role.dimension not in CODE_DIMENSIONS for role in roles):
+        surrogates = {role.name: role.surrogate for role in roles}
+        shipments = first_sightings(shipments, [surrogates.get(key, key) for key in link.sources])
+    return resolve_business_keys(shipments, inputs, roles)
 
 
 def customer_address_ties(shipments: DataFrame, *columns: str) -> DataFrame:

@@ -23,13 +23,7 @@ from parcelvault.operators.joins import flag_found, lookup
 from parcelvault.operators.loaders import Loaded, load, load_snapshot
 from parcelvault.operators.satellites import complete_rows
 from parcelvault.operators.snapshots import one_row_per_key
-from parcelvault.plans.staging import (
-    link_sightings,
-    resolve_business_keys,
-    roles_of,
-    stage_feed,
-    stage_star,
-)
+from parcelvault.plans.staging import link_sightings, stage_feed, stage_star
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.scratch import Scratch
 from parcelvault.sources.warehouse import Warehouse
@@ -119,7 +113,7 @@ class StarSnapshot(Batch):
         def load_table(target: VaultTable) -> Loaded:
             match target:
                 case Link():
-                    return load(vault, target, self._sightings(target))
+                    return load(vault, target, link_sightings(self.rows, self.inputs, target))
                 case Effectivity():
                     return load(vault, target, self._events(vault, target, scratch), NO_KEY)
             return load_snapshot(vault, target, records)
@@ -129,12 +123,6 @@ class StarSnapshot(Batch):
     def payload_faults(self, satellite: Satellite) -> dict[str, Column]:
         return {}
 
-    def _sightings(self, link: Link) -> DataFrame:
-        """A snapshot shows each shipment about once, so links of shipments do not shrink."""
-        if BUSINESS_KEY in link.sources:
-            return resolve_business_keys(self.rows, self.inputs, roles_of(link))
-        return link_sightings(self.rows, self.inputs, link)
-
     def _events(self, vault: Warehouse, effectivity: Effectivity, scratch: Scratch) -> DataFrame:
         """One event for each shipment that the vault does not yet show in its present status.
 

@@ -104,14 +104,15 @@ def stream_status_counts(
 
 
 def _orphan_tallies(updates: DataFrame, inputs: Inputs) -> DataFrame:
-    """Add a 1 or a 0 for each of the orphan totals."""
+    """Each distinct row with what it adds to the totals. Repeats are counted before the joins."""
+    distinct = updates.groupBy(updates.columns).agg(F.count("*").alias("row_count"))
     dimensions = inputs.read_all(_CHECKED_DIMENSIONS)
-    flagged = flag_orphans(updates, _ORPHAN_KINDS["orphan_rows"], dimensions)
+    flagged = flag_orphans(distinct, _ORPHAN_KINDS["orphan_rows"], dimensions)
     tallies = {
-        kind: any_fault(F.col(orphan_flag(key)) for key in keys).cast("int")
+        kind: any_fault(F.col(orphan_flag(key)) for key in keys).cast("int") * F.col("row_count")
         for kind, keys in _ORPHAN_KINDS.items()
     }
-    return flagged.withColumns({"row_count": F.lit(1), **tallies})
+    return flagged.withColumns(tallies)
 
 
 def stream_orphan_monitor(

@@ -106,8 +106,7 @@ def stream_customer_address_link(
 def _historise(vault: Warehouse, accepted: DataFrame) -> None:
     """Put a batch's rows in their true place in the satellite, however late they are."""
     received = vault.table(RECEIVED_CUSTOMER_BUSINESS)
-    if not received.has_label():
-        received.append(accepted)
+    received.insert_new(accepted.select(received.spec.columns).distinct())
     table, keys = vault.table(SAT_CUSTOMER_BUSINESS.table), accepted.select(BUSINESS_KEY).distinct()
     with (
         received.counterparts(keys, [BUSINESS_KEY]) as (keys, history),

@@ -7,7 +7,7 @@ per combination in a single pass, and the iterations of the fit do not grow with
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,19 +45,19 @@ def _shipments(inputs: Inputs) -> DataFrame:
     )
 
 
-def _feature_columns(cells: DataFrame) -> dict[str, Column]:
+def _features(cells: DataFrame) -> Column:
     """An indicator for each common level, and the effect of distance, which varies by service."""
     counts = cells.unpivot("weight", _CATEGORIES, "category", "level").groupBy("category", "level")
     common = counts.agg(F.sum("weight").alias("rows")).where(F.col("rows") >= _MIN_LEVEL_ROWS)
     levels = top_per(common, ["category"], [F.desc("rows"), "level"], _MAX_LEVELS, "position")
 
-    features = {"remoteness": F.col("remoteness")}
-    for category, level, _, position in sorted(levels.collect()):
+    features = [F.col("remoteness")]
+    for category, level in sorted(levels.select("category", "level").collect()):
         indicator = F.col(category).eqNullSafe(level).cast("double")
-        features[f"{category}_{position}"] = indicator
+        features.append(indicator)
         if category == "service_type_key":
-            features[f"remoteness_{position}"] = indicator * F.col("remoteness")
-    return features
+            features.append(indicator * F.col("remoteness"))
+    return array_to_vector(F.array(*features))
 
 
 def predict(
@@ -77,13 +77,12 @@ def predict(
         if pinned.totals["lowest"] == pinned.totals["highest"]:
             constant = F.coalesce(F.lit(pinned.totals["lowest"]), untrained)
             return scored.withColumn("prediction", constant.cast("double"))
-        features = _feature_columns(pinned.rows)
-        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        features = _features(pinned.rows)
         regression = GeneralizedLinearRegression(
             family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3
         )
-        model = regression.fit(assembler.transform(pinned.rows.withColumns(features)))
-    return model.transform(assembler.transform(scored.withColumns(features)))
+        model = regression.fit(pinned.rows.withColumn("features", features))
+    return model.transform(scored.withColumn("features", features))
 
 
 def _split(shipments: DataFrame, training_end: date) -> tuple[DataFrame, DataFrame]:

@@ -87,7 +87,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, in hexadecimal, and its group of near duplicates."""
     groups = near_duplicate_groups(tables.documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

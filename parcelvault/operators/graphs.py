@@ -5,6 +5,8 @@ the loss of executors. Nodes of very high degree meet only aggregations, which c
 shuffle, and joins that Spark can split.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -12,18 +14,22 @@ from pyspark.sql import functions as F
 
 from parcelvault.functions.frames import record, union_all
 from parcelvault.operators.joins import lookup
+from parcelvault.session import shuffle_partitions
 from parcelvault.sources.scratch import Scratch, pin
 
 # Under one order, the neighbours of a busy node all agree on a label by the second iteration.
 # A new order now and then keeps an unlucky one from slowing a long chain down.
 _ITERATIONS_PER_ORDER = 3
 
+# In PageRank, a source's edges are spread over one lane for every so many of them.
+_EDGES_PER_LANE = 10_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, keep_in: Scratch | None = None) -> DataFrame:
     """``node`` and ``component`` for both ends of the undirected ``edges`` (``a``, ``b``).
 
     A component is labelled with one of its nodes. Nodes that only have an edge to themselves
-    are left out.
+    are left out. The result is written to ``keep_in``, or else left in the shared folder.
 
     Each iteration merges every node into whichever of itself and its neighbours comes first in a
     pseudo-random order. That shrinks any graph by a steady factor, so even a long chain
@@ -42,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for merge in reversed(merges):
             onward = lookup(merge, labels.toDF("component", "final"), "component")
             labels = onward.select("node", F.coalesce("final", "component").alias("component"))
-        return pin(labels)
+        return keep_in.pin(labels).rows if keep_in else pin(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -78,7 +84,7 @@ def group_by_shared_values(holdings: DataFrame) -> DataFrame:
         held = holdings.dropna(subset="value")
         owners = held.groupBy("value").agg(F.min("member").alias("owner"))
         edges = lookup(held, owners, "value", "inner").select("member", "owner").toDF("a", "b")
-        components = connected_components(edges).toDF("member", "component")
+        components = connected_components(edges, scratch).toDF("member", "component")
 
         # Counting each value for its least holder alone counts it once in its group.
         credits = union_all([holdings.select("member"), owners.toDF("value", "member")])
@@ -100,26 +106,49 @@ def page_rank(
 
     ``nodes`` lists each ``node`` once. ``edges`` has a positive ``weight`` for each pair of
     ``source`` and ``target`` among them. A node without outgoing edges spreads its score evenly.
+
+    The edges are shuffled once, by source and lane, and stay where they are. Only scores move.
     """
     with Scratch(nodes.sparkSession) as scratch:
-        totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-        share = (F.col("weight") / F.col("total") * damping).alias("share")
-        links = scratch.pin(lookup(edges, totals, "source").select("source", "target", share)).rows
+        lane_count = F.ceil(F.count("*") / _EDGES_PER_LANE).alias("lanes")
+        totals = edges.groupBy("source").agg(F.sum("weight").alias("total"), lane_count)
+        totals = scratch.pin(totals).rows
+        links = lookup(edges, totals, "source").select(
+            "source",
+            F.pmod(F.xxhash64("target"), F.col("lanes")).alias("lane"),
+            "target",
+            (F.col("weight") / F.col("total") * damping).alias("share"),
+        )
+        each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
         node_count = max(nodes.count(), 1)
 
         # A score is what the node received along edges plus an even part of everything else,
         # which follows from the scores summing to 1 and is measured while they are written.
         received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
         even_part = 1 / node_count
-        for _ in range(iterations):
-            senders = lookup(links, received.toDF("source", "received"), "source")
-            passed = F.sum(_score(even_part) * F.col("share"))
-            sums = senders.groupBy("target").agg(passed).toDF("node", "received")
-            step = scratch.pin(sums, sum=F.sum("received"))
-            received, even_part = step.rows, (1 - (step.totals["sum"] or 0)) / node_count
+        with _placed(scratch.pin(links).rows, ["source", "lane"]) as links:
+            for _ in range(iterations):
+                senders = received.toDF("source", "received").join(totals, "source")
+                offers = senders.select("source", each_lane, "received")
+                passing = links.join(offers, ["source", "lane"], "left").groupBy("target")
+                sums = passing.agg(F.sum(_score(even_part) * F.col("share")))
+                step = scratch.pin(sums.toDF("node", "received"), sum=F.sum("received"))
+                received, even_part = step.rows, (1 - (step.totals["sum"] or 0)) / node_count
         scored = nodes.join(received, "node", "left")
         return pin(scored.select("node", _score(even_part).alias("score")))
 
 
+@contextmanager
+def _placed(stored: DataFrame, keys: list[str]) -> Iterator[DataFrame]:
+    """Stored rows, cached by keys. What a lost executor held is rebuilt from the files."""
+    placed = stored.repartition(shuffle_partitions(stored.sparkSession), *keys).persist()
+    try:
+        # Joins can rely on the partitioning only once the cache has been filled.
+        placed.count()
+        yield placed
+    finally:
+        placed.unpersist()
+
+
 def _score(even_part: float) -> Column:
     return F.coalesce("received", F.lit(0.0)) + even_part

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelvault.functions.frames import literal_table, record
+from parcelvault.functions.frames import record
 from parcelvault.llm.samples import labelled_sample
 
 # Words of which programs build their names, so that those look ordinary in any corpus.
@@ -32,12 +32,14 @@ unique update upload user utility validate value variable version view widget wi
 worker wrapper write xml zone
 """
 
+# The program words come in so many orders, which makes them about a tenth of a full sample.
+_PROGRAM_TEXTS = 40
+
+_PLAIN_WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][a-z]*+(?![A-Za-z0-9+/_=-])"
 _MIN_DRAW, _MAX_DRAW = 20, 40
 
 
-def labelled_tokens(
-    docs: DataFrame, max_examples: int = 300, max_bytes: int = 2**19
-) -> DataFrame:
+def labelled_tokens(docs: DataFrame, max_examples: int = 300, max_bytes: int = 2**19) -> DataFrame:
     """``token`` and ``is_secret``, made from at most so many documents and bytes of ``docs``.
 
     Ordinary tokens are the words of those texts, and of programs, joined in the usual styles of
@@ -45,18 +47,15 @@ def labelled_tokens(
     """
     everyone = docs.select("doc_id", F.lit(0).alias("unlabelled"))
     sample = labelled_sample(docs, everyone, "unlabelled", max_examples, max_bytes)
-    plain_word = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][a-z]*+(?![A-Za-z0-9+/_=-])"
-    corpus = sample.select("example", F.regexp_extract_all("text", F.lit(plain_word), 0).alias("words"))
-
-    # The program words come in many orders, so that they weigh about a tenth of a full sample.
-    program = literal_table(docs.sparkSession, [[" ".join(_PROGRAM_WORDS.split())]], ["text"])
-    orders = program.withColumn("example", F.explode(F.sequence(F.lit(-40), F.lit(-1))))
-    drawn = F.transform(F.split("text", " "), lambda w: record(draw=F.xxhash64(w, "example"), word=w))
-    texts = corpus.union(orders.select("example", F.sort_array(drawn)["word"]))
+    corpus = sample.select("example", F.regexp_extract_all("text", F.lit(_PLAIN_WORD), 0))
+    program_words = F.split(F.lit(" ".join(_PROGRAM_WORDS.split())), " ")
+    drawn = F.transform(program_words, lambda word: record(draw=F.xxhash64(word, "id"), word=word))
+    programs = docs.sparkSession.range(-_PROGRAM_TEXTS, 0).select("id", F.sort_array(drawn)["word"])
+    texts = corpus.union(programs).toDF("example", "words").repartition("example")
 
-    triples = F.transform("words", lambda _, i: F.lower(F.array_join(F.slice("words", i + 1, 3), " ")))
-    phrases = texts.repartition("example").select("example", F.posexplode(triples).alias("at", "phrase"))
-    seeded = phrases.withColumn("seed", F.xxhash64("example", "at"))
+    threes = F.transform("words", lambda _, i: F.array_join(F.slice("words", i + 1, 3), " "))
+    phrases = texts.select("example", F.posexplode(threes).alias("at", "phrase"))
+    seeded = phrases.select(F.xxhash64("example", "at"), F.lower("phrase")).toDF("seed", "phrase")
     pair = F.array(
         record(token=_identifier(F.col("phrase"), F.col("seed")), is_secret=F.lit(False)),
         record(token=_random_string(F.col("seed")), is_secret=F.lit(True)),
@@ -69,12 +68,14 @@ def _draw(seed: Column, salt: int, choices: int) -> Column:
 
 
 def _identifier(phrase: Column, seed: Column) -> Column:
-    """The words in one letter case and with one separator, at times with a number or a date."""
+    """The words in one letter case and with one separator, at times with a number or filler."""
     day = F.date_add(F.make_date(F.lit(1995), F.lit(1), F.lit(1)), _draw(seed, 1, 15_000))
-    numbers = [_draw(seed, 2, 100), F.concat(F.lit("v"), _draw(seed, 2, 10)), F.year(day), day]
-    number = F.get(F.array(*(value.cast("string") for value in numbers)), _draw(seed, 3, 16))
-    before = F.when(_draw(seed, 4, 3) == 0, number)
-    words = F.concat_ws(" ", before, phrase, F.when(before.isNull(), number))
+    version = F.concat(F.lit("v"), _draw(seed, 2, 10))
+    filler = F.repeat(F.char(ord("a") + _draw(seed, 2, 26)), 8)
+    extras = (it.cast("string") for it in (_draw(seed, 2, 100), version, F.year(day), day, filler))
+    extra = F.get(F.array(*extras), _draw(seed, 3, 16))
+    before = F.when(_draw(seed, 4, 3) == 0, extra)
+    words = F.concat_ws(" ", before, phrase, F.when(before.isNull(), extra))
     cased = F.array(words, words, F.initcap(words), F.upper(words))[_draw(seed, 5, 4)]
     return F.replace(cased, F.lit(" "), F.lit(["", "", "_", "-", "/"])[_draw(seed, 6, 5)])
 

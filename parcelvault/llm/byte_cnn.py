@@ -89,7 +89,7 @@ def _probabilities(model: ByteCnn, texts: pa.Array) -> np.ndarray:
         part = slice(first, first + _CHUNKS_AT_ONCE + 1)
         of = owners[part]
         spelled = _read_around(data, offsets[of], sizes[of], starts[part], _STRIDE)
-        maxima = _convolved(model, _windows(model, spelled)).max(axis=0)
+        maxima = (_windows(model, spelled) @ model.filters).max(axis=0)
         is_chunk = of[:-1] == of[1:]
         *_, logits = _judged(model, np.maximum(maxima[:-1], maxima[1:])[is_chunk])
         np.add.at(sums, of[1:][is_chunk], logits)
@@ -113,11 +113,6 @@ def _windows(model: ByteCnn, spelled: np.ndarray) -> np.ndarray:
     return model.embedding.take(windows, axis=0).reshape(*windows.shape[:2], -1)
 
 
-def _convolved(model: ByteCnn, windows: np.ndarray) -> np.ndarray:
-    flat = windows.reshape(-1, windows.shape[-1]) @ model.filters
-    return flat.reshape(*windows.shape[:2], -1)
-
-
 def _judged(model: ByteCnn, maxima: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each chunk's filter activations, hidden activations and log-odds."""
     fired = np.maximum(maxima + model.filter_bias, 0)
@@ -131,8 +126,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 def _gradients(model: ByteCnn, chunks: np.ndarray, targets: np.ndarray) -> ByteCnn:
     """Of the mean cross-entropy. Each text has equally many of the chunks, in order."""
-    windows = _windows(model, chunks)
-    responses = _convolved(model, windows)
+    responses = _windows(model, chunks) @ model.filters
     fired, hidden, logits = _judged(model, responses.max(axis=0))
     errors = _sigmoid(logits.reshape(len(targets), -1).mean(axis=1)) - targets
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelvault.operators.graphs import connected_components
 from parcelvault.operators.joins import lookup
+from parcelvault.sources.scratch import Scratch
 
 
 class Forest:
@@ -33,12 +34,12 @@ class Forest:
         return pa.record_batch({"a": names[members], "b": names[self.roots[members]]})
 
 
-def with_least_of_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def with_least_of_component(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Add ``least``, the least ``member`` among all the nodes that ``edges`` lead to.
 
     ``nodes`` has each ``node`` once, and ``edges`` joins ``a`` to ``b``.
     """
-    labelled = nodes.join(connected_components(edges), "node", "left")
+    labelled = nodes.join(connected_components(edges, scratch), "node", "left")
     linked = labelled.where(F.col("component").isNotNull())
     leasts = linked.groupBy("component").agg(F.min("member").alias("least"))
     # A lone node labels itself, or all of them would meet in the partition for null.

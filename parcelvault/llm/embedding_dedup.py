@@ -21,12 +21,14 @@ from parcelvault.operators.joins import lookup
 from parcelvault.sources.scratch import Scratch, pin
 
 # At usual thresholds, each axis of the grid makes its cells about so many times smaller.
-_CELLS_PER_AXIS = 3
+_GAIN_PER_AXIS = 3.0
 _PLACEMENTS_AT_ONCE = 2**14
 _PAIRS_AT_ONCE = 2**18
 
 
-def link_embeddings(vectors: DataFrame, threshold: float = 0.93, tile_rows: int = 2048) -> DataFrame:
+def link_embeddings(
+    vectors: DataFrame, threshold: float = 0.93, tile_rows: int = 2048
+) -> DataFrame:
     """Link every two rows of equal ``label`` whose ``embedding`` cosine is at least ``threshold``.
 
     No link is missed. Each row gives ``vec_id``; ``n_links``, the other rows linked to it;
@@ -60,7 +62,8 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.93, tile_rows: int
             F.sum("links").alias("n_links"),
             *(F.max(name).alias(name) for name in ("identity", "member")),
         )
-        groups = with_least_of_component(counted, found.select("node", "root").toDF("a", "b"))
+        edges = found.select("node", "root").toDF("a", "b")
+        groups = with_least_of_component(counted, edges, scratch)
         linked = lookup(usable, groups, "identity").select("vec_id", "n_links", "least")
         alone = rows.where(~_is_usable()).select("vec_id", F.lit(0), "vec_id")
         result = linked.union(alone).withColumnRenamed("least", "component_id")
@@ -81,7 +84,7 @@ def _units(embeddings: pa.Array) -> np.ndarray:
 
 def _placed(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     """Every vector in its home cell, and in those it visits, for each block."""
-    axes = F.ceil(F.log(float(_CELLS_PER_AXIS), F.count("*") / tile_rows))
+    axes = F.ceil(F.log(_GAIN_PER_AXIS, F.count("*") / tile_rows))
     grids = nodes.groupBy("label").agg(
         F.least(F.greatest(axes, F.lit(1)), F.lit(BLOCK_SIZE)).alias("axes")
     )
@@ -116,11 +119,10 @@ def _tiled(placed: DataFrame, tile_rows: int, scratch: Scratch) -> DataFrame:
     those of their own part in its first turn.
     """
     cell = ["label", "dimension", "block", "cell"]
+    residents = F.count_if("home")
+    guests = F.count("*") - F.least(residents, F.lit(tile_rows))
     sizes = placed.groupBy(cell).agg(
-        F.ceil(F.count_if("home") / tile_rows).alias("parts"),
-        F.ceil((F.count("*") - F.least(F.count_if("home"), F.lit(tile_rows))) / tile_rows).alias(
-            "turns"
-        ),
+        F.ceil(residents / tile_rows).alias("parts"), F.ceil(guests / tile_rows).alias("turns")
     )
     crowded = scratch.pin(sizes.where(F.greatest("parts", "turns") > 1)).rows
     parts, turns = (F.greatest(name, F.lit(1)) for name in ("parts", "turns"))
@@ -142,7 +144,7 @@ def _tiled(placed: DataFrame, tile_rows: int, scratch: Scratch) -> DataFrame:
 
 
 def _verified(tiles: DataFrame, threshold: float) -> DataFrame:
-    """For each ``node`` with links in a tile: their number and its ``root`` in the tile's forest."""
+    """For each ``node`` with links in a tile: their number, and its ``root`` in the forest."""
 
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("resident", "descending"), ("node", "ascending")])

@@ -55,8 +55,11 @@ class ContextTree:
         index, counts = pd.Index(grams), np.append(counts, 0)
         context_of, contexts = pd.factorize(grams >> 8)
         shorter = counts[index.get_indexer(_suffix(grams, orders))]
-        sums = (np.bincount(context_of, of, len(contexts) + 1) for of in (counts[:-1], None, shorter))
-        return cls(index, counts, pd.Index(contexts), *sums)
+        total, kinds, excluded = (
+            np.bincount(context_of, weights, len(contexts) + 1)
+            for weights in (counts[:-1], None, shorter)
+        )
+        return cls(index, counts, pd.Index(contexts), total, kinds, excluded)
 
     def code_lengths(self, grams: np.ndarray, max_order: int) -> np.ndarray:
         """The bits that code the last byte of each gram after the bytes before it."""
@@ -157,7 +160,8 @@ def _commonest_nodes(longest: DataFrame, max_order: int, max_nodes: int) -> Data
     """Sum the longest grams into all shorter ones. A gram never outranks its own suffix."""
     orders = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max_order)))
     marker = F.expr("shiftleft(1L, int(8 * (`order` + 1)))")
-    suffixes = longest.withColumn("order", orders).withColumn("gram", marker + F.col("gram") % marker)
+    suffix = marker + F.col("gram") % marker
+    suffixes = longest.withColumn("order", orders).withColumn("gram", suffix)
     nodes = suffixes.groupBy("lang", "order", "gram").agg(F.sum("count").alias("count"))
     sized = lookup(nodes, longest.groupBy("lang").agg(F.sum("count").alias("bytes")), "lang")
     ranked = sized.orderBy((F.col("count") / F.col("bytes")).desc(), "order", "gram", "lang")

@@ -187,9 +187,9 @@ def _summed_over_texts(
         f"{texts.select('doc_id', 'held_out').schema.toDDL()}, n_tokens long, "
         "n_known double, base_score double, score double, rare array<string>"
     )
+    partial = texts.mapInArrow(sum_common, schema)
     # Once written, the numbers tell rows apart whatever their ids are.
-    numbered = texts.mapInArrow(sum_common, schema).withColumn("row", F.monotonically_increasing_id())
-    partial = scratch.pin(numbered).rows
+    partial = scratch.pin(partial.withColumn("row", F.monotonically_increasing_id())).rows
     rare = lookup(partial.select("row", F.explode("rare").alias("token")), scored, "token", "inner")
     terms = union_all([partial.drop("rare"), rare.select("row", *_MEASURES)])
     return terms.groupBy("row").agg(

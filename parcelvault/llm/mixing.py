@@ -49,8 +49,8 @@ def plan_mix(
     """Decide how often, and where, each document (``doc_id``, ``source``, ``text``) is served.
 
     Sources share a budget of ``budget_share`` times all words by weight. No target exceeds
-    ``max_epochs`` times its source's size; the excess goes to the others, again by weight. Documents
-    are served whole, so a source can miss its target by about the length of a document.
+    ``max_epochs`` times its source's size; the excess goes to the others, again by weight.
+    Documents are served whole, so a source can miss its target by about the length of one.
 
     Documents without words and sources without a positive weight are never served. Null sources
     form one source. Rows that repeat id, source and text are served together. Equal finish times
@@ -75,8 +75,8 @@ def plan_mix(
             "key", "epoch", "size", (F.col("total") / F.col("target")).alias("finish")
         )
         merged = _running_total(scratch.pin(timed).rows, [], ["finish", "key", "epoch"], scratch)
-        within_budget = merged.where(F.col("total") <= budget)
-        schedule = pin(within_budget.select("key", "epoch", "finish", F.col("total").alias("position")))
+        placed = merged.select("key", "epoch", "finish", F.col("total").alias("position"))
+        schedule = pin(placed.where(F.col("position") <= budget))
         return Mix(schedule, _report(pin(lookup(sized, sources, "queue")), schedule))
 
 
@@ -137,8 +137,8 @@ def _running_total(
     ranged = rows.repartitionByRange(*groups, *order).withColumn("range", F.spark_partition_id())
     ranged, part = scratch.pin(ranged).rows, [*groups, "range"]
     sums = ranged.groupBy(*part).agg(F.sum("size").alias("sum"))
-    earlier = Window.partitionBy(*groups).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    lifts = sums.select(*part, F.sum("sum").over(earlier).alias("lift")).dropna(subset="lift")
+    earlier = F.sum("sum").over(Window.partitionBy(*groups).orderBy("range")) - F.col("sum")
+    lifts = sums.select(*part, earlier.alias("lift")).where(F.col("lift") > 0)
     so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.sum("size").over(so_far) + F.coalesce("lift", F.lit(0))
     return ranged.join(F.broadcast(lifts), part, "left").select(*rows.columns, total.alias("total"))

@@ -55,7 +55,9 @@ def lattice_likelihood(
     return score_documents(docs, vocabulary, held_out=tables.in_fold(*_LIKELIHOOD_FOLD))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     return pack(tables.documents(spark, data_dir), tokenizer_dir).drop("token_ids")
 
@@ -86,7 +88,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, in hexadecimal, and its group of near duplicates."""
-    groups = near_duplicate_groups(tables.documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    docs = tables.documents(spark, data_dir)
+    groups = near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
@@ -139,7 +142,9 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     )
 
 
-def _predictions(docs: DataFrame, fold: tuple[int, int], score: Column, threshold: float) -> DataFrame:
+def _predictions(
+    docs: DataFrame, fold: tuple[int, int], score: Column, threshold: float
+) -> DataFrame:
     scored = docs.select("doc_id", tables.in_fold(*fold).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

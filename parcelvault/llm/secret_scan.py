@@ -127,7 +127,8 @@ def _transition_probabilities(counts: np.ndarray) -> np.ndarray:
     """Interpolate orders 0, 1 and 2, trusting a context less the less it has been seen."""
     probabilities = 1 / _SYMBOLS
     for table in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
-        estimate = (table + _SYMBOLS * probabilities) / (table.sum(axis=-1, keepdims=True) + _SYMBOLS)
+        smoothed = table + _SYMBOLS * probabilities
+        estimate = smoothed / smoothed.sum(axis=-1, keepdims=True)
         probabilities = (1 - _LOWER_ORDER_SHARE) * estimate + _LOWER_ORDER_SHARE * probabilities
     return probabilities
 

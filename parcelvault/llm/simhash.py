@@ -57,8 +57,10 @@ def near_duplicate_groups(
     is the least ``doc_id`` that links lead to, and null only if all of them are null. Texts without
     words are copies of each other. Repeated rows each get a result; other columns are ignored.
     """
-    groups = _groups(docs, shingle_words, max_distance, tile_rows)
-    return groups.select("member.doc_id", "fingerprint", F.col("least.doc_id").alias("component_id"))
+    with Scratch(docs.sparkSession) as scratch:
+        groups = _groups(docs, shingle_words, max_distance, tile_rows, scratch)
+        found = groups.select("member.doc_id", "node", "least.doc_id")
+        return pin(found.toDF("doc_id", "fingerprint", "component_id"))
 
 
 def drop_near_duplicates(
@@ -68,14 +70,17 @@ def drop_near_duplicates(
 
     It is the one with the least ``doc_id``, null last. Hashes decide between rows of equal id.
     """
-    groups = _groups(docs, shingle_words, max_distance, tile_rows)
-    keepers = groups.where(F.col("member") == F.col("least")).select(F.col("member").alias("key"))
+    with Scratch(docs.sparkSession) as scratch:
+        groups = _groups(docs, shingle_words, max_distance, tile_rows, scratch)
+        keepers = pin(groups.where("member = least").select(F.col("member").alias("key")))
     kept = keyed_rows(docs, _member()).join(keepers, "key", "semi")
     others = F.col("row").dropFields("text").cast("string")
     return top_per(kept, ["key"], [F.xxhash64(others)], 1, "position").select("row.*")
 
 
-def fingerprint_edges(fingerprints: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+def fingerprint_edges(
+    fingerprints: DataFrame, max_distance: int, tile_rows: int, scratch: Scratch
+) -> DataFrame:
     """Edges ``a`` to ``b`` that connect the distinct ``node`` values just as all near pairs do.
 
     No task compares more than about twice ``tile_rows`` fingerprints with each other.
@@ -95,7 +100,7 @@ def fingerprint_edges(fingerprints: DataFrame, max_distance: int, tile_rows: int
 
     placed = fingerprints.select("node").mapInArrow(place, "bucket long, node long")
     sizes = placed.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
-    crowded = pin(sizes.where(F.col("parts") > 1))
+    crowded = scratch.pin(sizes.where(F.col("parts") > 1)).rows
 
     # A bucket in p parts has a tile for every two of them, and a member goes to those of its part.
     own = F.pmod(F.xxhash64("node"), F.col("parts"))
@@ -106,10 +111,8 @@ def fingerprint_edges(fingerprints: DataFrame, max_distance: int, tile_rows: int
     tiles = lookup(placed, crowded, "bucket").select(
         "bucket", "node", F.explode_outer(F.when(F.col("parts") > 1, with_others)).alias("tile")
     )
-    tiled = tiles.select(F.coalesce("tile", "bucket").alias("tile"), "node")
-    return tiled.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(
-        verify, "a long, b long"
-    )
+    tiled = tiles.select(F.coalesce("tile", "bucket").alias("tile"), "node").repartition("tile")
+    return tiled.sortWithinPartitions("tile", "node").mapInArrow(verify, "a long, b long")
 
 
 def _member() -> Column:
@@ -118,12 +121,15 @@ def _member() -> Column:
     return record(no_id=doc_id.isNull(), doc_id=doc_id, content=F.xxhash64(whole_text()))
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
-    """Each row's ``fingerprint``, itself as a ``member``, and the ``least`` member of its group."""
-    members = pin(docs.select(simhash("text", shingle_words).alias("node"), _member().alias("member")))
-    nodes = pin(members.groupBy("node").agg(F.min("member").alias("member")))
-    leasts = with_least_of_component(nodes, fingerprint_edges(nodes, max_distance, tile_rows))
-    return lookup(members, leasts.drop("member"), "node").withColumnRenamed("node", "fingerprint")
+def _groups(
+    docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int, scratch: Scratch
+) -> DataFrame:
+    """Each row's fingerprint as ``node``, itself as ``member``, and the ``least`` of its group."""
+    members = docs.select(simhash("text", shingle_words).alias("node"), _member().alias("member"))
+    members = scratch.pin(members).rows
+    nodes = scratch.pin(members.groupBy("node").agg(F.min("member").alias("member"))).rows
+    edges = fingerprint_edges(nodes, max_distance, tile_rows, scratch)
+    return lookup(members, with_least_of_component(nodes, edges, scratch).drop("member"), "node")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
@@ -134,7 +140,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     starts = np.flatnonzero((ends <= text_ends) | (np.diff(owners, prepend=-1) > 0))
     stops = offsets[np.minimum(ends, text_ends)[starts]] - 1
     shingles = map(data.tobytes().__getitem__, map(slice, offsets[starts].tolist(), stops.tolist()))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8", len(starts))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
 
     # Counting byte values per text, and then their bits, takes 8 passes instead of 64.
     owners, cells = owners[starts], 256 * len(texts)

@@ -61,7 +61,7 @@ def _repeated_words(words: Column) -> Column:
             first, second, third = (window[place].eqNullSafe(other[place]) for place in places)
             return third & second & first
 
-        repeated = F.filter(ordered, lambda window, i: equals(window, i - 1) | equals(window, i + 1))
+        repeated = F.filter(ordered, lambda it, i: equals(it, i - 1) | equals(it, i + 1))
         return F.sort_array(repeated["position"])
 
     def covered_words(starts: Column) -> Column:
@@ -71,4 +71,5 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    return F.when(count > 1, _given(_given(windows, repeated_positions), covered_words)).otherwise(0)
+    covered = _given(_given(windows, repeated_positions), covered_words)
+    return F.when(count > 1, covered).otherwise(0)

@@ -45,9 +45,10 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
             for right, written, factor in second.arcs(state[1], middle):
                 yield (left, right), written, weight * factor
 
-    return Transducer(
-        (first.start, second.start), arcs, lambda state: first.final(state[0]) * second.final(state[1])
-    )
+    def final(state: tuple) -> float:
+        return first.final(state[0]) * second.final(state[1])
+
+    return Transducer((first.start, second.start), arcs, final)
 
 
 def _insult(state: None, symbol: str) -> Iterable[Arc]:
@@ -107,13 +108,15 @@ class Grammar:
                 states.append(state)
             return numbers[state]
 
+        def leaving(state: Hashable, symbol: str) -> list[tuple[int, float]]:
+            return [(number(to), weight) for to, _, weight in transducer.arcs(state, symbol)]
+
         for state in states:
-            leaving = {symbol: transducer.arcs(state, symbol) for symbol in WORD_CLASSES}
-            arcs.append({s: [(number(to), w) for to, _, w in found] for s, found in leaving.items()})
+            arcs.append({symbol: leaving(state, symbol) for symbol in WORD_CLASSES})
         return cls(arcs, [transducer.final(state) for state in states])
 
     def weigh(self, clause: Iterable[tuple[str, float]]) -> float:
-        """The sum over all accepting paths, given each word's class and its strength as an attack."""
+        """The sum over all accepting paths, given each word's class and strength as an attack."""
         live = {0: 1.0}
         for symbol, strength in clause:
             onward = defaultdict(float)

@@ -1,6 +1,7 @@
 """Corpus folders and tokenizer files that the tests share."""
 
 import os
+from itertools import cycle
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from tests.llm.corpora import ODD_DOCUMENTS, write_corpus
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory) -> str:
-    labels = [(row[0], [1, 1, 0, None][n % 4], [0, None, 1][n % 3]) for n, row in enumerate(ODD_DOCUMENTS)]
+    labels = zip((row[0] for row in ODD_DOCUMENTS), cycle([1, 1, 0, None]), cycle([0, None, 1]))
     vectors = [(1, [1, 0], 0), (2, [1, 0.1], 0), (3, None, 0), (4, [1, 0], None)]
     folder = tmp_path_factory.mktemp("odd_corpus")
     return write_corpus(folder, documents=ODD_DOCUMENTS, labels=labels, embeddings=vectors)

@@ -61,7 +61,7 @@ ODD_TEXTS = [
     "one two three four",
     "a a a a",
     "a b c a b c d\na b c a b c d\n\n \n \nend END",
-    "ÉCOLE école İstanbul ß 📦 漢字 no break wide\x1ffield\x85next \x00",
+    "ÉCOLE école İstanbul ß 📦 漢字 no\xa0break\N{EM SPACE}wide\x1ffield\x85next \x00",
     "12345 !!! #*$%&|<>",
     "x" * 3000,
     prose("long", 30_000),

@@ -27,9 +27,13 @@ FIRST_COLUMNS = {
     ),
     queries.packed_pieces: PIECES,
     queries.quality_predictions: PREDICTIONS,
-    queries.source_mix: "doc_id bigint, size bigint, source_size bigint, target double, taken bigint",
+    queries.source_mix: (
+        "doc_id bigint, size bigint, source_size bigint, target double, taken bigint"
+    ),
     queries.language_predictions: "doc_id bigint, held_out boolean, lang_pred string, score double",
-    queries.embedding_duplicates: "vec_id bigint, n_links bigint, component_id bigint, kept boolean",
+    queries.embedding_duplicates: (
+        "vec_id bigint, n_links bigint, component_id bigint, kept boolean"
+    ),
     queries.simhash_duplicates: "doc_id bigint, fingerprint string, component_id bigint",
     queries.secret_findings: (
         "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, "
@@ -72,7 +76,8 @@ def test_a_stage_passes_on_odd_rows_with_all_their_columns(spark, odd_corpus, na
 def test_every_decision_of_the_pipeline_shows_in_the_sequences(
     spark, delivered, tmp_path, tokenizer_dir
 ):
-    docs, labels = (tuples(pq.read_table(f"{delivered}/{it}.parquet")) for it in ("documents", "labels"))
+    docs = tuples(pq.read_table(f"{delivered}/documents.parquet"))
+    labels = tuples(pq.read_table(f"{delivered}/labels.parquet"))
     texts = {row[0]: row[1] for row in docs}
     junk = {doc_id for doc_id, quality, _ in labels if quality == 0}
     good = [texts[doc_id] for doc_id, quality, _ in labels if quality == 1]

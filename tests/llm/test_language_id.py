@@ -78,6 +78,6 @@ def test_with_no_language_or_with_equal_ones(spark, langs, expected):
 
 
 def test_held_out_documents_are_identified(spark, delivered):
-    found = language_predictions(spark, delivered).join(tables.documents(spark, delivered), "doc_id")
-    unseen = found.where("held_out").select("lang", "lang_pred").toPandas()
+    found = language_predictions(spark, delivered).where("held_out")
+    unseen = found.join(tables.documents(spark, delivered), "doc_id").toPandas()
     assert (unseen.lang == unseen.lang_pred).mean() >= 0.98

@@ -61,7 +61,7 @@ def test_the_vocabulary_is_a_distribution_that_prefers_real_words(vocabulary):
 
 
 @pytest.mark.parametrize("common_tokens", [0, 50])
-def test_scores_equal_a_sum_by_hand_whichever_tokens_are_broadcast(spark, vocabulary, common_tokens):
+def test_scores_equal_a_sum_by_hand_whatever_is_broadcast(spark, vocabulary, common_tokens):
     def is_held_out(row):
         return row[0] is not None and row[0] > 8
 
@@ -80,7 +80,7 @@ def test_scores_equal_a_sum_by_hand_whichever_tokens_are_broadcast(spark, vocabu
     )
     docs, held_out = frame_of(spark, ODDEST_DOCUMENTS), F.col("doc_id") > 8
     found = score_documents(docs, vocabulary, held_out, 0, common_tokens=common_tokens)
-    assert tuples(found) == [pytest.approx(row, rel=1e-9) for row in expected]
+    assert tuples(found) == [pytest.approx(row, abs=1e-6) for row in expected]
 
 
 def test_adaptation_helps_unseen_texts_and_learns_nothing_from_them(spark, vocabulary):

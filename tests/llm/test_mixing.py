@@ -46,7 +46,8 @@ def test_the_schedule_is_that_of_one_plain_sort(docs, mix):
     served, timed = Counter(), []
     for entry in queued:
         served[entry.source] += (size := len(words_of(entry.text)))
-        timed.append((served[entry.source] / targets[entry.source], entry.doc_id, entry.epoch, size))
+        finish = served[entry.source] / targets[entry.source]
+        timed.append((finish, entry.doc_id, entry.epoch, size))
     positions = accumulate(entry[-1] for entry in sorted(timed))
     expected = [(*entry[:3], end) for entry, end in zip(sorted(timed), positions) if end <= 15_000]
     assert tuples(mix.schedule.select("finish", "key.doc_id", "epoch", "position")) == expected

@@ -12,6 +12,7 @@ from parcelvault.llm import simhash as simhashing
 from parcelvault.llm.embedding_dedup import link_embeddings
 from parcelvault.llm.simhash import drop_near_duplicates, fingerprint_edges, near_duplicate_groups
 from parcelvault.llm.subspaces import Subspaces, unit_vectors
+from parcelvault.sources.scratch import Scratch
 from tests.llm.corpora import ODDEST_DOCUMENTS, ascii_lower, document, frame_of, prose, words_of
 from tests.support import frame, in_order, tuples
 
@@ -74,10 +75,12 @@ def test_edges_connect_what_all_near_pairs_do(spark, configure, distance, tile_r
     rng = random.Random(1)
     prints = [rng.getrandbits(64) for _ in range(3)]
     while len(prints) < 500:
-        prints.append(rng.choice(prints) ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 6))))
+        flipped = rng.sample(range(64), rng.randint(1, 6))
+        prints.append(rng.choice(prints) ^ sum(1 << bit for bit in flipped))
     prints = sorted(set(prints))
     index = {signed(bits): n for n, bits in enumerate(prints)}
-    edges = fingerprint_edges(frame(spark, "node bigint", zip(index)), distance, tile_rows)
+    nodes = frame(spark, "node bigint", zip(index))
+    edges = fingerprint_edges(nodes, distance, tile_rows, Scratch(spark))
     found = components(len(prints), ((index[a], index[b]) for a, b in tuples(edges)))
     assert found == near_components(prints, distance)
 
@@ -138,7 +141,8 @@ def test_embedding_links_equal_all_pairs(spark, tile_rows):
     links = [
         (a, b)
         for a, b in combinations(units, 2)
-        if (rows[a][2], len(units[a])) == (rows[b][2], len(units[b])) and units[a] @ units[b] >= 0.93
+        if (rows[a][2], len(units[a])) == (rows[b][2], len(units[b]))
+        and units[a] @ units[b] >= 0.93
     ]
     degrees = np.bincount(np.ravel(links), minlength=len(rows)).tolist()
     leasts = [least_id(rows, group) for group in components(len(rows), links)]

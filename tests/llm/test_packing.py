@@ -25,7 +25,11 @@ from tests.llm.corpora import ODD_TEXTS, ODDEST_DOCUMENTS, document, frame_of, p
 from tests.support import tuples
 
 # Whatever could move a token's boundary.
-FRAGMENTS = [*"   \n\n\t\r\x0b\x1c\x85\xa0 　ab'sé²1.<|Я漢📦́\xad", "'ll", "<|endoftext|>"]
+FRAGMENTS = [
+    *"   \n\n\t\r\x0b\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}",
+    *"ab'sé²1.<|Я漢📦\N{COMBINING ACUTE ACCENT}\xad",
+    *("'ll", "<|endoftext|>"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -95,7 +99,8 @@ def test_the_result_does_not_depend_on_partitions_or_batches(spark, tokenizer_fi
         return tuples(pack_documents(frame_of(spark, rows), tokenizer_file, 128, pool_bytes=4000))
 
     first = packed(rows)
-    configure({"spark.sql.shuffle.partitions": 3, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    configure({"spark.sql.shuffle.partitions": 3})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     assert packed(rows[::-1]) == first
 
 
@@ -112,5 +117,6 @@ def test_the_job_pads_under_one_percent_and_its_checksums_are_right(spark, deliv
     ids = {doc["doc_id"]: np.array(ids_of(doc["text"]), "<u4") for doc in docs}
     pieces = packed_pieces(spark, delivered).collect()
     total = sum(map(len, ids.values()))
-    assert sum(piece.length for piece in pieces) == total > 0.99 * 2048 * assert_gapless(pieces, 2048)
+    assert sum(piece.length for piece in pieces) == total
+    assert total > 0.99 * 2048 * assert_gapless(pieces, 2048)
     assert all(p.ids_crc32 == crc32(ids[p.doc_id][p.start : p.start + p.length]) for p in pieces)

@@ -54,17 +54,18 @@ def test_the_model_follows_its_labelled_samples(spark):
 def test_spans_count_code_points_and_values_are_redacted(spark, model):
     text = f'📦 Token = "{HEX}", {ACCESS} or {RANDOM}== end'
     texts = [text, None, "", "token: short"]
-    assert applied(spark, lambda column: secret_spans(column, model), texts) == [
-        [("assign", 2, 29, 11), ("hex", 11, 29, 11), ("access", 32, 52, 32), ("random", 56, 82, 56)],
-        *[[]] * 3,
-    ]
+    spans, *others = applied(spark, lambda column: secret_spans(column, model), texts)
+    assert spans[:2] == [("assign", 2, 29, 11), ("hex", 11, 29, 11)]
+    assert spans[2:] == [("access", 32, 52, 32), ("random", 56, 82, 56)]
+    assert others == [[]] * 3
     redacted = '📦 Token = "[REDACTED]", [REDACTED] or [REDACTED] end'
     found = applied(spark, lambda column: redact_secrets(column, model), [*texts, redacted])
     assert found == [redacted, *texts[1:], redacted]
 
 
 def spans_by_hand(text):
-    keyed = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    keyed = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+    keyed += "([A-Za-z0-9+/_.=-]+)"
     matches = {
         "assign": [m for m in re.finditer(keyed, text, re.I | re.A) if len(m[2]) >= 12],
         "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18],

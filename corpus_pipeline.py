@@ -18,7 +18,7 @@ from parcelvault.sources.scratch import Scratch, pin
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier, trained on the folder's labels, rejects; null and empty texts too."""
+    """Drop null and empty texts, and what a classifier trained on the folder's labels rejects."""
     score = quality_score("text", queries.quality_model(spark, sf_dir))
     return docs.where(score >= queries.QUALITY_THRESHOLD)
 

@@ -104,7 +104,7 @@ def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
 
 def test_a_distance_beyond_the_code_is_refused(spark):
     with pytest.raises(ValueError, match="0 to 4"):
-        fingerprint_edges(spark.range(1).toDF("node"), 5, 10)
+        fingerprint_edges(spark.range(1).toDF("node"), 5, 10, Scratch(spark))
 
 
 @pytest.mark.parametrize("axes", [1, 3, 8])

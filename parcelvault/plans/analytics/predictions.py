@@ -3,6 +3,9 @@
 Both are generalised linear models on service, carrier, weekday, month and distance. Shipments
 that agree in those are interchangeable to the model, so the fact is reduced to one weighted row
 per combination in a single pass, and the iterations of the fit do not grow with it.
+
+Every level of every category is encoded by its smoothed mean and its trend over distance. The
+encodings are a table that is joined, so there may be any number of levels.
 """
 
 from datetime import date
@@ -13,51 +16,70 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelvault.functions.dates import date_from_key, day_literal
-from parcelvault.functions.frames import top_per
 from parcelvault.model.star import FACT_SHIPMENTS
+from parcelvault.operators.joins import lookup
 from parcelvault.sources.inputs import Inputs
-from parcelvault.sources.scratch import Scratch
+from parcelvault.sources.scratch import Scratch, pin
 
 TRAINING_END = date(2025, 1, 1)
 
 _CATEGORIES = ("service_type_key", "carrier_key", "weekday", "month")
 
-# A category's value gets an effect of its own if it is among the most common and was seen often
-# enough. Other values, unknown keys among them, get the average effect.
-_MAX_LEVELS = 50
-_MIN_LEVEL_ROWS = 10
+# Each level is taken to have so many more shipments of the average kind, which tempers rare ones.
+_PRIOR_ROWS = 10
 
 _RIDGE = 1e-4
-_LONGEST_ROUTE_KM = 20_000.0
+_HALF_REMOTE_KM = 4000
+
+# By family: the link function of a mean, and the variance that goes with it.
+_FAMILIES = {
+    "binomial": (lambda mean: F.log(mean / (1 - mean)), lambda mean: mean * (1 - mean)),
+    "poisson": (F.log, lambda mean: mean),
+}
 
 
 def _shipments(inputs: Inputs) -> DataFrame:
     columns = ("carrier_key", "service_type_key", "transit_days_planned", "transit_days_actual")
     fact = inputs.distinct(FACT_SHIPMENTS, "ship_date_key", "distance_km", *columns)
-    distance_km = F.least(F.greatest("distance_km", F.lit(0.0)), F.lit(_LONGEST_ROUTE_KM))
+    distance = F.col("distance_km")
     return fact.withColumn("ship_date", date_from_key(F.col("ship_date_key"))).withColumns(
         {
             "weekday": F.weekday("ship_date"),
             "month": F.month("ship_date"),
-            # Logarithmic, in bands of about 5%.
-            "remoteness": F.rint(F.log1p(distance_km / 2000) * 20) / 20,
+            # It rises ever more slowly towards 1, so no distance can make a prediction overflow.
+            "remoteness": F.rint(distance / (F.abs(distance) + _HALF_REMOTE_KM) * 50) / 50,
         }
     )
 
 
-def _features(cells: DataFrame) -> Column:
-    """An indicator for each common level, and the effect of distance, which varies by service."""
-    counts = cells.unpivot("weight", _CATEGORIES, "category", "level").groupBy("category", "level")
-    common = counts.agg(F.sum("weight").alias("rows")).where(F.col("rows") >= _MIN_LEVEL_ROWS)
-    levels = top_per(common, ["category"], [F.desc("rows"), "level"], _MAX_LEVELS, "position")
+def _encodings(cells: DataFrame, overall: float, family: str) -> DataFrame:
+    """Each ``category`` and ``level`` with its ``effect``, ``slope`` and the slope's ``centre``."""
+    link, variance = _FAMILIES[family]
+    weight, label, remoteness = F.col("weight"), F.col("label"), F.col("remoteness")
+    rows, labels = F.sum(weight), F.sum(weight * label)
+    mean = (labels + _PRIOR_ROWS * overall) / (rows + _PRIOR_ROWS)
+    centre = F.sum(weight * remoteness) / rows
+    spread = F.sum(weight * remoteness * remoteness) - rows * centre * centre
+    trend = F.sum(weight * label * remoteness) - labels * centre
+    levels = cells.unpivot(["weight", "label", "remoteness"], _CATEGORIES, "category", "level")
+    return levels.groupBy("category", "level").agg(
+        (link(mean) - link(F.lit(overall))).alias("effect"),
+        (trend / (variance(mean) * spread + 1 / _PRIOR_ROWS)).alias("slope"),
+        centre.alias("centre"),
+    )
+
 
-    features = [F.col("remoteness")]
-    for category, level in sorted(levels.select("category", "level").collect()):
-        indicator = F.col(category).eqNullSafe(level).cast("double")
-        features.append(indicator)
-        if category == "service_type_key":
-            features.append(indicator * F.col("remoteness"))
-    return array_to_vector(F.array(*features))
+def _with_features(rows: DataFrame, encodings: DataFrame) -> DataFrame:
+    """A level that training never saw gets the average effect and no trend."""
+    features = []
+    for category in _CATEGORIES:
+        name, code = f"{category}_code", F.struct("effect", "slope", "centre")
+        codes = encodings.where(F.col("category") == category).select("level", code)
+        rows = lookup(rows, codes.toDF(category, name), category)
+        found = F.col(name)
+        features += [found["effect"], found["slope"] * (F.col("remoteness") - found["centre"])]
+    known = (F.coalesce(feature, F.lit(0.0)) for feature in features)
+    return rows.withColumn("features", array_to_vector(F.array(*known)))
 
 
 def predict(
@@ -72,17 +94,19 @@ def predict(
         .groupBy(*_CATEGORIES, "remoteness")
         .agg(F.avg(label.cast("double")).alias("label"), F.count("*").alias("weight"))
     )
+    overall = F.sum(F.col("weight") * F.col("label")) / F.sum("weight")
     with Scratch(training.sparkSession) as scratch:
-        pinned = scratch.pin(cells, lowest=F.min("label"), highest=F.max("label"))
+        pinned = scratch.pin(cells, lowest=F.min("label"), highest=F.max("label"), mean=overall)
         if pinned.totals["lowest"] == pinned.totals["highest"]:
             constant = F.coalesce(F.lit(pinned.totals["lowest"]), untrained)
             return scored.withColumn("prediction", constant.cast("double"))
-        features = _features(pinned.rows)
+        encodings = pin(_encodings(pinned.rows, pinned.totals["mean"], family))
         regression = GeneralizedLinearRegression(
             family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3
         )
-        model = regression.fit(pinned.rows.withColumn("features", features))
-    return model.transform(scored.withColumn("features", features))
+        examples = _with_features(pinned.rows, encodings).select("features", "label", "weight")
+        model = regression.fit(scratch.pin(examples).rows)
+    return model.transform(_with_features(scored, encodings))
 
 
 def _split(shipments: DataFrame, training_end: date) -> tuple[DataFrame, DataFrame]:

@@ -29,6 +29,7 @@ _MEASURES = ("shipping_cost_usd", "weight_kg", "transit_days_actual")
 
 # With this many counters, a frequency is off by less than 0.05% of all rows.
 _FREQUENCY_COUNTERS = 6000
+_FINEST_SHARE = 0.001
 _ROLE_COLUMNS = {
     "sender": "sender_customer_key",
     "receiver": "receiver_customer_key",
@@ -94,8 +95,11 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.0045)
     """Find the customers and addresses that dominate the shipment feed.
 
     A key is listed if its estimated share of a role's rows reaches ``share``. By default that
-    means every key with 0.5% of the rows and none with less than 0.4%.
+    means every key with 0.5% of the rows and none with less than 0.4%. A share under 0.1% is
+    refused, since the counters could miss such keys.
     """
+    if share < _FINEST_SHARE:
+        raise ValueError(f"share must be at least {_FINEST_SHARE}")
     keys = (
         Inputs(spark, data_dir)
         .read(SHIPMENT_UPDATES)

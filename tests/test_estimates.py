@@ -91,14 +91,35 @@ def arrived_shipments(data_dir) -> tuple[pd.DataFrame, pd.DataFrame]:
     return shipments[shipments.year < 2025], shipments[shipments.year >= 2025]
 
 
+def area_under_curve(chance: pd.Series, late: pd.Series) -> float:
+    return (chance.rank()[late].mean() - (late.sum() + 1) / 2) / (~late).sum()
+
+
+def test_every_one_of_many_carriers_counts(spark, tmp_path):
+    common = {"service_type_key": 1, "distance_km": 50.0, "transit_days_planned": 2}
+    shipments = (
+        common
+        | {"shipment_key": n, "carrier_key": n % 400, "transit_days_actual": 2 + n % 2}
+        | {"ship_date_key": 20240105 if n < 2000 else 20250105}
+        for n in range(4000)
+    )
+    deliver(tmp_path, FACT_SHIPMENTS, shipments)
+    scored = analytics.late_delivery_model(spark, str(tmp_path)).toPandas()
+    assert area_under_curve(scored.late_probability, scored.is_late) >= 0.99
+
+
+def test_a_share_too_fine_for_the_counters_is_refused(spark, awkward):
+    with pytest.raises(ValueError, match="at least"):
+        audit.approx_heavy_keys(spark, awkward, share=0.0001)
+
+
 def test_lateness_is_predicted_well_on_unseen_shipments(spark, delivered):
     past, later = arrived_shipments(delivered)
     scored = later.merge(analytics.late_delivery_model(spark, delivered).toPandas())
     late, chance = scored.was_late, scored.late_probability
     assert len(scored) == len(later) and (scored.is_late == late).all()
 
-    area_under_curve = (chance.rank()[late].mean() - (late.sum() + 1) / 2) / (~late).sum()
-    assert area_under_curve >= 0.78
+    assert area_under_curve(chance, late) >= 0.78
     assert ((chance - late) ** 2).mean() < ((past.was_late.mean() - late) ** 2).mean()
 
 

@@ -1,7 +1,7 @@
-"""The rows of the four code dimensions in a sample star. All names are invented.
+"""The rows of the four code dimensions in a sample star. All names and figures are invented.
 
 Values are in the order of each table's declared columns. The keys of statuses and services are
-those that the tariff uses.
+those that the tariff uses, and a service includes insurance where the tariff charges for it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,40 +27,40 @@ SEEDS = {
         (12, "DIVERTED", "Sent to a new address", "Under way", False, 12),
     ),
     DIM_CARRIER: (
-        (1, "BLHN", "Blue Heron Parcel", "National", "Briarholt, KY", 41000, 4.5),
-        (2, "LNGM", "Longmile Couriers", "National", "Larkmoor, KS", 52000, 4.3),
-        (3, "CWPO", "Commonwealth Post Office", "Government", "Eastwyn, CT", 210000, 3.9),
-        (4, "ALBT", "Albatross Air Freight", "International", "Vesperton, NY", 28000, 4.4),
-        (5, "CRTW", "Cartwheel Fulfilment", "E-Commerce", "Glimmerton, NV", 64000, 4.1),
-        (6, "SAGE", "Sagebrush Vans", "Regional", "Cinder Bluff, NM", 2900, 3.8),
-        (7, "BAYU", "Bayou Runners", "Regional", "Harrowfen, LA", 1400, 4.0),
-        (8, "LOON", "Loon Lake Delivery", "Regional", "Umberlake, MN", 900, 4.2),
-        (9, "TRDW", "Tradewind Forwarding", "International", "Brackenport, ME", 9500, 3.9),
-        (10, "MRDN", "Meridian Packet Line", "International", "Pebblemouth, NC", 87000, 3.7),
+        (1, "SPOKE", "Spoke & Satchel", "Cargo bicycle", "Tallow Quay", 85, 4.9),
+        (2, "NIGHTOWL", "Night Owl Railbox", "Rail", "Signal Junction", 312, 3.2),
+        (3, "PUFFIN", "Puffin Island Ferries", "Ferry", "Skerry Sound", 14, 2.8),
+        (4, "HEDGEROW", "Hedgerow Drivers' Guild", "Cooperative", "Nether Stile", 1730, 4.6),
+        (5, "KESTREL", "Kestrel Drop", "Drone", "Updraft Mesa", 560, 2.4),
+        (6, "DYNAMO", "Dynamo Doorstep", "Electric van", "Coil Harbour", 7400, 3.5),
+        (7, "TOWPATH", "Towpath Barges", "Ferry", "Three Locks", 37, 3.0),
+        (8, "CRANK", "Crank Brothers & Sisters", "Cargo bicycle", "Cobble Hill", 240, 4.7),
+        (9, "SLEEPER", "Sleeper Wagon Works", "Rail", "Ballast Cross", 129, 1.9),
+        (10, "HUM", "Quiet Hum Deliveries", "Electric van", "Amperley", 3150, 3.3),
     ),
     DIM_SERVICE_TYPE: (
-        (1, "GROUND", "Everyday Ground", "Standard", 32.0, 160.0, True, False, False),
-        (2, "SWIFT", "Swift Two-Day", "Express", 24.0, 130.0, True, False, False),
-        (3, "DAWN", "There by Dawn", "Overnight", 18.0, 110.0, True, True, True),
-        (4, "TODAY", "There Today", "Same day", 12.0, 75.0, True, True, True),
-        (5, "SAVER", "Slow Saver", "Economy", 40.0, 180.0, False, False, False),
-        (6, "FRONT", "Front of the Queue", "Priority", 28.0, 125.0, True, True, False),
-        (7, "HEAVY", "Heavy Goods", "Freight", 500.0, 300.0, True, True, True),
-        (8, "WORLD", "Worldwide", "International", 22.0, 140.0, True, False, False),
-        (9, "PAPER", "Paper Post", "Letter", 0.5, 35.0, False, False, False),
-        (10, "PROOF", "Post with Proof", "Certified", 1.5, 45.0, True, False, True),
+        (1, "GROUND", "Everyday Ground", "Within a week", 21.0, 105.0, True, False, False),
+        (2, "SWIFT", "Swift Two-Day", "Two days", 21.0, 105.0, True, False, True),
+        (3, "DAWN", "There by Dawn", "Next morning", 9.0, 64.0, True, True, False),
+        (4, "TODAY", "There Today", "Within hours", 45.0, 210.0, False, True, True),
+        (5, "SAVER", "Slow Saver", "Within a week", 7.5, 52.0, True, False, False),
+        (6, "FRONT", "Front of the Queue", "Two days", 16.0, 88.0, True, True, True),
+        (7, "HEAVY", "Heavy Goods", "A week", 1250.0, 420.0, False, False, True),
+        (8, "WORLD", "Worldwide", "A fortnight", 11.0, 90.0, False, False, True),
+        (9, "PAPER", "Paper Post", "Three days", 0.75, 26.0, True, False, False),
+        (10, "PROOF", "Post with Proof", "Three days", 0.25, 26.0, True, False, True),
     ),
     DIM_PACKAGE_TYPE: (
-        (1, "SLEEVE", "Card Sleeve", "Letter", 0.5, "33x24x1", False, False),
-        (2, "MAILER", "Padded Mailer", "Letter", 1.2, "42x29x4", False, False),
-        (3, "CARTON1", "Shoe Carton", "Parcel", 4.0, "32x21x13", False, False),
-        (4, "CARTON2", "Book Carton", "Parcel", 14.0, "48x33x26", False, False),
-        (5, "CARTON3", "Moving Carton", "Parcel", 32.0, "66x48x40", False, False),
-        (6, "ROLL", "Poster Roll", "Special", 3.0, "110x12x12", False, False),
-        (7, "CRATE", "Foam-lined Crate", "Special", 18.0, "55x38x34", True, False),
-        (8, "CHILL", "Chill Chest", "Special", 22.0, "52x36x36", False, True),
-        (9, "SKID", "Wrapped Skid", "Freight", 500.0, "125x85x160", False, False),
-        (10, "TOTE", "Reusable Tote", "Parcel", 20.0, "58x39x28", False, False),
+        (1, "HAMPER", "Wicker Hamper", "Food", 9.5, "47x31x23", False, True),
+        (2, "BIKEBOX", "Bicycle Carton", "Bulky", 27.0, "178x24x96", False, False),
+        (3, "BOTTLES", "Six-bottle Cradle", "Food", 11.0, "29x20x37", True, False),
+        (4, "SEEDS", "Seed Packet", "Garden", 0.15, "12x8x1", False, False),
+        (5, "WARDROBE", "Hanging Wardrobe", "Bulky", 17.0, "51x51x122", False, False),
+        (6, "RECORD", "Record Folder", "Media", 1.8, "34x34x3", True, False),
+        (7, "SAPLING", "Sapling Sleeve", "Garden", 6.5, "19x19x145", True, True),
+        (8, "SACK", "Jute Sack", "Garden", 38.0, "92x57x27", False, False),
+        (9, "BOOKWRAP", "Book Wrap", "Media", 2.6, "28x21x7", False, False),
+        (10, "BARREL", "Steel Barrel", "Bulky", 215.0, "59x59x88", False, False),
     ),
 }
 

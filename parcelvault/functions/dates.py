@@ -56,6 +56,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def not_before(column: str, day: date) -> Column:
+    """Whether a date or timestamp is null, as an open end is, or lies on or after the day."""
+    return F.col(column).isNull() | (F.col(column) >= day_literal(day))
+
+
 def every_day(first: date, last: date) -> Column:
     """A generator that repeats each row once for every day of the range, both ends included."""
     return F.explode(F.sequence(day_literal(first), day_literal(last)))

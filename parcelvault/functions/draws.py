@@ -11,9 +11,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _key_hash(key: Column, salt: int) -> Column:
+    """Whole numbers are widened, so that a key draws alike however it is stored."""
+    is_narrow = F.typeof(key).isin("tinyint", "smallint", "int")
+    widened = F.xxhash64(key.cast("string").try_cast("bigint"), F.lit(salt))
+    return F.when(is_narrow, widened).otherwise(F.xxhash64(key, F.lit(salt)))
+
+
 def uniform_draw(key: Column, salt: int, low: Column | int, high: Column | int) -> Column:
     """A whole number from ``low`` to ``high``, both included, each equally likely."""
-    return F.pmod(F.xxhash64(key, F.lit(salt)), F.lit(high - low + 1)) + low
+    return F.pmod(_key_hash(key, salt), F.lit(high - low + 1)) + low
 
 
 def hash_bucket(key: Column, salt: int, buckets: int, first: int = 0) -> Column:

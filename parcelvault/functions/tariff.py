@@ -67,8 +67,9 @@ STANDARD_TARIFF = Tariff(
 
 def _exact(value: Column) -> Column:
     """The decimal that a double stands for. One price in ten ends on half a cent, where binary
-    arithmetic would round either way."""
-    return value.try_cast("decimal(30,12)")
+    arithmetic would round either way. A value too large for it is an error, not a null price."""
+    too_large = F.raise_error(F.concat(F.lit("Too large to price: "), value.cast("string")))
+    return F.when(F.abs(value) >= 1e18, too_large).otherwise(value.cast("decimal(30,12)"))
 
 
 def _to_cents(amount: Column) -> Column:

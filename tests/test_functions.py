@@ -6,10 +6,12 @@ from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelvault.functions import tariff
 from parcelvault.functions.dates import date_from_key, date_key
+from parcelvault.functions.draws import hash_bucket
 from parcelvault.functions.keys import as_hex, business_key, format_id, hash_diff, hash_key
 from parcelvault.model.tables import Field
 from parcelvault.sources.calendar import calendar
@@ -122,3 +124,15 @@ def test_another_tariff_can_be_given(spark):
     ddl = "service_type_key bigint, weight_kg double, distance_km double, declared_value_usd double"
     booking = frame(spark, ddl, [(1, 1.0, 100.0, 100.0)])
     assert tuples(booking.select(*prices.values())) == [(2.95, 2.0, 9)]
+
+
+def test_a_weight_too_large_to_price_is_an_error(spark):
+    cost = tariff.shipping_cost(F.col("kg"), F.lit(1.0), F.lit(1))
+    with pytest.raises(Exception, match="Too large to price"):
+        evaluate(spark, "kg double", [(1e18,)], cost)
+
+
+def test_a_key_draws_alike_in_every_width(spark):
+    bucket = hash_bucket(F.col("id"), salt=1, buckets=16)
+    keys = [(key,) for key in range(-50, 50)]
+    assert evaluate(spark, "id int", keys, bucket) == evaluate(spark, "id bigint", keys, bucket)

@@ -1,9 +1,14 @@
-"""Many-to-one joins that stay balanced when one key has a large share of the rows."""
+"""Joins that stay balanced when one key has a large share of the rows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelvault.session import shuffle_partitions
+
 _LOOKUP_KEY = "_lookup_key"
+_CHUNK_ROWS = 128
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
@@ -25,3 +30,27 @@ def flag_found(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> Data
     """
     found = lookup(rows, keys.toDF(column).withColumn(flag, F.lit(True)), column)
     return found.withColumn(flag, F.col(flag).isNotNull())
+
+
+def in_chunks(rows: DataFrame, key: str, member: str, min_members: int = 1) -> DataFrame:
+    """Each ``key`` with its ``members`` in arrays of bounded size, the first step to all pairs.
+
+    The rows must be distinct. Keys with fewer than ``min_members`` are left out.
+    """
+    sizes = rows.groupBy(key).count().where(F.col("count") >= min_members)
+    chunk = F.pmod(F.xxhash64(member), F.ceil(F.col("count") / _CHUNK_ROWS)).alias("chunk")
+    chunks = lookup(rows, sizes, key, "inner").groupBy(key, chunk)
+    return chunks.agg(F.sort_array(F.collect_list(member)).alias("members")).drop("chunk")
+
+
+def all_pairs(tiles: DataFrame, sides: Sequence[str]) -> DataFrame:
+    """Expand rows with two arrays from ``in_chunks`` into one row per pair of their members.
+
+    Spark sizes tasks by the bytes that they read, and would leave a quadratic output to one. So the
+    tiles are first dealt out evenly over a fixed number of tasks.
+    """
+    firsts = (F.col(side)[0] for side in sides)
+    pairs = tiles.repartition(shuffle_partitions(tiles.sparkSession), *firsts)
+    for side in sides:
+        pairs = pairs.withColumn(side, F.explode(side))
+    return pairs

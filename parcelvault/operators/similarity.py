@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelvault.functions.frames import union_all
-from parcelvault.operators.joins import lookup
+from parcelvault.operators.joins import all_pairs, in_chunks, lookup
 from parcelvault.session import shuffle_partitions
-from parcelvault.sources.scratch import pin
+from parcelvault.sources.scratch import Scratch, pin
 
 # Up to this many texts, comparing a block's texts directly is cheaper than indexing them.
 _SMALL_BLOCK = 16
@@ -45,32 +45,27 @@ def near_pairs(texts: DataFrame, block: Sequence[str], text: str, max_edits: int
     distinct = texts.select(F.struct(*block).alias("block"), F.col(text).alias("text")).distinct()
     sizes = distinct.groupBy("block").count().where(F.col("count") > 1)
     accompanied = lookup(distinct, sizes, "block", "inner")
-    with_company = pin(accompanied.withColumn("id", F.monotonically_increasing_id()))
+    with Scratch(texts.sparkSession) as scratch:
+        numbered = scratch.pin(accompanied.withColumn("id", F.monotonically_increasing_id())).rows
+        sides = numbered.select("id", "block", "text")
+        pairs = _candidates(numbered, max_edits, scratch)
+        pairs = lookup(pairs, sides.toDF("a", "block", "first"), "a")
+        pairs = lookup(pairs, sides.toDF("b", "other_block", "second"), "b")
+        measured = pairs.where(F.col("block") == F.col("other_block")).select(
+            "block.*",
+            F.least("first", "second").alias("text_a"),
+            F.greatest("first", "second").alias("text_b"),
+            F.levenshtein("first", "second", max_edits).alias("edits"),
+        )
+        return pin(measured.where(F.col("edits") > 0))
 
-    is_small = F.col("count") <= _SMALL_BLOCK
-    partitions = shuffle_partitions(texts.sparkSession)
-    crowded = with_company.where(~is_small).repartition(partitions, "id")
-    index = (
-        union_all([with_company.where(is_small), _with_deletions(crowded, max_edits)])
-        .select(F.xxhash64("block", "form").alias("signature"), "id")
-        # Spark's size estimate ignores the many forms per text and could lead it to broadcast.
-        .hint("merge")
-    )
 
-    candidates = (
-        index.toDF("signature", "id_a")
-        .join(index.toDF("signature", "id_b"), "signature")
-        .where(F.col("id_a") < F.col("id_b"))
-        .select("id_a", "id_b")
-        .distinct()
-    )
-    sides = with_company.select("id", "block", "text")
-    pairs = lookup(candidates, sides.toDF("id_a", "block", "first"), "id_a", "inner")
-    pairs = lookup(pairs, sides.toDF("id_b", "other_block", "second"), "id_b", "inner")
-    measured = pairs.where(F.col("block") == F.col("other_block")).select(
-        "block.*",
-        F.least("first", "second").alias("text_a"),
-        F.greatest("first", "second").alias("text_b"),
-        F.levenshtein("first", "second", max_edits).alias("edits"),
-    )
-    return measured.where(F.col("edits") > 0)
+def _candidates(texts: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
+    """The ids ``a`` < ``b`` of the texts that share a small block or a shortened form."""
+    is_small = F.col("count") <= _SMALL_BLOCK
+    crowded = texts.where(~is_small).repartition(shuffle_partitions(texts.sparkSession), "id")
+    forms = union_all([texts.where(is_small), _with_deletions(crowded, max_edits)])
+    index = scratch.pin(forms.select(F.xxhash64("block", "form").alias("signature"), "id")).rows
+    chunks = scratch.pin(in_chunks(index, "signature", "id", min_members=2)).rows
+    tiles = chunks.toDF("signature", "a").join(chunks.toDF("signature", "b"), "signature")
+    return all_pairs(tiles.select("a", "b"), ["a", "b"]).where("a < b").distinct()

@@ -1,13 +1,14 @@
 """Finding records that a hub would merge, and addresses that it would wrongly keep apart."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelvault.functions.frames import union_all
+from parcelvault.functions.frames import record, union_all
 from parcelvault.functions.keys import business_key
 from parcelvault.model.star import DIM_ADDRESS
 from parcelvault.model.vault import ADDRESS, CUSTOMER, SHIPMENT, Entity
 from parcelvault.model.vault_types import BUSINESS_KEY
+from parcelvault.operators.joins import all_pairs, in_chunks
 from parcelvault.operators.similarity import near_pairs
 from parcelvault.sources.inputs import Inputs
 
@@ -52,11 +53,16 @@ def address_near_duplicates(spark: SparkSession, data_dir: str, max_edits: int =
     pairs = near_pairs(
         addresses, ["postal_code", "country", "house_number"], "street_line1", max_edits
     )
-    keys = addresses.select("postal_code", "country", "street_line1", "address_key").distinct()
+
+    def line(street: str) -> Column:
+        return record(street=F.col(street), code=F.col("postal_code"), country=F.col("country"))
+
+    keys = addresses.select(line("street_line1").alias("line"), "address_key").distinct()
+    chunks = in_chunks(keys, "line", "address_key")
     for side in "ab":
-        line = ["postal_code", "country", f"text_{side}"]
-        pairs = pairs.join(keys.toDF(*line, f"key_{side}"), line)
-    return pairs.select(
+        spelled = pairs.withColumn("line", line(f"text_{side}"))
+        pairs = spelled.join(chunks.toDF("line", f"key_{side}"), "line")
+    return all_pairs(pairs.select("key_a", "key_b", "edits"), ["key_a", "key_b"]).select(
         F.least("key_a", "key_b").alias("address_key_a"),
         F.greatest("key_a", "key_b").alias("address_key_b"),
         "edits",

@@ -6,12 +6,14 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from parcelvault.model.star import DIM_ADDRESS
 from parcelvault.operators.graphs import connected_components
 from parcelvault.operators.similarity import near_pairs
-from parcelvault.plans import analytics
+from parcelvault.plans import analytics, audit
 from parcelvault.plans.sql_fragments import ties
-from tests.support import frame, run_sql, tuples
+from tests.support import deliver, frame, run_sql, tuples
 
 
 def groups_by_brute_force(holdings):
@@ -107,3 +109,12 @@ def test_near_pairs_are_all_found_in_crowded_and_in_small_blocks(spark, max_edit
     ]
     rows = frame(spark, "street int, line string", texts * 2)
     assert tuples(near_pairs(rows, ["street"], "line", max_edits)) == expected
+
+
+def test_the_pairs_of_two_common_spellings_are_spread_over_all_tasks(spark, tmp_path):
+    town, lines = {"postal_code": "7", "country": "X"}, ["1 Elm Row", "1 Elm Raw"] * 3000
+    addresses = (town | {"address_key": n, "street_line1": line} for n, line in enumerate(lines))
+    deliver(tmp_path, DIM_ADDRESS, addresses)
+    pairs = audit.address_near_duplicates(spark, str(tmp_path))
+    per_task = [count for _, count in tuples(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 3000**2 and max(per_task) < 3000**2 / 5

@@ -8,29 +8,30 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelvault.sources.sizes import source_bytes
+from parcelvault.sources.scratch import Scratch
+from parcelvault.sources.sizes import can_broadcast, source_bytes
 
 # The session setting for the number of rows from which a key counts as hot.
 HOT_KEY_ROWS_SETTING = "spark.parcelvault.hotKeyRows"
 
 _DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_MAX_LISTED_KEYS = 1000
 
 # With the default setting, input of under 6 MB is not sampled. One task reads such a file whole
 # anyway, so no key in it can overload another.
 _BYTES_PER_ROW = 60
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class HotKeys:
-    """The hashes of the keys that need special handling, or ``None`` if all are to get it."""
+    """A counted table of the hashes of hot keys. Without one, ``every_key`` is hot or none is."""
 
-    hashes: tuple[int, ...] | None
+    hashes: DataFrame | None = None
+    every_key: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find the hot keys in a sample. If they are too many to list, every key counts as hot."""
+        """Find the hot keys in a sample. If they are too many to broadcast, every key is hot."""
         setting = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS))
         hot_rows = int(setting)
         if source_bytes(rows) < hot_rows * _BYTES_PER_ROW:
@@ -38,20 +39,20 @@ class HotKeys:
         sampled_rows = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
         sample = rows.select(*keys).sample(sampled_rows / hot_rows, seed=0)
         counts = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= sampled_rows)
-        found = counts.orderBy(F.desc("count")).take(_MAX_LISTED_KEYS + 1)
-        return cls(tuple(key for key, _ in found)) if len(found) <= _MAX_LISTED_KEYS else EVERY_KEY
+        found = Scratch(rows.sparkSession).pin(counts.drop("count").toDF("_hot_hash"))
+        if not found.count:
+            return NO_KEY
+        return cls(found.rows) if can_broadcast(found.count) else EVERY_KEY
 
     def split(
         self, rows: DataFrame, keys: Sequence[str]
     ) -> tuple[DataFrame | None, DataFrame | None]:
         """The rows of ordinary keys and those of hot keys; ``None`` for a kind that has no keys."""
         if self.hashes is None:
-            return None, rows
-        if not self.hashes:
-            return rows, None
-        is_hot = F.xxhash64(*keys).isin(*self.hashes)
-        return rows.where(~is_hot), rows.where(is_hot)
+            return (None, rows) if self.every_key else (rows, None)
+        hashes, is_hot = F.broadcast(self.hashes), F.xxhash64(*keys) == F.col("_hot_hash")
+        return rows.join(hashes, is_hot, "anti"), rows.join(hashes, is_hot, "semi")
 
 
-NO_KEY = HotKeys(())
-EVERY_KEY = HotKeys(None)
+NO_KEY = HotKeys()
+EVERY_KEY = HotKeys(every_key=True)

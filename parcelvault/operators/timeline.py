@@ -5,8 +5,8 @@ fatal for one that holds a large share of the table, such as a placeholder track
 ``Timeline`` finds such hot keys in a sample and treats the two kinds of row apart:
 
 * ordinary keys are shuffled once and use plain windows;
-* hot keys are cut into consecutive slices of equal size. Each slice is worked on alone, and only
-  one summary row per slice is brought together to carry results across the cuts.
+* hot keys are cut into consecutive slices of equal size, which are written once. Each slice is
+  worked on alone, and only summaries of the slices are joined to carry results across the cuts.
 
 The sample only decides which way a key takes. Both give the same result.
 """
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from parcelvault.functions.frames import greatest_per, union_all
 from parcelvault.operators.hot_keys import HotKeys
 from parcelvault.session import shuffle_partitions
+from parcelvault.sources.scratch import pin
 
-_KEY_HASH, _SLICE, _IS_HEAD, _VENUE = "_key_hash", "_slice", "_is_head", "_venue"
+_KEY_HASH, _SLICE, _PART = "_key_hash", "_slice", "_part"
 
 Aggregate = Callable[[Column], Column]
 
@@ -33,13 +34,13 @@ class Look:
     """Something a row learns from the other rows of its key.
 
     ``over`` computes it from ``value`` within a window. For sliced keys, ``summary`` reduces a
-    slice to the one value that stands for it, and ``merge`` puts what a row found in its own
-    slice together with what its slice found in the others.
+    slice's values and positions to the one value that stands for it, and ``merge`` puts what a row
+    found in its own slice together with what its slice found in the others, if there are any.
     """
 
     value: Column
     over: Callable[[Column, WindowSpec], Column]
-    summary: Aggregate
+    summary: Callable[[Column, Column], Column]
     merge: Callable[[Column, Column], Column]
 
 
@@ -51,30 +52,35 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _last_not_null(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
+def _in_any_order(aggregate: Aggregate) -> Callable[[Column, Column], Column]:
+    return lambda value, _: aggregate(value)
 
 
 def previous(value: Column) -> Look:
     """The value in the row before. It must never be null itself; wrap it in a struct if it is."""
-    return Look(value, lambda v, window: F.lag(v).over(window), F.last, F.coalesce)
+    return Look(value, lambda v, window: F.lag(v).over(window), F.max_by, F.coalesce)
 
 
 def following(value: Column) -> Look:
     """The value in the row after. It must never be null itself; wrap it in a struct if it is."""
-    return Look(value, lambda v, window: F.lead(v).over(window), F.first, F.coalesce)
+    return Look(value, lambda v, window: F.lead(v).over(window), F.min_by, F.coalesce)
 
 
 def last_known(value: Column) -> Look:
     """The nearest value in the rows before that is not null."""
     return Look(
-        value, lambda v, window: _last_not_null(v).over(_before(window)), _last_not_null, F.coalesce
+        value,
+        lambda v, window: F.last(v, ignorenulls=True).over(_before(window)),
+        lambda v, position: F.max_by(v, F.when(v.isNotNull(), position)),
+        F.coalesce,
     )
 
 
 def greatest_before(value: Column) -> Look:
     """The greatest value in the rows before."""
-    return Look(value, lambda v, window: F.max(v).over(_before(window)), F.max, F.greatest)
+    return Look(
+        value, lambda v, window: F.max(v).over(_before(window)), _in_any_order(F.max), F.greatest
+    )
 
 
 def sum_before(value: Column) -> Look:
@@ -82,15 +88,18 @@ def sum_before(value: Column) -> Look:
     return Look(
         value,
         lambda v, window: F.coalesce(F.sum(v).over(_before(window)), F.lit(0)),
-        F.sum,
-        lambda own, others: own + others,
+        _in_any_order(F.sum),
+        lambda own, others: F.coalesce(own + others, own),
     )
 
 
 def overall(aggregate: Aggregate, value: Column) -> Look:
     """``F.min``, ``F.max`` or ``F.sum`` over all rows of the key."""
     return Look(
-        value, lambda v, window: aggregate(v).over(_whole(window)), aggregate, lambda _, all_: all_
+        value,
+        lambda v, window: aggregate(v).over(_whole(window)),
+        _in_any_order(aggregate),
+        lambda own, everywhere: F.coalesce(everywhere, own),
     )
 
 
@@ -102,6 +111,8 @@ class Timeline:
     order: tuple[str, ...]
     ordinary: DataFrame | None
     hot: DataFrame | None
+    # Whether the rows of each slice are in one task yet. The first look gathers them for all.
+    is_gathered: bool = False
 
     @classmethod
     def of(
@@ -135,7 +146,7 @@ class Timeline:
             )
         if hot is not None:
             hot = self._look_across_slices(looks)
-        return replace(self, ordinary=ordinary, hot=hot)
+        return replace(self, ordinary=ordinary, hot=hot, is_gathered=True)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
         """Apply a step that works row by row and keeps all columns."""
@@ -164,30 +175,26 @@ class Timeline:
 
     def _look_across_slices(self, looks: dict[str, Look]) -> DataFrame:
         others = {name: f"_others_{name}" for name in looks}
-        in_slice = Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
-        columns = {_IS_HEAD: F.row_number().over(in_slice) == 1}
-        for name, look in looks.items():
-            columns[name] = look.over(look.value, in_slice)
-            columns[others[name]] = look.summary(look.value).over(_whole(in_slice))
-        summarised = self.hot.withColumns(columns)
-
-        # The first row of each slice takes the slice's summary to where its key's first rows meet.
-        # All other rows stay with their slice, and what they compute meanwhile is not used.
-        is_head = F.col(_IS_HEAD)
-        venue = F.when(is_head, F.hash(F.lit(0), *self.keys)).otherwise(F.col(_SLICE))
-        meeting = Window.partitionBy(_VENUE, _IS_HEAD, *self.keys).orderBy(_SLICE)
-        informed = _send_to(summarised.withColumn(_VENUE, venue), _VENUE).withColumns(
-            {
-                others[name]: look.over(F.when(is_head, F.col(others[name])), meeting)
-                for name, look in looks.items()
-            }
+        part, position = F.struct(_SLICE, *self.keys).alias(_PART), F.struct(*self.order)
+        summaries = self.hot.groupBy(_SLICE, *self.keys).agg(
+            *(look.summary(look.value, position).alias(others[n]) for n, look in looks.items())
         )
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        found = (look.over(F.col(others[n]), slices).alias(others[n]) for n, look in looks.items())
+        is_cut = (F.count("*").over(_whole(slices)) > 1).alias("is_cut")
+        # Only keys that a cut divides take part. Once written, Spark sees that they are few.
+        carried = pin(summaries.select(part, is_cut, *found).where("is_cut").drop("is_cut"))
+
+        rows = self.hot.select("*", part).join(carried, _PART, "left").drop(_PART)
+        if not self.is_gathered:
+            # Hashing would put some slices together and leave tasks idle.
+            rows = rows.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
+        in_slice = Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
         merged = {
-            name: look.merge(F.col(name), F.first(others[name]).over(_whole(in_slice)))
+            name: look.merge(look.over(look.value, in_slice), F.col(others[name]))
             for name, look in looks.items()
         }
-        back_home = _send_to(informed, _SLICE)
-        return back_home.withColumns(merged).drop(_IS_HEAD, _VENUE, *others.values())
+        return rows.withColumns(merged).drop(*others.values())
 
 
 def _settle_ties(
@@ -211,9 +218,4 @@ def _cut_into_slices(
     position = [*keys, *order]
     single = greatest_per(rows, position, prefer) if prefer else rows.distinct()
     in_order = single.repartitionByRange(shuffle_partitions(rows.sparkSession), *position)
-    return _send_to(in_order.withColumn(_SLICE, F.spark_partition_id()), _SLICE)
-
-
-def _send_to(rows: DataFrame, partition: str) -> DataFrame:
-    """Shuffle by partition number. Hashing would put some slices together and leave tasks idle."""
-    return rows.repartitionById(shuffle_partitions(rows.sparkSession), partition)
+    return pin(in_order.withColumn(_SLICE, F.spark_partition_id()))

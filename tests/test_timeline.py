@@ -12,6 +12,7 @@ from parcelvault.operators import timeline
 from parcelvault.operators.hot_keys import EVERY_KEY, HOT_KEY_ROWS_SETTING, NO_KEY, HotKeys
 from parcelvault.operators.ordering import as_of_join, exact_median, number_rows
 from parcelvault.operators.timeline import Timeline
+from parcelvault.sources import sizes
 from tests.support import frame, in_order, tuples
 
 DDL = "key string, at int, rank int, value int"
@@ -74,14 +75,16 @@ def test_changes_and_a_look_within_finer_keys(lined_up, events):
 def test_exactly_the_keys_that_reach_the_threshold_are_hot(spark, events, hot_keys):
     rows = frame(spark, DDL, events)
     _, hot = HotKeys.of(rows, ["key"]).split(rows, ["key"])
-    sizes = Counter(row[:1] for row in events)
-    frequent = in_order(key for key, size in sizes.items() if size >= hot_keys)
-    assert ("hot",) in frequent and len(frequent) < len(sizes)
+    counts = Counter(row[:1] for row in events)
+    frequent = in_order(key for key, count in counts.items() if count >= hot_keys)
+    assert ("hot",) in frequent and len(frequent) < len(counts)
     assert tuples(hot.select("key").distinct()) == frequent
 
 
-def test_too_many_hot_keys_make_every_key_hot(spark, configure):
+def test_too_many_hot_keys_make_every_key_hot(spark, configure, monkeypatch):
     configure({HOT_KEY_ROWS_SETTING: 1})
+    assert HotKeys.of(spark.range(2000), ["id"]).hashes.count() == 2000
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_KEYS", 1999)
     assert HotKeys.of(spark.range(2000), ["id"]) == EVERY_KEY
 
 

@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelvault import streaming
 from parcelvault.model import feeds
 from parcelvault.model import star as star_model
+from parcelvault.model.bookkeeping import BOOKKEEPING_SPECS
 from parcelvault.plans import analytics, audit, history, sample, star, vault
 from parcelvault.plans.sample.build import build_sample_star
 from parcelvault.plans.sample.sizes import SampleSizes
+from parcelvault.plans.staging import STAR_SOURCE
 from parcelvault.plans.vault.integrity import vault_integrity
-from parcelvault.plans.vault.migration import BOOKKEEPING_SPECS, VAULT_SPECS
+from parcelvault.plans.vault.later_snapshots import load_star_snapshot
+from parcelvault.plans.vault.migration import VAULT_SPECS
+from parcelvault.plans.vault.publishing import publish_tables
+from parcelvault.plans.vault.repairs import vault_backfill
 from parcelvault.session import build_session, concurrently
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.warehouse import Warehouse
@@ -35,6 +40,28 @@ def new_sample_star(spark: SparkSession, target: str, sizes: SampleSizes) -> Dat
     return build_sample_star(Warehouse(spark, target), sizes)
 
 
+def load_star(
+    spark: SparkSession,
+    data_dir: str,
+    target: str,
+    load_dts: datetime,
+    record_source: str = STAR_SOURCE,
+) -> DataFrame:
+    """Load any snapshot of the star into a vault in one pass, and count what each table gains."""
+    snapshot, stored = Inputs(spark, data_dir), Warehouse(spark, target)
+    return load_star_snapshot(snapshot, stored, load_dts, record_source)
+
+
+def publish(spark: SparkSession, source: str, destination: str) -> DataFrame:
+    """Publish a stored vault or star as plain Parquet folders that any Spark session can read."""
+    stored = Warehouse(spark, source)
+    models = (star_model.TABLES, VAULT_SPECS)
+    specs = [spec for of in models if any(stored.table(it).exists() for it in of) for spec in of]
+    if not specs:
+        raise FileNotFoundError(f"No vault or star in {source}")
+    return publish_tables(stored, specs, destination)
+
+
 def check_vault(spark: SparkSession, target: str) -> DataFrame:
     """Count the rows, orphans and repeated keys in each table of a stored vault."""
     return vault_integrity(Warehouse(spark, target))
@@ -57,6 +84,9 @@ def sql(spark: SparkSession, statement: str, folders: Sequence[str]) -> DataFram
     return spark.sql(statement)
 
 
+COMMANDS = (new_sample_star, load_star, vault_backfill, publish, check_vault, compact_vault, sql)
+
+
 def _parameters(function: Callable) -> list[tuple[str, type, object]]:
     """Name, type and default of what a job or a class of settings takes, but for the session."""
     types = get_type_hints(function)
@@ -88,7 +118,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A command for every job, with its help and its arguments taken from the function."""
     parser = argparse.ArgumentParser(prog="parcelvault", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job in (new_sample_star, check_vault, compact_vault, sql, *JOBS):
+    for job in (*COMMANDS, *JOBS):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__, help=description.splitlines()[0], description=description

@@ -41,12 +41,17 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns in stored order, and its keys."""
+    """A table's name, its columns in stored order, and its keys.
+
+    ``retired_at`` names a column with the time after which no new batch can concern a row. Null
+    there means "not yet". Large tables are laid out by it, so that batches skip their history.
+    """
 
     name: str
     fields: tuple[Field, ...]
     primary_key: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
+    retired_at: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -90,6 +95,12 @@ def keyed_table(name: str, *fields: Field, foreign_keys: Iterable[ForeignKey] =
     return TableSpec(name, fields, (fields[0].name,), tuple(foreign_keys))
 
 
+def seen_ids_table(name: str, identifier: Field) -> TableSpec:
+    """The ids that a stream has counted. Copies share a ``load_date``, which narrows the search."""
+    fields = (identifier, Field("load_date", "date"))
+    return TableSpec(name, fields, (identifier.name,), retired_at="load_date")
+
+
 REJECT_REASON = Field("reject_reason", "string")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from parcelvault.model.feeds import ADDRESS_UPDATES, CUSTOMER_UPDATES, SHIPMENT_UPDATES
 from parcelvault.model.star import (
@@ -89,6 +90,9 @@ SAT_SHIPMENT_FINANCIALS = Satellite(
     FACT_SHIPMENTS.pick("shipping_cost_usd", "insurance_cost_usd"),
 )
 
+# A ship date is required, so a snapshot's impossible one is stored as this day. Readers give null.
+UNKNOWN_SHIP_DATE = date.min
+
 SAT_SHIPMENT_DELIVERY = Satellite(
     "sat_shipment_delivery",
     HUB_SHIPMENT,
@@ -195,6 +199,8 @@ ENTITIES = (SHIPMENT, CUSTOMER, ADDRESS, CARRIER, SERVICE, PACKAGE, STATUS, DAY)
 
 TABLES = tuple(target for entity in ENTITIES for target in entity.targets)
 
+HUB_SATELLITES = tuple(table for table in TABLES if isinstance(table, Satellite))
+
 # The tables that the change feeds keep up to date; the others change only with the star.
 FED_TABLES = tuple(target for entity in ENTITIES if entity.feed for target in entity.targets)
 

@@ -32,7 +32,8 @@ def _versioned_table(name: str, parent: TableSpec, payload: tuple[Field, ...]) -
         _hash("hash_diff"),
         *payload,
     )
-    return TableSpec(name, fields, (parent.key, "load_dts"), (parent.referenced_by(parent.key),))
+    to_parent = parent.referenced_by(parent.key)
+    return TableSpec(name, fields, (parent.key, "load_dts"), (to_parent,), "load_end_dts")
 
 
 @dataclass(frozen=True)

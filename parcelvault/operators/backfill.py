@@ -1,18 +1,28 @@
-"""Repairing a stored satellite when rows turn up after later loads."""
+"""Repairing stored hubs, links and satellites when rows turn up after later loads.
 
+Each ``repair_`` function writes only the rows that change, and counts them by action.
+"""
+
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from parcelvault.model.vault_types import BUSINESS_KEY, Satellite
+from parcelvault.functions.frames import union_all
+from parcelvault.functions.keys import hash_key
+from parcelvault.model.vault_types import BUSINESS_KEY, Effectivity, Satellite
+from parcelvault.operators.effectivity import effectivity_rows, event_columns, unlogged_events
 from parcelvault.operators.hot_keys import HotKeys
+from parcelvault.operators.hubs_links import LOAD_STAMP
 from parcelvault.operators.joins import lookup
 from parcelvault.operators.satellites import keys_of, versions
-from parcelvault.sources.scratch import pin
+from parcelvault.sources.scratch import Scratch, pin
 from parcelvault.sources.warehouse import IS_DELETED, Table, Warehouse
 
+INSERT, UPDATE, DELETE = "insert", "update", "delete"
+
 
 def corrections(stored: DataFrame, repaired: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What turns the ``stored`` versions into the ``repaired`` ones.
@@ -23,9 +33,9 @@ def corrections(stored: DataFrame, repaired: DataFrame, keys: Sequence[str]) ->
     compared = ("hash_diff", "record_source", "load_end_dts")
     old = stored.select(*keys, "load_dts", F.struct(*compared).alias("old"))
     action = (
-        F.when(F.col("old").isNull(), "insert")
-        .when(F.col("hash_diff").isNull(), "delete")
-        .when(F.col("old") != F.struct(*compared), "update")
+        F.when(F.col("old").isNull(), INSERT)
+        .when(F.col("hash_diff").isNull(), DELETE)
+        .when(F.col("old") != F.struct(*compared), UPDATE)
     )
     return (
         repaired.join(old, [*keys, "load_dts"], "full")
@@ -43,14 +53,16 @@ def backfill_corrections(
 
     A late row can split a version, move its start, or make a later resend a change, so the stored
     versions are not enough to go by. ``received`` must hold every row of the late rows' keys, the
-    late ones included. Only those keys are recomputed.
+    late ones included. Only those keys are recomputed. Stored versions count as received too,
+    which keeps those that came from another source, such as a snapshot of the star.
     """
     key = satellite.hub.table.key
     hot_keys = HotKeys.of(received, [BUSINESS_KEY])
     with table.counterparts(keys_of(late, satellite), [key]) as (touched, stored):
-        repaired = versions(lookup(received, touched, BUSINESS_KEY, "semi"), satellite, hot_keys)
-        changes = corrections(lookup(stored, touched, key, "inner"), repaired, [key, BUSINESS_KEY])
-        yield changes.withColumn(IS_DELETED, F.col("action") == "delete")
+        stored = lookup(stored, touched, key, "inner")
+        rows = union_all([lookup(received, touched, BUSINESS_KEY, "semi"), stored])
+        changes = corrections(stored, versions(rows, satellite, hot_keys), [key, BUSINESS_KEY])
+        yield changes.withColumn(IS_DELETED, F.col("action") == DELETE)
 
 
 def backfill_satellite(
@@ -62,3 +74,63 @@ def backfill_satellite(
         kept = pin(changes)
     table.merge(kept)
     return kept
+
+
+def repair_satellite(
+    table: Table, satellite: Satellite, received: DataFrame, late: DataFrame
+) -> Counter:
+    """Apply the ``backfill_corrections``."""
+    with backfill_corrections(table, satellite, received, late) as changes:
+        return _merge_counted(table, changes)
+
+
+def repair_first_sightings(table: Table, rows: DataFrame) -> Counter:
+    """Add the hub or link rows that are new, and restamp those that are now seen earlier."""
+    key, stamp, known = table.spec.key, F.struct(*LOAD_STAMP), F.col("known")
+    with table.counterparts(rows) as (rows, stored):
+        compared = rows.join(stored.select(key, stamp.alias("known")), key, "left")
+        action = F.when(known.isNull(), INSERT).when(stamp < known, UPDATE)
+        return _merge_counted(table, compared.withColumn("action", action))
+
+
+def repair_effectivity(
+    vault: Warehouse, effectivity: Effectivity, received: DataFrame, late: DataFrame
+) -> Counter:
+    """Log the events of the ``late`` events' subjects anew, and derive their intervals again.
+
+    ``received`` must hold every event of those subjects, the late ones included. The log is
+    written last, since only the old one names the states that may have to go.
+    """
+    log, table = vault.table(effectivity.event_log), vault.table(effectivity.table)
+    subject, link_key = effectivity.subject, effectivity.link.table.key
+    with (
+        log.counterparts(late.select(subject).distinct(), [subject]) as (subjects, nearby),
+        Scratch(vault.spark) as scratch,
+    ):
+        old_log, events = (lookup(rows, subjects, subject, "semi") for rows in (nearby, received))
+        events = union_all(rows.select(event_columns(effectivity)) for rows in (events, old_log))
+        new_log = scratch.pin(unlogged_events(events, effectivity, old_log.limit(0))).rows
+        states = union_all([old_log, new_log]).select(hash_key(*effectivity.link.sources))
+        with table.counterparts(states.toDF(link_key).distinct(), [link_key]) as (links, stored):
+            touched = lookup(stored, links, link_key, "semi")
+            actions = _reconcile(table, touched, effectivity_rows(new_log, effectivity))
+        _reconcile(log, old_log, new_log)
+    return actions
+
+
+def _reconcile(table: Table, stored: DataFrame, repaired: DataFrame) -> Counter:
+    """Make some ``stored`` rows of the table the ``repaired`` ones, matched by primary key."""
+    key, row = list(table.spec.primary_key), F.struct(*table.spec.columns)
+    old, new = F.col("old"), F.col("new")
+    action = F.when(old.isNull(), INSERT).when(new.isNull(), DELETE).when(old != new, UPDATE)
+    before, after = stored.select(*key, row.alias("old")), repaired.select(*key, row.alias("new"))
+    paired = before.join(after, key, "full").select(F.coalesce(new, old), action)
+    return _merge_counted(table, paired.toDF("row", "action").select("row.*", "action"))
+
+
+def _merge_counted(table: Table, changes: DataFrame) -> Counter:
+    action, counted = F.col("action"), Observation()
+    counts = (F.count_if(action == kind).alias(kind) for kind in (INSERT, UPDATE, DELETE))
+    observed = changes.where(action.isNotNull()).observe(counted, *counts)
+    table.merge(observed.withColumn(IS_DELETED, action == DELETE))
+    return Counter(counted.get)

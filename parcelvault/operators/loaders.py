@@ -5,16 +5,25 @@ or after a stop, is therefore safe, and the tables of a vault can be loaded in a
 """
 
 from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from parcelvault.functions.dates import not_before
 from parcelvault.model.vault_types import Effectivity, Hub, Link, Reference, Satellite, VaultTable
 from parcelvault.operators.effectivity import effectivity_changes, effectivity_rows, unlogged_events
 from parcelvault.operators.hot_keys import HotKeys
 from parcelvault.operators.hubs_links import as_hub_rows, as_reference_rows, hub_rows, link_rows
 from parcelvault.operators.joins import lookup
-from parcelvault.operators.satellites import ADDED, TOO_LATE, keys_of, satellite_changes, versions
+from parcelvault.operators.satellites import (
+    ADDED,
+    CLOSED,
+    TOO_LATE,
+    keys_of,
+    satellite_changes,
+    versions,
+)
 from parcelvault.operators.snapshots import snapshot_changes, snapshot_versions
 from parcelvault.sources.scratch import pin
 from parcelvault.sources.warehouse import Table, Warehouse
@@ -22,19 +31,30 @@ from parcelvault.sources.warehouse import Table, Warehouse
 
 @dataclass(frozen=True)
 class Loaded:
-    """How many rows a load added, and the ``update_id`` of any that a satellite found too late."""
+    """How many rows a load added and closed, and the ``update_id`` of any that came too late."""
 
     added: int
+    closed: int = 0
     late_updates: DataFrame | None = None
 
 
-def load(
-    vault: Warehouse, target: VaultTable, staged: DataFrame, hot_keys: HotKeys | None = None
-) -> Loaded:
-    """Bring a hub, link or satellite up to date with staged rows from any number of loads.
+@dataclass(frozen=True)
+class BatchFacts:
+    """What is known about staged rows, for all the satellites that are loaded from them.
 
-    Satellites that are loaded from the same rows can share one sample of ``hot_keys``.
+    ``first_day`` is that of their earliest load; history that ended before it is not read.
+    ``horizon`` is the latest load that the satellite has had, even if that changed nothing.
     """
+
+    hot_keys: HotKeys | None = None
+    first_day: date | None = None
+    horizon: datetime | None = None
+
+
+def load(
+    vault: Warehouse, target: VaultTable, staged: DataFrame, facts: BatchFacts = BatchFacts()
+) -> Loaded:
+    """Bring a hub, link or satellite up to date with staged rows from any number of loads."""
     table = vault.table(target.table)
     match target:
         case Hub():
@@ -42,9 +62,9 @@ def load(
         case Link():
             return Loaded(table.insert_new(link_rows(staged, target)).count)
         case Satellite():
-            return _load_satellite(table, target, staged, hot_keys)
+            return _load_satellite(table, target, staged, facts)
         case Effectivity():
-            return _load_effectivity(vault, target, staged, hot_keys)
+            return _load_effectivity(vault, target, staged, facts)
     raise TypeError(f"{target.name} can only be loaded from a snapshot")
 
 
@@ -61,42 +81,44 @@ def load_snapshot(
     offered = snapshot_versions(records, target)
     if not table.exists():
         return Loaded(table.append(offered).count)
-    with table.counterparts(offered, [target.hub.table.key]) as (offered, stored):
+    with table.counterparts(offered, [target.hub.table.key], since=date.max) as (offered, stored):
         return _apply(table, snapshot_changes(offered, target, stored))
 
 
 def _load_satellite(
-    table: Table, satellite: Satellite, staged: DataFrame, hot_keys: HotKeys | None
+    table: Table, satellite: Satellite, staged: DataFrame, facts: BatchFacts
 ) -> Loaded:
     if not table.exists():
-        return Loaded(table.append(versions(staged, satellite, hot_keys)).count)
-    with table.counterparts(keys_of(staged, satellite), [satellite.hub.table.key]) as (_, stored):
-        return _apply(table, satellite_changes(staged, satellite, stored, hot_keys))
+        return Loaded(table.append(versions(staged, satellite, facts.hot_keys)).count)
+    keys = keys_of(staged, satellite)
+    with table.counterparts(keys, [satellite.hub.table.key], facts.first_day) as (_, stored):
+        changes = satellite_changes(staged, satellite, stored, facts.hot_keys, facts.horizon)
+        return _apply(table, changes)
 
 
 def _load_effectivity(
-    vault: Warehouse, effectivity: Effectivity, events: DataFrame, hot_keys: HotKeys | None
+    vault: Warehouse, effectivity: Effectivity, events: DataFrame, facts: BatchFacts
 ) -> Loaded:
     log, table = vault.table(effectivity.event_log), vault.table(effectivity.table)
+    if not (log.exists() or table.exists()):
+        logged = log.append(unlogged_events(events, effectivity, log.read(), facts.hot_keys)).rows
+        return Loaded(table.append(effectivity_rows(logged, effectivity)).count)
     subject = effectivity.subject
     with log.counterparts(events.select(subject).distinct(), [subject]) as (subjects, nearby):
         earlier = lookup(nearby, subjects, subject, "semi")
-        logged = log.append(unlogged_events(events, effectivity, earlier, hot_keys)).rows
+        logged = log.append(unlogged_events(events, effectivity, earlier, facts.hot_keys)).rows
         rows = effectivity_rows(earlier.unionByName(logged), effectivity)
-        with table.counterparts(rows) as (rows, stored):
+        if facts.first_day:
+            rows = rows.where(not_before("load_end_dts", facts.first_day))
+        with table.counterparts(rows, since=facts.first_day) as (rows, stored):
             return _apply(table, effectivity_changes(rows, effectivity, stored))
 
 
 def _apply(table: Table, changes: DataFrame) -> Loaded:
     """Merge the changes. Late rows are rare, so they are fetched only if some were counted."""
-    is_late = F.col("outcome") == TOO_LATE
-    outcomes = Observation()
-    counted = changes.observe(
-        outcomes,
-        F.count_if(F.col("outcome") == ADDED).alias("added"),
-        F.count_if(is_late).alias("late"),
-    )
-    table.merge(counted.where(~is_late))
-    counts = outcomes.get
-    late_updates = pin(changes.where(is_late).select("update_id")) if counts["late"] else None
-    return Loaded(counts["added"], late_updates)
+    outcome, outcomes = F.col("outcome"), Observation()
+    counts = (F.count_if(outcome == kind).alias(kind) for kind in (ADDED, CLOSED, TOO_LATE))
+    table.merge(changes.observe(outcomes, *counts).where(outcome != TOO_LATE))
+    counted, late = outcomes.get, changes.where(outcome == TOO_LATE)
+    late_updates = pin(late.select("update_id")) if counted[TOO_LATE] else None
+    return Loaded(counted[ADDED], counted[CLOSED], late_updates)

@@ -5,9 +5,12 @@ version if it is the key's first or its payload differs from the row before, so
 three versions. A version ends where the next one starts.
 """
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelvault.functions.dates import instant
 from parcelvault.functions.frames import union_all
 from parcelvault.functions.keys import hash_diff, hash_key
 from parcelvault.model.tables import names
@@ -58,13 +61,20 @@ def keys_of(staged: DataFrame, satellite: Satellite) -> DataFrame:
 
 
 def satellite_changes(
-    staged: DataFrame, satellite: Satellite, stored: DataFrame, hot_keys: HotKeys | None = None
+    staged: DataFrame,
+    satellite: Satellite,
+    stored: DataFrame,
+    hot_keys: HotKeys | None = None,
+    horizon: datetime | None = None,
 ) -> DataFrame:
     """What a batch does to a stored satellite, as versions with an ``outcome``.
 
     ``ADDED`` rows are new versions and ``CLOSED`` rows are stored ones that now have an end. A
     row that is no newer than its key's last stored version is never added. If it agrees with the
     version in force at its time it is a replay and is left out; otherwise it is ``TOO_LATE``.
+
+    The same goes for a stored key's rows from before the ``horizon``, the latest load so far. A
+    resend after them would have left no trace, so they could wrongly become the current version.
     """
     payload = names(satellite.payload)
     batch = staged.select(*_STAGED_HEADER, *payload, F.lit(False).alias("is_stored"))
@@ -81,26 +91,34 @@ def satellite_changes(
         prefer=["update_id"],
         hot_keys=hot_keys or HotKeys.of(staged, [BUSINESS_KEY]),
     ).look(
-        before=previous(image),
+        before=previous(F.struct(load_dts, image.alias("image"))),
         after=following(F.struct(load_dts, image.alias("image"))),
         stored_before=last_known(F.when(is_stored, image)),
         last_stored_dts=overall(F.max, F.when(is_stored, load_dts)),
     )
+    last_stored = F.col("last_stored_dts")
+
+    def is_behind(moment: Column) -> Column:
+        before_horizon = last_stored.isNotNull() & (moment < instant(horizon or datetime.min))
+        return ((moment <= last_stored) | before_horizon).eqNullSafe(True)
+
     # A batch row is held against the stored version of its own load, which sorts just after it;
     # failing that, against the stored version before it; and past them all, against its forerunner.
-    is_behind = load_dts <= F.col("last_stored_dts")
     image_in_force = (
         F.when(F.col("after.load_dts") == load_dts, F.col("after.image"))
-        .when(is_behind, F.col("stored_before"))
-        .otherwise(F.col("before"))
+        .when(is_behind(F.col("before.load_dts")), F.col("stored_before"))
+        .otherwise(F.col("before.image"))
     )
-    ended = compared.where(is_stored | ~image.eqNullSafe(image_in_force)).look(
-        load_end_dts=following(load_dts)
+    ended = (
+        compared.where(is_stored | ~image.eqNullSafe(image_in_force))
+        .transform(lambda rows: rows.withColumn("is_late", ~is_stored & is_behind(load_dts)))
+        .within("is_late")
+        .look(load_end_dts=following(load_dts))
     )
     outcome = (
-        F.when(~is_stored & is_behind, TOO_LATE)
+        F.when(F.col("is_late"), TOO_LATE)
         .when(~is_stored, ADDED)
-        .when((load_dts == F.col("last_stored_dts")) & F.col("load_end_dts").isNotNull(), CLOSED)
+        .when((load_dts == last_stored) & F.col("load_end_dts").isNotNull(), CLOSED)
     )
     changes = ended.rows().withColumn("outcome", outcome).dropna(subset="outcome")
     columns = [*satellite.table.columns, BUSINESS_KEY, "update_id", "outcome"]

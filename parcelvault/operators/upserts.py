@@ -32,7 +32,7 @@ def merge_totals(table: Table, rows: DataFrame, totals: Totals) -> None:
     """Fold rows into per-key totals. ``totals`` gives each column's ``F.sum``, ``F.min`` or such.
 
     Sums must not be folded in twice, so nothing is done if the table already has a write under
-    its warehouse's label.
+    its warehouse's label. Only the totals of the batch's keys are written.
     """
     if table.has_label():
         return
@@ -45,7 +45,8 @@ def merge_totals(table: Table, rows: DataFrame, totals: Totals) -> None:
         table.replace(folded(rows))
         return
     with table.counterparts(folded(rows)) as (partial, stored):
-        table.merge(folded(union_all([partial, stored])))
+        touched = stored.join(partial, list(table.spec.primary_key), "semi")
+        table.merge(folded(union_all([partial, touched])))
 
 
 def merge_distinct_totals(table: Table, rows: DataFrame, totals: Totals, counted: Table) -> None:
@@ -54,7 +55,9 @@ def merge_distinct_totals(table: Table, rows: DataFrame, totals: Totals, counted
     ``counted`` remembers the rows by its primary key. It is written last, so a batch that is
     repeated after a stop finds the same rows to be new as it did the first time.
     """
-    with counted.counterparts(rows.distinct()) as (rows, known):
+    is_dated = counted.spec.retired_at and counted.exists()
+    since = rows.agg(F.min(counted.spec.retired_at)).first()[0] if is_dated else None
+    with counted.counterparts(rows.distinct(), since=since) as (rows, known):
         fresh = rows.join(known, list(counted.spec.primary_key), "anti")
         merge_totals(table, fresh, totals)
         counted.append(fresh)

@@ -1,8 +1,8 @@
-"""The history of customers, read from the versions that their feed gives the two satellites."""
+"""The history of customers, from a stored ``vault`` or, without one, straight from their feed."""
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +20,9 @@ from parcelvault.model.vault import (
 )
 from parcelvault.model.vault_types import BUSINESS_KEY, Satellite
 from parcelvault.operators.history import current_rows, merged_history, point_in_time
-from parcelvault.operators.hot_keys import HotKeys
-from parcelvault.operators.hubs_links import hub_rows
 from parcelvault.operators.ordering import as_of_join
-from parcelvault.operators.satellites import complete_rows, versions
+from parcelvault.operators.satellites import complete_rows
+from parcelvault.plans.history.origins import History, history_in
 from parcelvault.plans.staging import resolve_business_keys, stage_feed
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.scratch import pin
@@ -58,20 +57,19 @@ DIM_CUSTOMER_HISTORY = TableSpec(
 )
 
 
-def _histories(updates: DataFrame, hot_keys: HotKeys) -> dict[Satellite, DataFrame]:
+def _versions(history: History, since: date | None = None) -> dict[Satellite, DataFrame]:
     """The versions of both satellites, by ``customer_id``."""
-    histories = {}
-    for satellite in CUSTOMER_SATELLITES:
-        rows = versions(complete_rows(updates, satellite), satellite, hot_keys)
-        histories[satellite] = rows.withColumnRenamed(BUSINESS_KEY, "customer_id")
-    return histories
+    return {
+        satellite: history.versions(satellite, since).withColumnRenamed(BUSINESS_KEY, "customer_id")
+        for satellite in CUSTOMER_SATELLITES
+    }
 
 
-def customer_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_current(spark: SparkSession, data_dir: str, vault: str | None = None) -> DataFrame:
     """Show each customer with the open version of both satellites, and since when they hold."""
-    updates = stage_feed(Inputs(spark, data_dir), CUSTOMER)
-    customers = hub_rows(updates, HUB_CUSTOMER).select("customer_id")
-    histories = _histories(updates, HotKeys.of(updates, [BUSINESS_KEY]))
+    history = history_in(spark, data_dir, vault)
+    customers = history.hub(HUB_CUSTOMER).select("customer_id")
+    histories = _versions(history, since=date.max)
     for name, satellite in _SATELLITES.items():
         current = current_rows(histories[satellite]).select(
             "customer_id", *names(satellite.payload), F.col("load_dts").alias(f"{name}_since")
@@ -85,22 +83,21 @@ def customer_point_in_time(
     data_dir: str,
     target: str | None = None,
     snapshots: Sequence[datetime] = MONTHLY_SNAPSHOTS,
+    vault: str | None = None,
 ) -> DataFrame:
     """Store which version of each customer satellite was in force at each snapshot."""
-    updates = stage_feed(Inputs(spark, data_dir), CUSTOMER)
-    histories = _histories(updates, HotKeys.of(updates, [BUSINESS_KEY]))
+    history = history_in(spark, data_dir, vault)
+    histories = _versions(history)
     by_column = {f"{name}_load_dts": histories[sat] for name, sat in _SATELLITES.items()}
-    rows = point_in_time(hub_rows(updates, HUB_CUSTOMER), by_column, "customer_id", snapshots)
+    rows = point_in_time(history.hub(HUB_CUSTOMER), by_column, "customer_id", snapshots)
     return Warehouse(spark, target).table(PIT_CUSTOMER).replace(rows).rows
 
 
 def dim_customer_history(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, vault: str | None = None
 ) -> DataFrame:
     """Store a customer dimension with validity ranges, merged from both satellites."""
-    updates = stage_feed(Inputs(spark, data_dir), CUSTOMER)
-    hot_keys = HotKeys.of(updates, [BUSINESS_KEY])
-    rows = merged_history(_histories(updates, hot_keys), "customer_id", hot_keys)
+    rows = merged_history(_versions(history_in(spark, data_dir, vault)), "customer_id")
     return Warehouse(spark, target).table(DIM_CUSTOMER_HISTORY).replace(rows).rows
 
 

@@ -1,4 +1,7 @@
-"""The history of shipments: their current parties, and what they were billed when."""
+"""The history of shipments: their current parties, and what they were billed when.
+
+Each job reads a stored ``vault`` or, without one, works straight from the shipment feed.
+"""
 
 from datetime import datetime
 
@@ -8,28 +11,22 @@ from pyspark.sql import functions as F
 from parcelvault.functions.dates import month_of
 from parcelvault.functions.tariff import money
 from parcelvault.model.tables import names
-from parcelvault.model.vault import LNK_SHIPMENT, PARTY_ROLES, SAT_SHIPMENT_FINANCIALS, SHIPMENT
+from parcelvault.model.vault import LNK_SHIPMENT, PARTY_ROLES, SAT_SHIPMENT_FINANCIALS
 from parcelvault.model.vault_types import BUSINESS_KEY
 from parcelvault.operators.history import LOAD_TIME, as_of
-from parcelvault.operators.satellites import complete_rows, version_timeline, versions
 from parcelvault.operators.timeline import overall, previous
-from parcelvault.plans.staging import link_sightings, stage_feed
-from parcelvault.sources.inputs import Inputs
+from parcelvault.plans.history.origins import history_in
 
 
-def shipment_current_link(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipment_current_link(
+    spark: SparkSession, data_dir: str, vault: str | None = None
+) -> DataFrame:
     """Pick each shipment's current parties: the combination that its link gained last.
 
     A link keeps no end dates and cannot record a change back, so carriers A, B, A give B.
     """
-    inputs = Inputs(spark, data_dir)
     parties = [role.name for role in PARTY_ROLES]
-    link = (
-        link_sightings(stage_feed(inputs, SHIPMENT), inputs, LNK_SHIPMENT)
-        .dropna(subset=LNK_SHIPMENT.sources)
-        .groupBy(LNK_SHIPMENT.sources)
-        .agg(F.min("load_dts").alias("load_dts"))
-    )
+    link = history_in(spark, data_dir, vault).link(LNK_SHIPMENT)
     latest = F.max(F.struct("load_dts", *parties))
     return link.groupBy(F.col(BUSINESS_KEY).alias("tracking_number")).agg(
         *(latest[name].alias(name) for name in [*parties, "load_dts"]),
@@ -39,29 +36,28 @@ def shipment_current_link(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _billed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return complete_rows(stage_feed(Inputs(spark, data_dir), SHIPMENT), SAT_SHIPMENT_FINANCIALS)
-
-
 def financials_as_of(
-    spark: SparkSession, data_dir: str, moment: datetime = datetime(2026, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    moment: datetime = datetime(2026, 7, 1),
+    vault: str | None = None,
 ) -> DataFrame:
     """Show what the vault said each shipment cost at an instant in load time."""
-    history = versions(_billed_rows(spark, data_dir), SAT_SHIPMENT_FINANCIALS)
-    return as_of(history, moment).select(
+    versions = history_in(spark, data_dir, vault).versions(SAT_SHIPMENT_FINANCIALS, moment.date())
+    return as_of(versions, moment).select(
         F.col(BUSINESS_KEY).alias("tracking_number"),
         *names(SAT_SHIPMENT_FINANCIALS.payload),
         *LOAD_TIME,
     )
 
 
-def cost_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_restatements(spark: SparkSession, data_dir: str, vault: str | None = None) -> DataFrame:
     """Sum how much billed revenue was raised and lowered later, by month of billing and change."""
     total = money(F.col("shipping_cost_usd")) + money(F.col("insurance_cost_usd"))
     change = total - F.col("total_before")
+    versions = history_in(spark, data_dir, vault).timeline(SAT_SHIPMENT_FINANCIALS)
     return (
-        version_timeline(_billed_rows(spark, data_dir), SAT_SHIPMENT_FINANCIALS)
-        .look(total_before=previous(total), billed_dts=overall(F.min, F.col("load_dts")))
+        versions.look(total_before=previous(total), billed_dts=overall(F.min, F.col("load_dts")))
         .rows()
         .dropna(subset="total_before")
         .groupBy(
@@ -70,7 +66,7 @@ def cost_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .agg(
             F.count("*").alias("restatements"),
-            F.count_distinct(BUSINESS_KEY).alias("shipments"),
+            F.count_distinct(*versions.keys).alias("shipments"),
             money(F.sum(F.greatest(change, F.lit(0)))).alias("raised_usd"),
             money(F.sum(F.greatest(-change, F.lit(0)))).alias("lowered_usd"),
         )

@@ -1,12 +1,10 @@
 """Building and verifying a whole sample star."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parcelvault.model import star
 from parcelvault.model.star import DIM_ADDRESS, DIM_CUSTOMER, DIM_DATE, FACT_SHIPMENTS
-from parcelvault.operators.audits import row_counts
-from parcelvault.operators.key_audits import orphan_counts
+from parcelvault.operators.key_audits import star_verification
 from parcelvault.plans.sample.dimensions import address_dimension, customer_dimension
 from parcelvault.plans.sample.seeds import code_dimension
 from parcelvault.plans.sample.shipments import shipment_fact
@@ -31,14 +29,7 @@ def build_sample_star(warehouse: Warehouse, sizes: SampleSizes) -> DataFrame:
         **{spec: code_dimension(spark, spec) for spec in star.CODE_DIMENSIONS},
     }
     warehouse.replace_all(contents)
-
-    stored = warehouse.read_all(star.TABLES)
-    orphans = (
-        orphan_counts(FACT_SHIPMENTS, stored)
-        .groupBy(F.col("parent_table").alias("table_name"))
-        .agg(F.sum("orphans").alias("orphan_count"))
-    )
-    return row_counts(stored).join(orphans, "table_name", "left").fillna(0)
+    return star_verification(FACT_SHIPMENTS, warehouse.read_all(star.TABLES))
 
 
 def sample_star_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -113,6 +113,26 @@ def resolve_business_keys(
     return shipments
 
 
+def resolve_wide_rows(
+    shipments: DataFrame, inputs: Inputs, roles: Sequence[Role], scratch: Scratch
+) -> DataFrame:
+    """Like ``resolve_business_keys``, but the rows are shuffled once at most, not once per role.
+
+    Large dimensions meet only the distinct combinations of their keys, which are joined back.
+    """
+    growing = (role for role in roles if role.dimension not in CODE_DIMENSIONS)
+    if large := [role for role in growing if is_large(inputs.read(role.dimension))]:
+        surrogates = [role.surrogate for role in large]
+        used = scratch.pin(shipments.select(surrogates).distinct()).rows
+        combination = F.struct(*surrogates).alias("_combination")
+        with dimensions_for(used, inputs, large) as narrowed:
+            keys = resolve_business_keys(used, narrowed, large)
+            keys = scratch.pin(keys.select(combination, *(role.name for role in large))).rows
+        shipments = lookup(shipments.select("*", combination), keys, "_combination")
+    others = [role for role in roles if role not in large]
+    return resolve_business_keys(shipments.drop("_combination"), inputs, others)
+
+
 def roles_of(link: Link) -> list[Role]:
     """The roles that must be resolved to load a link."""
     return [role for role in ROLES if role.name in link.sources]

@@ -10,10 +10,12 @@ from parcelvault.plans.vault.hubs_links import (
     lnk_shipment_status_load,
     ref_date_load,
 )
-from parcelvault.plans.vault.incremental import vault_feed_load, vault_recovery_drill
+from parcelvault.plans.vault.incremental import vault_feed_load
 from parcelvault.plans.vault.integrity import vault_constraint_audit
+from parcelvault.plans.vault.later_snapshots import star_snapshot_delta, vault_change_log
 from parcelvault.plans.vault.marts import vault_star_reconciliation, vault_to_star
 from parcelvault.plans.vault.migration import star_to_vault, vault_schema_create
+from parcelvault.plans.vault.publishing import vault_publish
 from parcelvault.plans.vault.satellites import (
     sat_address_details_load,
     sat_address_geo_load,
@@ -31,12 +33,16 @@ from parcelvault.plans.vault.staged_keys import (
     shipment_business_keys,
     shipment_dates,
 )
+from parcelvault.plans.vault.star_rebuild import star_as_of
 
 JOBS = (
     vault_schema_create,
     star_to_vault,
     vault_feed_load,
-    vault_recovery_drill,
+    star_snapshot_delta,
+    star_as_of,
+    vault_change_log,
+    vault_publish,
     vault_constraint_audit,
     vault_to_star,
     vault_star_reconciliation,

@@ -4,26 +4,30 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, replace
+from datetime import date, datetime
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelvault.functions.dates import event_time, instant
-from parcelvault.functions.keys import business_key, hash_key
+from parcelvault.functions.dates import day_literal, event_time, instant
+from parcelvault.functions.frames import literal_table
+from parcelvault.functions.keys import hash_key
+from parcelvault.model.bookkeeping import loaded_ranges
 from parcelvault.model.star import CODE_DIMENSIONS, DIM_STATUS
 from parcelvault.model.tables import TableSpec
-from parcelvault.model.vault import ROLES, Entity
+from parcelvault.model.vault import ROLES, SAT_SHIPMENT_DELIVERY, UNKNOWN_SHIP_DATE, Entity, Role
 from parcelvault.model.vault_types import BUSINESS_KEY, Effectivity, Link, Satellite, VaultTable
 from parcelvault.operators.constraints import null_faults
 from parcelvault.operators.effectivity import event_columns, open_intervals
 from parcelvault.operators.hot_keys import NO_KEY, HotKeys
 from parcelvault.operators.joins import flag_found, lookup
-from parcelvault.operators.loaders import Loaded, load, load_snapshot
+from parcelvault.operators.loaders import BatchFacts, Loaded, load, load_snapshot
 from parcelvault.operators.satellites import complete_rows
 from parcelvault.operators.snapshots import one_row_per_key
-from parcelvault.plans.staging import link_sightings, stage_feed, stage_star
+from parcelvault.plans.staging import resolve_wide_rows, stage_feed, stage_star
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.scratch import Scratch
 from parcelvault.sources.warehouse import Warehouse
@@ -31,6 +35,16 @@ from parcelvault.sources.warehouse import Warehouse
 Loader = Callable[[VaultTable], Loaded]
 
 
+def key_sources(target: VaultTable) -> list[str]:
+    """The staged columns with the business keys that a table needs."""
+    match target:
+        case Link():
+            return target.sources
+        case Effectivity():
+            return target.link.sources
+    return [BUSINESS_KEY]
+
+
 @dataclass(frozen=True)
 class Batch(ABC):
     """Staged rows of one entity from ``source``; ``inputs`` holds the dimensions they refer to."""
@@ -40,19 +54,35 @@ class Batch(ABC):
     source: TableSpec
     rows: DataFrame
 
+    def resolved(self, targets: Sequence[VaultTable], scratch: Scratch) -> Self:
+        """The batch with all the business keys that the targets need, null where there is none.
+
+        Unless they are as cheap to read again, the rows are written once for all the targets.
+        """
+        needed = {source for target in targets for source in key_sources(target)}
+        roles = [role for role in ROLES if role.name in needed]
+        rows = resolve_wide_rows(self.rows, self.inputs, roles, scratch)
+        if self._is_costly(targets, roles):
+            rows = scratch.pin(rows).rows
+        return replace(self, rows=rows)
+
     @abstractmethod
     def loader(self, vault: Warehouse, targets: Sequence[VaultTable], scratch: Scratch) -> Loader:
         """Do the work that the targets share, and return the function that loads one of them."""
 
     @abstractmethod
     def payload_faults(self, satellite: Satellite) -> dict[str, Column]:
-        """The missing values for which the satellite turns a row away."""
+        """The missing values for which the satellite reports a row."""
+
+    def record_as_loaded(self, vault: Warehouse, targets: Sequence[VaultTable]) -> None:
+        """Note what later batches must know about this one, once all its tables are written."""
+
+    def _is_costly(self, targets: Sequence[VaultTable], roles: Sequence[Role]) -> bool:
+        return any(role.dimension not in CODE_DIMENSIONS for role in roles)
 
     def _with_statuses(self) -> DataFrame:
-        statuses = self.inputs.read(DIM_STATUS)
-        statuses = statuses.withColumn("status_code", business_key("status_code"))
-        known = lookup(self.rows, statuses, "status_key", "inner")
-        return known.dropna(subset=[BUSINESS_KEY, "status_code"])
+        keyed = self.rows.dropna(subset=[BUSINESS_KEY, "status_code"])
+        return lookup(keyed, self.inputs.read(DIM_STATUS).drop("status_code"), "status_key")
 
 
 class FeedBatch(Batch):
@@ -74,24 +104,60 @@ class FeedBatch(Batch):
             rows = rows.where(F.col("load_dts") < instant(end))
         return cls(inputs, entity, entity.feed, rows)
 
+    @cached_property
+    def load_range(self) -> tuple[datetime | None, datetime | None]:
+        """The first and the last load among the rows."""
+        return tuple(self.rows.agg(F.min("load_dts"), F.max("load_dts")).first())
+
+    def ranges_loaded_into(self, vault: Warehouse) -> dict[str, tuple[datetime, datetime]]:
+        """By satellite, the first and the last load that earlier batches of this feed brought."""
+        ledger = vault.table(loaded_ranges(self.source))
+        if not ledger.exists():
+            return {}
+        by_table = ledger.read().groupBy("table_name")
+        ranges = by_table.agg(F.min("first_load_dts"), F.max("last_load_dts")).collect()
+        return {name: (first, last) for name, first, last in ranges}
+
     def loader(self, vault: Warehouse, targets: Sequence[VaultTable], scratch: Scratch) -> Loader:
-        has_history = any(isinstance(target, Satellite | Effectivity) for target in targets)
-        hot_keys = HotKeys.of(self.rows, [BUSINESS_KEY]) if has_history else None
-        return lambda target: load(vault, target, self._rows_for(target), hot_keys)
+        facts, earlier = BatchFacts(), {}
+        if with_history(targets):
+            first, _ = self.load_range
+            facts = BatchFacts(HotKeys.of(self.rows, [BUSINESS_KEY]), first and first.date())
+            earlier = self.ranges_loaded_into(vault)
+
+        def load_table(target: VaultTable) -> Loaded:
+            _, horizon = earlier.get(target.name, (None, None))
+            return load(vault, target, self.rows_for(target), replace(facts, horizon=horizon))
+
+        return load_table
 
     def payload_faults(self, satellite: Satellite) -> dict[str, Column]:
         return null_faults(satellite.payload)
 
-    def _rows_for(self, target: VaultTable) -> DataFrame:
+    def record_as_loaded(self, vault: Warehouse, targets: Sequence[VaultTable]) -> None:
+        if with_history(targets) and all(self.load_range):
+            bounds = [moment.isoformat() for moment in self.load_range]
+            ledger = vault.table(loaded_ranges(self.source))
+            entries = [(target.name, *bounds) for target in with_history(targets)]
+            ledger.append(literal_table(vault.spark, entries, ledger.spec.columns))
+
+    def rows_for(self, target: VaultTable) -> DataFrame:
+        """What the resolved batch offers a table."""
         match target:
-            case Link():
-                return link_sightings(self.rows, self.inputs, target)
             case Effectivity():
                 return self._with_statuses().withColumn("event_time", event_time())
             case Satellite():
                 return complete_rows(self.rows, target)
         return self.rows
 
+    def _is_costly(self, targets: Sequence[VaultTable], roles: Sequence[Role]) -> bool:
+        return len(targets) > 1 or super()._is_costly(targets, roles)
+
+
+def with_history(targets: Sequence[VaultTable]) -> list[Satellite | Effectivity]:
+    """The targets whose rows depend on the order of the loads."""
+    return [target for target in targets if isinstance(target, Satellite | Effectivity)]
+
 
 class StarSnapshot(Batch):
     """A star table as one load. It is the only record of its rows, so incomplete ones are kept."""
@@ -106,22 +172,26 @@ class StarSnapshot(Batch):
 
     def loader(self, vault: Warehouse, targets: Sequence[VaultTable], scratch: Scratch) -> Loader:
         records = one_row_per_key(self.rows)
-        is_shared = any(isinstance(target, Satellite) for target in targets)
-        if is_shared and self.source not in CODE_DIMENSIONS:
-            records = scratch.pin(records.drop(*(role.surrogate for role in ROLES))).rows
+        if self.entity.feed and any(isinstance(target, Satellite) for target in targets):
+            references = (column for role in ROLES for column in (role.name, role.surrogate))
+            records = scratch.pin(records.drop(*references)).rows
 
         def load_table(target: VaultTable) -> Loaded:
             match target:
                 case Link():
-                    return load(vault, target, link_sightings(self.rows, self.inputs, target))
+                    return load(vault, target, self.rows)
                 case Effectivity():
-                    return load(vault, target, self._events(vault, target, scratch), NO_KEY)
+                    events = self._events(vault, target, scratch)
+                    return load(vault, target, events, BatchFacts(NO_KEY))
+            if target is SAT_SHIPMENT_DELIVERY:
+                dated = F.coalesce("ship_date", day_literal(UNKNOWN_SHIP_DATE))
+                return load_snapshot(vault, target, records.withColumn("ship_date", dated))
             return load_snapshot(vault, target, records)
 
         return load_table
 
     def payload_faults(self, satellite: Satellite) -> dict[str, Column]:
-        return {}
+        return {"ship_date": F.isnull("ship_date")} if satellite is SAT_SHIPMENT_DELIVERY else {}
 
     def _events(self, vault: Warehouse, effectivity: Effectivity, scratch: Scratch) -> DataFrame:
         """One event for each shipment that the vault does not yet show in its present status.
@@ -136,7 +206,7 @@ class StarSnapshot(Batch):
             return events
 
         keyed = events.withColumn(link_key, hash_key(*effectivity.link.sources))
-        news = keyed.join(open_intervals(table.read()), link_key, "anti")
+        news = keyed.join(open_intervals(table.read(since=date.max)), link_key, "anti")
         seen = vault.table(effectivity.event_log).read().select(BUSINESS_KEY).distinct()
         redated = F.when(F.col("was_seen"), F.col("load_dts")).otherwise(F.col("event_time"))
         news = flag_found(news, BUSINESS_KEY, seen, "was_seen").withColumn("event_time", redated)

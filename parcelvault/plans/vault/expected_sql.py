@@ -224,8 +224,8 @@ FED_ROWS = {
     "sat_shipment_status_eff": SAT_SHIPMENT_STATUS_EFF_LOAD,
 }
 
-_FED_HUBS = {
-    hub: f"SELECT min(load_dts) AS load_dts FROM {feed} WHERE bk IS NOT NULL GROUP BY bk"
+FED_HUBS = {
+    hub: f"SELECT md5(bk) AS {hub}_hk, {_FIRST_SIGHTING} FROM {feed} WHERE bk NOT NULL GROUP BY bk"
     for hub, feed in [
         ("hub_shipment", SHIPMENT_FEED),
         ("hub_customer", CUSTOMER_FEED),
@@ -233,19 +233,11 @@ _FED_HUBS = {
     ]
 }
 
-VAULT_RECOVERY_DRILL = stacked(
-    f"""
-    SELECT '{name}' AS table_name, count(*) FILTER (load_dts < '2026-07-01') AS first_rows,
-        count(*) FILTER (load_dts >= '2026-07-01') AS second_rows, 0::BIGINT AS replay_rows
-    FROM ({rows})
-    """
-    for name, rows in (_FED_HUBS | FED_ROWS).items()
+VAULT_FEED_LOAD = stacked(
+    f"SELECT '{name}' AS table_name, count(*) AS added_rows FROM ({rows})"
+    for name, rows in (FED_HUBS | FED_ROWS).items()
 )
 
-VAULT_FEED_LOAD = f"""
-SELECT table_name, first_rows + second_rows AS added_rows FROM ({VAULT_RECOVERY_DRILL})
-"""
-
 VAULT_SCHEMA_CREATE = """
 SELECT table_name, table_name[:3] AS kind, column_count, if(kind = 'sat', 2, 1) AS key_columns,
     CASE kind WHEN 'sat' THEN 1 WHEN 'lnk' THEN column_count - 3 ELSE 0 END AS foreign_key_count,
@@ -287,19 +279,26 @@ _MIGRATED_ROWS = {
     "sat_shipment_status_eff": f"(SELECT DISTINCT bk FROM {_fact_combinations('bk, status_code')})",
 }
 
+_UNDATED_SHIPMENTS = f"""(
+    SELECT count(*) FILTER (ship_date IS NULL) FROM (
+        SELECT ship_date FROM {keyed_shipments(DISTINCT_FACT)} WHERE bk IS NOT NULL
+        QUALIFY shipment_key = max(shipment_key) OVER (PARTITION BY bk)
+    )
+)"""
+
 STAR_TO_VAULT = stacked(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count, 0::BIGINT AS rerun_rows FROM {rows}"
+    f"""
+    SELECT '{name}' AS table_name, count(*) AS row_count, 0::BIGINT AS rerun_rows,
+        {_UNDATED_SHIPMENTS if name == "sat_shipment_delivery" else "0::BIGINT"} AS undated_rows
+    FROM {rows}
+    """
     for name, rows in _MIGRATED_ROWS.items()
 )
 
 # A star that keeps its own constraints can break only these two of the vault's.
 VAULT_CONSTRAINT_AUDIT = f"""
 SELECT 'sat_shipment_delivery' AS table_name, 'ship_date' AS column_name,
-    'not_null' AS "constraint", count(*) AS violations
-FROM (
-    SELECT ship_date FROM {keyed_shipments(DISTINCT_FACT)} WHERE bk IS NOT NULL
-    QUALIFY shipment_key = max(shipment_key) OVER (PARTITION BY bk)
-) WHERE ship_date IS NULL HAVING count(*) > 0
+    'real_date' AS "constraint", {_UNDATED_SHIPMENTS} AS violations WHERE violations > 0
 UNION ALL
 SELECT 'hub_address', 'address_bk', 'length', count(*)
 FROM {STAR_KEYS["hub_address"]} WHERE len(bk) > 270 HAVING count(*) > 0
@@ -328,3 +327,175 @@ SELECT shipment_key, tracking_number, CASE
 FROM (SELECT *, struct_pack({_MEASURES}) AS payload FROM {resolved(DISTINCT_FACT)})
 QUALIFY reason IS NOT NULL
 """
+
+_STAR_PAYLOADS = {
+    "sat_shipment_details": "weight_kg, declared_value_usd, distance_km, transit_days_planned, "
+    "is_return, is_damaged, is_lost",
+    "sat_shipment_financials": ", ".join(COSTS),
+    "sat_shipment_delivery": "ship_date, delivery_date, transit_days_actual, delivery_attempts",
+    "sat_customer_details": ", ".join(DETAILS),
+    "sat_customer_business": ", ".join(BUSINESS),
+    "sat_address_details": "street_line1, street_line2, city, state_province, postal_code, "
+    "country, address_type, region",
+    "sat_address_geo": "latitude, longitude",
+    "sat_carrier_details": "carrier_name, carrier_type, headquarters",
+    "sat_carrier_operations": "fleet_size, rating",
+    "sat_service_type": "service_name, delivery_speed, max_weight_kg, max_length_cm, "
+    "tracking_included, insurance_included, signature_required",
+    "sat_package_type": "package_name, category, max_weight_kg, max_dimensions_cm, is_fragile, "
+    "requires_cooling",
+}
+
+# The business key, the table and the surrogate key of what a star holds one current row of.
+_STAR_ROWS = {
+    "hub_shipment": ("bk", "fact", "shipment_key"),
+    "hub_customer": (cleaned("customer_id"), "dim_customer", "customer_key"),
+    "hub_address": (ADDRESS_KEY, "dim_address", "address_key"),
+    "hub_carrier": (cleaned("carrier_code"), "dim_carrier", "carrier_key"),
+    "hub_service_type": (cleaned("service_code"), "dim_service_type", "service_type_key"),
+    "hub_package_type": (cleaned("package_code"), "dim_package_type", "package_type_key"),
+    "ref_status": (cleaned("status_code"), "dim_status", "status_key"),
+    "statuses": ("if(status_code IS NULL, NULL, bk)", "fact", "shipment_key"),
+}
+_LINK_ROWS = {
+    "lnk_shipment": f"bk, {PARTIES}",
+    "lnk_customer_address": "unnest([sender_id, receiver_id]) AS customer, "
+    "unnest([origin_address_bk, dest_address_bk]) AS address",
+    "lnk_carrier_service": "carrier_code, service_code",
+    "lnk_shipment_status": "bk, status_code",
+}
+_HUB_OF = {name: hub for hub, names in _SATELLITES_OF.items() for name in names}
+
+# Within a statement that starts like this, the star's names stand for its later extract.
+_IN_LATER_STAR = "WITH " + ", ".join(
+    [f"{name} AS (FROM later_{name})" for name in ("fact_shipments", "dim_customer", "dim_address")]
+    + [
+        f"""dim_{name} AS (
+            SELECT {name}_key, unnest(arg_max({name}, member_id)) FROM later_small_dims
+            WHERE {all_set(f"{name}, {name}_key")} GROUP BY 1
+        )"""
+        for name in ("status", "carrier", "service_type", "package_type")
+    ]
+)
+
+
+def _extract(age: str, scope: str) -> list[str]:
+    """What one extract offers the vault, as named subqueries whose names start with its age."""
+    offers = {"fact": f"{scope} FROM {resolved('fact_shipments')}"}
+    for name, (key, table, surrogate) in _STAR_ROWS.items():
+        offers[name] = f"""
+            {scope} SELECT *, {key} AS key FROM {f"{age}_fact" if table == "fact" else table}
+            WHERE key NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY key ORDER BY {surrogate} DESC) = 1
+        """
+    for name, members in _LINK_ROWS.items():
+        offers[name] = f"""
+            SELECT DISTINCT * FROM (SELECT {members} FROM {age}_fact) WHERE COLUMNS(*) NOT NULL
+        """
+    return [f"{age}_{name} AS ({rows})" for name, rows in offers.items()]
+
+
+_WITH_BOTH_STARS = "WITH " + ", ".join(_extract("old", "") + _extract("new", _IN_LATER_STAR))
+
+
+def _key_gains(name: str, key: str) -> str:
+    return f"""
+    SELECT '{name}', (SELECT count(*) FROM old_{name}), count(*), 0
+    FROM (SELECT {key} FROM new_{name} EXCEPT SELECT {key} FROM old_{name})
+    """
+
+
+def _version_gains(name: str, rows: str, payload: str, rows_per_change: int = 1) -> str:
+    differs = " OR ".join(f"old.{it} IS DISTINCT FROM new.{it}" for it in payload.split(", "))
+    changes = f"count(old.key) FILTER ({differs})"
+    return f"""
+    SELECT '{name}', (SELECT count(*) FROM old_{rows}),
+        count(*) - count(old.key) + {rows_per_change} * {changes}, {changes}
+    FROM new_{rows} AS new LEFT JOIN old_{rows} AS old USING (key)
+    """
+
+
+_GAINS = stacked(
+    [
+        "SELECT 'ref_date', 1096, 365, 0",
+        *(_key_gains(name, "key") for name in STAR_KEYS),
+        *(_key_gains(name, "*") for name in _LINK_ROWS),
+        *(_version_gains(name, _HUB_OF[name], payload) for name, payload in _STAR_PAYLOADS.items()),
+        _version_gains("sat_shipment_status_eff", "statuses", "status_code", rows_per_change=2),
+    ]
+)
+
+STAR_SNAPSHOT_DELTA = f"""
+{_WITH_BOTH_STARS}
+SELECT table_name, added_rows, closed_rows, old_rows + added_rows AS row_count
+FROM ({_GAINS}) AS gains(table_name, old_rows, added_rows, closed_rows)
+"""
+
+VAULT_PUBLISH = f"""
+SELECT publication, table_name, column_count, size AS row_count, size - closed AS distinct_keys,
+    if(kind = 'sat', size - closed, NULL) AS open_rows,
+    CASE WHEN publication = 2 AND added_rows > 0 THEN TIMESTAMP '2026-04-01'
+        WHEN size > 0 THEN TIMESTAMP '2026-01-01' END AS last_load_dts
+FROM (
+    SELECT *, unnest([1, 2]) AS publication, unnest([row_count - added_rows, row_count]) AS size,
+        unnest([0, closed_rows]) AS closed
+    FROM ({STAR_SNAPSHOT_DELTA})
+) JOIN ({VAULT_SCHEMA_CREATE}) USING (table_name)
+"""
+
+VAULT_CHANGE_LOG = _WITH_BOTH_STARS + stacked(
+    f"""
+    SELECT '{name}' AS satellite, key AS business_key, TIMESTAMP '2026-04-01' AS load_dts,
+        '{column}' AS column_name,
+        if(is_number, NULL, was) AS old_text, if(is_number, NULL, now) AS new_text,
+        if(is_number, was, NULL)::DOUBLE AS old_number,
+        if(is_number, now, NULL)::DOUBLE AS new_number
+    FROM (
+        SELECT key, old.{column}::VARCHAR AS was, new.{column}::VARCHAR AS now,
+            typeof(old.{column}) IN ('INTEGER', 'DOUBLE') AS is_number
+        FROM old_{_HUB_OF[name]} AS old JOIN new_{_HUB_OF[name]} AS new USING (key)
+        WHERE old.{column} IS DISTINCT FROM new.{column}
+    )
+    """
+    for name, payload in _STAR_PAYLOADS.items()
+    for column in payload.split(", ")
+)
+
+
+def _star_at(moment: str, ages: list[str]) -> str:
+    def known(name: str) -> str:
+        """The rows of all extracts loaded by then, numbered by ``load``."""
+        return stacked(f"SELECT *, {n} AS load FROM {age}_{name}" for n, age in enumerate(ages))
+
+    def latest(name: str) -> str:
+        return f"(FROM ({known(name)}) QUALIFY load = max(load) OVER (PARTITION BY key))"
+
+    return f"""
+    SELECT TIMESTAMP '{moment}' AS as_of, link.bk AS tracking_number, link.sender_id,
+        link.receiver_id, statuses.status_code, sender.loyalty_tier AS sender_loyalty_tier,
+        receiver.email AS receiver_email, origin.postal_code AS origin_postal_code,
+        dest.postal_code AS dest_postal_code, dest.latitude AS dest_latitude,
+        carrier_name, fleet_size, service_name, package_name,
+        shipment.ship_date, shipment.delivery_date, shipment.weight_kg, shipment.shipping_cost_usd
+    FROM (
+        FROM (
+            SELECT * EXCLUDE (load), min(load) AS seen FROM ({known("lnk_shipment")}) GROUP BY ALL
+        )
+        QUALIFY row_number() OVER (PARTITION BY bk ORDER BY seen DESC, [{PARTIES}] DESC) = 1
+    ) AS link
+    JOIN {latest("hub_shipment")} AS shipment ON shipment.key = link.bk
+    JOIN {latest("statuses")} AS statuses ON statuses.key = link.bk
+    JOIN {latest("hub_customer")} AS sender ON sender.key = link.sender_id
+    JOIN {latest("hub_customer")} AS receiver ON receiver.key = link.receiver_id
+    JOIN {latest("hub_address")} AS origin ON origin.key = link.origin_address_bk
+    JOIN {latest("hub_address")} AS dest ON dest.key = link.dest_address_bk
+    JOIN {latest("hub_carrier")} AS carrier ON carrier.key = link.carrier_code
+    JOIN {latest("hub_service_type")} AS service ON service.key = link.service_code
+    JOIN {latest("hub_package_type")} AS package ON package.key = link.package_code
+    WHERE shipment.ship_date IS NOT NULL
+    """
+
+
+STAR_AS_OF = _WITH_BOTH_STARS + stacked(
+    [_star_at("2026-03-31", ["old"]), _star_at("2026-04-01", ["old", "new"])]
+)

@@ -1,5 +1,6 @@
 """Keeping the vault up to date from the change feeds, one range of load times after another."""
 
+import logging
 from collections.abc import Collection
 from datetime import datetime
 
@@ -12,8 +13,7 @@ from parcelvault.plans.vault.loading import load_batches, load_report
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.warehouse import Warehouse
 
-# A stop that leaves the vault inconsistent: a link and a satellite are ahead of their hubs.
-_BEFORE_THE_STOP = (model.HUB_ADDRESS, model.LNK_SHIPMENT_STATUS, model.SAT_CUSTOMER_DETAILS)
+_log = logging.getLogger(__name__)
 
 
 def load_feeds(
@@ -26,7 +26,8 @@ def load_feeds(
     """Load the feed rows with ``start <= load_dts < end``; return the rows added, by table name.
 
     Batches given in order of time end as one load of everything would. To recover from a stop,
-    run the same batch again.
+    run the same batch again. Rows from before the vault's latest load that would change a history
+    are refused and kept among the rejects, for ``vault_backfill`` to put in place.
     """
     entities = model.entities_filling(tables)
     batches = [FeedBatch.of(inputs, entity, start, end) for entity in entities]
@@ -41,22 +42,7 @@ def vault_feed_load(
     end: datetime | None = None,
 ) -> DataFrame:
     """Load one batch of the three feeds into the vault, and count what it added to each table."""
-    added = load_feeds(Inputs(spark, data_dir), Warehouse(spark, target), start, end)
-    return load_report(spark, added_rows=added)
-
-
-def vault_recovery_drill(
-    spark: SparkSession, data_dir: str, cut: datetime = datetime(2026, 7, 1)
-) -> DataFrame:
-    """Rehearse a stop and a replay on a new vault, and count what each batch adds.
-
-    The first batch is everything before ``cut``. The second, the rest, is stopped after some of
-    its writes, started again, and once finished is offered a third time.
-    """
-    inputs, vault = Inputs(spark, data_dir), Warehouse(spark)
-    first = load_feeds(inputs, vault, end=cut)
-    stopped = load_feeds(inputs, vault, start=cut, tables=_BEFORE_THE_STOP)
-    restarted = load_feeds(inputs, vault, start=cut)
-    replayed = load_feeds(inputs, vault, start=cut)
-    second = {name: stopped.get(name, 0) + added for name, added in restarted.items()}
-    return load_report(spark, first_rows=first, second_rows=second, replay_rows=replayed)
+    vault = Warehouse(spark, target)
+    if target and vault.table(model.REF_STATUS.table).read().isEmpty():
+        _log.warning("No star has been migrated into %s; until then its links have orphans", target)
+    return load_report(spark, added_rows=load_feeds(Inputs(spark, data_dir), vault, start, end))

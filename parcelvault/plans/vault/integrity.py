@@ -5,11 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelvault.model.vault import TABLES
+from parcelvault.model.vault import SAT_SHIPMENT_DELIVERY, TABLES
 from parcelvault.model.vault_types import VaultTable
 from parcelvault.operators.audits import column_violations
 from parcelvault.operators.key_audits import foreign_key_counts, integrity_report
-from parcelvault.plans.vault.migration import VAULT_SPECS, migrate_star
+from parcelvault.plans.vault.migration import VAULT_SPECS, migrated, undated_versions
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.warehouse import Warehouse
 
@@ -24,11 +24,14 @@ def vault_integrity(vault: Warehouse, tables: Iterable[VaultTable] = TABLES) ->
 
 
 def constraint_violations(vault: Warehouse) -> DataFrame:
-    """Each broken ``foreign_key``, ``not_null`` or ``length`` constraint and its violations."""
+    """Each broken ``foreign_key``, ``not_null``, ``length`` or ``real_date`` and its violations."""
     stored = vault.read_all(VAULT_SPECS)
     of_columns = column_violations(stored)
     of_keys = foreign_key_counts(stored, stored).withColumn("constraint", F.lit("foreign_key"))
-    return of_columns.union(of_keys.where(F.col("violations") > 0).select(of_columns.columns))
+    described = map(F.lit, (SAT_SHIPMENT_DELIVERY.name, "ship_date", "real_date"))
+    of_dates = undated_versions(vault).select(*described, F.count("*"))
+    found = of_columns.union(of_keys.select(of_columns.columns)).union(of_dates)
+    return found.where(F.col("violations") > 0)
 
 
 def vault_constraint_audit(
@@ -39,7 +42,4 @@ def vault_constraint_audit(
     Loads keep overlong values and impossible ship dates rather than lose them; this is where they
     show. If the target holds no vault yet, the star is migrated into it first.
     """
-    vault = Warehouse(spark, target)
-    if not any(vault.table(spec).exists() for spec in VAULT_SPECS):
-        migrate_star(Inputs(spark, data_dir), vault)
-    return constraint_violations(vault)
+    return constraint_violations(migrated(Inputs(spark, data_dir), target))

@@ -2,15 +2,16 @@
 
 from collections import ChainMap
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelvault.functions.frames import literal_table
+from parcelvault.model.bookkeeping import loaded_ranges, vault_rejects
 from parcelvault.model.vault import TABLES, entities_filling
-from parcelvault.model.vault_types import Link, VaultTable
-from parcelvault.plans.staging import dimensions_for, roles_of, with_hex_hashes
+from parcelvault.model.vault_types import Effectivity, VaultTable
+from parcelvault.operators.loaders import Loaded
+from parcelvault.plans.staging import with_hex_hashes
 from parcelvault.plans.vault.batches import Batch, FeedBatch
 from parcelvault.plans.vault.rejects import keep_faulty_rows, keep_late_rows
 from parcelvault.session import concurrently
@@ -18,19 +19,29 @@ from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.scratch import Scratch
 from parcelvault.sources.warehouse import Warehouse
 
+# A batch ends by compacting those of its tables that have more writes than this.
+MAX_FRAGMENTS = 32
 
-def load_batches(
+
+def load_outcomes(
     vault: Warehouse, batches: Sequence[Batch], tables: Collection[VaultTable] = TABLES
-) -> dict[str, int]:
+) -> dict[str, Loaded]:
     """Load each batch into its share of ``tables``, and keep what they leave out.
 
-    Returns the number of rows added, by table name. Hash keys are computed rather than looked
-    up, so no table waits for another and all are loaded side by side.
+    Returns what happened, by table name. Hash keys are computed rather than looked up, so no
+    table waits for another and all are loaded side by side.
     """
     loads = (partial(_load_batch, vault, batch, tables) for batch in batches)
     return dict(ChainMap(*concurrently(vault.spark, loads)))
 
 
+def load_batches(
+    vault: Warehouse, batches: Sequence[Batch], tables: Collection[VaultTable] = TABLES
+) -> dict[str, int]:
+    """Like ``load_outcomes``, but gives only the number of rows added to each table."""
+    return {name: it.added for name, it in load_outcomes(vault, batches, tables).items()}
+
+
 def load_from_feed(
     spark: SparkSession, data_dir: str, target: str | None, table: VaultTable
 ) -> DataFrame:
@@ -41,26 +52,35 @@ def load_from_feed(
     return with_hex_hashes(vault.table(table.table).read())
 
 
-def load_report(spark: SparkSession, **loads: Mapping[str, int]) -> DataFrame:
-    """The results of ``load_batches`` as one row per ``table_name`` and one column per load."""
-    tables = sorted({name for added in loads.values() for name in added})
-    rows = [(name, *(added.get(name, 0) for added in loads.values())) for name in tables]
-    report = literal_table(spark, rows, ["table_name", *loads])
-    return report.withColumns({name: report[name].cast("bigint") for name in loads})
+def load_report(spark: SparkSession, **counts: Mapping[str, int]) -> DataFrame:
+    """Counts by table name as one row per ``table_name`` and one column per kind of count."""
+    tables = sorted({name for counted in counts.values() for name in counted})
+    rows = [(name, *(counted.get(name, 0) for counted in counts.values())) for name in tables]
+    report = literal_table(spark, rows, ["table_name", *counts])
+    return report.withColumns({name: report[name].cast("bigint") for name in counts})
 
 
-def _load_batch(vault: Warehouse, batch: Batch, tables: Collection[VaultTable]) -> dict[str, int]:
+def _load_batch(
+    vault: Warehouse, batch: Batch, tables: Collection[VaultTable]
+) -> dict[str, Loaded]:
     targets = [target for target in batch.entity.targets if target in tables]
-    roles = [role for target in targets if isinstance(target, Link) for role in roles_of(target)]
-    with dimensions_for(batch.rows, batch.inputs, roles) as inputs, Scratch(vault.spark) as scratch:
-        narrowed = replace(batch, inputs=inputs)
-        load_table = narrowed.loader(vault, targets, scratch)
-        keep_faults = partial(keep_faulty_rows, vault, narrowed, targets)
-        loads = (partial(load_table, target) for target in targets)
-        _, *outcomes = concurrently(vault.spark, [keep_faults, *loads])
-    loaded = {target.name: outcome for target, outcome in zip(targets, outcomes)}
-
-    late = {name: it.late_updates for name, it in loaded.items() if it.late_updates is not None}
-    if late:
-        keep_late_rows(vault, batch, late)
-    return {name: outcome.added for name, outcome in loaded.items()}
+    with Scratch(vault.spark) as scratch:
+        batch = batch.resolved(targets, scratch)
+
+        def load_tables() -> dict[str, Loaded]:
+            load_table = batch.loader(vault, targets, scratch)
+            outcomes = concurrently(vault.spark, (partial(load_table, it) for it in targets))
+            batch.record_as_loaded(vault, targets)
+            return {target.name: outcome for target, outcome in zip(targets, outcomes)}
+
+        keep_faults = partial(keep_faulty_rows, vault, batch, targets)
+        loaded, _ = concurrently(vault.spark, [load_tables, keep_faults])
+        late = {name: it.late_updates for name, it in loaded.items() if it.late_updates is not None}
+        if late:
+            keep_late_rows(vault, batch, late)
+
+    logs = (target.event_log for target in targets if isinstance(target, Effectivity))
+    written = (*(target.table for target in targets), *logs)
+    for spec in (*written, vault_rejects(batch.source), loaded_ranges(batch.source)):
+        vault.table(spec).compact(MAX_FRAGMENTS)
+    return loaded

@@ -1,5 +1,7 @@
 """Reading shipments back out of the vault, and checking that a migration lost none."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ from parcelvault.operators.effectivity import open_intervals
 from parcelvault.operators.history import current_rows
 from parcelvault.operators.joins import flag_found, lookup
 from parcelvault.plans.staging import resolve_business_keys, stage
-from parcelvault.plans.vault.migration import migrate_star
+from parcelvault.plans.vault.migration import migrated
+from parcelvault.plans.vault.reading import hub_keys, stored_versions
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.warehouse import Warehouse
 
@@ -49,7 +52,7 @@ def current_shipments(vault: Warehouse) -> DataFrame:
     """The shipment hub with the open version of each of its three satellites."""
     shipments = vault.table(HUB_SHIPMENT.table).read().select(_SHIPMENT_HASH, "tracking_number")
     for satellite in SHIPMENT_SATELLITES:
-        version = current_rows(vault.table(satellite.table).read())
+        version = current_rows(stored_versions(vault, satellite, since=date.max))
         payload = version.select(_SHIPMENT_HASH, *names(satellite.payload))
         shipments = shipments.join(payload, _SHIPMENT_HASH, "left")
     return shipments
@@ -67,18 +70,19 @@ def shipment_mart(vault: Warehouse) -> DataFrame:
     """One flat row, in business keys, for each row of the shipment link."""
     rows = vault.table(LNK_SHIPMENT.table).read()
     for member in _PARTIES:
-        hub = member.parent
-        keys = vault.table(hub.table).read().select(hub.table.key, hub.business_key.name)
-        rows = lookup(rows, keys.toDF(member.column, *member.sources), member.column)
+        keys = hub_keys(vault, member.parent).toDF(member.column, *member.sources)
+        rows = lookup(rows, keys, member.column)
     shipments = current_shipments(vault).join(current_statuses(vault), _SHIPMENT_HASH, "left")
     return lookup(rows, shipments, _SHIPMENT_HASH).select(MART_SHIPMENTS.columns)
 
 
 def vault_to_star(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Migrate the star's shipments, then build a flat mart of them from the vault alone."""
-    vault = Warehouse(spark, target)
+    """Build a flat mart of the shipments from the vault alone, and store it beside the vault.
+
+    If the target holds no vault yet, the star is migrated into it first.
+    """
     needed = [*HUBS, LNK_SHIPMENT, LNK_SHIPMENT_STATUS, *SHIPMENT_SATELLITES]
-    migrate_star(Inputs(spark, data_dir), vault, tables=[*needed, SAT_SHIPMENT_STATUS_EFF])
+    vault = migrated(Inputs(spark, data_dir), target, [*needed, SAT_SHIPMENT_STATUS_EFF])
     return vault.table(MART_SHIPMENTS).replace(shipment_mart(vault)).rows
 
 
@@ -111,8 +115,10 @@ def unrecoverable_shipments(inputs: Inputs, vault: Warehouse) -> DataFrame:
 def vault_star_reconciliation(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Migrate the star's shipments, then list the fact rows that the vault cannot give back."""
-    inputs, vault = Inputs(spark, data_dir), Warehouse(spark, target)
+    """List the fact rows that the vault cannot give back. A stored vault is only read.
+
+    If the target holds no vault yet, the star is migrated into it first.
+    """
+    inputs = Inputs(spark, data_dir)
     needed = [HUB_SHIPMENT, LNK_SHIPMENT, LNK_SHIPMENT_STATUS, *SHIPMENT_SATELLITES]
-    migrate_star(inputs, vault, tables=needed)
-    return unrecoverable_shipments(inputs, vault)
+    return unrecoverable_shipments(inputs, migrated(inputs, target, needed))

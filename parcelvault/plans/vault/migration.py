@@ -8,31 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelvault.functions.frames import literal_table
 from parcelvault.model import star
-from parcelvault.model.feeds import CHANGE_FEEDS
+from parcelvault.model.bookkeeping import BOOKKEEPING_SPECS
 from parcelvault.model.tables import TableSpec
-from parcelvault.model.vault import SAT_SHIPMENT_STATUS_EFF, TABLES, entities_filling
+from parcelvault.model.vault import SAT_SHIPMENT_DELIVERY, TABLES, entities_filling
 from parcelvault.model.vault_types import VaultTable
 from parcelvault.operators.audits import row_counts
 from parcelvault.operators.key_audits import require_valid_keys
 from parcelvault.plans.staging import STAR_LOAD_DTS, STAR_SOURCE
 from parcelvault.plans.vault.batches import StarSnapshot
 from parcelvault.plans.vault.loading import load_batches, load_report
-from parcelvault.plans.vault.rejects import vault_rejects
+from parcelvault.plans.vault.reading import stored_versions
 from parcelvault.session import concurrently
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.warehouse import Warehouse
 
 VAULT_SPECS = tuple(table.table for table in TABLES)
 
-# What loads keep beside the vault's own tables.
-BOOKKEEPING_SPECS = (
-    SAT_SHIPMENT_STATUS_EFF.event_log,
-    *(vault_rejects(source) for source in (*star.TABLES, *CHANGE_FEEDS)),
-)
+
+def holds_vault(warehouse: Warehouse) -> bool:
+    """Whether any table of a vault has been written there."""
+    return any(warehouse.table(spec).exists() for spec in VAULT_SPECS)
 
 
 def create_vault(vault: Warehouse) -> None:
-    """Create the 24 tables without rows, and empty what earlier loads have kept beside them."""
+    """Create the 24 tables without rows, and empty what earlier loads have kept beside them.
+
+    The streams that write to any of these tables will start from their first file again.
+    """
     used = [spec for spec in BOOKKEEPING_SPECS if vault.table(spec).exists()]
     concurrently(vault.spark, (vault.table(spec).create for spec in [*VAULT_SPECS, *used]))
 
@@ -74,6 +76,24 @@ def migrate_star(
     return load_batches(vault, batches, tables)
 
 
+def migrated(
+    inputs: Inputs, target: str | None, tables: Collection[VaultTable] = TABLES
+) -> Warehouse:
+    """The vault in ``target`` as it is, or if there is none a new one migrated from the star.
+
+    Without a target nothing else will read it, so it then gets only the ``tables`` asked for.
+    """
+    vault = Warehouse(inputs.spark, target)
+    if not holds_vault(vault):
+        migrate_star(inputs, vault, tables=TABLES if target else tables)
+    return vault
+
+
+def undated_versions(vault: Warehouse) -> DataFrame:
+    """The delivery versions that hold the stand-in for an impossible ship date."""
+    return stored_versions(vault, SAT_SHIPMENT_DELIVERY).where("ship_date IS NULL")
+
+
 def star_to_vault(
     spark: SparkSession,
     data_dir: str,
@@ -84,12 +104,15 @@ def star_to_vault(
     """Migrate the star into all 24 tables of the vault, and prove the result.
 
     Raises ``AuditFailed`` if a primary or foreign key of the stored vault is broken. Returns each
-    table's ``row_count``, and as ``rerun_rows`` what a second run added, which must be nothing.
+    table's ``row_count``; as ``rerun_rows`` what a second run added, which must be nothing; and
+    as ``undated_rows`` how many impossible ship dates it stores as 0001-01-01.
     """
     inputs, vault = Inputs(spark, data_dir), Warehouse(spark, target)
     migrate = partial(migrate_star, inputs, vault, load_dts, record_source)
     migrate()
     verify = partial(require_valid_keys, vault.read_all(VAULT_SPECS))
-    _, added_again = concurrently(spark, [verify, migrate])
-    reruns = load_report(spark, rerun_rows=added_again)
-    return row_counts(vault.read_all(VAULT_SPECS)).join(reruns, "table_name")
+    _, added_again, undated = concurrently(spark, [verify, migrate, undated_versions(vault).count])
+    findings = load_report(
+        spark, rerun_rows=added_again, undated_rows={SAT_SHIPMENT_DELIVERY.name: undated}
+    )
+    return row_counts(vault.read_all(VAULT_SPECS)).join(findings, "table_name")

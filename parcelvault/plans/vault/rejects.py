@@ -1,96 +1,64 @@
-"""Keeping the source rows that a vault table did not take, whole and with the reason."""
+"""Keeping the source rows that a vault table could not take as they are, with the reason."""
 
+import logging
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelvault.functions.frames import record, union_all
-from parcelvault.model.star import CODE_DIMENSIONS
-from parcelvault.model.tables import REJECT_REASON, Field, TableSpec
-from parcelvault.model.vault import ROLES, Role
-from parcelvault.model.vault_types import BUSINESS_KEY, Effectivity, Link, Satellite, VaultTable
-from parcelvault.operators.constraints import fault_reason
-from parcelvault.operators.joins import flag_found, lookup
-from parcelvault.plans.staging import business_keys
-from parcelvault.plans.vault.batches import Batch
-from parcelvault.sources.scratch import Scratch
-from parcelvault.sources.warehouse import Warehouse
+from parcelvault.model.bookkeeping import vault_rejects
+from parcelvault.model.vault_types import BUSINESS_KEY, Satellite, VaultTable
+from parcelvault.operators.constraints import any_fault, fault_reason
+from parcelvault.operators.joins import lookup
+from parcelvault.plans.vault.batches import Batch, key_sources
+from parcelvault.sources.warehouse import IS_DELETED, Warehouse
 
+_log = logging.getLogger(__name__)
 
-def vault_rejects(source: TableSpec) -> TableSpec:
-    """The rejects of one source: a row for each source row and ``table_name`` that left it out."""
-    fields = (*source.fields, Field("table_name", "string"), REJECT_REASON)
-    return TableSpec(f"vault_rejects_{source.name}", fields, (source.key, "table_name"))
+_LATE = "late"
 
 
 def keep_faulty_rows(vault: Warehouse, batch: Batch, targets: Sequence[VaultTable]) -> None:
-    """Store the rows that lack a key or a required value, or whose references lead nowhere."""
-    needed = {source for target in targets for source in _key_sources(target)}
-    roles = [role for role in ROLES if role.name in needed]
+    """Store a resolved batch's rows that lack a key or value, or whose references lead nowhere."""
+    faults = {target.name: _faults(batch, target) for target in targets}
     findings = [
-        record(table_name=F.lit(target.name), reject_reason=_reason(batch, target))
-        for target in targets
+        record(table_name=F.lit(name), reject_reason=fault_reason(**found))
+        for name, found in faults.items()
     ]
-    with Scratch(vault.spark) as scratch:
-        rejects = (
-            _flag_unresolved(batch, roles, scratch)
-            .select(*batch.source.columns, F.inline(F.array(*findings)))
-            .dropna(subset="reject_reason")
-        )
-        vault.table(vault_rejects(batch.source)).insert_new(rejects.distinct())
+    tests = ChainMap(*(of_kind for found in faults.values() for of_kind in found.values()))
+    faulty = batch.rows.where(any_fault(tests.values())).distinct()
+    rejects = faulty.select(*batch.source.columns, F.inline(F.array(*findings)))
+    vault.table(vault_rejects(batch.source)).insert_new(rejects.dropna(subset="reject_reason"))
 
 
 def keep_late_rows(vault: Warehouse, batch: Batch, late_updates: Mapping[str, DataFrame]) -> None:
     """Store the rows that came too late. ``late_updates`` lists their ids by table name."""
+    _log.warning("Rows came too late for %s and await a backfill", ", ".join(late_updates))
     late = union_all(ids.withColumn("table", F.lit(name)) for name, ids in late_updates.items())
     per_update = late.groupBy("update_id").agg(F.collect_set("table").alias("tables"))
     rejects = lookup(batch.rows, per_update, "update_id", "inner").select(
         *batch.source.columns,
         F.explode("tables").alias("table_name"),
-        F.lit("late").alias("reject_reason"),
+        F.lit(_LATE).alias("reject_reason"),
     )
     vault.table(vault_rejects(batch.source)).insert_new(rejects.distinct())
 
 
-def _key_sources(target: VaultTable) -> list[str]:
-    match target:
-        case Link():
-            return target.sources
-        case Effectivity():
-            return target.link.sources
-    return [BUSINESS_KEY]
+def forget_late_rows(vault: Warehouse, batch: Batch) -> None:
+    """Withdraw the batch's rows from those that came too late, since they are now in place."""
+    rejects = vault.table(vault_rejects(batch.source))
+    late = rejects.read().where(F.col("reject_reason") == _LATE)
+    if not late.isEmpty():
+        placed = late.join(batch.rows.select("update_id").distinct(), "update_id", "semi")
+        rejects.merge(placed.withColumn(IS_DELETED, F.lit(True)))
 
 
-def _reason(batch: Batch, target: VaultTable) -> Column:
+def _faults(batch: Batch, target: VaultTable) -> dict[str, dict[str, Column]]:
     missing, unresolved = {}, {}
-    for source in _key_sources(target):
-        if source == BUSINESS_KEY:
-            missing[source] = F.isnull(source)
-        else:
-            unresolved[source] = F.col(f"no_{source}")
+    for source in key_sources(target):
+        (missing if source == BUSINESS_KEY else unresolved)[source] = F.isnull(source)
     if isinstance(target, Satellite):
         missing |= batch.payload_faults(target)
-    return fault_reason(missing=missing, unresolved=unresolved)
-
-
-def _flag_unresolved(batch: Batch, roles: Sequence[Role], scratch: Scratch) -> DataFrame:
-    """Add ``no_<role>`` for each role: whether its surrogate key leads to no business key.
-
-    For a large dimension, the few keys that lead nowhere are found first. Rows are matched
-    against those, which spares them one shuffle per role.
-    """
-    rows, dead_ends = batch.rows, {}
-    for role in roles:
-        flag, dimension = f"no_{role.name}", role.dimension
-        usable = business_keys(batch.inputs, role.entity).select(dimension.key)
-        if dimension in CODE_DIMENSIONS:
-            rows = flag_found(rows, role.surrogate, usable, flag).withColumn(flag, ~F.col(flag))
-            continue
-        if dimension not in dead_ends:
-            surrogates = [other.surrogate for other in roles if other.entity is role.entity]
-            used = batch.rows.select(F.explode(F.array(*surrogates)).alias(dimension.key))
-            dead_ends[dimension] = scratch.pin(used.distinct().join(usable, dimension.key, "anti"))
-        rows = flag_found(rows, role.surrogate, dead_ends[dimension].rows, flag)
-        rows = rows.withColumn(flag, F.col(flag) | F.isnull(role.surrogate))
-    return rows
+    return {"missing": missing, "unresolved": unresolved}

@@ -32,6 +32,15 @@ def write_text(spark: SparkSession, path: str, content: str) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a folder a new path on the same file system; fail if that path is taken."""
+    file_system, origin = _locate(spark, source)
+    _, location = _locate(spark, destination)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(origin, location):
+        raise OSError(f"Cannot move {source} to {destination}")
+
+
 class OwnFolder:
     """A folder that this process creates under a new name, and so may remove again."""
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,26 +24,33 @@ class Written:
     totals: dict[str, object]
 
 
-def write_parquet(rows: DataFrame, folder: str, **totals: Column) -> Written:
+def write_parquet(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **totals: Column
+) -> Written:
     """Write rows to a new folder. The count and the ``totals`` cost no second pass."""
     observation = Observation()
     metrics = [total.alias(name) for name, total in totals.items()]
-    rows.observe(observation, F.count("*").alias("row_count"), *metrics).write.parquet(folder)
+    observed_rows = rows.observe(observation, F.count("*").alias("row_count"), *metrics)
+    observed_rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     observed = dict(observation.get)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return Written(stored, observed.pop("row_count"), observed)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named by ``spark.checkpoint.dir``. Only a one-process session may do without."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelvault-"))
-    return context.getCheckpointDir()
+    return _folder_of_this_process()
+
+
+@cache
+def _folder_of_this_process() -> str:
+    return tempfile.mkdtemp(prefix="parcelvault-")
 
 
 class Scratch:

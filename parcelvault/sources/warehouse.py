@@ -4,6 +4,9 @@ Every write goes to a new numbered folder, ``<warehouse>/<table>/<number>-<mode>
 counts only once ``_table.json`` has been put into it. Nothing is overwritten or deleted, so a job
 that stops half-way leaves the earlier table readable, and a job may read the table it writes.
 A table takes one writer at a time.
+
+If a table declares ``retired_at``, its large writes and its compactions are partitioned by the
+month of that column. Open versions and recent history can then be read without the rest.
 """
 
 from __future__ import annotations
@@ -12,7 +15,8 @@ import json
 import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from datetime import date
 from functools import partial
 from itertools import takewhile
 from uuid import uuid4
@@ -20,6 +24,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelvault.functions.dates import month_of, not_before
 from parcelvault.functions.frames import greatest_per, union_all
 from parcelvault.model.tables import Field, TableSpec
 from parcelvault.session import concurrently
@@ -35,7 +40,9 @@ DECLARATION_FILE = "_table.json"
 # In rows given to ``Table.merge``, this column marks the keys to delete.
 IS_DELETED = "is_deleted"
 
-_REPLACE, _APPEND, _MERGE = "replace", "append", "merge"
+_CREATE, _REPLACE, _APPEND, _MERGE = "create", "replace", "append", "merge"
+
+_RETIRED_MONTH = "retired_month"
 
 
 @dataclass(frozen=True)
@@ -71,21 +78,28 @@ class Table:
         """Whether a write has finished under the label of this table's warehouse."""
         return any(write.label == self._label for write in self._writes() if write.label)
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the result. Empty if never written."""
-        return self._read(lambda rows: rows)
+    def generation(self) -> int:
+        """How often the table has been started afresh."""
+        return sum(write.mode == _CREATE for write in self._writes())
+
+    def read(self, since: date | None = None) -> DataFrame:
+        """The table as it is now; later writes do not change the result. Empty if never written.
+
+        With ``since``, the rows that were retired before that day are left out.
+        """
+        return self._read(lambda rows: rows, since)
 
     @contextmanager
     def counterparts(
-        self, batch: DataFrame, on: Sequence[str] | None = None
+        self, batch: DataFrame, on: Sequence[str] | None = None, since: date | None = None
     ) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Yield the batch, and stored rows among which are all that match it in ``on``.
+        """Yield the batch, and rows of ``read(since)`` among which are all that match it in ``on``.
 
         ``on`` is the primary key unless other columns are given, which a merge must never change.
         This spares a large table the shuffle when it meets a small batch: the batch is computed
         and counted first, and the hashes of its keys are broadcast to sift the table's files.
         """
-        stored, on = self.read(), on or self.spec.primary_key
+        stored, on = self.read(since), on or self.spec.primary_key
         if not is_large(stored):
             yield batch, stored
             return
@@ -95,12 +109,12 @@ class Table:
                 keys = conform(pinned.rows, TableSpec(self.spec.name, self.spec.pick(*on)))
                 wanted = F.broadcast(keys.select(F.xxhash64(*on).alias("_wanted")))
                 is_wanted = F.xxhash64(*on) == F.col("_wanted")
-                stored = self._read(lambda rows: rows.join(wanted, is_wanted, "semi"))
+                stored = self._read(lambda rows: rows.join(wanted, is_wanted, "semi"), since)
             yield pinned.rows, stored
 
     def create(self) -> Written:
         """Start the table afresh, without rows."""
-        return self.replace(self._scan(self.spec, []))
+        return self._write(self._scan(self.spec, []), _CREATE)
 
     def replace(self, rows: DataFrame) -> Written:
         """Make these rows the whole table."""
@@ -112,6 +126,8 @@ class Table:
 
     def insert_new(self, rows: DataFrame) -> Written:
         """Add the rows whose primary key is not stored yet. Their keys must all differ."""
+        if not self.exists():
+            return self.append(rows)
         with self.counterparts(rows) as (rows, stored):
             return self.append(rows.join(stored, list(self.spec.primary_key), "anti"))
 
@@ -129,10 +145,10 @@ class Table:
         """How many writes a reader has to put together."""
         return len(self._live_writes())
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder of plain Parquet."""
-        if self.fragments() > 1:
-            self.replace(self.read())
+    def compact(self, max_fragments: int = 1) -> None:
+        """Rewrite the table as one folder of Parquet, if it has more than so many fragments."""
+        if self.fragments() > max_fragments:
+            self._write(self.read(), _REPLACE, by_month=True)
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and unfinished writes, which may be removed while no job is running."""
@@ -145,45 +161,57 @@ class Table:
 
     def _live_writes(self) -> list[_Write]:
         writes = self._writes()
-        start = max((i for i, write in enumerate(writes) if write.mode == _REPLACE), default=0)
-        return writes[start:]
+        starts = (i for i, write in enumerate(writes) if write.mode in (_CREATE, _REPLACE))
+        return writes[max(starts, default=0) :]
 
-    def _scan(self, spec: TableSpec, writes: list[_Write]) -> DataFrame:
+    def _scan(self, spec: TableSpec, writes: list[_Write], since: date | None = None) -> DataFrame:
         if not writes:
             nulls = (f"cast(null as {field.type}) as `{field.name}`" for field in spec.fields)
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        return self.spark.read.schema(spec.ddl).parquet(*(write.folder for write in writes))
-
-    def _read(self, sift: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if since is None:
+            reader = self.spark.read.schema(spec.ddl).option("recursiveFileLookup", True)
+            return reader.parquet(*(write.folder for write in writes))
+        # The month is null for open rows, and for all rows of a write that is not partitioned.
+        reader = self.spark.read.schema(f"{spec.ddl}, {_RETIRED_MONTH} date")
+        rows = union_all(reader.parquet(write.folder) for write in writes)
+        return rows.where(not_before(_RETIRED_MONTH, since.replace(day=1))).drop(_RETIRED_MONTH)
+
+    def _read(self, sift: Callable[[DataFrame], DataFrame], since: date | None) -> DataFrame:
         live = self._live_writes()
         plain = list(takewhile(lambda write: write.mode != _MERGE, live))
-        base, later = sift(self._scan(self.spec, plain)), live[len(plain) :]
-        if not later:
-            return base
-
-        key = list(self.spec.primary_key)
-        numbered = (
-            self._scan(self._change_spec, [write]).withColumn("_write", F.lit(write.number))
-            for write in later
-        )
-        changes = sift(union_all(numbered))
-        newest = greatest_per(changes, key, ["_write"]) if len(later) > 1 else changes
-        changed = newest.where(~F.col(IS_DELETED).eqNullSafe(True))
-        untouched = base.join(changes, key, "anti")
-        return union_all(rows.select(self.spec.columns) for rows in (untouched, changed))
-
-    def _write(self, rows: DataFrame, mode: str) -> Written:
+        rows, later = sift(self._scan(self.spec, plain, since)), live[len(plain) :]
+        if later:
+            # Folder names start with their number, so the greatest path is the latest write.
+            changes = self._scan(self._change_spec, later).select("*", "_metadata.file_path")
+            changes, key = sift(changes), list(self.spec.primary_key)
+            newest = greatest_per(changes, key, ["file_path"]) if len(later) > 1 else changes
+            changed = newest.where(~F.col(IS_DELETED).eqNullSafe(True))
+            untouched = rows.join(changes, key, "anti")
+            rows = union_all(part.select(self.spec.columns) for part in (untouched, changed))
+        return rows if since is None else rows.where(not_before(self.spec.retired_at, since))
+
+    def _write(self, rows: DataFrame, mode: str, by_month: bool = False) -> Written:
         number = 1 + max((write.number for write in self._writes()), default=0)
         name = "-".join(filter(None, [f"{number:08d}", mode, uuid4().hex[:8], self._label]))
-        written = write_parquet(rows, f"{self.folder}/{name}")
+        folder = f"{self.folder}/{name}"
+        if self.spec.retired_at and mode != _MERGE and (by_month or is_large(rows)):
+            dated = rows.withColumn(_RETIRED_MONTH, month_of(F.col(self.spec.retired_at)))
+            written = write_parquet(dated, folder, [_RETIRED_MONTH])
+            written = replace(written, rows=written.rows.drop(_RETIRED_MONTH))
+        else:
+            written = write_parquet(rows, folder)
         # A write that changed nothing is left unmarked, so that reruns do not slow readers down.
-        if written.count or mode == _REPLACE or number == 1:
-            declaration = json.dumps(asdict(self.spec), indent=2)
-            files.write_text(self.spark, f"{self.folder}/{name}/{DECLARATION_FILE}", declaration)
+        if written.count or mode in (_CREATE, _REPLACE) or number == 1:
+            declare(self.spark, folder, self.spec)
         _log.info("%s: %s of %d rows", self.spec.name, mode, written.count)
         return written
 
 
+def declare(spark: SparkSession, folder: str, spec: TableSpec) -> None:
+    """Put the table's declaration into a finished folder of its rows."""
+    files.write_text(spark, f"{folder}/{DECLARATION_FILE}", json.dumps(asdict(spec), indent=2))
+
+
 class Warehouse:
     """A folder of tables. Without a ``folder``, a new one under ``spark.checkpoint.dir``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelvault.model.feeds import MANIFEST_LINES
-from parcelvault.model.tables import Field, keyed_table
+from parcelvault.model.tables import Field, keyed_table, seen_ids_table
 from parcelvault.operators.upserts import merge_distinct_totals
 from parcelvault.plans.star.manifests import (
     ACCEPTED,
@@ -19,6 +19,7 @@ from parcelvault.plans.star.manifests import (
 )
 from parcelvault.session import concurrently
 from parcelvault.sources.inputs import Inputs
+from parcelvault.sources.scratch import Scratch
 from parcelvault.sources.warehouse import Warehouse
 from parcelvault.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -31,12 +32,13 @@ MANIFEST_RECEIPTS = keyed_table(
     Field("weight_kg", "double"),
     Field("last_load_dts", "timestamp_ntz"),
 )
-RECEIPTED_LINES = keyed_table("receipted_lines", MANIFEST_LINES.field("line_id"))
+RECEIPTED_LINES = seen_ids_table("receipted_lines", MANIFEST_LINES.field("line_id"))
 
 
 def _update_receipts(warehouse: Warehouse, parsed: DataFrame) -> None:
     tallies = parsed.select(
         "line_id",
+        F.col("load_dts").cast("date").alias("load_date"),
         "file_name",
         *((F.col("verdict") == verdict).cast("int").alias(verdict) for verdict in _VERDICTS),
         F.coalesce("weight_kg", F.lit(0.0)).alias("weight_kg"),
@@ -48,11 +50,10 @@ def _update_receipts(warehouse: Warehouse, parsed: DataFrame) -> None:
 
 
 def _take_in(warehouse: Warehouse, lines: DataFrame) -> None:
-    parsed = parse_manifest_lines(lines)
-    concurrently(
-        warehouse.spark,
-        [partial(write, warehouse, parsed) for write in (route_manifest_lines, _update_receipts)],
-    )
+    with Scratch(warehouse.spark) as scratch:
+        parsed = scratch.pin(parse_manifest_lines(lines)).rows
+        writes = (route_manifest_lines, _update_receipts)
+        concurrently(warehouse.spark, (partial(write, warehouse, parsed) for write in writes))
 
 
 def stream_manifest_intake(

@@ -12,7 +12,7 @@ from parcelvault.model.star import (
     DIM_STATUS,
     FACT_SHIPMENTS,
 )
-from parcelvault.model.tables import Field, TableSpec, keyed_table
+from parcelvault.model.tables import Field, TableSpec, keyed_table, seen_ids_table
 from parcelvault.operators.constraints import any_fault
 from parcelvault.operators.key_audits import flag_orphans, orphan_flag
 from parcelvault.operators.upserts import merge_distinct_totals, merge_latest, merge_totals
@@ -39,7 +39,7 @@ STATUS_COUNTS = TableSpec(
     ),
     primary_key=("event_date", "carrier_key", "status_key"),
 )
-COUNTED_UPDATES = keyed_table("counted_updates", Field("update_id", "bigint"))
+COUNTED_UPDATES = seen_ids_table("counted_updates", Field("update_id", "bigint"))
 
 _CHECKED_DIMENSIONS = (DIM_ADDRESS, DIM_CUSTOMER, *CODE_DIMENSIONS)
 
@@ -91,13 +91,14 @@ def stream_status_counts(
         counts, counted = labelled.table(STATUS_COUNTS), labelled.table(COUNTED_UPDATES)
         merge_distinct_totals(counts, batch, {"updates": F.sum, "loaded_later": F.sum}, counted)
 
-    event_date = event_time().cast("date")
+    load_date, event_date = F.col("load_dts").cast("date"), event_time().cast("date")
     updates = inputs.stream(SHIPMENT_UPDATES, pace.max_files_per_batch).select(
         "update_id",
+        load_date.alias("load_date"),
         event_date.alias("event_date"),
         *(F.coalesce(key, F.lit(-1)).alias(key) for key in ("carrier_key", "status_key")),
         F.lit(1).alias("updates"),
-        (F.col("load_dts").cast("date") > event_date).cast("int").alias("loaded_later"),
+        (load_date > event_date).cast("int").alias("loaded_later"),
     )
     run_stream("status_counts", updates, store, [STATUS_COUNTS, COUNTED_UPDATES], warehouse, pace)
     return warehouse.table(STATUS_COUNTS).read()

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from parcelvault.model.tables import TableSpec
+from parcelvault.sources import files
 from parcelvault.sources.warehouse import Warehouse
 
 
@@ -32,26 +33,34 @@ def run_stream(
     tables: Sequence[TableSpec],
     warehouse: Warehouse,
     pace: Pace,
+    seed: Callable[[], object] | None = None,
 ) -> None:
     """Call ``store`` for every batch that the warehouse has not had yet. It writes to ``tables``.
 
     Progress is kept in the warehouse under ``name``, so a later run resumes where this one ends.
     After a stop, Spark offers the unfinished batch again. ``store`` is then given a warehouse
     with the same label as before, by which its tables know what they have already taken.
+
+    Once one of its tables has been created afresh, the stream starts over under a new name.
+    ``seed`` is called whenever it starts without any progress.
     """
+    if generation := sum(warehouse.table(spec).generation() for spec in tables):
+        name = f"{name}_{generation}"
+    progress = f"{warehouse.folder}/_streams/{name}"
+    if seed and not files.exists(warehouse.spark, progress):
+        seed()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         labelled = Warehouse(warehouse.spark, warehouse.folder, label=f"{name}.{batch_id}")
         for spec in tables:
-            table = warehouse.table(spec)
-            if table.fragments() > pace.max_fragments and not labelled.table(spec).has_label():
-                table.compact()
+            if not labelled.table(spec).has_label():
+                warehouse.table(spec).compact(pace.max_fragments)
         store(labelled, batch)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", f"{warehouse.folder}/_streams/{name}")
+        .option("checkpointLocation", progress)
         .trigger(**trigger)
         .start()
     )

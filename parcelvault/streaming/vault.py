@@ -1,13 +1,19 @@
 """Streams that keep a hub, a link and a satellite up to date."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelvault.model.bookkeeping import (
+    CUSTOMER_ADDRESSES,
+    RECEIVED_CUSTOMER_BUSINESS,
+    vault_rejects,
+)
 from parcelvault.model.feeds import CUSTOMER_UPDATES, SHIPMENT_UPDATES
-from parcelvault.model.tables import Field, TableSpec, keyed_table, names
+from parcelvault.model.tables import names
 from parcelvault.model.vault import (
     CUSTOMER,
-    HUB_ADDRESS,
     HUB_CUSTOMER,
     HUB_SHIPMENT,
     SAT_CUSTOMER_BUSINESS,
@@ -30,50 +36,30 @@ from parcelvault.plans.staging import (
     with_hex_hashes,
 )
 from parcelvault.plans.vault.batches import FeedBatch
-from parcelvault.plans.vault.rejects import keep_faulty_rows, vault_rejects
+from parcelvault.plans.vault.rejects import keep_faulty_rows
 from parcelvault.session import concurrently
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.warehouse import Warehouse
 from parcelvault.streaming.runner import CATCH_UP, Pace, run_stream
 
-CUSTOMER_ADDRESSES = TableSpec(
-    "customer_addresses",
-    (
-        HUB_CUSTOMER.business_key,
-        HUB_ADDRESS.business_key,
-        Field("first_seen", "timestamp_ntz"),
-        Field("last_seen", "timestamp_ntz"),
-    ),
-    primary_key=("customer_id", "address_bk"),
-)
-
-# Every accepted row, resends included: a late row can turn a later resend into a change.
-RECEIVED_CUSTOMER_BUSINESS = keyed_table(
-    "received_customer_business",
-    *CUSTOMER_UPDATES.pick("update_id", *LOAD_STAMP),
-    Field(BUSINESS_KEY, "string"),
-    *SAT_CUSTOMER_BUSINESS.payload,
-)
-
 
 def stream_hub_shipment(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Add each new tracking number of the feed to the shipment hub once; return those added.
 
-    A new hub starts with the tracking numbers of the fact.
+    Before the stream takes its first file, the hub gets the tracking numbers of the fact.
     """
     inputs, vault = Inputs(spark, data_dir), Warehouse(spark, target)
     hub, fact = vault.table(HUB_SHIPMENT.table), stage_star(inputs, SHIPMENT)
-    if not hub.exists():
-        load(vault, HUB_SHIPMENT, fact)
+    seed = partial(load, vault, HUB_SHIPMENT, fact)
 
     def store(warehouse: Warehouse, batch: DataFrame) -> None:
         load(warehouse, HUB_SHIPMENT, batch)
 
     updates = stage(inputs.stream(SHIPMENT_UPDATES, pace.max_files_per_batch), SHIPMENT)
     sightings = updates.select(BUSINESS_KEY, *LOAD_STAMP)
-    run_stream("hub_shipment", sightings, store, [hub.spec], vault, pace)
+    run_stream("hub_shipment", sightings, store, [hub.spec], vault, pace, seed)
 
     initial = fact.select(F.col(BUSINESS_KEY).alias("tracking_number")).distinct()
     added = hub.read().join(initial, "tracking_number", "anti")

@@ -8,9 +8,10 @@ import random
 from datetime import date, datetime
 
 from parcelvault.model import feeds, star
+from parcelvault.model.later_star import LATER_SMALL_DIMS, LATER_TABLES, attributes_column
 from parcelvault.model.tables import TableSpec
 
-INPUT_TABLES = (*star.DELIVERED_TABLES, *feeds.TABLES)
+INPUT_TABLES = (*star.DELIVERED_TABLES, *feeds.TABLES, *LATER_TABLES.values(), LATER_SMALL_DIMS)
 
 # Among them are both ends of the year, mid-year to the microsecond, and hours that daylight
 # saving skips or repeats in the tests' session time zone.
@@ -129,8 +130,39 @@ def _at_and_over_each_limit(spec: TableSpec, rows: list[dict]) -> list[dict]:
     return [complete | text | {spec.key: n} for n, text in enumerate(texts, start=len(rows) + 1)]
 
 
+def _later_rows(spec: TableSpec) -> list[dict]:
+    """A star table some time on: rows are gone, new, changed in a column or under traded keys."""
+    rng = random.Random(f"later {spec.name}")
+    rows = {row[spec.key]: dict(row) for row in awkward_rows(spec)}
+    for number, row in list(rows.items()):
+        if rng.random() < 0.6:
+            column = rng.choice(spec.columns[1:])
+            row[column] = _row(spec, number % 12 + 1, rng)[column]
+        if spec is star.FACT_SHIPMENTS and rng.random() < 0.3:
+            row["status_key"] = rng.choice(_VALUES["status_key"])
+    rows[2], rows[3], rows[999] = rows[3], rows[2], _row(spec, 12, rng)
+    del rows[7]
+    return [row | {spec.key: number} for number, row in rows.items()]
+
+
+def _later_members() -> list[dict]:
+    """The code dimensions in one table, with superseded members and half-filled pairs."""
+    members = []
+    for spec in star.CODE_DIMENSIONS:
+        rows, name = _later_rows(spec), attributes_column(spec)
+        members += [{spec.key: rows[0][spec.key], name: rows[1]}]
+        members += [{spec.key: row[spec.key], name: row} for row in rows]
+        members += [{spec.key: rows[0][spec.key]}, {name: rows[0] | {spec.columns[1]: "NO KEY"}}]
+    return [member | {"member_id": number} for number, member in enumerate(members)]
+
+
 def awkward_rows(spec: TableSpec, seed: int = 0) -> list[dict]:
     """The rows of one input table, in no order and with copies where the table may have them."""
+    if spec is LATER_SMALL_DIMS:
+        return _later_members()
+    for earlier, later in LATER_TABLES.items():
+        if spec is later:
+            return _later_rows(earlier) + _later_rows(earlier)[:5]
     rng = random.Random(f"{spec.name}{seed}")
     count = _ROW_COUNTS.get(spec.name, 10 if spec in star.CODE_DIMENSIONS else 400)
     rows = []

@@ -7,8 +7,11 @@ from pathlib import Path
 import pytest
 
 from parcelvault.operators.hot_keys import HOT_KEY_ROWS_SETTING
+from parcelvault.plans.vault.incremental import load_feeds
 from parcelvault.session import build_session
 from parcelvault.sources import files, sizes
+from parcelvault.sources.inputs import Inputs
+from parcelvault.sources.warehouse import Warehouse
 from tests.awkward_tables import INPUT_TABLES, awkward_rows
 from tests.support import deliver
 
@@ -55,6 +58,14 @@ def empty(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def fed_vault(spark, awkward) -> Warehouse:
+    """A vault, only to be read, that has had the awkward feeds in one load."""
+    vault = Warehouse(spark)
+    load_feeds(Inputs(spark, awkward), vault)
+    return vault
+
+
 @pytest.fixture(params=["awkward", "delivered", "empty"])
 def any_tables(request) -> str:
     """Each of the three folders in turn."""

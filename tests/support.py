@@ -25,6 +25,13 @@ _ARROW_TYPES = {
 }
 
 
+def _arrow_type(kind: str) -> pa.DataType:
+    if not kind.startswith("struct<"):
+        return _ARROW_TYPES[kind]
+    members = (member.split(":") for member in kind.removeprefix("struct<")[:-1].split(","))
+    return pa.struct([(name, _ARROW_TYPES[of]) for name, of in members])
+
+
 def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of tuples, with a schema such as ``"key string, amount int"``."""
     fields = [column.split() for column in ddl.split(",")]
@@ -35,7 +42,7 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
 
 def deliver(folder: Path, spec: TableSpec, rows: Iterable[Mapping]) -> None:
     """Add one file of rows to an input table. Columns that a row does not name are null."""
-    schema = pa.schema((field.name, _ARROW_TYPES[field.type]) for field in spec.fields)
+    schema = pa.schema((field.name, _arrow_type(field.type)) for field in spec.fields)
     table_folder = folder / f"{spec.name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), schema), table_folder / f"{uuid4()}.parquet")

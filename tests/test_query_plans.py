@@ -1,17 +1,26 @@
 """Properties of the physical plans that decide whether the jobs hold up on large tables."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from parcelvault.model.vault import SAT_SHIPMENT_FINANCIALS, SHIPMENT
+from parcelvault.operators.graphs import page_rank
+from parcelvault.operators.hot_keys import EVERY_KEY
 from parcelvault.operators.joins import flag_found
 from parcelvault.operators.satellites import complete_rows, versions
+from parcelvault.operators.upserts import merge_distinct_totals
 from parcelvault.plans import analytics, audit, history, sample, star, vault
 from parcelvault.plans.vault.batches import FeedBatch
+from parcelvault.plans.vault.incremental import load_feeds
+from parcelvault.plans.vault.migration import migrate_star
 from parcelvault.sources.inputs import Inputs
+from parcelvault.sources.warehouse import Warehouse
+from parcelvault.streaming.monitors import COUNTED_UPDATES, STATUS_COUNTS
+from tests.support import frame
 
 
 @pytest.fixture
@@ -25,6 +34,20 @@ def plan_of(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def written_plans(configure, monkeypatch) -> list[str]:
+    """The plan of everything that is written during the test, intermediate tables included."""
+    configure({"spark.sql.maxMetadataStringLength": 2000})
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
@@ -46,6 +69,53 @@ def test_a_satellite_takes_one_shuffle_and_reads_only_what_it_needs(spark, awkwa
     assert "weight_kg" not in plan
 
 
+def test_hot_rows_are_gathered_once_for_all_looks(spark, awkward, plan_of):
+    batch = FeedBatch.of(Inputs(spark, awkward), SHIPMENT)
+    rows = complete_rows(batch.rows, SAT_SHIPMENT_FINANCIALS)
+    assert shuffles(plan_of(versions(rows, SAT_SHIPMENT_FINANCIALS, EVERY_KEY))) == 1
+
+
+@pytest.mark.parametrize(
+    ("load", "source"), [(load_feeds, "shipment_updates"), (migrate_star, "fact_shipments")]
+)
+def test_a_load_of_nine_tables_scans_its_source_once(spark, awkward, written_plans, load, source):
+    load(Inputs(spark, awkward), Warehouse(spark), tables=SHIPMENT.targets)
+    assert "".join(written_plans).count(f"{source}.parquet") == 1
+
+
+@pytest.mark.parametrize("any_size", ["large table"], indirect=True)
+@pytest.mark.usefixtures("any_size")
+def test_a_batch_skips_the_versions_that_ended_before_it(spark, awkward, written_plans):
+    inputs, stored, cut = Inputs(spark, awkward), Warehouse(spark), datetime(2026, 9, 1)
+    load_feeds(inputs, stored, end=cut, tables=[SAT_SHIPMENT_FINANCIALS])
+    load_feeds(inputs, stored, start=cut, tables=[SAT_SHIPMENT_FINANCIALS])
+    (scan,) = re.findall("FileScan .*/sat_shipment_financials/.*", "".join(written_plans))
+    assert re.search(r"PartitionFilters: \[[^]]*retired_month#\d+ >= 2026-09-01", scan)
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(load_end_dts", scan)
+
+
+@pytest.mark.parametrize("any_size", ["large table"], indirect=True)
+@pytest.mark.usefixtures("any_size")
+def test_a_stream_skips_the_ids_of_earlier_days(spark, written_plans):
+    warehouse = Warehouse(spark)
+    ddl = f"{COUNTED_UPDATES.ddl}, {STATUS_COUNTS.ddl}".replace("`", "")
+    counts, counted = warehouse.table(STATUS_COUNTS), warehouse.table(COUNTED_UPDATES)
+    for update_id, day in enumerate([date(2026, 1, 5), date(2026, 3, 9)]):
+        batch = frame(spark, ddl, [(update_id, day, day, 1, 1, 1, 0)])
+        merge_distinct_totals(counts, batch, {"updates": F.sum, "loaded_later": F.sum}, counted)
+    scans = re.findall("FileScan .*/counted_updates/.*", "".join(written_plans))
+    assert scans and all("GreaterThanOrEqual(load_date,2026-03-09)" in scan for scan in scans)
+
+
+def test_page_rank_moves_only_scores(spark, configure, written_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    edges = spark.range(100).selectExpr("id % 7 as source", "id as target", "1 as weight")
+    page_rank(spark.range(100).toDF("node"), edges, iterations=2)
+    iteration = [plan for plan in written_plans if "InMemoryTableScan" in plan][-1]
+    above_the_edges = iteration[iteration.index("Join") : iteration.index("InMemoryTableScan")]
+    assert shuffles(above_the_edges) == 0
+
+
 def test_status_intervals_take_one_shuffle(spark, awkward, plan_of):
     assert shuffles(plan_of(history.status_intervals(spark, awkward))) == 1
 
@@ -85,6 +155,9 @@ def test_a_hot_key_is_split_in_a_join_between_groupings_by_that_key(spark, confi
     ],
     ids=lambda job: job.__name__,
 )
-def test_no_cross_join_forced_broadcast_or_python(spark, awkward, configure, plan_of, job):
+def test_no_cross_join_forced_broadcast_or_python(
+    spark, awkward, configure, plan_of, written_plans, job
+):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    assert not re.search("Cartesian|Broadcast|Python", plan_of(job(spark, awkward)))
+    plans = plan_of(job(spark, awkward)) + "".join(written_plans)
+    assert not re.search("Cartesian|Broadcast|Python", plans)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from parcelvault.model import star
 from parcelvault.model import vault as model
+from parcelvault.model.bookkeeping import vault_rejects
 from parcelvault.model.feeds import CHANGE_FEEDS, CUSTOMER_UPDATES, SHIPMENT_UPDATES
 from parcelvault.operators.audits import AuditFailed, row_counts
 from parcelvault.operators.backfill import backfill_satellite
@@ -21,6 +22,7 @@ from parcelvault.plans.sample.build import build_sample_star
 from parcelvault.plans.sample.sizes import SampleSizes
 from parcelvault.plans.sql_fragments import PARTIES, all_set, resolved
 from parcelvault.plans.staging import resolve_business_keys, stage_feed, with_decoded_dates
+from parcelvault.plans.vault import loading
 from parcelvault.plans.vault.batches import FeedBatch
 from parcelvault.plans.vault.expected_sql import LNK_SHIPMENT_LOAD
 from parcelvault.plans.vault.incremental import load_feeds
@@ -28,7 +30,7 @@ from parcelvault.plans.vault.integrity import vault_integrity
 from parcelvault.plans.vault.loading import load_batches
 from parcelvault.plans.vault.marts import shipment_mart, unrecoverable_shipments
 from parcelvault.plans.vault.migration import VAULT_SPECS, create_vault, migrate_star
-from parcelvault.plans.vault.rejects import vault_rejects
+from parcelvault.plans.vault.repairs import vault_backfill
 from parcelvault.plans.vault.satellites import late_status_updates, status_effectivity
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.warehouse import Warehouse
@@ -98,6 +100,33 @@ def test_rows_behind_the_stored_history_are_reported_unless_they_agree_with_it(v
     assert tuples(rejects.select("update_id", "reject_reason")) == [(n, "late") for n in (5, 6, 7)]
 
 
+def test_a_change_behind_a_resend_is_refused_until_it_is_backfilled(spark, vault, tmp_path):
+    for spec in (*star.DELIVERED_TABLES, *CHANGE_FEEDS):
+        deliver(tmp_path, spec, [])
+    inputs, rejects = Inputs(spark, str(tmp_path)), vault.table(vault_rejects(CUSTOMER_UPDATES))
+    deliver(tmp_path, CUSTOMER_UPDATES, [customer(1, 1, "A"), customer(2, 5, "A")])
+    load_feeds(inputs, vault, tables=[BUSINESS])
+
+    late, timely, not_yet_loaded = customer(3, 3, "B"), customer(4, 7, "B"), customer(5, 9, "Z")
+    deliver(tmp_path, CUSTOMER_UPDATES, [late, timely, not_yet_loaded])
+    assert load_feeds(inputs, vault, day(3), day(8), [BUSINESS]) == {BUSINESS.name: 1}
+    assert tuples(tiers(vault)) == [(day(1), day(7), "A"), (day(7), None, "B")]
+    assert tuples(rejects.read().select("update_id", "reject_reason")) == [(3, "late")]
+
+    report = vault_backfill(spark, str(tmp_path), vault.folder, day(3), day(4))
+    assert (BUSINESS.name, 2, 1, 0, 4) in tuples(report)
+    assert [tier for *_, tier in tuples(tiers(vault))] == ["A", "B", "A", "B"]
+    assert rejects.read().isEmpty()
+
+
+def test_batches_compact_their_tables(vault, offer, monkeypatch):
+    monkeypatch.setattr(loading, "MAX_FRAGMENTS", 1)
+    for number, tier in enumerate("ABA", start=1):
+        offer(model.CUSTOMER, [customer(number, number, tier)], BUSINESS)
+    assert vault.table(BUSINESS.table).fragments() == 1
+    assert [tier for *_, tier in tuples(tiers(vault))] == ["A", "B", "A"]
+
+
 def test_a_status_that_returns_gives_five_rows_and_three_intervals(vault, offer):
     rows = [status(1, 11, 1, 1), status(2, 12, 2, 3), status(3, 13, 3, 1)]
     added = offer(model.SHIPMENT, rows, EFFECTIVITY, model.LNK_SHIPMENT_STATUS)
@@ -115,19 +144,44 @@ def test_an_event_that_changed_nothing_still_makes_an_older_one_late(vault, offe
     assert tuples(late_status_updates(vault).select("update_id")) == [(3,), (4,)]
 
 
-def test_stopped_and_restarted_batches_end_as_one_load(spark, awkward, vault, stopping_at):
-    inputs, at_once, cut = Inputs(spark, awkward), Warehouse(spark), datetime(2026, 3, 8, 2, 30)
-    load_feeds(inputs, at_once)
+FED_SPECS = (
+    *(table.table for table in model.FED_TABLES),
+    EFFECTIVITY.event_log,
+    *map(vault_rejects, CHANGE_FEEDS),
+)
+
+
+def assert_same_tables(vault, other):
+    for spec in FED_SPECS:
+        assert tuples(vault.table(spec).read()) == tuples(other.table(spec).read()), spec.name
 
-    specs = [table.table for table in model.FED_TABLES]
-    specs += [EFFECTIVITY.event_log, *map(vault_rejects, CHANGE_FEEDS)]
+
+def test_stopped_and_restarted_batches_end_as_one_load(
+    spark, awkward, vault, fed_vault, stopping_at
+):
+    inputs, cut = Inputs(spark, awkward), datetime(2026, 3, 8, 2, 30)
     load_feeds(inputs, vault, end=cut)
-    with stopping_at(*(spec.name for spec in specs[::2])):
+    with stopping_at(*(spec.name for spec in FED_SPECS[::2])):
         load_feeds(inputs, vault, start=cut)
     load_feeds(inputs, vault, start=cut)
-
-    for spec in specs:
-        assert tuples(vault.table(spec).read()) == tuples(at_once.table(spec).read()), spec.name
+    assert_same_tables(vault, fed_vault)
+
+
+def test_a_stopped_and_restarted_backfill_ends_as_one_load(
+    spark, awkward, vault, fed_vault, stopping_at
+):
+    inputs, missed = Inputs(spark, awkward), (datetime(2026, 1, 1), datetime(2026, 7, 1))
+    for feed in CHANGE_FEEDS:
+        others = "load_dts < timestamp_ntz'2026-01-01' or load_dts >= timestamp_ntz'2026-07-01'"
+        inputs = inputs.substituting(feed, inputs.read(feed).where(others))
+    load_feeds(inputs, vault)
+    stopped = {"lnk_shipment", DETAILS.name, EFFECTIVITY.event_log.name}
+    with stopping_at(*stopped):
+        vault_backfill(spark, awkward, vault.folder, *missed)
+
+    report = tuples(vault_backfill(spark, awkward, vault.folder, *missed))
+    assert {name for name, *changes, _ in report if any(changes)} == {"lnk_shipment", DETAILS.name}
+    assert_same_tables(vault, fed_vault)
 
 
 def assert_batches_end_as_one_load(inputs, vault):

@@ -1,6 +1,7 @@
 """Stored tables: shaping, the three kinds of write, and surviving a stop."""
 
 import json
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelvault.model.star import DIM_STATUS
-from parcelvault.model.tables import Field, keyed_table, text
-from parcelvault.operators.upserts import merge_distinct_totals, merge_latest
+from parcelvault.model.tables import Field, keyed_table, seen_ids_table, text
+from parcelvault.operators.upserts import merge_distinct_totals, merge_latest, merge_totals
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.schema import SchemaMismatch
 from parcelvault.sources.scratch import Scratch, shared_folder
@@ -96,6 +97,26 @@ def test_totals_count_a_row_once_across_batches(spark, tmp_path):
     assert tuples(table.read()) == [("a", 5), ("b", 2)]
 
 
+@pytest.mark.usefixtures("any_size")
+def test_a_batch_of_one_row_writes_one_total(spark, table):
+    table.replace(spark.range(1000).withColumn("label", F.lit("a")))
+    merge_totals(table, frame(spark, DDL, [(7, "a", 2)]), {"label": F.max, "attempts": F.sum})
+    last_write = max(Path(table.folder).iterdir())
+    assert tuples(spark.read.parquet(str(last_write))) == [(7, "a", 3, False)]
+
+
+def test_retired_rows_are_left_out_however_the_table_is_laid_out(spark):
+    table = Warehouse(spark).table(seen_ids_table("seen", Field("id", "bigint")))
+    days = [None, date(2026, 1, 31), date(2026, 2, 9), date(2026, 2, 10), date(2026, 3, 1), None]
+    table.append(frame(spark, "id bigint, load_date date", enumerate(days)))
+    for retired_id in (0, 5):
+        table.merge(frame(spark, "id bigint, load_date date", [(retired_id, days[1])]))
+        expected = [(3, days[3]), (4, days[4])] + [(5, None)] * (retired_id == 0)
+        assert tuples(table.read(since=days[3])) == expected
+        table.compact()
+        assert (tuples(table.read(since=days[3])), table.read().count()) == (expected, len(days))
+
+
 def test_a_created_table_is_plain_parquet_with_its_declaration(spark, table):
     table.create()
     (folder,) = Path(table.folder).iterdir()
@@ -120,7 +141,8 @@ def test_scratch_tables_lie_in_the_shared_folder_until_the_block_ends(spark):
     assert not file.exists()
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -21,8 +21,11 @@ _STRIDE = 64
 _CHUNK = 2 * _STRIDE
 _CHUNKS_AT_ONCE = 128
 
+# UTF-8 never uses this byte, so it can stand for the positions after the end of a text.
+_PADDING = 0xFF
+
 _TEXTS_PER_STEP, _CHUNKS_PER_TEXT = 64, 4
-_LEARNING_RATE, _WEIGHT_DECAY = 0.01, 0.05
+_LEARNING_RATE, _WEIGHT_DECAY, _LABEL_SMOOTHING = 0.01, 0.05, 0.03
 
 
 class ByteCnn(NamedTuple):
@@ -57,7 +60,8 @@ def train_quality_classifier(
     if not examples.num_rows:
         return model
     data, offsets = flat_bytes(examples["text"].combine_chunks())
-    targets, sizes = examples["label"].to_numpy(), np.diff(offsets)
+    targets = examples["label"].to_numpy().clip(_LABEL_SMOOTHING, 1 - _LABEL_SMOOTHING)
+    sizes = np.diff(offsets)
     chunk_counts = _chunk_counts(sizes)
     optimiser = _Adam(model)
     for step in range(steps):
@@ -103,8 +107,9 @@ def _chunk_counts(sizes: np.ndarray) -> np.ndarray:
 def _read_around(
     data: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, starts: np.ndarray, positions: int
 ) -> np.ndarray:
-    """Bytes by position and chunk. A text starts over at its end, so no padding is needed."""
-    return data[offsets + (starts + np.arange(positions + _WIDTH - 1)[:, None]) % sizes]
+    """The bytes that the filters cover from each start on, by position and chunk."""
+    places = starts + np.arange(positions + _WIDTH - 1)[:, None]
+    return np.where(places < sizes, data.take(offsets + places, mode="clip"), _PADDING)
 
 
 def _windows(model: ByteCnn, spelled: np.ndarray) -> np.ndarray:

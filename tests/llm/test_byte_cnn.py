@@ -29,7 +29,8 @@ def scored_by_hand(model, text):
     if not data.size:
         return 0
     starts = range(0, max(len(data) - 64, 1), 64)
-    chunks = (data.take(range(start, start + 132), mode="wrap") for start in starts)
+    padded = np.append(data, [0xFF] * 132)
+    chunks = (padded[start : start + 132] for start in starts)
     return 1 / (1 + np.exp(-np.mean([chunk_logit(model, chunk) for chunk in chunks])))
 
 

@@ -76,7 +76,11 @@ def train_quality_classifier(
 
 
 def quality_score(text: Column | str, model: ByteCnn) -> Column:
-    """The probability that the whole text is of good quality; 0 for a null or empty one."""
+    """The probability that the whole text, however long, is of good quality.
+
+    A null or empty text scores 0. No other column is read, so repeated rows score alike, other
+    nulls and names do not matter, and an empty table stays empty.
+    """
     return map_texts(text, lambda texts: pa.array(_probabilities(model, texts)), "double")
 
 

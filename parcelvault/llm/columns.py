@@ -1,5 +1,7 @@
 """Expressions on documents that several operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, even where ``use`` reads it per element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def document_key() -> Column:
     """What identifies a document: its ``doc_id`` with a hash of its ``source`` and ``text``.
 

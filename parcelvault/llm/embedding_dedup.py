@@ -36,8 +36,9 @@ def link_embeddings(
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite component. Vectors of different lengths are not compared. Repeated rows link with
-    each other like any copies. A null id labels a component only if that has no other, and other
-    columns are ignored. A task holds about twice ``tile_rows`` vectors at most.
+    each other like any copies. A null id labels a component only if that has no other. Other
+    columns are ignored, and an empty table gives no rows. A task holds about twice ``tile_rows``
+    vectors at most.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")

@@ -136,6 +136,8 @@ def predict_language(text: Column | str, models: LanguageModels) -> Column:
 
     A text that is null or has no letter, and any text if no language was learned, is ``und`` with
     score 0 and null bits. Of languages with equal codes the first in code point order wins.
+    Texts of any length are coded whole. No other column is read, so repeated rows get the same
+    answer, other nulls and names do not matter, and an empty table stays empty.
     """
 
     def predict(texts: pa.Array) -> pa.Array:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelvault.functions.frames import record, with_computed
-from parcelvault.llm.columns import document_key, whole_text, word_count
+from parcelvault.llm.columns import document_key, given, whole_text, word_count
 from parcelvault.operators.joins import lookup
 from parcelvault.sources.scratch import Scratch, pin
 
@@ -35,7 +35,8 @@ def remove_frequent_lines(docs: DataFrame, limits: LineLimits = LineLimits()) ->
 
     A null text is empty and so depleted, and null sources form one host. Rows that repeat id,
     source and text count as one document and each get its result. Input columns with the four
-    names are replaced. Texts are shuffled only if ``text`` or ``clean_text`` is read afterwards.
+    names are replaced, all others stay, and an empty table stays empty. Texts of any length are
+    read whole, but shuffled only if ``text`` or ``clean_text`` is used afterwards.
     """
     with Scratch(docs.sparkSession) as scratch:
         lines = scratch.pin(_hashed_lines(docs)).rows
@@ -43,18 +44,15 @@ def remove_frequent_lines(docs: DataFrame, limits: LineLimits = LineLimits()) ->
         frequent = _frequent_lines(scratch.pin(holders).rows, limits)
         verdicts = pin(_verdicts(lines, scratch.pin(frequent).rows, limits))
 
-    # The verdict arrives under a name that is replaced anyway, so no input column is in its way.
-    rows = docs.drop("depleted").withColumn("clean_text", document_key())
-    judged = lookup(rows, verdicts.toDF("clean_text", "depleted"), "clean_text")
-    removed = F.col("depleted.positions")
-    return judged.withColumns(
-        {
-            "clean_text": _without_lines(whole_text(), removed),
-            "removed_lines": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
-            "removed_words": F.coalesce("depleted.words", F.lit(0)),
-            "depleted": F.coalesce("depleted.depleted", F.lit(True)),
-        }
-    )
+    key, verdict = verdicts["key"], verdicts["verdict"]
+    results = {
+        "clean_text": _without_lines(whole_text(), verdict["positions"]),
+        "removed_lines": F.coalesce(F.array_size(verdict["positions"]), F.lit(0)).cast("long"),
+        "removed_words": F.coalesce(verdict["words"], F.lit(0)),
+        "depleted": F.coalesce(verdict["depleted"], F.lit(True)),
+    }
+    judged = docs.join(verdicts, document_key() == key, "left")
+    return judged.withColumns(results).drop(key, verdict)
 
 
 def _normalised(line: Column) -> Column:
@@ -99,5 +97,4 @@ def _without_lines(text: Column, positions: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
         return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
 
-    cleaned = F.transform(F.array(F.split(text, "\n")), rest)[0]
-    return F.when(F.array_size(positions) > 0, cleaned).otherwise(text)
+    return F.when(F.array_size(positions) > 0, given(F.split(text, "\n"), rest)).otherwise(text)

@@ -78,8 +78,9 @@ def score_documents(
     The scores of the ``common_tokens`` commonest short tokens are broadcast, and all others are
     joined. That keeps frequent words out of the shuffle and changes no result.
 
-    A null or empty text is the end token alone. Rows with null or repeated ids are counted and
-    scored each on its own, and other columns are ignored.
+    A null or empty text is the end token alone, and no text or word is too long to be scored
+    whole. Rows with null or repeated ids are counted and scored each on its own. Other columns are
+    ignored, and an empty table gives no rows.
     """
     texts = docs.select(
         "doc_id", held_out.eqNullSafe(True).alias("held_out"), whole_text().alias("text")

@@ -54,7 +54,8 @@ def plan_mix(
 
     Documents without words and sources without a positive weight are never served. Null sources
     form one source. Rows that repeat id, source and text are served together. Equal finish times
-    are served in the order of the documents' keys, so reruns agree. Other columns are ignored.
+    are served in the order of the documents' keys, so reruns agree. A text too long for what is
+    left of the budget ends the mix. Other columns are ignored; an empty table gives an empty mix.
     """
     sized = docs.select(
         document_key().alias("key"),

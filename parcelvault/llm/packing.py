@@ -43,8 +43,9 @@ def pack_documents(
     * ``token_ids``, as little-endian unsigned 32-bit integers.
 
     A null or empty text is ``end_id`` alone. Every row is packed, whether or not its id is null
-    or it repeats another, and other columns are ignored. Equal lengths are taken in the order of
-    id and text, so the result does not depend on partitioning and a rerun task repeats it.
+    or it repeats another. Other columns are ignored, and an empty table gives no pieces. Equal
+    lengths are taken in the order of id and text, so the result does not depend on partitioning
+    and a task that is run again repeats it.
     """
     tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
     texts = docs.select("doc_id", whole_text().alias("text"))

@@ -102,6 +102,8 @@ def secret_spans(text: Column | str, model: SecretModel) -> Column:
 
     Spans of one kind do not overlap, and those with the same start follow the order of
     ``PATTERNS``. The model's have the kind ``random`` and never lie within a pattern's span.
+    Texts may have any length. No other column is read, so repeated rows get the same spans, other
+    nulls and names do not matter, and an empty table stays empty.
     """
     span = pa.struct([("kind", pa.string()), *((name, pa.int64()) for name in Span._fields[1:])])
     return map_texts(

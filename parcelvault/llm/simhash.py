@@ -55,7 +55,8 @@ def near_duplicate_groups(
 
     Fingerprints within ``max_distance`` bits are linked, and no link is missed. The component's id
     is the least ``doc_id`` that links lead to, and null only if all of them are null. Texts without
-    words are copies of each other. Repeated rows each get a result; other columns are ignored.
+    words, null among them, are copies of each other, and long ones are hashed whole. Repeated rows
+    each get a result. Other columns are ignored, and an empty table gives no rows.
     """
     with Scratch(docs.sparkSession) as scratch:
         groups = _groups(docs, shingle_words, max_distance, tile_rows, scratch)
@@ -68,7 +69,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each group in ``near_duplicate_groups``.
 
-    It is the one with the least ``doc_id``, null last. Hashes decide between rows of equal id.
+    It is the one with the least ``doc_id``, null last. Hashes decide between rows of equal id,
+    and of repeated rows one stays. Columns may have any names.
     """
     with Scratch(docs.sparkSession) as scratch:
         groups = _groups(docs, shingle_words, max_distance, tile_rows, scratch)

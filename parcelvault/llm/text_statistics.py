@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelvault.functions.frames import record
-from parcelvault.llm.columns import WORD, whole_text
+from parcelvault.llm.columns import WORD, given, whole_text
 
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
@@ -23,7 +23,7 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     text = whole_text()
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    of_words = _given(
+    of_words = given(
         words,
         lambda found: record(
             n_words=F.size(found),
@@ -31,7 +31,8 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
             n_repeat_words=_repeated_words(found),
         ),
     )
-    repeats = _given(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
+    repeats = given(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
+    # The struct waits under a name that is replaced anyway, so no input column is in its way.
     counted = docs.withColumn("n_words", of_words)
     counts = {
         "n_words": F.col("n_words.n_words"),
@@ -43,11 +44,6 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     return counted.withColumns({name: count.cast("long") for name, count in counts.items()})
 
 
-def _given(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once, even where ``use`` reads it per element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """Sort the windows with their positions, so that equal ones lie side by side."""
     count = F.size(words) - (_WINDOW_WORDS - 1)
@@ -71,5 +67,5 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    covered = _given(_given(windows, repeated_positions), covered_words)
+    covered = given(given(windows, repeated_positions), covered_words)
     return F.when(count > 1, covered).otherwise(0)

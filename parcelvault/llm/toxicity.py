@@ -53,7 +53,11 @@ def train_toxicity_model(
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
-    """The probability that the whole text is toxic; 0 for a null or empty one."""
+    """The probability that the whole text, however long, is toxic.
+
+    A null or empty text scores 0. No other column is read, so repeated rows score alike, other
+    nulls and names do not matter, and an empty table stays empty.
+    """
     features = _features(text, model.lexicon)
     logit = sum(feature * factor for feature, factor in zip(features, model.coefficients))
     return F.when(whole_text(text) == "", 0.0).otherwise(1 / (1 + F.exp(-logit)))

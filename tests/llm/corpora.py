@@ -29,7 +29,7 @@ SCHEMAS = {
 # Names that the operators use for their own work or results.
 CLASHING_NAMES = """
     a b bucket clean_text copies count depleted epoch example key least line member node pool
-    position queue range row score size target token total words
+    position queue range row score size target token total verdict words _lookup_key
 """.split()
 
 

@@ -12,6 +12,7 @@ from parcelvault.llm import queries
 from parcelvault.sources.scratch import pin
 from tests.llm.corpora import ODD_DOCUMENTS, ODDEST_DOCUMENTS, frame_of, write_corpus
 from tests.support import tuples
+from tests.test_executor_loss import losing_shuffle_output
 
 PREDICTIONS = "doc_id bigint, held_out boolean, score double, predicted int"
 PIECES = (
@@ -65,6 +66,16 @@ def test_odd_and_empty_tables_give_the_declared_columns(results, job):
         assert {row[0] for row in odd_rows} == {row[0] for row in ODD_DOCUMENTS}
 
 
+@pytest.mark.parametrize(
+    "job", [queries.source_mix, queries.packed_pieces, queries.simhash_duplicates]
+)
+def test_lost_shuffle_output_changes_no_result(spark, odd_corpus, results, job):
+    with losing_shuffle_output(spark, at_stages=(2, 4, 9, 16)) as losses:
+        found = tuples(job(spark, odd_corpus))
+    _, undisturbed = results[job][0].result()
+    assert losses and found == undisturbed
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_a_stage_passes_on_odd_rows_with_all_their_columns(spark, odd_corpus, name, stage):
     docs = pin(frame_of(spark, ODDEST_DOCUMENTS))

@@ -26,7 +26,7 @@ from parcelvault.llm.batches import map_texts
 MODEL_KIND = "random"
 REDACTED = "[REDACTED]"
 
-# Each kind's pattern, in which the last group is the secret value, and the value's least length.
+# Each kind's pattern, in which the only group is the secret value, and the value's least length.
 PATTERNS = {
     "assign": (
         r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -48,12 +48,11 @@ _LOWER_ORDER_SHARE = 0.3
 
 
 class Span(NamedTuple):
-    """A finding, in code points with the end exclusive. Its value starts after any key name."""
+    """A secret value, without any key name before it, in code points with the end exclusive."""
 
     kind: str
     start: int
     end: int
-    value_start: int
 
 
 @dataclass(frozen=True)
@@ -105,11 +104,11 @@ def secret_spans(text: Column | str, model: SecretModel) -> Column:
     Texts may have any length. No other column is read, so repeated rows get the same spans, other
     nulls and names do not matter, and an empty table stays empty.
     """
-    span = pa.struct([("kind", pa.string()), *((name, pa.int64()) for name in Span._fields[1:])])
+    span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
     return map_texts(
         text,
         lambda texts: pa.array(list(_scan(texts, model)), pa.list_(span)),
-        "array<struct<kind string, start long, end long, value_start long>>",
+        "array<struct<kind string, start long, end long>>",
     )
 
 
@@ -146,7 +145,7 @@ def _scan(texts: pa.Array, model: SecretModel) -> Iterator[list[Span]]:
 
     for row in range(len(texts)):
         spans = [
-            Span(kind, *match.span(), match.start(1))
+            Span(kind, *match.span(1))
             for kind, (pattern, least) in PATTERNS.items()
             for match in matches(pattern, row)
             if len(match[1]) >= least
@@ -155,7 +154,7 @@ def _scan(texts: pa.Array, model: SecretModel) -> Iterator[list[Span]]:
         starts = [span.start for span in spans]
         reach = list(accumulate((span.end for span in spans), max, initial=0))
         spans += [
-            Span(MODEL_KIND, *match.span(), match.start())
+            Span(MODEL_KIND, *match.span())
             for match in matches(_CANDIDATE, row)
             if reach[bisect_right(starts, match.start())] < match.end(1)
             and model.is_random(match[1])
@@ -166,7 +165,7 @@ def _scan(texts: pa.Array, model: SecretModel) -> Iterator[list[Span]]:
 def _redacted(text: str, spans: list[Span]) -> str:
     """Values that overlap give one mark."""
     parts, done = [], 0
-    for start, end in sorted((span.value_start, span.end) for span in spans):
+    for _, start, end in spans:
         if start >= done:
             parts += [text[done:start], REDACTED]
         done = max(done, end)

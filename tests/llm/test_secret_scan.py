@@ -55,8 +55,8 @@ def test_spans_count_code_points_and_values_are_redacted(spark, model):
     text = f'📦 Token = "{HEX}", {ACCESS} or {RANDOM}== end'
     texts = [text, None, "", "token: short"]
     spans, *others = applied(spark, lambda column: secret_spans(column, model), texts)
-    assert spans[:2] == [("assign", 2, 29, 11), ("hex", 11, 29, 11)]
-    assert spans[2:] == [("access", 32, 52, 32), ("random", 56, 82, 56)]
+    assert spans[:2] == [("assign", 11, 29), ("hex", 11, 29)]
+    assert spans[2:] == [("access", 32, 52), ("random", 56, 82)]
     assert others == [[]] * 3
     redacted = '📦 Token = "[REDACTED]", [REDACTED] or [REDACTED] end'
     found = applied(spark, lambda column: redact_secrets(column, model), [*texts, redacted])
@@ -67,11 +67,11 @@ def spans_by_hand(text):
     keyed = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
     keyed += "([A-Za-z0-9+/_.=-]+)"
     matches = {
-        "assign": [m for m in re.finditer(keyed, text, re.I | re.A) if len(m[2]) >= 12],
-        "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18],
-        "hex": [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16],
+        "assign": [m.span(2) for m in re.finditer(keyed, text, re.I | re.A) if len(m[2]) >= 12],
+        "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18],
+        "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16],
     }
-    spans = [(m.start(), n, kind, m.end()) for n, kind in enumerate(matches) for m in matches[kind]]
+    spans = [(at, n, kind, end) for n, kind in enumerate(matches) for at, end in matches[kind]]
     listed = [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(spans)]
     return [len(found) for found in matches.values()], listed
 

@@ -6,9 +6,11 @@ WITH texts AS (
         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS start,
-        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, len(words) - 1)]) AS spelled
-    FROM texts
+    SELECT doc_id, start,
+        word || ' ' || lead(word) OVER onward || ' ' || lead(word, 2) OVER onward AS spelled
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM texts)
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY start)
+    QUALIFY spelled IS NOT NULL
 ), repeats AS (
     SELECT doc_id, count(DISTINCT start + step) AS n_repeat_words
     FROM (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, spelled) > 1),

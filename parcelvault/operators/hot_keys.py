@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelvault.sources.scratch import Scratch
+from parcelvault.sources.scratch import home_of_pins
 from parcelvault.sources.sizes import can_broadcast, source_bytes
 
 # The session setting for the number of rows from which a key counts as hot.
@@ -39,7 +39,7 @@ class HotKeys:
         sampled_rows = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
         sample = rows.select(*keys).sample(sampled_rows / hot_rows, seed=0)
         counts = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= sampled_rows)
-        found = Scratch(rows.sparkSession).pin(counts.drop("count").toDF("_hot_hash"))
+        found = home_of_pins(rows.sparkSession).pin(counts.drop("count").toDF("_hot_hash"))
         if not found.count:
             return NO_KEY
         return cls(found.rows) if can_broadcast(found.count) else EVERY_KEY

@@ -16,7 +16,7 @@ from parcelvault.plans.vault.batches import Batch, FeedBatch
 from parcelvault.plans.vault.rejects import keep_faulty_rows, keep_late_rows
 from parcelvault.session import concurrently
 from parcelvault.sources.inputs import Inputs
-from parcelvault.sources.scratch import Scratch
+from parcelvault.sources.scratch import temporary_pins
 from parcelvault.sources.warehouse import Warehouse
 
 # A batch ends by compacting those of its tables that have more writes than this.
@@ -64,7 +64,7 @@ def _load_batch(
     vault: Warehouse, batch: Batch, tables: Collection[VaultTable]
 ) -> dict[str, Loaded]:
     targets = [target for target in batch.entity.targets if target in tables]
-    with Scratch(vault.spark) as scratch:
+    with temporary_pins(vault.spark) as scratch:
         batch = batch.resolved(targets, scratch)
 
         def load_tables() -> dict[str, Loaded]:
@@ -83,4 +83,4 @@ def _load_batch(
     written = (*(target.table for target in targets), *logs)
     for spec in (*written, vault_rejects(batch.source), loaded_ranges(batch.source)):
         vault.table(spec).compact(MAX_FRAGMENTS)
-    return loaded
+    return {name: Loaded(outcome.added, outcome.closed) for name, outcome in loaded.items()}

@@ -21,7 +21,7 @@ from parcelvault.plans.vault.loading import load_report
 from parcelvault.plans.vault.rejects import forget_late_rows, keep_faulty_rows
 from parcelvault.session import concurrently
 from parcelvault.sources.inputs import Inputs
-from parcelvault.sources.scratch import Scratch
+from parcelvault.sources.scratch import temporary_pins
 from parcelvault.sources.warehouse import Warehouse
 
 
@@ -52,7 +52,7 @@ def vault_backfill(
 def _repair(
     inputs: Inputs, vault: Warehouse, entity: Entity, start: datetime, end: datetime
 ) -> dict[str, Counter]:
-    with Scratch(vault.spark) as scratch:
+    with temporary_pins(vault.spark) as scratch:
         missed = FeedBatch.of(inputs, entity, start, end).resolved(entity.targets, scratch)
         received = _history_of_keys(missed, vault).resolved(with_history(entity.targets), scratch)
 

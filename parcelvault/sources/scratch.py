@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
 from uuid import uuid4
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 
 from parcelvault.sources.files import OwnFolder
 
+_HOME_OF_PINS: ContextVar[Scratch | None] = ContextVar("home_of_pins", default=None)
+
 
 @dataclass(frozen=True)
 class Written:
@@ -75,5 +79,21 @@ class Scratch:
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute rows once and leave them in the shared folder, for a result that is read later."""
-    return Scratch(rows.sparkSession).pin(rows).rows
+    """Compute rows once and leave them in ``home_of_pins``, for a result that is read later."""
+    return home_of_pins(rows.sparkSession).pin(rows).rows
+
+
+def home_of_pins(spark: SparkSession) -> Scratch:
+    """The folder of the enclosing ``temporary_pins``, or else a new one that stays."""
+    return _HOME_OF_PINS.get() or Scratch(spark)
+
+
+@contextmanager
+def temporary_pins(spark: SparkSession) -> Iterator[Scratch]:
+    """A ``Scratch`` that also takes what operators ``pin``, for work that stores its results."""
+    with Scratch(spark) as scratch:
+        token = _HOME_OF_PINS.set(scratch)
+        try:
+            yield scratch
+        finally:
+            _HOME_OF_PINS.reset(token)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from parcelvault.model.tables import TableSpec
 from parcelvault.sources import files
+from parcelvault.sources.scratch import temporary_pins
 from parcelvault.sources.warehouse import Warehouse
 
 
@@ -55,7 +56,8 @@ def run_stream(
         for spec in tables:
             if not labelled.table(spec).has_label():
                 warehouse.table(spec).compact(pace.max_fragments)
-        store(labelled, batch)
+        with temporary_pins(warehouse.spark):
+            store(labelled, batch)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (

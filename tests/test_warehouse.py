@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from parcelvault.model.star import DIM_STATUS
 from parcelvault.model.tables import Field, keyed_table, seen_ids_table, text
 from parcelvault.operators.upserts import merge_distinct_totals, merge_latest, merge_totals
+from parcelvault.session import concurrently
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.schema import SchemaMismatch
-from parcelvault.sources.scratch import Scratch, shared_folder
+from parcelvault.sources.scratch import Scratch, pin, shared_folder, temporary_pins
 from parcelvault.sources.warehouse import DECLARATION_FILE, Warehouse
 from tests.support import frame, tuples
 
@@ -141,6 +142,16 @@ def test_scratch_tables_lie_in_the_shared_folder_until_the_block_ends(spark):
     assert not file.exists()
 
 
+def test_pins_of_any_thread_go_with_the_block_that_makes_them_temporary(spark):
+    def pinned_file() -> Path:
+        return Path(pin(spark.range(5)).inputFiles()[0].removeprefix("file://"))
+
+    with temporary_pins(spark):
+        (inside,) = concurrently(spark, [pinned_file])
+        assert inside.exists()
+    assert pinned_file().exists() and not inside.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -14,7 +14,7 @@ from parcelvault.llm.mixing import mixed_documents
 from parcelvault.llm.secret_samples import labelled_tokens
 from parcelvault.llm.secret_scan import redact_secrets, train_secret_model
 from parcelvault.llm.simhash import drop_near_duplicates
-from parcelvault.sources.scratch import Scratch, pin
+from parcelvault.sources.scratch import Scratch, temporary_pins
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +58,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents and give the packed pieces.
 
     Each stage's rows are written as Parquet under ``spark.checkpoint.dir`` and read back by the
-    next, so a lost executor never costs more than the current stage. Only the last table is left.
+    next, so a lost executor never costs more than the current stage. A table is removed as soon as
+    the next one is written.
     """
-    *preparing, (_, last) = STAGES
-    docs = tables.documents(spark, sf_dir)
-    with Scratch(spark) as scratch:
-        for _, stage in preparing:
-            docs = scratch.pin(stage(spark, docs, sf_dir)).rows
-        return pin(last(spark, docs, sf_dir))
+    docs, earlier = tables.documents(spark, sf_dir), Scratch(spark)
+    for _, stage in STAGES:
+        written = Scratch(spark)
+        with earlier, temporary_pins(spark):
+            docs = written.pin(stage(spark, docs, sf_dir)).rows
+        earlier = written
+    return docs

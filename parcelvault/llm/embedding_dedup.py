@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by a subspace pigeonhole join; ``subspaces`` has the geometry.
 
-Each block is range-joined on a grid, which gets more axes as a label gets more vectors. A pair
-belongs to the first block that has it in range, so the union of the candidates needs no shuffle,
-and it is verified by its exact cosine on the spot. Only counts and spanning forests leave a task.
-Copies are folded first, and crowded cells are split into tiles.
+Each block is range-joined on a grid, which gets more axes as a label gets more vectors, and within
+a cell by the boxes of a k-d tree. A pair belongs to the first block that has it in range, so the
+union of the candidates needs no shuffle, and it is verified by its exact cosine on the spot. Only
+counts and spanning forests leave a task. Copies are folded first, and crowded cells are split.
 """
 
 from collections.abc import Iterator
@@ -16,18 +16,18 @@ from pyspark.sql import functions as F
 
 from parcelvault.functions.frames import record, union_all
 from parcelvault.llm.clusters import Forest, with_least_of_component
-from parcelvault.llm.subspaces import BLOCK_SIZE, Subspaces, unit_vectors
+from parcelvault.llm.subspaces import BLOCK_SIZE, Subspaces, clumps, unit_vectors
 from parcelvault.operators.joins import lookup
 from parcelvault.sources.scratch import Scratch, pin
 
 # At usual thresholds, each axis of the grid makes its cells about so many times smaller.
 _GAIN_PER_AXIS = 3.0
 _PLACEMENTS_AT_ONCE = 2**14
-_PAIRS_AT_ONCE = 2**18
+_CLUMP_ROWS = 128
 
 
 def link_embeddings(
-    vectors: DataFrame, threshold: float = 0.93, tile_rows: int = 2048
+    vectors: DataFrame, threshold: float = 0.93, tile_rows: int = 8192
 ) -> DataFrame:
     """Link every two rows of equal ``label`` whose ``embedding`` cosine is at least ``threshold``.
 
@@ -168,12 +168,14 @@ def _linked_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray
     space, residents = Subspaces(dimension, threshold), pc.sum(tile["resident"]).as_py()
     units = _units(tile["embedding"].combine_chunks())
     points = space.coordinates(units)
-    step = max(_PAIRS_AT_ONCE // len(tile), 1)
-    for start in range(0, residents, step):
-        left = np.arange(start, min(start + step, residents))
-        right = np.arange(residents if turn else start, len(tile))
+    # The rows that a clump of residents has yet to meet. Residents meet in the first turn only.
+    waiting = np.arange(len(tile)) >= (residents if turn else 0)
+    for left in clumps(points[block], np.arange(residents), _CLUMP_ROWS):
+        right = np.flatnonzero(waiting & space.in_range_of_box(points[block, left], points[block]))
         near = space.in_range(points[block, left], points[block, right])
-        near[:, : len(left)] &= left[:, None] < right[: len(left)]
+        waiting[left] = False
+        own = ~waiting[right]
+        near[:, own] &= left[:, None] < right[own]
 
         # From here on, only the few rows and columns that hold a candidate take part.
         rows, columns = near.any(axis=1), near.any(axis=0)

@@ -9,6 +9,7 @@ task decides alike whether a block has a pair in range. The range is widened by
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,17 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt(np.square(scaled).cumsum(axis=1)[:, -1:])
 
 
+def clumps(points: np.ndarray, rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The ``rows`` in groups of at most ``size`` nearby points: the leaves of a k-d tree."""
+    if len(rows) > size:
+        own = points[rows]
+        order = np.argsort(own[:, own.var(axis=0).argmax()], kind="stable")
+        for half in np.array_split(rows[order], 2):
+            yield from clumps(points, half, size)
+    elif len(rows):
+        yield rows
+
+
 @dataclass(frozen=True)
 class Subspaces:
     """The blocks for vectors of one ``dimension``, and their range at a cosine ``threshold``."""
@@ -61,6 +73,11 @@ class Subspaces:
         products += slack[:, None]
         return products >= np.square(right).sum(axis=1) / 2
 
+    def in_range_of_box(self, clump: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """For each point, whether it is in range of the box around a clump of the same block."""
+        gaps = points - points.clip(clump.min(axis=0), clump.max(axis=0))
+        return np.einsum("pa,pa->p", gaps, gaps) <= self.radius**2
+
     def cells(self, points: np.ndarray, axes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """On a grid over the first ``axes``: points, the cells they go to, and which is their own.
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from parcelvault.llm.batches import flat_bytes, map_texts, slices, surrounded
 from parcelvault.llm.columns import whole_text
+from parcelvault.llm.ranking import heaviest
 from parcelvault.operators.joins import lookup
 from parcelvault.sources.scratch import Scratch
 
@@ -122,8 +123,10 @@ def train_language_models(
     partial = labelled.mapInArrow(count, "lang string, gram long, count long")
     longest = partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     with Scratch(docs.sparkSession) as scratch:
-        nodes = _commonest_nodes(scratch.pin(longest).rows, max_order, max_nodes)
-        found = scratch.pin(nodes).rows.toArrow()
+        nodes = scratch.pin(_all_orders(scratch.pin(longest).rows, max_order)).rows
+        # Shorter grams win ties, so no gram is kept without its suffixes.
+        kept = heaviest(nodes, F.col("share"), ["order", "gram", "lang"], max_nodes)
+        found = scratch.pin(kept.drop("share")).rows.toArrow()
     trees = {}
     for lang in sorted(found["lang"].unique().to_pylist()):
         own = found.filter(pc.equal(found["lang"], lang))
@@ -158,16 +161,15 @@ def predict_language(text: Column | str, models: LanguageModels) -> Column:
     return map_texts(text, predict, "struct<lang_pred string, score double, bits_per_byte double>")
 
 
-def _commonest_nodes(longest: DataFrame, max_order: int, max_nodes: int) -> DataFrame:
-    """Sum the longest grams into all shorter ones. A gram never outranks its own suffix."""
+def _all_orders(longest: DataFrame, max_order: int) -> DataFrame:
+    """Sum the longest grams into all shorter ones, each with its ``share`` of the language."""
     orders = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max_order)))
     marker = F.expr("shiftleft(1L, int(8 * (`order` + 1)))")
     suffix = marker + F.col("gram") % marker
     suffixes = longest.withColumn("order", orders).withColumn("gram", suffix)
     nodes = suffixes.groupBy("lang", "order", "gram").agg(F.sum("count").alias("count"))
     sized = lookup(nodes, longest.groupBy("lang").agg(F.sum("count").alias("bytes")), "lang")
-    ranked = sized.orderBy((F.col("count") / F.col("bytes")).desc(), "order", "gram", "lang")
-    return ranked.limit(max_nodes).drop("bytes")
+    return sized.withColumn("share", F.col("count") / F.col("bytes")).drop("bytes")
 
 
 def _suffix(grams: np.ndarray, size: np.ndarray | int) -> np.ndarray:

@@ -65,7 +65,7 @@ def test_odd_rows_and_their_other_columns_pass_unchanged(spark):
 
 
 @pytest.mark.parametrize("corpus", ["delivered", "odd_corpus"])
-def test_the_job_returns_what_its_statement_does(request, spark, corpus, capsys):
+def test_the_rules_agree_with_their_statement(request, spark, corpus, capsys):
     folder = request.getfixturevalue(corpus)
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")

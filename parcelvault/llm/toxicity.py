@@ -42,10 +42,10 @@ def train_toxicity_model(
     which copies count once. Null labels are ignored; without any the model stays untrained.
     """
     sample = labelled_sample(docs, labels, "toxic", max_examples, max_bytes)
-    spread = sample.repartition(shuffle_partitions(docs.sparkSession), "text")
-    distinct = spread.groupBy("text", "label").agg(F.min("example").alias("example"))
+    distinct = sample.groupBy("text", "label").agg(F.min("example").alias("example"))
+    spread = distinct.repartition(shuffle_partitions(docs.sparkSession), "example")
     with Scratch(docs.sparkSession) as scratch:
-        examples = scratch.pin(distinct).rows
+        examples = scratch.pin(spread).rows
         model = ToxicityModel(learn_lexicon(examples))
         rows = examples.select("example", "label", *_features("text", model.lexicon)).collect()
     table = np.array(sorted(rows), float).reshape(-1, 2 + len(model.coefficients))

@@ -14,7 +14,7 @@ build button byte cache calendar callback channel check child class click client
 collection column command common compare component config configuration connection constant
 container content context controller convert copy count create current custom data database date
 debug default delete dependency description development dialog directory dispatch display document
-download driver dynamic edit element empty enable encode engine entity environment error event
+download dynamic edit element empty enable encode engine entity environment error event
 example exception execute export expression extension factory field file filter find first format
 framework from function generate get global graph group handler hash header height helper history
 http identifier image implementation import index information initialize input insert install
@@ -37,6 +37,7 @@ _PROGRAM_TEXTS = 40
 
 _PLAIN_WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][a-z]*+(?![A-Za-z0-9+/_=-])"
 _MIN_DRAW, _MAX_DRAW = 20, 40
+_SAMPLE_TASKS = 8
 
 
 def labelled_tokens(docs: DataFrame, max_examples: int = 300, max_bytes: int = 2**19) -> DataFrame:
@@ -51,7 +52,9 @@ def labelled_tokens(docs: DataFrame, max_examples: int = 300, max_bytes: int = 2
     program_words = F.split(F.lit(" ".join(_PROGRAM_WORDS.split())), " ")
     drawn = F.transform(program_words, lambda word: record(draw=F.xxhash64(word, "id"), word=word))
     programs = docs.sparkSession.range(-_PROGRAM_TEXTS, 0).select("id", F.sort_array(drawn)["word"])
-    texts = corpus.union(programs).toDF("example", "words").repartition("example")
+    texts = corpus.union(programs).toDF("example", "words")
+    # The texts are small but give many tokens each, so the number of tasks is fixed here.
+    texts = texts.repartition(_SAMPLE_TASKS, "example")
 
     threes = F.transform("words", lambda _, i: F.array_join(F.slice("words", i + 1, 3), " "))
     phrases = texts.select("example", F.posexplode(threes).alias("at", "phrase"))

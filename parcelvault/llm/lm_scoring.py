@@ -20,6 +20,7 @@ from parcelvault.functions.frames import union_all
 from parcelvault.llm.batches import slices, split_words, surrounded
 from parcelvault.llm.columns import whole_text
 from parcelvault.llm.lattice import END_TOKEN, UnigramModel
+from parcelvault.llm.ranking import heaviest
 from parcelvault.operators.joins import lookup
 from parcelvault.session import shuffle_partitions
 from parcelvault.sources.scratch import Scratch, pin
@@ -58,7 +59,7 @@ def score_documents(
     docs: DataFrame,
     vocabulary: UnigramModel,
     held_out: Column,
-    adaptation_rounds: int = 2,
+    adaptation_passes: int = 2,
     prior_weight: float = 10_000,
     common_tokens: int = 200_000,
 ) -> DataFrame:
@@ -72,8 +73,8 @@ def score_documents(
     * ``score``: log10 probability summed over all segmentations into the vocabulary's pieces.
 
     The pieces never change. Their probabilities are adapted to all training texts by
-    ``adaptation_rounds`` of expectation maximisation, in which the vocabulary's own count as
-    ``prior_weight`` observed pieces; with 0 rounds they are used as they are.
+    ``adaptation_passes`` of expectation maximisation, in which the vocabulary's own count as
+    ``prior_weight`` observed pieces; with 0 passes they are used as they are.
 
     The scores of the ``common_tokens`` commonest short tokens are broadcast, and all others are
     joined. That keeps frequent words out of the shuffle and changes no result.
@@ -92,7 +93,7 @@ def score_documents(
         size, kinds = counts.totals["size"] or 0, counts.totals["kinds"]
         spread = counts.rows.repartition(shuffle_partitions(docs.sparkSession), "token")
         model = vocabulary
-        for _ in range(adaptation_rounds):
+        for _ in range(adaptation_passes):
             model = vocabulary.adapted(_piece_counts(spread, model), prior_weight)
 
         scored = _with_lattice_score(spread, model).withColumns(
@@ -164,7 +165,7 @@ def _summed_over_texts(
 ) -> DataFrame:
     """Each text's sums of the tokens' measures: common ones at once, the rare ones by a join."""
     short = scored.where(F.octet_length("token") <= _MAX_COMMON_TOKEN_BYTES)
-    commonest = short.orderBy(F.desc("seen"), "token").limit(common_tokens)
+    commonest = heaviest(short, F.col("seen"), ["token"], common_tokens)
     # Written first, so that the best of each partition are merged on an executor.
     common = scratch.pin(commonest.select("token", *_MEASURES)).rows.toArrow().combine_chunks()
 

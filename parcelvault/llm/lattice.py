@@ -15,7 +15,11 @@ from parcelvault.llm.batches import flat_bytes, runs, surrounded
 # Stands for the end of a text. Words have A-Z in lower case, so none can equal it.
 END_TOKEN = "END"
 
-_NO_PIECE = -1
+# Where no piece fits the probability is 0. A step through the padding after a word has 1.
+_NO_PIECE, _PADDING = -1, -2
+
+# UTF-8 never uses this byte, so no piece reaches from a word into its padding.
+_PADDING_BYTE = 0xFF
 
 
 @dataclass(frozen=True)
@@ -64,7 +68,7 @@ class UnigramModel:
         for members, pieces in self._lattices(tokens):
             weights = self._weights(pieces)
             before, after = _forward(weights), _backward(weights)
-            size, start, word = np.nonzero(pieces != _NO_PIECE)
+            size, start, word = np.nonzero(pieces >= 0)
             through = before[start, word] + weights[size, start, word]
             shares = np.exp(through + after[start + size + 1, word] - before[-1, word])
             uses = shares * counts[members][word]
@@ -72,18 +76,26 @@ class UnigramModel:
         return totals
 
     def _weights(self, pieces: np.ndarray) -> np.ndarray:
-        return np.append(self.log_probs, -np.inf)[pieces]
+        return np.append(self.log_probs, [0, -np.inf])[pieces]
 
     def _lattices(self, tokens: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For the words of each length: their indexes, and the piece by size, start and word."""
+        """For words of similar length: their indexes, and the piece by size, start and word.
+
+        Lengths are rounded up in steps of a fifth, so that long words too are worked on together.
+        """
         data, offsets = flat_bytes(surrounded(tokens, before=" "))
         lengths = np.diff(offsets)
+        bands = np.ceil(np.emath.logn(1.2, lengths))
         words = np.flatnonzero(~_is_end(tokens))
-        words = words[np.argsort(lengths[words], kind="stable")]
-        for first, last in runs(lengths[words]):
+        words = words[np.argsort(bands[words], kind="stable")]
+        for first, last in runs(bands[words]):
             members = words[first:last]
-            spelled = data[offsets[members] + np.arange(lengths[members[0]])[:, None]]
-            yield members, self._pieces(spelled)
+            places = np.arange(lengths[members].max())[:, None]
+            is_padding = places >= lengths[members]
+            spelled = data.take(offsets[members] + places, mode="clip")
+            pieces = self._pieces(np.where(is_padding, _PADDING_BYTE, spelled))
+            pieces[0, is_padding] = _PADDING
+            yield members, pieces
 
     def _pieces(self, spelled: np.ndarray) -> np.ndarray:
         """Walk the trie from every position of every word at once."""

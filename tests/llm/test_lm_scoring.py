@@ -15,7 +15,7 @@ from tests.support import in_order, tuples
 
 PIECES = {b" ": 1, b"a": 4, b"b": 3, b" a": 2, b"ab": 5, b"ba": 1, b"abab": 2, b" abba": 1}
 TOY = UnigramModel.of(PIECES, end=1)
-WORDS = ["a", "b", "ab", "abba", "ababab", "bbbb", "aabab"]
+WORDS = ["a", "b", "ab", "abba", "ababab", "bbbb", "aabab", *("ab" * 6 + "a" * n for n in range(4))]
 
 
 @pytest.fixture(scope="module")
@@ -50,8 +50,9 @@ def test_expected_counts_weigh_each_segmentation_by_its_probability():
 
 
 def test_a_very_long_word_does_not_underflow():
-    (found,) = TOY.log_marginals(pa.array(["b" * 5000]))
-    assert found == pytest.approx(math.log(1 / 20) + 5000 * math.log(3 / 20))
+    lengths = np.array([5000, 4999, 4700])
+    found = TOY.log_marginals(pa.array(["b" * length for length in lengths]))
+    assert found == pytest.approx(math.log(1 / 20) + lengths * math.log(3 / 20))
 
 
 def test_the_vocabulary_is_a_distribution_that_prefers_real_words(vocabulary):

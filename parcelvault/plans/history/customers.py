@@ -97,7 +97,8 @@ def dim_customer_history(
     spark: SparkSession, data_dir: str, target: str | None = None, vault: str | None = None
 ) -> DataFrame:
     """Store a customer dimension with validity ranges, merged from both satellites."""
-    rows = merged_history(_versions(history_in(spark, data_dir, vault)), "customer_id")
+    history = history_in(spark, data_dir, vault)
+    rows = merged_history(_versions(history), "customer_id", history.hot_keys(HUB_CUSTOMER))
     return Warehouse(spark, target).table(DIM_CUSTOMER_HISTORY).replace(rows).rows
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from parcelvault.model.vault import entities_filling
 from parcelvault.model.vault_types import BUSINESS_KEY, Hub, Link, Satellite, VaultTable
+from parcelvault.operators.hot_keys import HotKeys
 from parcelvault.operators.hubs_links import hub_rows
 from parcelvault.operators.joins import lookup
 from parcelvault.operators.satellites import complete_rows, version_timeline, versions
@@ -43,10 +44,14 @@ class StoredHistory:
         rows = stored_versions(self.vault, satellite)
         return Timeline.of(rows, [satellite.hub.table.key], ["load_dts"])
 
+    def hot_keys(self, hub: Hub) -> HotKeys | None:
+        """The hub's hot business keys, if they are cheaper to find than among the versions."""
+        return None
+
 
 @dataclass(frozen=True)
 class FeedHistory:
-    """What a vault would hold after one load of the whole feeds, computed without storing it."""
+    """What ``StoredHistory`` would give after one load of the whole feeds, without storing it."""
 
     inputs: Inputs
 
@@ -64,6 +69,9 @@ class FeedHistory:
     def timeline(self, satellite: Satellite) -> Timeline:
         return version_timeline(complete_rows(self._feed_of(satellite), satellite), satellite)
 
+    def hot_keys(self, hub: Hub) -> HotKeys | None:
+        return HotKeys.of(self._feed_of(hub), [BUSINESS_KEY])
+
     def _feed_of(self, table: VaultTable) -> DataFrame:
         (entity,) = entities_filling([table])
         return stage_feed(self.inputs, entity)

@@ -74,8 +74,9 @@ def drop_near_duplicates(
     """
     with Scratch(docs.sparkSession) as scratch:
         groups = _groups(docs, shingle_words, max_distance, tile_rows, scratch)
-        keepers = pin(groups.where("member = least").select(F.col("member").alias("key")))
-    kept = keyed_rows(docs, _member()).join(keepers, "key", "semi")
+        keepers = pin(groups.select(F.col("least").cast("string").alias("key")).distinct())
+    # After an inner join on a plain column, picking among repeated rows needs no second shuffle.
+    kept = keyed_rows(docs, _member().cast("string")).join(keepers, "key")
     others = F.col("row").dropFields("text").cast("string")
     return top_per(kept, ["key"], [F.xxhash64(others)], 1, "position").select("row.*")
 

@@ -51,7 +51,10 @@ def remove_frequent_lines(docs: DataFrame, limits: LineLimits = LineLimits()) ->
         "removed_words": F.coalesce(verdict["words"], F.lit(0)),
         "depleted": F.coalesce(verdict["depleted"], F.lit(True)),
     }
-    judged = docs.join(verdicts, document_key() == key, "left")
+    # The key is computed first, or the join would shuffle the texts for it. It waits under a name
+    # that is replaced anyway, so no input column is in its way.
+    keyed = docs.withColumn("clean_text", document_key())
+    judged = keyed.join(verdicts, F.col("clean_text") == key, "left")
     return judged.withColumns(results).drop(key, verdict)
 
 

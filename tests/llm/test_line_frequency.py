@@ -65,7 +65,8 @@ def test_odd_rows_and_their_other_columns_pass_unchanged(spark):
 
 
 @pytest.mark.parametrize("corpus", ["delivered", "odd_corpus"])
-def test_the_rules_agree_with_their_statement(request, spark, corpus, capsys):
+def test_the_rules_agree_with_their_statement(request, spark, corpus, capsys, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     folder = request.getfixturevalue(corpus)
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
@@ -73,4 +74,6 @@ def test_the_rules_agree_with_their_statement(request, spark, corpus, capsys):
     result = line_frequency_rules(spark, folder)
     assert_same_rows(result, expected)
     result.explain()
-    assert "Python" not in capsys.readouterr().out
+    plan = capsys.readouterr().out
+    assert "Python" not in plan
+    assert "text#" not in plan[: plan.index("Exchange")].replace("clean_text#", "")

@@ -1,18 +1,15 @@
-"""Language identification by prediction by partial matching (PPM, method C with exclusion).
+"""Language identification by prediction by partial matching.
 
-Each language has a tree of byte contexts. A byte is coded in the longest context that has seen it,
-after an escape from every longer one; the statistics stay frozen while a text is coded. The
-language with the shortest code wins (Teahan, "Text classification and segmentation using minimum
-cross-entropy", 2000).
+Each language has a tree of byte contexts, and the one that gives a text the shortest code wins
+(Teahan, "Text classification and segmentation using minimum cross-entropy", 2000).
 
-A run of bytes is held as one integer: a leading 1 and then the bytes, the latest last. The empty
-context is thus 1, and ``gram >> 8`` is the context in which a gram's last byte was seen.
+The trees are a table of counts. If it is small, every executor holds it and no text is shuffled.
+Otherwise it stays distributed: a text's code is the sum of those of its grams, so each distinct
+gram is coded once, beside the branches that it needs, and the results are joined to the texts.
 """
 
-from __future__ import annotations
-
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -21,117 +18,69 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelvault.llm.batches import flat_bytes, map_texts, slices, surrounded
-from parcelvault.llm.columns import whole_text
+from parcelvault.functions.frames import record, union_all
+from parcelvault.llm.batches import map_texts, slices
+from parcelvault.llm.columns import given, whole_text
+from parcelvault.llm.context_trees import LanguageModels, byte_grams
 from parcelvault.llm.ranking import heaviest
 from parcelvault.operators.joins import lookup
-from parcelvault.sources.scratch import Scratch
+from parcelvault.sources.scratch import Scratch, Written, pin
 
 UNDETERMINED = "und"
 
 _MAX_ORDER = 6
 _COUNT_SLICE_BYTES = 8 * 2**20
-_GRAMS_AT_ONCE = 2**20
+_GRAMS_PER_SHARD = 2**13
 
 
-@dataclass(frozen=True)
-class ContextTree:
-    """One language's frozen statistics. Every array ends in a 0 that stands for "not seen".
+def identify_languages(
+    docs: DataFrame, training: DataFrame, max_order: int = 3, broadcast_nodes: int = 2_000_000
+) -> DataFrame:
+    """Each row's ``doc_id`` and the fields of ``predict_language``, under unpruned trees.
 
-    A context has a ``total`` count, a number of different next bytes, ``kinds``, which is also
-    the count of its escape, and the count that those bytes have in the next shorter context, where
-    an escape leaves them ``excluded``.
-    """
+    The trees count every byte of every ``text`` of ``training``, by ``lang``. Rows with a null
+    language or a null or empty text teach nothing, and repeated rows count each time. No more than
+    ``broadcast_nodes`` counts or code lengths are broadcast and the rest is joined, which changes
+    no result.
 
-    grams: pd.Index
-    counts: np.ndarray
-    contexts: pd.Index
-    total: np.ndarray
-    kinds: np.ndarray
-    excluded: np.ndarray
-
-    @classmethod
-    def of(cls, grams: np.ndarray, orders: np.ndarray, counts: np.ndarray) -> ContextTree:
-        """From the counts of grams of every order, among them each one's shorter suffixes."""
-        index, counts = pd.Index(grams), np.append(counts, 0)
-        context_of, contexts = pd.factorize(grams >> 8)
-        shorter = counts[index.get_indexer(_suffix(grams, orders))]
-        total, kinds, excluded = (
-            np.bincount(context_of, weights, len(contexts) + 1)
-            for weights in (counts[:-1], None, shorter)
-        )
-        return cls(index, counts, pd.Index(contexts), total, kinds, excluded)
-
-    def code_lengths(self, grams: np.ndarray, max_order: int) -> np.ndarray:
-        """The bits that code the last byte of each gram after the bytes before it."""
-        probability = np.ones(len(grams))
-        pending, excluded = np.arange(len(grams)), 0
-        for order in range(max_order, -1, -1):
-            suffixes = _suffix(grams[pending], order + 1)
-            context = self.contexts.get_indexer(suffixes >> 8)
-            count, kinds = self.counts[self.grams.get_indexer(suffixes)], self.kinds[context]
-            whole = self.total[context] - excluded + kinds
-            # A context that was never seen is passed at no cost: 1 / 1.
-            probability[pending] *= np.where(count, count, kinds).clip(1) / whole.clip(1)
-            pending, excluded = pending[count == 0], self.excluded[context[count == 0]]
-        seen_bytes = self.kinds[self.contexts.get_indexer([1])[0]]
-        probability[pending] /= 256 - seen_bytes
-        return -np.log2(probability)
-
-
-@dataclass(frozen=True)
-class LanguageModels:
-    """The context trees by language, sorted, and the length of their longest contexts."""
-
-    trees: dict[str, ContextTree]
-    max_order: int
-
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits of each whole text, by text and language."""
-        bits = np.zeros((len(texts), len(self.trees)))
-        for grams, owners in _grams(texts, self.max_order):
-            codes, distinct = pd.factorize(grams)
-            firsts = np.flatnonzero(np.diff(owners, prepend=-1))
-            for language, tree in enumerate(self.trees.values()):
-                by_byte = tree.code_lengths(distinct, self.max_order)[codes]
-                bits[owners[firsts], language] += np.add.reduceat(by_byte, firsts)
-        return bits
+    Null, letterless and long texts and ties are treated as in ``predict_language``. Rows with null
+    or repeated ids each get a result, other columns are ignored, and an empty table gives no rows.
+    """
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    with Scratch(docs.sparkSession) as scratch:
+        nodes = _nodes(training, max_order, scratch)
+        if nodes.count <= broadcast_nodes:
+            found = predict_language("text", _in_memory(nodes.rows, max_order))
+            return texts.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
+        languages = sorted(lang for (lang,) in nodes.rows.select("lang").distinct().collect())
+        grams = scratch.pin(_gram_counts(texts.withColumn("lang", F.lit(UNDETERMINED)), max_order))
+        coded = scratch.pin(_coded_grams(grams, nodes.rows, languages, max_order)).rows
+        commonest = heaviest(coded, F.col("count"), ["gram"], broadcast_nodes // len(languages))
+        common = scratch.pin(commonest).rows.toArrow()
+        partial = _common_sums(texts, common, len(languages), max_order)
+        # Once written, the numbers tell rows apart whatever their ids are.
+        partial = scratch.pin(partial.withColumn("row", F.monotonically_increasing_id())).rows
+        found = _verdict(F.col("bits"), F.col("size"), languages).alias("found")
+        sums = _with_rare_grams(partial, coded, len(languages))
+        return pin(sums.select("doc_id", found).select("doc_id", "found.*"))
 
 
 def train_language_models(
     docs: DataFrame, max_order: int = 3, max_nodes: int = 2_000_000
 ) -> LanguageModels:
-    """Count every byte of every ``text`` in its contexts, for each ``lang``.
+    """The trees of ``identify_languages`` as a portable model, for streams and column filters.
 
-    Rows with a null language or a null or empty text teach nothing, and repeated rows count each
-    time. ``max_nodes`` bounds the trees together, which every executor must hold. Beyond it, the
-    grams that are rarest in their language are pruned, and their bytes are coded through an escape.
+    It has at most ``max_nodes`` nodes. Beyond that, the grams that are rarest in their language
+    are pruned, and their bytes are coded through an escape.
     """
-    if not 0 <= max_order <= _MAX_ORDER:
-        raise ValueError(f"max_order must be between 0 and {_MAX_ORDER}")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", _COUNT_SLICE_BYTES):
-            for lang in part["lang"].unique():
-                texts = part["text"].filter(pc.equal(part["lang"], lang))
-                for grams, _ in _grams(texts, max_order):
-                    distinct, counts = np.unique(grams, return_counts=True)
-                    langs = pa.repeat(lang, len(distinct))
-                    yield pa.record_batch({"lang": langs, "gram": distinct, "count": counts})
-
-    labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
-    partial = labelled.mapInArrow(count, "lang string, gram long, count long")
-    longest = partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     with Scratch(docs.sparkSession) as scratch:
-        nodes = scratch.pin(_all_orders(scratch.pin(longest).rows, max_order)).rows
+        nodes = _nodes(docs, max_order, scratch).rows
+        sizes = nodes.where(F.col("order") == 0).groupBy("lang").agg(F.sum("count").alias("bytes"))
+        share = F.col("count") / F.col("bytes")
         # Shorter grams win ties, so no gram is kept without its suffixes.
-        kept = heaviest(nodes, F.col("share"), ["order", "gram", "lang"], max_nodes)
-        found = scratch.pin(kept.drop("share")).rows.toArrow()
-    trees = {}
-    for lang in sorted(found["lang"].unique().to_pylist()):
-        own = found.filter(pc.equal(found["lang"], lang))
-        trees[lang] = ContextTree.of(*(own[name].to_numpy() for name in ("gram", "order", "count")))
-    return LanguageModels(trees, max_order)
+        kept = heaviest(lookup(nodes, sizes, "lang"), share, ["order", "gram", "lang"], max_nodes)
+        return _in_memory(scratch.pin(kept.drop("bytes")).rows, max_order)
 
 
 def predict_language(text: Column | str, models: LanguageModels) -> Column:
@@ -142,54 +91,118 @@ def predict_language(text: Column | str, models: LanguageModels) -> Column:
     Texts of any length are coded whole. No other column is read, so repeated rows get the same
     answer, other nulls and names do not matter, and an empty table stays empty.
     """
+    bits = map_texts(text, lambda texts: _as_lists(models.code_lengths(texts)), "array<double>")
+    return _verdict(bits, _size_if_lettered(whole_text(text)), list(models.trees))
+
+
+def _verdict(bits: Column, size: Column, languages: list[str]) -> Column:
+    """From a text's code length in each language, and its size if it has a letter."""
+
+    def shortest(lengths: Column) -> Column:
+        least = F.array_min(lengths)
+        odds = F.aggregate(lengths, F.lit(0.0), lambda total, it: total + F.pow(2.0, least - it))
+        names = F.lit(languages).cast("array<string>")
+        name = F.get(names, F.array_position(lengths, least).cast("int") - 1)
+        return record(lang_pred=name, score=1 / odds, bits_per_byte=least / size)
+
+    unknown = record(lang_pred=F.lit(UNDETERMINED), score=F.lit(0.0), bits_per_byte=F.lit(None))
+    return F.when(size.isNotNull() & bool(languages), given(bits, shortest)).otherwise(unknown)
 
-    def predict(texts: pa.Array) -> pa.Array:
-        no_letter = ~pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        unknown = no_letter | (not models.trees)
-        bits = models.code_lengths(texts) if models.trees else np.zeros((len(texts), 1))
-        least = bits.min(axis=1)
-        names = pa.array([UNDETERMINED, *models.trees])
-        fields = {
-            "lang_pred": names.take(np.where(unknown, 0, 1 + bits.argmin(axis=1))),
-            "score": np.where(unknown, 0, 1 / np.exp2(least[:, None] - bits).sum(axis=1)),
-            "bits_per_byte": pa.array(
-                least / pc.binary_length(texts).to_numpy().clip(1), mask=unknown
-            ),
-        }
-        return pa.record_batch(fields).to_struct_array()
-
-    return map_texts(text, predict, "struct<lang_pred string, score double, bits_per_byte double>")
-
-
-def _all_orders(longest: DataFrame, max_order: int) -> DataFrame:
-    """Sum the longest grams into all shorter ones, each with its ``share`` of the language."""
+
+def _size_if_lettered(text: Column) -> Column:
+    return F.when(text.rlike(r"\p{L}"), F.octet_length(text))
+
+
+def _gram_counts(texts: DataFrame, max_order: int) -> DataFrame:
+    """The ``count`` of each longest ``gram`` in each ``lang``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", _COUNT_SLICE_BYTES):
+            for lang in part["lang"].unique():
+                own = part["text"].filter(pc.equal(part["lang"], lang))
+                for grams, _ in byte_grams(own, max_order):
+                    distinct, counts = np.unique(grams, return_counts=True)
+                    langs = pa.repeat(lang, len(distinct))
+                    yield pa.record_batch({"lang": langs, "gram": distinct, "count": counts})
+
+    partial = texts.select("lang", "text").mapInArrow(count, "lang string, gram long, count long")
+    return partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+
+
+def _nodes(docs: DataFrame, max_order: int, scratch: Scratch) -> Written:
+    """The trees: the longest grams of each language, summed into those of every ``order``."""
+    if not 0 <= max_order <= _MAX_ORDER:
+        raise ValueError(f"max_order must be between 0 and {_MAX_ORDER}")
+    labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
+    suffixes = _suffixes(_gram_counts(labelled, max_order), max_order)
+    return scratch.pin(suffixes.groupBy("lang", "order", "gram").agg(F.sum("count").alias("count")))
+
+
+def _suffixes(grams: DataFrame, max_order: int) -> DataFrame:
+    """Each row once for every ``order``, with the context of its ``gram`` cut to that length."""
     orders = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max_order)))
     marker = F.expr("shiftleft(1L, int(8 * (`order` + 1)))")
-    suffix = marker + F.col("gram") % marker
-    suffixes = longest.withColumn("order", orders).withColumn("gram", suffix)
-    nodes = suffixes.groupBy("lang", "order", "gram").agg(F.sum("count").alias("count"))
-    sized = lookup(nodes, longest.groupBy("lang").agg(F.sum("count").alias("bytes")), "lang")
-    return sized.withColumn("share", F.col("count") / F.col("bytes")).drop("bytes")
+    return grams.withColumn("order", orders).withColumn("gram", marker + F.col("gram") % marker)
 
 
-def _suffix(grams: np.ndarray, size: np.ndarray | int) -> np.ndarray:
-    marker = np.int64(1) << 8 * size
-    return marker | grams & (marker - 1)
+def _in_memory(nodes: DataFrame, max_order: int) -> LanguageModels:
+    found = nodes.toArrow()
+    return LanguageModels.of(found, found["lang"].unique().to_pylist(), max_order)
 
 
-def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every byte with its context, and the index of its text, in parts of bounded size.
+def _coded_grams(
+    grams: Written, nodes: DataFrame, languages: list[str], max_order: int
+) -> DataFrame:
+    """Each ``gram`` with its ``count``, and the ``bits`` of its last byte in every language.
 
-    A text starts in a context of spaces.
+    Grams are dealt into shards by context. A shard gets the branches of those contexts and of their
+    suffixes, which have at most 256 nodes a language however often they were seen.
     """
-    data, offsets = flat_bytes(surrounded(texts, before=" " * order))
-    is_text = np.ones(len(data), bool)
-    is_text[offsets[:-1, None] + np.arange(order)] = False
-    for start in range(order, len(data), _GRAMS_AT_ONCE):
-        end = min(start + _GRAMS_AT_ONCE, len(data))
-        grams = np.ones(end - start, np.int64)
-        for back in range(order, -1, -1):
-            grams <<= 8
-            grams |= data[start - back : end - back]
-        owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets.clip(start, end)))
-        yield grams[is_text[start:end]], owners[is_text[start:end]]
+
+    def code(own: pa.Table, branches: pa.Table) -> pa.Table:
+        trees = LanguageModels.of(branches, languages, max_order).trees.values()
+        bits = [tree.code_lengths(own["gram"].to_numpy(), max_order) for tree in trees]
+        return own.select(["gram", "count"]).append_column("bits", _as_lists(np.transpose(bits)))
+
+    context = F.shiftright("gram", 8).alias("context")
+    shard = F.pmod(F.xxhash64(context), F.lit(math.ceil(grams.count / _GRAMS_PER_SHARD) or 1))
+    dealt = grams.rows.select(shard.alias("shard"), "gram", "count")
+    needed = _suffixes(dealt, max_order).select(F.col("shard").alias("reader"), context).distinct()
+    branches = needed.join(nodes.select("*", context), "context")
+    both = dealt.groupBy("shard").cogroup(branches.groupBy("reader"))
+    return both.applyInArrow(code, "gram long, count long, bits array<double>")
+
+
+def _common_sums(texts: DataFrame, common: pa.Table, languages: int, max_order: int) -> DataFrame:
+    """Each text's ``size``, the ``bits`` of its common grams, and the ``rare`` ones still to add."""
+    known, costs = common["gram"].to_numpy(), pc.list_flatten(common["bits"]).to_numpy()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, table = pd.Index(known), np.append(costs, np.zeros(languages)).reshape(-1, languages)
+        for part in slices(batches, "text"):
+            bits, rare = np.zeros((len(part), languages)), [np.empty((2, 0), np.int64)]
+            for grams, owners in byte_grams(part["text"], max_order):
+                found = index.get_indexer(grams)
+                bits += np.transpose([np.bincount(owners, of[found], len(part)) for of in table.T])
+                rare.append(np.stack([grams[found < 0], owners[found < 0]]))
+            grams, owners = np.hstack(rare)
+            starts = np.searchsorted(owners, np.arange(len(part) + 1))
+            sums = {"bits": _as_lists(bits), "rare": pa.ListArray.from_arrays(starts, grams)}
+            yield pa.record_batch({"doc_id": part["doc_id"], "size": part["size"], **sums})
+
+    sized = texts.withColumn("size", _size_if_lettered(F.col("text")))
+    schema = f"{sized.drop('text').schema.toDDL()}, bits array<double>, rare array<long>"
+    return sized.mapInArrow(add_up, schema)
+
+
+def _with_rare_grams(partial: DataFrame, coded: DataFrame, languages: int) -> DataFrame:
+    rare = lookup(partial.select("row", F.explode("rare").alias("gram")), coded, "gram", "inner")
+    terms = union_all([partial.drop("rare"), rare.select("row", "bits")])
+    return terms.groupBy("row").agg(
+        *(F.max(name).alias(name) for name in ("doc_id", "size")),
+        F.array(*(F.sum(F.col("bits")[language]) for language in range(languages))).alias("bits"),
+    )
+
+
+def _as_lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(rows.shape[1] * np.arange(len(rows) + 1), rows.ravel())

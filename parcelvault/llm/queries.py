@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelvault.llm import tables
 from parcelvault.llm.byte_cnn import ByteCnn, quality_score, train_quality_classifier
 from parcelvault.llm.embedding_dedup import link_embeddings
-from parcelvault.llm.language_id import predict_language, train_language_models
+from parcelvault.llm.language_id import identify_languages
 from parcelvault.llm.line_frequency import remove_frequent_lines
 from parcelvault.llm.lm_scoring import read_vocabulary, score_documents
 from parcelvault.llm.mixing import Mix, in_rotation, plan_mix
@@ -76,9 +76,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, and how sure that is."""
     docs, held_out = tables.documents(spark, data_dir), tables.in_fold(*_LANGUAGE_FOLD)
-    found = predict_language("text", train_language_models(docs.where(~held_out)))
-    predicted = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
-    return predicted.select("doc_id", "held_out", "found.*")
+    found = identify_languages(docs, training=docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

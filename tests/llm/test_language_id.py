@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from parcelvault.llm import language_id, tables
-from parcelvault.llm.language_id import predict_language, train_language_models
+from parcelvault.llm import context_trees, language_id, tables
+from parcelvault.llm.language_id import identify_languages, predict_language, train_language_models
 from parcelvault.llm.queries import language_predictions
 from tests.llm.corpora import ODD_TEXTS, ODDEST_DOCUMENTS, applied, document, frame_of, prose
+from tests.support import in_order, tuples
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,7 @@ def bits_by_hand(counts, contexts, byte):
 
 
 def test_code_lengths_are_exact_wherever_the_texts_are_cut(models, monkeypatch):
-    monkeypatch.setattr(language_id, "_GRAMS_AT_ONCE", 97)
+    monkeypatch.setattr(context_trees, "_GRAMS_AT_ONCE", 97)
     texts = [prose("unseen"), "Qu'ils zz", *(text for text in ODD_TEXTS[1:] if len(text) < 5000)]
     expected = [
         [sum(bits_by_hand(counts, *seen) for seen in contexts_of(text)) for text in texts]
@@ -54,6 +55,37 @@ def test_code_lengths_are_exact_wherever_the_texts_are_cut(models, monkeypatch):
     assert models.code_lengths(pa.array(texts)).T == pytest.approx(np.array(expected))
 
 
+def identified_by_hand(trees, text):
+    if not any(map(str.isalpha, text or "")):
+        return "und", 0, None
+    seen = Counter((tuple(contexts), byte) for contexts, byte in contexts_of(text))
+    bits = {
+        lang: sum(times * bits_by_hand(counts, *gram) for gram, times in seen.items())
+        for lang, counts in trees.items()
+    }
+    best = min(bits, key=bits.get)
+    odds = sum(2 ** (bits[best] - other) for other in bits.values())
+    return best, 1 / odds, bits[best] / len(text.encode())
+
+
+@pytest.mark.parametrize("broadcast_nodes", [0, 500, 10**6])
+def test_results_are_exact_however_little_is_broadcast(spark, monkeypatch, broadcast_nodes):
+    monkeypatch.setattr(language_id, "_GRAMS_PER_SHARD", 1000)
+    rows = [*ODDEST_DOCUMENTS, document(900, "Qu'ils zz"), document(901, prose("unseen"))]
+    training = frame_of(spark, ODDEST_DOCUMENTS)
+    found = identify_languages(frame_of(spark, rows), training, broadcast_nodes=broadcast_nodes)
+    trees = {lang: counted(lang) for lang in ("de", "en")}
+    expected = in_order((row[0], *identified_by_hand(trees, row[1])) for row in rows)
+    assert tuples(found) == [pytest.approx(row) for row in expected]
+
+
+@pytest.mark.parametrize("texts", [[], [None, ""]])
+def test_joined_trees_accept_a_table_without_any_byte(spark, texts):
+    docs = frame_of(spark, [document(1, text) for text in texts])
+    found = identify_languages(docs, frame_of(spark, [document(1, "some")]), broadcast_nodes=2)
+    assert tuples(found) == [(1, "und", 0, None)] * len(texts)
+
+
 def test_probabilities_sum_to_one_even_in_a_pruned_tree(spark, models):
     pruned = train_language_models(frame_of(spark, ODDEST_DOCUMENTS), max_nodes=300)
     assert sum(len(tree.grams) for tree in pruned.trees.values()) == 300

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from parcelvault.functions.frames import record
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# A word is a run of anything but ASCII white space. In Spark's patterns this means exactly
+# [^\x20\x09-\x0D]+, and it is matched several times faster than the class spelled out.
+WORD = r"\S+"
 
 
 def whole_text(text: Column | str = "text") -> Column:

@@ -1,5 +1,7 @@
 """Counts that describe a single text, from built-in expressions only."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from parcelvault.llm.columns import WORD, given, whole_text
 
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
+_START_BITS = 32
 
 
 def with_text_statistics(docs: DataFrame) -> DataFrame:
@@ -45,20 +48,10 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the windows with their positions, so that equal ones lie side by side."""
-    count = F.size(words) - (_WINDOW_WORDS - 1)
-    places = [f"word_{place}" for place in range(_WINDOW_WORDS)]
-    shifted = [F.slice(words, i + 1, count).alias(place) for i, place in enumerate(places)]
-    windows = F.sort_array(F.arrays_zip(*shifted, F.sequence(F.lit(1), count).alias("position")))
-
-    def repeated_positions(ordered: Column) -> Column:
-        def equals(window: Column, index: Column) -> Column:
-            other = F.get(ordered, index)
-            first, second, third = (window[place].eqNullSafe(other[place]) for place in places)
-            return third & second & first
+    """Hashes single out the few windows that may repeat, and only those are compared as text."""
 
-        repeated = F.filter(ordered, lambda it, i: equals(it, i - 1) | equals(it, i + 1))
-        return F.sort_array(repeated["position"])
+    def spelled(start: Column) -> Column:
+        return record(text=F.concat_ws(" ", F.slice(words, start + 1, _WINDOW_WORDS)), start=start)
 
     def covered_words(starts: Column) -> Column:
         # Each window adds the words that the one before it left uncovered.
@@ -67,5 +60,29 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    covered = given(given(windows, repeated_positions), covered_words)
-    return F.when(count > 1, covered).otherwise(0)
+    repeated = _sharing(F.transform(_suspect_starts(words), spelled), lambda it: it["text"])
+    return given(F.sort_array(repeated["start"]), covered_words)
+
+
+def _suspect_starts(words: Column) -> Column:
+    """Where windows with equal hashes start. A hash and its start sort fastest as one number."""
+
+    def packed(_: Column, start: Column) -> Column:
+        hashed = F.xxhash64(*(words[start + place] for place in range(_WINDOW_WORDS)))
+        return F.shiftleft(hashed, _START_BITS) + start
+
+    windows = F.transform(F.slice(words, _WINDOW_WORDS, F.size(words)), packed)
+    suspects = _sharing(windows, lambda it: F.shiftright(it, _START_BITS))
+    return F.transform(suspects, lambda it: it.bitwiseAND(2**_START_BITS - 1).cast("int"))
+
+
+def _sharing(values: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The values whose leading part another one has too. Sorting puts such values side by side."""
+
+    def with_a_twin(ordered: Column) -> Column:
+        def equals(value: Column, index: Column) -> Column:
+            return leading_part(value) == leading_part(F.get(ordered, index))
+
+        return F.filter(ordered, lambda it, i: equals(it, i - 1) | equals(it, i + 1))
+
+    return given(F.sort_array(values), with_a_twin)

@@ -5,6 +5,7 @@ from collections import Counter
 import duckdb
 import pytest
 
+from parcelvault.llm import text_statistics
 from parcelvault.llm.expected_sql import LINE_FREQUENCY_RULES
 from parcelvault.llm.line_frequency import LineLimits, remove_frequent_lines
 from parcelvault.llm.queries import line_frequency_rules
@@ -26,7 +27,9 @@ def counted_by_hand(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 
 
-def test_statistics_equal_a_count_by_hand(spark):
+@pytest.mark.parametrize("hash_bits", [32, 2])
+def test_statistics_equal_a_count_by_hand_even_if_hashes_collide(spark, monkeypatch, hash_bits):
+    monkeypatch.setattr(text_statistics, "_START_BITS", 64 - hash_bits)
     repetitive = [document(n, " ".join(prose(n, 20, "ab").replace(" ", ""))) for n in range(20)]
     rows = [*ODDEST_DOCUMENTS, *repetitive, document(0, prose("sparse", 3000, "ab"))]
     found = with_text_statistics(frame_of(spark, rows)).select("doc_id", *COUNTS, "words")

@@ -48,7 +48,7 @@ _LOWER_ORDER_SHARE = 0.3
 
 
 class Span(NamedTuple):
-    """A secret value, without any key name before it, in code points with the end exclusive."""
+    """A part of a text, in code points with the end exclusive."""
 
     kind: str
     start: int
@@ -99,6 +99,7 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
 def secret_spans(text: Column | str, model: SecretModel) -> Column:
     """An array of the whole text's ``Span`` values by start; empty for a null or empty text.
 
+    A pattern's span is its whole match, so that of an assignment starts at the key's name.
     Spans of one kind do not overlap, and those with the same start follow the order of
     ``PATTERNS``. The model's have the kind ``random`` and never lie within a pattern's span.
     Texts may have any length. No other column is read, so repeated rows get the same spans, other
@@ -117,7 +118,7 @@ def redact_secrets(text: Column | str, model: SecretModel) -> Column:
 
     def redact(texts: pa.Array) -> pa.Array:
         # Null stands for "unchanged", so that clean texts are not sent back.
-        found = zip(texts, _scan(texts, model))
+        found = zip(texts, _scan(texts, model, values_only=True))
         changed = [_redacted(text.as_py(), spans) if spans else None for text, spans in found]
         return pa.array(changed, texts.type)
 
@@ -134,8 +135,11 @@ def _transition_probabilities(counts: np.ndarray) -> np.ndarray:
     return probabilities
 
 
-def _scan(texts: pa.Array, model: SecretModel) -> Iterator[list[Span]]:
-    """Each text's spans. Arrow's faster matcher says which texts are worth a pattern's search."""
+def _scan(texts: pa.Array, model: SecretModel, values_only: bool = False) -> Iterator[list[Span]]:
+    """Each text's spans: whole matches, or with ``values_only`` just the secret in each.
+
+    Arrow's faster matcher says which texts are worth a pattern's search.
+    """
     patterns = [pattern for pattern, _ in PATTERNS.values()] + [_CANDIDATE]
     occurs = {pattern: pc.match_substring_regex(texts, pattern).to_pylist() for pattern in patterns}
 
@@ -145,7 +149,7 @@ def _scan(texts: pa.Array, model: SecretModel) -> Iterator[list[Span]]:
 
     for row in range(len(texts)):
         spans = [
-            Span(kind, *match.span(1))
+            Span(kind, *match.span(1 if values_only else 0))
             for kind, (pattern, least) in PATTERNS.items()
             for match in matches(pattern, row)
             if len(match[1]) >= least

@@ -55,7 +55,7 @@ def test_spans_count_code_points_and_values_are_redacted(spark, model):
     text = f'📦 Token = "{HEX}", {ACCESS} or {RANDOM}== end'
     texts = [text, None, "", "token: short"]
     spans, *others = applied(spark, lambda column: secret_spans(column, model), texts)
-    assert spans[:2] == [("assign", 11, 29), ("hex", 11, 29)]
+    assert spans[:2] == [("assign", 2, 29), ("hex", 11, 29)]
     assert spans[2:] == [("access", 32, 52), ("random", 56, 82)]
     assert others == [[]] * 3
     redacted = '📦 Token = "[REDACTED]", [REDACTED] or [REDACTED] end'
@@ -63,11 +63,17 @@ def test_spans_count_code_points_and_values_are_redacted(spark, model):
     assert found == [redacted, *texts[1:], redacted]
 
 
+def test_an_assignment_spans_its_key_but_only_its_value_must_be_long(spark, model):
+    texts = ["my API_KEY: 'open-sesame1' end", "password = 'open-sesame'"]
+    found = applied(spark, lambda column: secret_spans(column, model), texts)
+    assert found == [[("assign", 3, 25)], []]
+
+
 def spans_by_hand(text):
     keyed = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
     keyed += "([A-Za-z0-9+/_.=-]+)"
     matches = {
-        "assign": [m.span(2) for m in re.finditer(keyed, text, re.I | re.A) if len(m[2]) >= 12],
+        "assign": [m.span() for m in re.finditer(keyed, text, re.I | re.A) if len(m[2]) >= 12],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16],
     }

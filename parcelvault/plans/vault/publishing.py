@@ -17,6 +17,7 @@ from parcelvault.session import concurrently
 from parcelvault.sources import files
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.scratch import pin, write_parquet
+from parcelvault.sources.sieves import Sieve
 from parcelvault.sources.warehouse import DECLARATION_FILE, Warehouse, declare
 
 # The folder of a destination in which earlier publications are kept, to roll back to or to expire.
@@ -70,15 +71,19 @@ def publication_profile(tables: dict[TableSpec, DataFrame]) -> DataFrame:
         times = (name if name in rows.columns else no_time.alias(name) for name in LOAD_TIME)
         return rows.select(table_name(spec), spelled.cast("binary").alias("key"), *times)
 
+    rows = union_all(keys_and_times(spec, rows) for spec, rows in tables.items())
+    keys = rows.select("table_name", "key").dropna()
+    distinct = Sieve.of_repeated(keys, keys.columns).divert(keys, keys.columns, DataFrame.distinct)
+    key_counts = distinct.groupBy("table_name").agg(F.count("*").alias("distinct_keys"))
     totals = (
-        union_all(keys_and_times(spec, rows) for spec, rows in tables.items())
-        .groupBy("table_name")
+        rows.groupBy("table_name")
         .agg(
             F.count("*").alias("row_count"),
-            F.count_distinct("key").alias("distinct_keys"),
             F.count_if(F.isnull("load_end_dts")).alias("open_rows"),
             F.max("load_dts").alias("last_load_dts"),
         )
+        .join(key_counts, "table_name", "left")
+        .select("table_name", "row_count", "distinct_keys", "open_rows", "last_load_dts")
     )
     widths = [(it.name, len(tables[it].columns), "load_end_dts" in it.columns) for it in tables]
     shapes = literal_table(

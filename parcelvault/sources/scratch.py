@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from parcelvault.sources.files import OwnFolder
 
+# For sessions that name no codec. Snappy barely shrinks the digits that keys are made of.
+_DEFAULT_CODEC = "zstd"
+
 _HOME_OF_PINS: ContextVar[Scratch | None] = ContextVar("home_of_pins", default=None)
 
 
@@ -35,7 +38,8 @@ def write_parquet(
     observation = Observation()
     metrics = [total.alias(name) for name, total in totals.items()]
     observed_rows = rows.observe(observation, F.count("*").alias("row_count"), *metrics)
-    observed_rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", _DEFAULT_CODEC)
+    observed_rows.write.parquet(folder, partitionBy=list(partition_by) or None, compression=codec)
     observed = dict(observation.get)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return Written(stored, observed.pop("row_count"), observed)

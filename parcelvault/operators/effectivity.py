@@ -84,6 +84,21 @@ def effectivity_rows(log: DataFrame, effectivity: Effectivity) -> DataFrame:
     )
 
 
+def first_openings(log: DataFrame, effectivity: Effectivity) -> DataFrame:
+    """The ``effectivity_rows`` of a log with one event per subject, which needs no ordering."""
+    no_end = F.lit(None).cast("timestamp_ntz")
+    openings = log.withColumns(
+        {
+            effectivity.link.table.key: hash_key(*effectivity.link.sources),
+            "load_end_dts": no_end,
+            "effective_from": F.col("event_time"),
+            "effective_to": no_end,
+        }
+    )
+    hashed = openings.withColumn("hash_diff", hash_diff(effectivity.payload))
+    return hashed.select(effectivity.table.columns)
+
+
 def effectivity_changes(rows: DataFrame, effectivity: Effectivity, stored: DataFrame) -> DataFrame:
     """Those ``effectivity_rows`` that are ``ADDED`` to the stored satellite or ``CLOSED`` in it."""
     key = list(effectivity.table.primary_key)
@@ -91,8 +106,10 @@ def effectivity_changes(rows: DataFrame, effectivity: Effectivity, stored: DataF
     outcome = F.when(F.col("was_open").isNull(), ADDED).when(
         F.col("was_open") & F.col("load_end_dts").isNotNull(), CLOSED
     )
-    changes = rows.join(known, key, "left").withColumn("outcome", outcome).drop("was_open")
-    return changes.where(F.col("outcome").isNotNull())
+    # The fingerprint does not compress, so it is computed after the shuffle.
+    compared = rows.drop("hash_diff").join(known, key, "left").withColumn("outcome", outcome)
+    changes = compared.where(F.col("outcome").isNotNull()).drop("was_open")
+    return changes.withColumn("hash_diff", hash_diff(effectivity.payload))
 
 
 def effective_intervals(stored: DataFrame) -> DataFrame:

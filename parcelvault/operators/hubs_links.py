@@ -9,6 +9,7 @@ from parcelvault.functions.frames import least_per
 from parcelvault.functions.keys import hash_key
 from parcelvault.model.tables import names
 from parcelvault.model.vault_types import BUSINESS_KEY, Hub, Link, Reference
+from parcelvault.sources.sieves import Sieve
 
 LOAD_STAMP = ("load_dts", "record_source")
 
@@ -38,10 +39,11 @@ def hub_rows(staged: DataFrame, hub: Hub) -> DataFrame:
     return as_hub_rows(first_sightings(staged.dropna(subset=BUSINESS_KEY), [BUSINESS_KEY]), hub)
 
 
-def link_rows(staged: DataFrame, link: Link) -> DataFrame:
+def link_rows(staged: DataFrame, link: Link, repeated: Sieve = Sieve()) -> DataFrame:
     """One row per combination whose members all have a business key.
 
-    Combinations are reduced before they are hashed, since most are seen many times.
+    Combinations are reduced before they are hashed, since most are seen many times. That is
+    spared the rows whose own business key is a member and not among the ``repeated`` ones.
     """
     columns = [member.column for member in link.members]
     offers = [
@@ -55,6 +57,7 @@ def link_rows(staged: DataFrame, link: Link) -> DataFrame:
         else member.column
         for member in link.members
     ]
-    return first_sightings(offered, columns).select(
-        hash_key(*columns).alias(link.table.key), *stored_as, *LOAD_STAMP
-    )
+    own = [member.column for member in link.members if member.sources == (BUSINESS_KEY,)]
+    suspects = repeated if own else Sieve()
+    firsts = suspects.divert(offered, own, lambda rows: first_sightings(rows, columns))
+    return firsts.select(hash_key(*columns).alias(link.table.key), *stored_as, *LOAD_STAMP)

@@ -11,16 +11,19 @@ _LOOKUP_KEY = "_lookup_key"
 _CHUNK_ROWS = 128
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join rows to a ``table`` that has at most one row per value of ``on``.
 
     Spark broadcasts the table if it measures small. Otherwise it shuffles both sides and splits
     the partitions of hot keys. It will not split a join that shares its partitioning with a
     grouping before or after it, so the key is restated in a form that nothing else matches.
     """
-    key = F.greatest(on, on)
-    table = table.withColumn(_LOOKUP_KEY, key).drop(on)
-    return rows.join(table, key == F.col(_LOOKUP_KEY), how).drop(_LOOKUP_KEY)
+    columns = [on] if isinstance(on, str) else on
+    keys = {f"{_LOOKUP_KEY}_{name}": F.greatest(name, name) for name in columns}
+    matches = [key == F.col(restated) for restated, key in keys.items()]
+    return rows.join(table.withColumns(keys).drop(*columns), matches, how).drop(*keys)
 
 
 def flag_found(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:

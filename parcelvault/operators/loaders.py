@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from parcelvault.functions.dates import not_before
 from parcelvault.model.vault_types import Effectivity, Hub, Link, Reference, Satellite, VaultTable
-from parcelvault.operators.effectivity import effectivity_changes, effectivity_rows, unlogged_events
+from parcelvault.operators.effectivity import (
+    effectivity_changes,
+    effectivity_rows,
+    first_openings,
+    unlogged_events,
+)
 from parcelvault.operators.hot_keys import HotKeys
 from parcelvault.operators.hubs_links import as_hub_rows, as_reference_rows, hub_rows, link_rows
 from parcelvault.operators.joins import lookup
@@ -26,6 +31,8 @@ from parcelvault.operators.satellites import (
 )
 from parcelvault.operators.snapshots import snapshot_changes, snapshot_versions
 from parcelvault.sources.scratch import pin
+from parcelvault.sources.sieves import Sieve
+from parcelvault.sources.sizes import is_large, is_worth_sifting
 from parcelvault.sources.warehouse import Table, Warehouse
 
 
@@ -40,15 +47,24 @@ class Loaded:
 
 @dataclass(frozen=True)
 class BatchFacts:
-    """What is known about staged rows, for all the satellites that are loaded from them.
+    """What is known about staged rows, for all the tables that are loaded from them.
 
     ``first_day`` is that of their earliest load; history that ended before it is not read.
     ``horizon`` is the latest load that the satellite has had, even if that changed nothing.
+    ``repeated`` passes every business key with several rows; ``is_unique`` says that none has.
+    ``is_bulk`` marks rows that are too many to write once more just to sift a table by them.
     """
 
     hot_keys: HotKeys | None = None
     first_day: date | None = None
     horizon: datetime | None = None
+    repeated: Sieve = Sieve()
+    is_unique: bool = False
+    is_bulk: bool = False
+
+    def should_sift(self, stored: DataFrame) -> bool:
+        """Whether to write what the batch offers a table, in order to sift that table."""
+        return not self.is_bulk and is_large(stored)
 
 
 def load(
@@ -58,9 +74,10 @@ def load(
     table = vault.table(target.table)
     match target:
         case Hub():
-            return Loaded(table.insert_new(hub_rows(staged, target)).count)
+            return Loaded(table.insert_new(hub_rows(staged, target), facts.should_sift).count)
         case Link():
-            return Loaded(table.insert_new(link_rows(staged, target)).count)
+            rows = link_rows(staged, target, facts.repeated)
+            return Loaded(table.insert_new(rows, facts.should_sift).count)
         case Satellite():
             return _load_satellite(table, target, staged, facts)
         case Effectivity():
@@ -69,7 +86,10 @@ def load(
 
 
 def load_snapshot(
-    vault: Warehouse, target: Reference | Hub | Satellite, records: DataFrame
+    vault: Warehouse,
+    target: Reference | Hub | Satellite,
+    records: DataFrame,
+    facts: BatchFacts = BatchFacts(),
 ) -> Loaded:
     """Bring a table up to date with staged rows of one load, with one row per business key."""
     table = vault.table(target.table)
@@ -77,11 +97,12 @@ def load_snapshot(
         case Reference():
             return Loaded(table.insert_new(as_reference_rows(records, target)).count)
         case Hub():
-            return Loaded(table.insert_new(as_hub_rows(records, target)).count)
+            return Loaded(table.insert_new(as_hub_rows(records, target), facts.should_sift).count)
     offered = snapshot_versions(records, target)
     if not table.exists():
         return Loaded(table.append(offered).count)
-    with table.counterparts(offered, [target.hub.table.key], since=date.max) as (offered, stored):
+    key = [target.hub.table.key]
+    with table.counterparts(offered, key, date.max, facts.should_sift) as (offered, stored):
         return _apply(table, snapshot_changes(offered, target, stored))
 
 
@@ -101,16 +122,20 @@ def _load_effectivity(
 ) -> Loaded:
     log, table = vault.table(effectivity.event_log), vault.table(effectivity.table)
     if not (log.exists() or table.exists()):
+        if facts.is_unique:
+            logged = log.append(events.withColumn("is_late", F.lit(False))).rows
+            return Loaded(table.append(first_openings(logged, effectivity)).count)
         logged = log.append(unlogged_events(events, effectivity, log.read(), facts.hot_keys)).rows
         return Loaded(table.append(effectivity_rows(logged, effectivity)).count)
     subject = effectivity.subject
-    with log.counterparts(events.select(subject).distinct(), [subject]) as (subjects, nearby):
+    subjects = events.select(subject).distinct()
+    with log.counterparts(subjects, [subject], sift_if=is_worth_sifting) as (subjects, nearby):
         earlier = lookup(nearby, subjects, subject, "semi")
         logged = log.append(unlogged_events(events, effectivity, earlier, facts.hot_keys)).rows
         rows = effectivity_rows(earlier.unionByName(logged), effectivity)
         if facts.first_day:
             rows = rows.where(not_before("load_end_dts", facts.first_day))
-        with table.counterparts(rows, since=facts.first_day) as (rows, stored):
+        with table.counterparts(rows, None, facts.first_day, facts.should_sift) as (rows, stored):
             return _apply(table, effectivity_changes(rows, effectivity, stored))
 
 

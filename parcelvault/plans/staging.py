@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelvault.functions.dates import date_from_key, event_time, instant
@@ -24,11 +24,12 @@ from parcelvault.model.vault import (
     Role,
 )
 from parcelvault.model.vault_types import BUSINESS_KEY, Link
-from parcelvault.operators.hubs_links import first_sightings
+from parcelvault.operators.hubs_links import LOAD_STAMP, first_sightings
 from parcelvault.operators.joins import lookup
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.scratch import Scratch
-from parcelvault.sources.sizes import can_broadcast, is_large
+from parcelvault.sources.sieves import Sieve
+from parcelvault.sources.sizes import can_broadcast, is_large, is_worth_sifting
 
 # The star has no load stamps. Unless told otherwise, it counts as loaded when the feeds begin.
 STAR_LOAD_DTS = datetime(2026, 1, 1)
@@ -39,6 +40,12 @@ EVENT_ORDER = ("event_time", "update_id")
 
 TIE_ROLES = (Role("customer_id", "customer", CUSTOMER), Role("address_bk", "address", ADDRESS))
 
+# The two ends of a shipment, each of which ties a customer to an address.
+_ENDS = ((SENDER, ORIGIN), (RECEIVER, DESTINATION))
+END_ROLES = tuple(role for end in _ENDS for role in end)
+
+_TIE_KEY = tuple(role.surrogate for role in TIE_ROLES)
+
 
 def stamp_load(rows: DataFrame, load_dts: datetime, record_source: str) -> DataFrame:
     """Give all rows one load time and source. A clock would differ between tables and retries."""
@@ -113,24 +120,51 @@ def resolve_business_keys(
     return shipments
 
 
-def resolve_wide_rows(
-    shipments: DataFrame, inputs: Inputs, roles: Sequence[Role], scratch: Scratch
-) -> DataFrame:
-    """Like ``resolve_business_keys``, but the rows are shuffled once at most, not once per role.
+def resolve_ties(shipments: DataFrame, inputs: Inputs, scratch: Scratch) -> DataFrame:
+    """The first sighting of each of the ``customer_address_ties``, with its two business keys.
 
-    Large dimensions meet only the distinct combinations of their keys, which are joined back.
+    The large dimensions meet only these distinct pairs, never the shipments themselves.
     """
-    growing = (role for role in roles if role.dimension not in CODE_DIMENSIONS)
-    if large := [role for role in growing if is_large(inputs.read(role.dimension))]:
-        surrogates = [role.surrogate for role in large]
-        used = scratch.pin(shipments.select(surrogates).distinct()).rows
-        combination = F.struct(*surrogates).alias("_combination")
-        with dimensions_for(used, inputs, large) as narrowed:
-            keys = resolve_business_keys(used, narrowed, large)
-            keys = scratch.pin(keys.select(combination, *(role.name for role in large))).rows
-        shipments = lookup(shipments.select("*", combination), keys, "_combination")
-    others = [role for role in roles if role not in large]
-    return resolve_business_keys(shipments.drop("_combination"), inputs, others)
+    ties = first_sightings(customer_address_ties(shipments, *LOAD_STAMP), _TIE_KEY)
+    used = scratch.pin(ties).rows
+    with dimensions_for(used, inputs, TIE_ROLES) as narrowed:
+        return scratch.pin(resolve_business_keys(used, narrowed, TIE_ROLES)).rows
+
+
+def with_resolved_ends(shipments: DataFrame, ties: DataFrame) -> DataFrame:
+    """Add the business keys of the ``END_ROLES``. Rows that lack any of them are dropped."""
+    for end in _ENDS:
+        surrogates = [role.surrogate for role in end]
+        keys = ties.select(*_TIE_KEY, *(role.name for role in TIE_ROLES)).dropna()
+        keys = keys.toDF(*surrogates, *(role.name for role in end))
+        shipments = lookup(shipments, keys, surrogates, "inner")
+    return shipments
+
+
+def unresolved_flag(role_name: str) -> str:
+    """The name of the column that ``flag_unresolved_ends`` adds for a role."""
+    return f"{role_name}_is_unresolved"
+
+
+def flag_unresolved_ends(shipments: DataFrame, ties: DataFrame, keep: Column) -> DataFrame:
+    """Add a flag for each of the ``END_ROLES``, which is true where it has no business key.
+
+    Rows without a true flag may be left out, unless ``keep`` holds for them.
+    """
+    lacking = [F.isnull(role.name) for role in TIE_ROLES]
+    broken = ties.where(F.greatest(*lacking))
+    suspects = Sieve.of(broken, _TIE_KEY) if is_worth_sifting(shipments) else Sieve()
+    marks = ("_at_origin", "_at_destination")
+    for end, mark in zip(_ENDS, marks):
+        shipments = suspects.flagged(shipments, [role.surrogate for role in end], mark)
+    shipments = shipments.where(keep | F.greatest(*marks)).drop(*marks)
+    for end in _ENDS:
+        # As a struct, a tie finds its row even if one of its keys is null.
+        tie = F.struct(*(F.col(role.surrogate).alias(key) for role, key in zip(end, _TIE_KEY)))
+        flags = broken.select(F.struct(*_TIE_KEY), *lacking)
+        flags = flags.toDF("_tie", *(unresolved_flag(role.name) for role in end))
+        shipments = lookup(shipments.withColumn("_tie", tie), flags, "_tie").drop("_tie")
+    return shipments
 
 
 def roles_of(link: Link) -> list[Role]:
@@ -155,7 +189,7 @@ def customer_address_ties(shipments: DataFrame, *columns: str) -> DataFrame:
     """Each sender with its origin and each receiver with its destination, as ``TIE_ROLES``."""
     ties = (
         record(customer=F.col(who.surrogate), address=F.col(where.surrogate))
-        for who, where in [(SENDER, ORIGIN), (RECEIVER, DESTINATION)]
+        for who, where in _ENDS
     )
     return shipments.select(F.inline(F.array(*ties)), *columns)
 

@@ -16,20 +16,38 @@ from parcelvault.functions.dates import day_literal, event_time, instant
 from parcelvault.functions.frames import literal_table
 from parcelvault.functions.keys import hash_key
 from parcelvault.model.bookkeeping import loaded_ranges
-from parcelvault.model.star import CODE_DIMENSIONS, DIM_STATUS
+from parcelvault.model.star import DIM_STATUS
 from parcelvault.model.tables import TableSpec
-from parcelvault.model.vault import ROLES, SAT_SHIPMENT_DELIVERY, UNKNOWN_SHIP_DATE, Entity, Role
+from parcelvault.model.vault import (
+    LNK_CUSTOMER_ADDRESS,
+    ROLES,
+    SAT_SHIPMENT_DELIVERY,
+    UNKNOWN_SHIP_DATE,
+    Entity,
+    Role,
+)
 from parcelvault.model.vault_types import BUSINESS_KEY, Effectivity, Link, Satellite, VaultTable
 from parcelvault.operators.constraints import null_faults
 from parcelvault.operators.effectivity import event_columns, open_intervals
 from parcelvault.operators.hot_keys import NO_KEY, HotKeys
+from parcelvault.operators.hubs_links import LOAD_STAMP, first_sightings
 from parcelvault.operators.joins import flag_found, lookup
 from parcelvault.operators.loaders import BatchFacts, Loaded, load, load_snapshot
 from parcelvault.operators.satellites import complete_rows
 from parcelvault.operators.snapshots import one_row_per_key
-from parcelvault.plans.staging import resolve_wide_rows, stage_feed, stage_star
+from parcelvault.plans.staging import (
+    END_ROLES,
+    TIE_ROLES,
+    resolve_business_keys,
+    resolve_ties,
+    stage_feed,
+    stage_star,
+    with_resolved_ends,
+)
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.scratch import Scratch
+from parcelvault.sources.sieves import Sieve
+from parcelvault.sources.sizes import can_broadcast, is_worth_sifting
 from parcelvault.sources.warehouse import Warehouse
 
 Loader = Callable[[VaultTable], Loaded]
@@ -47,24 +65,33 @@ def key_sources(target: VaultTable) -> list[str]:
 
 @dataclass(frozen=True)
 class Batch(ABC):
-    """Staged rows of one entity from ``source``; ``inputs`` holds the dimensions they refer to."""
+    """Staged rows of one entity from ``source``; ``inputs`` holds the dimensions they refer to.
+
+    Resolving it gives it the ``ties`` that its links need, and a ``row_count`` if it is written.
+    """
 
     inputs: Inputs
     entity: Entity
     source: TableSpec
     rows: DataFrame
+    ties: DataFrame | None = None
+    row_count: int | None = None
 
     def resolved(self, targets: Sequence[VaultTable], scratch: Scratch) -> Self:
         """The batch with all the business keys that the targets need, null where there is none.
 
+        Those of customers and addresses stay apart in ``ties``, so the rows are not shuffled.
         Unless they are as cheap to read again, the rows are written once for all the targets.
         """
         needed = {source for target in targets for source in key_sources(target)}
         roles = [role for role in ROLES if role.name in needed]
-        rows = resolve_wide_rows(self.rows, self.inputs, roles, scratch)
-        if self._is_costly(targets, roles):
-            rows = scratch.pin(rows).rows
-        return replace(self, rows=rows)
+        coded = [role for role in roles if role not in END_ROLES]
+        rows = resolve_business_keys(self.rows, self.inputs, coded)
+        if not self._is_costly(targets, roles):
+            return replace(self, rows=rows)
+        written = scratch.pin(rows)
+        ties = resolve_ties(written.rows, self.inputs, scratch) if coded != roles else None
+        return replace(self, rows=written.rows, ties=ties, row_count=written.count)
 
     @abstractmethod
     def loader(self, vault: Warehouse, targets: Sequence[VaultTable], scratch: Scratch) -> Loader:
@@ -78,7 +105,24 @@ class Batch(ABC):
         """Note what later batches must know about this one, once all its tables are written."""
 
     def _is_costly(self, targets: Sequence[VaultTable], roles: Sequence[Role]) -> bool:
-        return any(role.dimension not in CODE_DIMENSIONS for role in roles)
+        return any(role in END_ROLES for role in roles)
+
+    def _sightings(self, link: Link) -> DataFrame:
+        """The business keys that the batch gives a link's members, with load stamps."""
+        if link is LNK_CUSTOMER_ADDRESS:
+            # The ties of both ends are pooled already, so each row makes only the first offer.
+            absent = dict.fromkeys(link.sources, F.lit(None).cast("string"))
+            tied = {it.sources[0]: F.col(role.name) for it, role in zip(link.members, TIE_ROLES)}
+            return self.ties.withColumns(absent | tied)
+        ends = {role.name: role.surrogate for role in END_ROLES}
+        at_hand = [source for source in link.sources if source not in ends]
+        if at_hand == link.sources:
+            return self.rows
+        return with_resolved_ends(self._combinations([*at_hand, *ends.values()]), self.ties)
+
+    def _combinations(self, keys: Sequence[str]) -> DataFrame:
+        """Stamped values of the keys, among which is the first sighting of each combination."""
+        return self.rows.select(*keys, *LOAD_STAMP)
 
     def _with_statuses(self) -> DataFrame:
         keyed = self.rows.dropna(subset=[BUSINESS_KEY, "status_code"])
@@ -119,10 +163,11 @@ class FeedBatch(Batch):
         return {name: (first, last) for name, first, last in ranges}
 
     def loader(self, vault: Warehouse, targets: Sequence[VaultTable], scratch: Scratch) -> Loader:
-        facts, earlier = BatchFacts(), {}
+        facts, earlier = BatchFacts(is_bulk=not can_broadcast(self.row_count or 0)), {}
         if with_history(targets):
             first, _ = self.load_range
-            facts = BatchFacts(HotKeys.of(self.rows, [BUSINESS_KEY]), first and first.date())
+            hot_keys = HotKeys.of(self.rows, [BUSINESS_KEY])
+            facts = replace(facts, hot_keys=hot_keys, first_day=first and first.date())
             earlier = self.ranges_loaded_into(vault)
 
         def load_table(target: VaultTable) -> Loaded:
@@ -148,8 +193,13 @@ class FeedBatch(Batch):
                 return self._with_statuses().withColumn("event_time", event_time())
             case Satellite():
                 return complete_rows(self.rows, target)
+            case Link():
+                return self._sightings(target)
         return self.rows
 
+    def _combinations(self, keys: Sequence[str]) -> DataFrame:
+        return first_sightings(self.rows, keys)
+
     def _is_costly(self, targets: Sequence[VaultTable], roles: Sequence[Role]) -> bool:
         return len(targets) > 1 or super()._is_costly(targets, roles)
 
@@ -171,43 +221,53 @@ class StarSnapshot(Batch):
         return cls(inputs, entity, entity.star_table, rows)
 
     def loader(self, vault: Warehouse, targets: Sequence[VaultTable], scratch: Scratch) -> Loader:
-        records = one_row_per_key(self.rows)
-        if self.entity.feed and any(isinstance(target, Satellite) for target in targets):
-            references = (column for role in ROLES for column in (role.name, role.surrogate))
-            records = scratch.pin(records.drop(*references)).rows
+        keyed = self.rows.dropna(subset=BUSINESS_KEY)
+        repeated = Sieve.of_repeated(keyed, [BUSINESS_KEY]).pinned(scratch)
+        facts = BatchFacts(NO_KEY, repeated=repeated, is_bulk=True)
+
+        def latest(rows: DataFrame) -> DataFrame:
+            is_shared = self.entity.feed and any(isinstance(it, Satellite) for it in targets)
+            return scratch.pin(one_row_per_key(rows)).rows if is_shared else one_row_per_key(rows)
+
+        records = repeated.divert(keyed, [BUSINESS_KEY], latest)
 
         def load_table(target: VaultTable) -> Loaded:
             match target:
                 case Link():
-                    return load(vault, target, self.rows)
+                    return load(vault, target, self._sightings(target), facts)
                 case Effectivity():
-                    events = self._events(vault, target, scratch)
-                    return load(vault, target, events, BatchFacts(NO_KEY))
+                    events = self._events(vault, target, repeated, scratch)
+                    return load(vault, target, events, BatchFacts(NO_KEY, is_unique=True))
             if target is SAT_SHIPMENT_DELIVERY:
                 dated = F.coalesce("ship_date", day_literal(UNKNOWN_SHIP_DATE))
-                return load_snapshot(vault, target, records.withColumn("ship_date", dated))
-            return load_snapshot(vault, target, records)
+                return load_snapshot(vault, target, records.withColumn("ship_date", dated), facts)
+            return load_snapshot(vault, target, records, facts)
 
         return load_table
 
     def payload_faults(self, satellite: Satellite) -> dict[str, Column]:
         return {"ship_date": F.isnull("ship_date")} if satellite is SAT_SHIPMENT_DELIVERY else {}
 
-    def _events(self, vault: Warehouse, effectivity: Effectivity, scratch: Scratch) -> DataFrame:
+    def _events(
+        self, vault: Warehouse, effectivity: Effectivity, repeated: Sieve, scratch: Scratch
+    ) -> DataFrame:
         """One event for each shipment that the vault does not yet show in its present status.
 
         The star does not say when a status was reached. A shipment's first is dated by its
         delivery or else its dispatch, and a later one by the load that shows it.
         """
         dated = F.least(F.coalesce("delivery_date", "ship_date").cast("timestamp_ntz"), "load_dts")
-        events = one_row_per_key(self._with_statuses()).withColumn("event_time", dated)
+        latest = repeated.divert(self._with_statuses(), [BUSINESS_KEY], one_row_per_key)
+        events = latest.withColumn("event_time", dated).select(event_columns(effectivity))
         table, link_key = vault.table(effectivity.table), effectivity.link.table.key
         if not table.exists():
             return events
 
-        keyed = events.withColumn(link_key, hash_key(*effectivity.link.sources))
-        news = keyed.join(open_intervals(table.read(since=date.max)), link_key, "anti")
-        seen = vault.table(effectivity.event_log).read().select(BUSINESS_KEY).distinct()
+        shown = open_intervals(table.read(since=date.max)).select(link_key)
+        news = events.join(shown, hash_key(*effectivity.link.sources) == F.col(link_key), "anti")
         redated = F.when(F.col("was_seen"), F.col("load_dts")).otherwise(F.col("event_time"))
-        news = flag_found(news, BUSINESS_KEY, seen, "was_seen").withColumn("event_time", redated)
-        return scratch.pin(news.select(event_columns(effectivity))).rows
+        log = vault.table(effectivity.event_log)
+        with log.counterparts(news, [BUSINESS_KEY], sift_if=is_worth_sifting) as (news, logged):
+            seen = logged.select(BUSINESS_KEY).distinct()
+            news = flag_found(news, BUSINESS_KEY, seen, "was_seen")
+            return scratch.pin(news.withColumn("event_time", redated).drop("was_seen")).rows

@@ -12,6 +12,7 @@ from parcelvault.model.bookkeeping import vault_rejects
 from parcelvault.model.vault_types import BUSINESS_KEY, Satellite, VaultTable
 from parcelvault.operators.constraints import any_fault, fault_reason
 from parcelvault.operators.joins import lookup
+from parcelvault.plans.staging import END_ROLES, flag_unresolved_ends, unresolved_flag
 from parcelvault.plans.vault.batches import Batch, key_sources
 from parcelvault.sources.warehouse import IS_DELETED, Warehouse
 
@@ -19,6 +20,8 @@ _log = logging.getLogger(__name__)
 
 _LATE = "late"
 
+_END_KEYS = {role.name for role in END_ROLES}
+
 
 def keep_faulty_rows(vault: Warehouse, batch: Batch, targets: Sequence[VaultTable]) -> None:
     """Store a resolved batch's rows that lack a key or value, or whose references lead nowhere."""
@@ -28,7 +31,11 @@ def keep_faulty_rows(vault: Warehouse, batch: Batch, targets: Sequence[VaultTabl
         for name, found in faults.items()
     ]
     tests = ChainMap(*(of_kind for found in faults.values() for of_kind in found.values()))
-    faulty = batch.rows.where(any_fault(tests.values())).distinct()
+    rows = batch.rows
+    if batch.ties is not None:
+        has_own_fault = any_fault(test for name, test in tests.items() if name not in _END_KEYS)
+        rows = flag_unresolved_ends(rows, batch.ties, keep=has_own_fault)
+    faulty = rows.where(any_fault(tests.values())).distinct()
     rejects = faulty.select(*batch.source.columns, F.inline(F.array(*findings)))
     vault.table(vault_rejects(batch.source)).insert_new(rejects.dropna(subset="reject_reason"))
 
@@ -58,7 +65,8 @@ def forget_late_rows(vault: Warehouse, batch: Batch) -> None:
 def _faults(batch: Batch, target: VaultTable) -> dict[str, dict[str, Column]]:
     missing, unresolved = {}, {}
     for source in key_sources(target):
-        (missing if source == BUSINESS_KEY else unresolved)[source] = F.isnull(source)
+        is_lacking = F.col(unresolved_flag(source)) if source in _END_KEYS else F.isnull(source)
+        (missing if source == BUSINESS_KEY else unresolved)[source] = is_lacking
     if isinstance(target, Satellite):
         missing |= batch.payload_faults(target)
     return {"missing": missing, "unresolved": unresolved}

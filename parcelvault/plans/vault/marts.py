@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelvault.functions.frames import union_all
 from parcelvault.functions.keys import hash_key
 from parcelvault.model.star import FACT_SHIPMENTS
 from parcelvault.model.tables import Field, TableSpec, names, text
@@ -20,6 +21,7 @@ from parcelvault.model.vault import (
 from parcelvault.model.vault_types import BUSINESS_KEY
 from parcelvault.operators.effectivity import open_intervals
 from parcelvault.operators.history import current_rows
+from parcelvault.operators.hot_keys import HotKeys
 from parcelvault.operators.joins import flag_found, lookup
 from parcelvault.plans.staging import resolve_business_keys, stage
 from parcelvault.plans.vault.migration import migrated
@@ -69,11 +71,15 @@ def current_statuses(vault: Warehouse) -> DataFrame:
 def shipment_mart(vault: Warehouse) -> DataFrame:
     """One flat row, in business keys, for each row of the shipment link."""
     rows = vault.table(LNK_SHIPMENT.table).read()
+    hot_keys = HotKeys.of(rows, [_SHIPMENT_HASH])
     for member in _PARTIES:
         keys = hub_keys(vault, member.parent).toDF(member.column, *member.sources)
         rows = lookup(rows, keys, member.column)
     shipments = current_shipments(vault).join(current_statuses(vault), _SHIPMENT_HASH, "left")
-    return lookup(rows, shipments, _SHIPMENT_HASH).select(MART_SHIPMENTS.columns)
+    # A plain join leaves the shipments where they were put together. Hot keys need one that splits.
+    parts = zip(hot_keys.split(rows, [_SHIPMENT_HASH]), (DataFrame.join, lookup))
+    joined = (join(it, shipments, _SHIPMENT_HASH, "left") for it, join in parts if it is not None)
+    return union_all(joined).select(MART_SHIPMENTS.columns)
 
 
 def vault_to_star(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ Each ``repair_`` function writes only the rows that change, and counts them by a
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from parcelvault.operators.hubs_links import LOAD_STAMP
 from parcelvault.operators.joins import lookup
 from parcelvault.operators.satellites import keys_of, versions
 from parcelvault.sources.scratch import Scratch, pin
+from parcelvault.sources.sizes import is_worth_sifting
 from parcelvault.sources.warehouse import IS_DELETED, Table, Warehouse
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -58,7 +59,7 @@ def backfill_corrections(
     """
     key = satellite.hub.table.key
     hot_keys = HotKeys.of(received, [BUSINESS_KEY])
-    with table.counterparts(keys_of(late, satellite), [key]) as (touched, stored):
+    with _touched_by(table, keys_of(late, satellite), key) as (touched, stored):
         stored = lookup(stored, touched, key, "inner")
         rows = union_all([lookup(received, touched, BUSINESS_KEY, "semi"), stored])
         changes = corrections(stored, versions(rows, satellite, hot_keys), [key, BUSINESS_KEY])
@@ -87,7 +88,7 @@ def repair_satellite(
 def repair_first_sightings(table: Table, rows: DataFrame) -> Counter:
     """Add the hub or link rows that are new, and restamp those that are now seen earlier."""
     key, stamp, known = table.spec.key, F.struct(*LOAD_STAMP), F.col("known")
-    with table.counterparts(rows) as (rows, stored):
+    with _touched_by(table, rows, key) as (rows, stored):
         compared = rows.join(stored.select(key, stamp.alias("known")), key, "left")
         action = F.when(known.isNull(), INSERT).when(stamp < known, UPDATE)
         return _merge_counted(table, compared.withColumn("action", action))
@@ -104,20 +105,27 @@ def repair_effectivity(
     log, table = vault.table(effectivity.event_log), vault.table(effectivity.table)
     subject, link_key = effectivity.subject, effectivity.link.table.key
     with (
-        log.counterparts(late.select(subject).distinct(), [subject]) as (subjects, nearby),
+        _touched_by(log, late.select(subject).distinct(), subject) as (subjects, nearby),
         Scratch(vault.spark) as scratch,
     ):
         old_log, events = (lookup(rows, subjects, subject, "semi") for rows in (nearby, received))
         events = union_all(rows.select(event_columns(effectivity)) for rows in (events, old_log))
         new_log = scratch.pin(unlogged_events(events, effectivity, old_log.limit(0))).rows
         states = union_all([old_log, new_log]).select(hash_key(*effectivity.link.sources))
-        with table.counterparts(states.toDF(link_key).distinct(), [link_key]) as (links, stored):
+        with _touched_by(table, states.toDF(link_key).distinct(), link_key) as (links, stored):
             touched = lookup(stored, links, link_key, "semi")
             actions = _reconcile(table, touched, effectivity_rows(new_log, effectivity))
         _reconcile(log, old_log, new_log)
     return actions
 
 
+def _touched_by(
+    table: Table, rows: DataFrame, key: str
+) -> AbstractContextManager[tuple[DataFrame, DataFrame]]:
+    """The rows and their counterparts. A repair concerns few keys, so sifting soon pays."""
+    return table.counterparts(rows, [key], sift_if=is_worth_sifting)
+
+
 def _reconcile(table: Table, stored: DataFrame, repaired: DataFrame) -> Counter:
     """Make some ``stored`` rows of the table the ``repaired`` ones, matched by primary key."""
     key, row = list(table.spec.primary_key), F.struct(*table.spec.columns)

@@ -22,6 +22,8 @@ from parcelvault.plans.vault.rejects import forget_late_rows, keep_faulty_rows
 from parcelvault.session import concurrently
 from parcelvault.sources.inputs import Inputs
 from parcelvault.sources.scratch import temporary_pins
+from parcelvault.sources.sieves import Sieve
+from parcelvault.sources.sizes import is_worth_sifting
 from parcelvault.sources.warehouse import Warehouse
 
 
@@ -78,7 +80,9 @@ def _repair(
 def _history_of_keys(missed: FeedBatch, vault: Warehouse) -> FeedBatch:
     """All feed rows of the missed rows' keys, but for loads that the vault has yet to reach."""
     whole = FeedBatch.of(missed.inputs, missed.entity)
-    rows = lookup(whole.rows, missed.rows.select(BUSINESS_KEY).distinct(), BUSINESS_KEY, "semi")
+    keys = missed.rows.select(BUSINESS_KEY)
+    touched = Sieve.of(keys, [BUSINESS_KEY]) if is_worth_sifting(whole.rows) else Sieve()
+    rows = lookup(touched.sift(whole.rows, [BUSINESS_KEY]), keys.distinct(), BUSINESS_KEY, "semi")
     if loaded := missed.ranges_loaded_into(vault):
         bounds = list(filter(None, chain(missed.load_range, *loaded.values())))
         rows = rows.where(F.col("load_dts").between(instant(min(bounds)), instant(max(bounds))))
